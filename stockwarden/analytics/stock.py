@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from stockwarden.operators.rows import summarize
 from stockwarden.sources.schemas import INVENTORY, PAIR
 
-_BY_DAY = "PARTITION BY store_id, product_id ORDER BY event_date"
+BY_DAY = "PARTITION BY store_id, product_id ORDER BY event_date"
 
 RECONCILIATION_TOLERANCE = 0.001
 
@@ -18,19 +18,19 @@ RECONCILIATION_TOLERANCE = 0.001
 def over_days(first: int, last: int = 0) -> str:
     """A window over a pair's reports from `first` to `last` calendar days after the current one."""
     bounds = [f"{abs(day)} {'PRECEDING' if day <= 0 else 'FOLLOWING'}" for day in (first, last)]
-    return f"OVER ({_BY_DAY} RANGE BETWEEN {' AND '.join(bounds)})"
+    return f"OVER ({BY_DAY} RANGE BETWEEN {' AND '.join(bounds)})"
 
 
 def on_day_before(value: str) -> str:
     """SQL for a value of the pair's report of the day before; null if that day has no report."""
-    is_adjacent = f"datediff(event_date, lag(event_date) OVER ({_BY_DAY})) = 1"
-    return f"if({is_adjacent}, lag({value}) OVER ({_BY_DAY}), NULL)"
+    is_adjacent = f"datediff(event_date, lag(event_date) OVER ({BY_DAY})) = 1"
+    return f"if({is_adjacent}, lag({value}) OVER ({BY_DAY}), NULL)"
 
 
 def on_day_after(value: str) -> str:
     """SQL for a value of the pair's report of the day after; null if that day has no report."""
-    is_adjacent = f"datediff(lead(event_date) OVER ({_BY_DAY}), event_date) = 1"
-    return f"if({is_adjacent}, lead({value}) OVER ({_BY_DAY}), NULL)"
+    is_adjacent = f"datediff(lead(event_date) OVER ({BY_DAY}), event_date) = 1"
+    return f"if({is_adjacent}, lead({value}) OVER ({BY_DAY}), NULL)"
 
 
 def up_to(inventory: DataFrame, last_day: date) -> DataFrame:
@@ -68,7 +68,7 @@ def stockout_episodes(inventory: DataFrame) -> DataFrame:
         f"{on_day_after('stockout_flag')} AS next_flag",
     ).where("stockout_flag AND (is_first OR next_flag IS NOT TRUE)")
     # Only first and last days are left, so a last day's episode began on it or on the row before.
-    start = f"if(is_first, event_date, lag(event_date) OVER ({_BY_DAY})) AS start_date"
+    start = f"if(is_first, event_date, lag(event_date) OVER ({BY_DAY})) AS start_date"
     return (
         edges.selectExpr("*", start)
         .where("next_flag IS NOT TRUE")
@@ -91,14 +91,14 @@ def reporting_gaps(outcomes: DataFrame, last_day: date) -> DataFrame:
         up_to(outcomes, last_day).dropna(subset=list(PAIR)), INVENTORY.key, passed="any(passed)"
     )
     return (
-        days.selectExpr("*", f"row_number() OVER ({_BY_DAY}) AS days_sent")
+        days.selectExpr("*", f"row_number() OVER ({BY_DAY}) AS days_sent")
         .where("passed")
         .selectExpr(
             *PAIR,
-            f"date_add(lag(event_date) OVER ({_BY_DAY}), 1) AS gap_start",
+            f"date_add(lag(event_date) OVER ({BY_DAY}), 1) AS gap_start",
             "date_sub(event_date, 1) AS gap_end",
-            f"datediff(event_date, lag(event_date) OVER ({_BY_DAY})) - 1 AS missing_days",
-            f"days_sent - lag(days_sent) OVER ({_BY_DAY}) - 1 AS quarantined_days",
+            f"datediff(event_date, lag(event_date) OVER ({BY_DAY})) - 1 AS missing_days",
+            f"days_sent - lag(days_sent) OVER ({BY_DAY}) - 1 AS quarantined_days",
         )
         .where("missing_days > 0")
     )
@@ -106,7 +106,7 @@ def reporting_gaps(outcomes: DataFrame, last_day: date) -> DataFrame:
 
 def carry_stock_forward(inventory: DataFrame, last_day: date, max_days: int = 7) -> DataFrame:
     """Repeat each closing stock on the unreported days after it, for at most `max_days`."""
-    until_next = f"datediff(lead(event_date) OVER ({_BY_DAY}), event_date) - 1"
+    until_next = f"datediff(lead(event_date) OVER ({BY_DAY}), event_date) - 1"
     until_end = f"datediff(DATE'{last_day}', event_date)"
     return (
         up_to(inventory, last_day)

@@ -8,6 +8,12 @@ function takes and returns Spark SQL text, so the results compose with rule cond
 TRUE_WORDS = ("1", "true", "yes", "y")
 
 
+def literal(text: str) -> str:
+    """Quote any text as a SQL string."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def as_text(value: str) -> str:
     """Keep text as it stands, except that empty text is null, like an empty CSV field."""
     return f"nullif({value}, '')"
@@ -40,7 +46,7 @@ def is_blank(value: str) -> str:
 
 def has_status(*statuses: str) -> str:
     """Tell whether `status` is one of the lower-case `statuses`, ignoring case and padding."""
-    listed = ", ".join(f"'{status}'" for status in statuses)
+    listed = ", ".join(map(literal, statuses))
     return f"coalesce(lower(trim(status)) IN ({listed}), false)"
 
 

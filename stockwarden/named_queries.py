@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_PACKAGES = ("plans", "preparation", "quality", "reports", "analytics")
+_PACKAGES = ("plans", "preparation", "quality", "reports", "analytics", "models", "streaming")
 
 
 def named_queries() -> dict[str, Query]:

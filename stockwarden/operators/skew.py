@@ -46,6 +46,22 @@ def _with_salts(rows: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> DataF
     return rows.join(F.broadcast(heavy.toDF(*names, "_salts")), same_key, "left").drop(*names)
 
 
+def spread(rows: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a `_salt` that divides the rows of each heavy key, and is 0 for all other keys.
+
+    Salting by input partition also separates identical copies, and a retried task gives each row
+    the salt that it had before, in whatever order the rows come.
+    """
+    salt = F.expr("coalesce(pmod(spark_partition_id(), _salts), 0)")
+    return _with_salts(rows, heavy, keys).withColumn("_salt", salt).drop("_salts")
+
+
+def replicate(rows: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Copy each row once for every `_salt` that `spread` can give its key."""
+    every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return _with_salts(rows, heavy, keys).withColumn("_salt", every_salt).drop("_salts")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -62,13 +78,8 @@ def lookup(
     if rows.isStreaming or fits_broadcast(table):
         return rows.join(table, list(keys), how)
     heavy = materialize(heavy_keys(rows if probe is None else probe, keys))
-    # Salting by input partition also separates identical copies, and a retried task gives each
-    # row the salt it had before, in whatever order the rows come.
-    salt = F.expr("coalesce(pmod(spark_partition_id(), _salts), 0)")
-    every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
-    spread = _with_salts(rows, heavy, keys).withColumn("_salt", salt).drop("_salts")
-    copied = _with_salts(table, heavy, keys).withColumn("_salt", every_salt).drop("_salts")
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    salted_rows, salted_table = spread(rows, heavy, keys), replicate(table, heavy, keys)
+    return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
 
 
 def _with_heavy_flag(rows: DataFrame, keys: Sequence[str], probe: DataFrame | None) -> DataFrame:

@@ -8,7 +8,7 @@ SELECT if(zone = 'curated', 'curated', 'quality') AS area,
        END END AS partition_columns,
        coalesce(months, 0) AS partition_count,
        row_count
-FROM {rows_per_loaded_table}
+FROM {full_quality_load}
 LEFT JOIN (
     SELECT zone, table_name, count(*) AS months
     FROM {load_restart_after_stop}

@@ -6,24 +6,23 @@ those curated months are rewritten.
 """
 
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stockwarden.actions import run_together
 from stockwarden.quality import validation
 from stockwarden.quality.delivery import Delivery
 from stockwarden.quality.routing import stamp, with_verdict
 from stockwarden.run import Run
+from stockwarden.sources.feeds import landed_between, landing_cuts
 from stockwarden.sources.files import child, list_names, write_note
 from stockwarden.sources.journal import Journal
 from stockwarden.sources.lake import Lake
 from stockwarden.sources.schemas import INVENTORY
 
 _MARK_FORMAT = "%Y%m%dT%H%M%S.%fZ"
-_EPOCH = datetime.fromtimestamp(0, UTC)
 
 
 @dataclass(frozen=True)
@@ -40,19 +39,15 @@ class IncrementalLoad:
     def catch_up(self, delivery: Delivery, run: Run, increments: int = 1) -> None:
         """Load all rows that have landed since the mark, in increments of equal spans of time."""
         self._journal.recover(self._publish)
-        landed = self._not_yet_loaded(delivery).selectExpr("unix_micros(landed_at) AS micros")
-        first, last = landed.selectExpr("min(micros)", "max(micros)").first()
-        if first is None:
-            return
-        for number in range(1, increments + 1):
-            cut = first + (last - first) * number // increments
-            self.load_until(_EPOCH + timedelta(microseconds=cut), delivery, run)
+        backlog = landed_between(delivery.raw(INVENTORY), self.loaded_until(), None)
+        for cut in landing_cuts(backlog, increments):
+            self.load_until(cut, delivery, run)
 
     def load_until(self, until: datetime, delivery: Delivery, run: Run) -> None:
         """Load the rows that landed after the mark and up to `until`. A replay does nothing."""
         self._journal.recover(self._publish)
         curated, quarantine = self.lake.curated(INVENTORY), self.lake.quarantine(INVENTORY)
-        landed = self._not_yet_loaded(delivery).where(F.col("landed_at") <= until)
+        landed = landed_between(delivery.typed(INVENTORY), self.loaded_until(), until)
         rows = stamp(landed.drop("landed_at"), INVENTORY, run)
         months = curated.partitions_of(rows)
         if not months:
@@ -83,10 +78,6 @@ class IncrementalLoad:
             curated.empty_partition(month)
         write_note(self.lake.spark, self._state("marks", mark), "")
 
-    def _not_yet_loaded(self, delivery: Delivery) -> DataFrame:
-        rows, mark = delivery.typed(INVENTORY), self.loaded_until()
-        return rows.where(F.col("landed_at") > mark) if mark else rows
-
     @property
     def _journal(self) -> Journal:
         return Journal(self.lake.spark, self._state("journal"))

@@ -20,6 +20,7 @@ from stockwarden.sources.feeds import read_export_lines, read_rule_history
 from stockwarden.sources.lake import Lake
 from stockwarden.sources.schemas import (
     INVENTORY,
+    MASTERS,
     ORDERS,
     PRODUCT_UPDATES,
     PRODUCTS,
@@ -27,7 +28,7 @@ from stockwarden.sources.schemas import (
     SUPPLIERS,
     Table,
 )
-from stockwarden.sources.scratch import new_folder
+from stockwarden.sources.scratch import new_folder, temporary_folder
 
 RESEND_FEED = "inventory_resend"
 
@@ -65,6 +66,25 @@ def _rule_results(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
     return lake.rule_results.read()
 
 
+def full_quality_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole load over the feeds as CSV files, and count the rows of every written table."""
+    lake = _fresh_lake(spark)
+    with temporary_folder(spark, "csv") as csv_folder:
+        Delivery.from_parquet(spark, data_dir).write_csv(csv_folder)
+        load.run_load(Delivery.from_csv(spark, csv_folder), lake, FIRST_RUN)
+    return control_totals.per_table(lake)
+
+
+def dimension_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the master tables from CSV twice, each time whole, and return the stored products."""
+    lake = _fresh_lake(spark)
+    with temporary_folder(spark, "csv") as csv_folder:
+        Delivery.from_parquet(spark, data_dir).write_csv(csv_folder, MASTERS)
+        for _attempt in range(2):
+            load.load_masters(Delivery.from_csv(spark, csv_folder), lake)
+    return lake.curated(PRODUCTS).read()
+
+
 def curated_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the stock reports and store those that pass by month."""
     return _curated(spark, data_dir, INVENTORY)

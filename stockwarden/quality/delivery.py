@@ -1,16 +1,17 @@
 """One delivery of raw tables, typed and validated on demand."""
 
-from collections.abc import Callable
-from functools import cache
+from collections.abc import Callable, Sequence
+from functools import cache, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwarden.actions import run_together
 from stockwarden.operators.rows import greatest_row
 from stockwarden.quality import validation
-from stockwarden.sources.feeds import read_csv, read_feed, stage
+from stockwarden.sources.feeds import read_csv, read_feed, stage, write_csv
 from stockwarden.sources.files import child
-from stockwarden.sources.schemas import FACTS, INVENTORY, Table
+from stockwarden.sources.schemas import FACTS, INVENTORY, MASTERS, Table
 
 
 class Delivery:
@@ -47,6 +48,12 @@ class Delivery:
 
         return cls(read)
 
+    def write_csv(self, folder: str, tables: Sequence[Table] = FACTS + MASTERS) -> None:
+        """Write raw tables, without landing times, as the files that `from_csv` reads."""
+        files = {f"{table.name}.csv": self.raw(table).select(*table.columns) for table in tables}
+        writes = [partial(write_csv, rows, child(folder, name)) for name, rows in files.items()]
+        run_together(self.raw(tables[0]).sparkSession, writes)
+
     def raw(self, table: Table) -> DataFrame:
         """All rows as delivered, in text."""
         return self._read(table)

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from stockwarden.functions.parsing import literal
 from stockwarden.operators.rows import union_all
 from stockwarden.sources.files import child, exists
 from stockwarden.sources.lake import Lake
@@ -13,11 +14,6 @@ from stockwarden.sources.stored import StoredTable
 CURATED, QUALITY = "curated", "quality"
 
 
-def _literal(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
-
-
 @dataclass(frozen=True)
 class Catalog:
     """The databases `<prefix>_curated` and `<prefix>_quality` over one lake."""
@@ -50,7 +46,7 @@ class Catalog:
         """
         spark = self.lake.spark
         for area in (CURATED, QUALITY):
-            home = _literal(child(self.lake.state_folder("databases"), area))
+            home = literal(child(self.lake.state_folder("databases"), area))
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}_{area} LOCATION {home}")
         for area, table_name, stored in self.tables():
             name = self.name(area, table_name)
@@ -58,7 +54,7 @@ class Catalog:
             partitioning = f"PARTITIONED BY ({folders})" if folders else ""
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({ddl(stored.columns)}) USING parquet"
-                f" {partitioning} LOCATION {_literal(stored.path)}"
+                f" {partitioning} LOCATION {literal(stored.path)}"
             )
             if folders and exists(spark, stored.path):
                 spark.catalog.recoverPartitions(name)

@@ -1,5 +1,7 @@
 """Readers and writers of raw tables: Parquet feeds, headered CSV and plain export files."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -77,3 +79,21 @@ def stage(raw: DataFrame, table: Table) -> DataFrame:
     typed = [f"{PARSERS[kind](name)} AS {name}" for name, kind in table.columns.items()]
     further = [f"`{name}`" for name in raw.columns if name not in table.columns]
     return raw.selectExpr(*typed, *further)
+
+
+def landed_between(rows: DataFrame, after: datetime | None, until: datetime | None) -> DataFrame:
+    """Keep the rows that landed after one instant and up to another. Either end may be open."""
+    if after:
+        rows = rows.where(F.col("landed_at") > after)
+    return rows.where(F.col("landed_at") <= until) if until else rows
+
+
+def landing_cuts(rows: DataFrame, count: int) -> list[datetime]:
+    """The ends of `count` equal spans of time that together cover all landing times of `rows`."""
+    span = rows.selectExpr("unix_micros(min(landed_at))", "unix_micros(max(landed_at))")
+    first, last = span.first()
+    if first is None:
+        return []
+    start = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=first)
+    length = timedelta(microseconds=last - first)
+    return [start + length * number // count for number in range(1, count + 1)]
