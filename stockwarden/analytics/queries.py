@@ -1,31 +1,32 @@
-"""Named queries that validate the feeds in `data_dir` and analyse the rows that pass."""
+"""Named queries that analyse the curated rows of `data_dir`: a lake, or raw feeds to validate."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.analytics import replenishment, sales, stock, supply
+from stockwarden.quality.curated import Curated
 from stockwarden.quality.delivery import Delivery
 from stockwarden.quality.validation import PASSED
 from stockwarden.run import LAST_DAY
-from stockwarden.sources.masters import reorder_terms
-from stockwarden.sources.schemas import INVENTORY, ORDERS, PRODUCTS, SHIPMENTS
+from stockwarden.sources.schemas import INVENTORY, ORDERS, SHIPMENTS
 from stockwarden.sources.scratch import new_folder
 from stockwarden.sources.stored import StoredTable
 
 
-def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Delivery.from_parquet(spark, data_dir).curated(INVENTORY)
-
-
 def rolling_sales_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track recent sales and days of cover for every store, product and day."""
-    return stock.rolling_velocity(_inventory(spark, data_dir))
+    return stock.rolling_velocity(Curated.open(spark, data_dir).inventory)
 
 
 def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge consecutive stockout days into episodes."""
-    return stock.stockout_episodes(_inventory(spark, data_dir))
+    return stock.stockout_episodes(Curated.open(spark, data_dir).inventory)
+
+
+def idle_stock(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:
+    """Find stock that has stopped selling, and the value that it ties up."""
+    return stock.idle_stock(Curated.open(spark, data_dir).inventory, last_day)
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:
@@ -38,65 +39,77 @@ def fill_missing_stock_days(
     spark: SparkSession, data_dir: str, last_day: date = LAST_DAY
 ) -> DataFrame:
     """Carry the last known closing stock over holes of up to a week."""
-    return stock.carry_stock_forward(_inventory(spark, data_dir), last_day)
+    return stock.carry_stock_forward(Curated.open(spark, data_dir).inventory, last_day)
 
 
 def stock_flow_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stock changes that sales and deliveries do not explain, such as shrinkage."""
-    delivery = Delivery.from_parquet(spark, data_dir)
-    return stock.unexplained_stock_changes(delivery.curated(INVENTORY), delivery.current(SHIPMENTS))
+    tables = Curated.open(spark, data_dir)
+    return stock.unexplained_stock_changes(tables.inventory, tables.current(SHIPMENTS))
 
 
 def monthly_inventory_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up sales, stock turn and stockouts by month, region and category."""
-    return sales.monthly_rollup(_inventory(spark, data_dir))
+    return sales.monthly_rollup(Curated.open(spark, data_dir).inventory)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all products by revenue and class them A, B or C."""
-    return sales.abc_classes(_inventory(spark, data_dir))
+    return sales.abc_classes(Curated.open(spark, data_dir).inventory)
 
 
 def approx_monthly_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate from stored monthly sketches how many products and pairs were carried or ran out."""
     stored = StoredTable(spark, new_folder(spark, "assortment"), sales.SKETCH_COLUMNS)
-    stored.overwrite(sales.assortment_sketches(_inventory(spark, data_dir)))
+    stored.overwrite(sales.assortment_sketches(Curated.open(spark, data_dir).inventory))
     return sales.assortment(stored.read())
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the stores' own forecasts against sales, by category, month and promotion."""
-    return sales.forecast_accuracy(_inventory(spark, data_dir))
+    return sales.forecast_accuracy(Curated.open(spark, data_dir).inventory)
 
 
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per category how strongly discounts lift sales."""
-    return sales.discount_response(_inventory(spark, data_dir))
+    return sales.discount_response(Curated.open(spark, data_dir).inventory)
 
 
 def shipment_delay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each shipment's stated delay with the one that its order's dates give."""
-    delivery = Delivery.from_parquet(spark, data_dir)
-    return supply.delay_audit(delivery.curated(SHIPMENTS), delivery.current(ORDERS))
+    tables = Curated.open(spark, data_dir)
+    return supply.delay_audit(tables.rows(SHIPMENTS), tables.current(ORDERS))
+
+
+def shipment_order_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List valid shipments that contradict their order's ids, date or cancellation."""
+    tables = Curated.open(spark, data_dir)
+    return supply.mismatches(tables.current(SHIPMENTS), tables.current(ORDERS))
+
+
+def overdue_order_aging(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:
+    """Sum up what each supplier still owes on pending orders, by how long it is overdue."""
+    tables = Curated.open(spark, data_dir)
+    return supply.overdue_aging(tables.current(ORDERS), tables.current(SHIPMENTS), last_day)
 
 
 def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each purchase order how much has arrived and when it became complete."""
-    delivery = Delivery.from_parquet(spark, data_dir)
-    return supply.fulfilment(delivery.current(ORDERS), delivery.current(SHIPMENTS))
+    tables = Curated.open(spark, data_dir)
+    return supply.fulfilment(tables.current(ORDERS), tables.current(SHIPMENTS))
 
 
 def supplier_scorecard(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:
     """Rate suppliers by month on punctual and complete delivery, fill rate and lead time."""
-    delivery = Delivery.from_parquet(spark, data_dir)
-    return supply.scorecard(delivery.current(ORDERS), delivery.current(SHIPMENTS), last_day)
+    tables = Curated.open(spark, data_dir)
+    return supply.scorecard(tables.current(ORDERS), tables.current(SHIPMENTS), last_day)
 
 
 def stockouts_from_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute stockout days to the supplier whose order was overdue at the time."""
-    delivery = Delivery.from_parquet(spark, data_dir)
+    tables = Curated.open(spark, data_dir)
     return supply.stockouts_by_late_supplier(
-        delivery.curated(INVENTORY), delivery.current(ORDERS), delivery.current(SHIPMENTS)
+        tables.inventory, tables.current(ORDERS), tables.current(SHIPMENTS)
     )
 
 
@@ -104,20 +117,29 @@ def net_replenishment_need(
     spark: SparkSession, data_dir: str, last_day: date = LAST_DAY
 ) -> DataFrame:
     """List what each store must order now, given its stock and the orders on their way."""
-    delivery = Delivery.from_parquet(spark, data_dir)
-    inventory, terms = delivery.curated(INVENTORY), reorder_terms(delivery.curated(PRODUCTS))
-    return replenishment.net_need(inventory, delivery.current(ORDERS), terms, last_day)
+    tables = Curated.open(spark, data_dir)
+    inventory, terms = tables.inventory, tables.reorder_terms
+    return replenishment.net_need(inventory, tables.current(ORDERS), terms, last_day)
+
+
+def reorder_level_review(
+    spark: SparkSession, data_dir: str, last_day: date = LAST_DAY
+) -> DataFrame:
+    """Suggest each store's reorder levels from its sales and the suppliers' real lead times."""
+    tables = Curated.open(spark, data_dir)
+    lead_times = supply.lead_times(tables.current(ORDERS), tables.current(SHIPMENTS), last_day)
+    return replenishment.review_levels(tables.inventory, tables.reorder_terms, lead_times, last_day)
 
 
 def stock_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each purchase order against the stock last known when it was placed."""
-    delivery = Delivery.from_parquet(spark, data_dir)
-    inventory, terms = delivery.curated(INVENTORY), reorder_terms(delivery.curated(PRODUCTS))
-    return replenishment.stock_at_order_time(inventory, delivery.current(ORDERS), terms)
+    tables = Curated.open(spark, data_dir)
+    inventory, terms = tables.inventory, tables.reorder_terms
+    return replenishment.stock_at_order_time(inventory, tables.current(ORDERS), terms)
 
 
 def stock_transfer_plan(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:
     """Propose transfers from stores above a product's reorder level to stores below it."""
-    delivery = Delivery.from_parquet(spark, data_dir)
-    inventory, terms = delivery.curated(INVENTORY), reorder_terms(delivery.curated(PRODUCTS))
+    tables = Curated.open(spark, data_dir)
+    inventory, terms = tables.inventory, tables.reorder_terms
     return replenishment.transfer_plan(inventory, terms, last_day)

@@ -9,18 +9,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwarden.analytics.stock import latest_closing_stock
+from stockwarden.analytics.supply import PENDING_STATUSES
 from stockwarden.functions.parsing import has_status
 from stockwarden.operators.rows import summarize
 from stockwarden.operators.skew import lookup
 from stockwarden.sources.schemas import PAIR
 from stockwarden.sources.scratch import materialize
 
+# Demand is measured over thirteen weeks, of which a pair must have been seen in stock for two.
+DEMAND_DAYS = 91
+MIN_DAYS_IN_STOCK = 14
+
+# Standard deviations of safety stock with which 95% of the waits for a delivery end in time.
+SAFETY_FACTOR = 1.645
+
 
 def net_need(
     inventory: DataFrame, orders: DataFrame, terms: DataFrame, last_day: date
 ) -> DataFrame:
     """List the pairs whose latest stock plus pending orders does not exceed the reorder level."""
-    pending = summarize(orders.where(has_status("open", "delayed")), PAIR, pending="sum(order_qty)")
+    on_their_way = orders.where(has_status(*PENDING_STATUSES))
+    pending = summarize(on_their_way, PAIR, pending="sum(order_qty)")
     return (
         latest_closing_stock(inventory, last_day)
         .join(pending, list(PAIR), "left")
@@ -38,6 +47,36 @@ def net_need(
     )
 
 
+def review_levels(
+    inventory: DataFrame, terms: DataFrame, lead_times: DataFrame, last_day: date
+) -> DataFrame:
+    """Compare the master's reorder level with the one that each store's own sales call for.
+
+    The suggested level covers mean demand during the supplier's real lead time, plus safety stock
+    for the variation of both. Products whose supplier has never delivered are left out.
+    """
+    is_recent = f"datediff(DATE'{last_day}', event_date) BETWEEN 0 AND {DEMAND_DAYS - 1}"
+    demand = summarize(
+        inventory.where(f"NOT stockout_flag AND {is_recent}"),
+        PAIR,
+        days_in_stock="count(units_sold)",
+        daily_demand="avg(units_sold)",
+        demand_variance="var_samp(units_sold)",
+    ).where(f"days_in_stock >= {MIN_DAYS_IN_STOCK}")
+    supplied = lookup(terms, lead_times, ["supplier_id"], "inner")
+    variance = "lead_days * demand_variance + pow(daily_demand, 2) * lead_variance"
+    return demand.join(supplied, "product_id").selectExpr(
+        *PAIR,
+        "supplier_id",
+        "daily_demand",
+        "lead_days",
+        f"{SAFETY_FACTOR}D * sqrt({variance}) AS safety_stock",
+        "daily_demand * lead_days + safety_stock AS suggested_level",
+        "reorder_level",
+        "suggested_level - reorder_level AS level_gap",
+    )
+
+
 def stock_at_order_time(inventory: DataFrame, orders: DataFrame, terms: DataFrame) -> DataFrame:
     """Give each order the stock last reported on or before its date, and tell if it was needed.
 

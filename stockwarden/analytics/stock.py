@@ -82,6 +82,25 @@ def stockout_episodes(inventory: DataFrame) -> DataFrame:
     )
 
 
+def idle_stock(inventory: DataFrame, last_day: date, min_days: int = 7) -> DataFrame:
+    """List the pairs that were reported in stock on `min_days` or more since they last sold."""
+    last_sale = "max(if(units_sold > 0, event_date, NULL)) OVER (PARTITION BY store_id, product_id)"
+    idle_reports = (
+        up_to(inventory, last_day)
+        .selectExpr("*", f"{last_sale} AS last_sale_date")
+        .where("units_sold = 0 AND inventory_on_hand > 0")
+        .where("last_sale_date IS NULL OR event_date > last_sale_date")
+    )
+    return summarize(
+        idle_reports,
+        [*PAIR, "last_sale_date"],
+        last_report_date="max(event_date)",
+        idle_days="count(*)",
+        inventory_on_hand="max_by(inventory_on_hand, event_date)",
+        stock_value="max_by(inventory_on_hand * price, event_date)",
+    ).where(f"idle_days >= {min_days}")
+
+
 def reporting_gaps(outcomes: DataFrame, last_day: date) -> DataFrame:
     """Find the holes between a pair's curated days, and how many of their days are in quarantine.
 

@@ -1,26 +1,34 @@
 """Orders against their shipments: delays, fulfilment, supplier ratings and their cost in stock.
 
-`orders` always means current orders, one row per id; see `Delivery.current`.
+`orders` always means current orders, one row per id; see `Curated.current`.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from stockwarden.functions.parsing import has_status
 from stockwarden.operators.rows import summarize
 from stockwarden.operators.skew import lookup
 from stockwarden.sources.schemas import INVENTORY, PAIR
-from stockwarden.sources.scratch import materialize
 
 # An order that never arrives stops being blamed for stockouts after this many days.
 OVERDUE_DAYS_WITHOUT_RECEIPT = 30
 
+# The states in which goods are still expected, and the first day of each band of lateness.
+PENDING_STATUSES = ("open", "delayed")
+AGING_BANDS = (1, 8, 31, 91)
+
 
 def _receipts(current_shipments: DataFrame) -> DataFrame:
     return current_shipments.where("received_date IS NOT NULL AND quantity_received > 0")
 
 
+def _first_receipts(current_shipments: DataFrame) -> DataFrame:
+    return summarize(_receipts(current_shipments), ["po_id"], arrival="min(received_date)")
+
+
 def delay_audit(shipments: DataFrame, orders: DataFrame) -> DataFrame:
     """Recompute each shipment's delay from its order and compare it with the stated delay."""
     promised = orders.select("po_id", "expected_delivery_date")
@@ -36,6 +44,42 @@ def delay_audit(shipments: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def mismatches(current_shipments: DataFrame, orders: DataFrame) -> DataFrame:
+    """List the shipments that contradict their order, which no rule on a single table can see."""
+    ids = ("supplier_id", "store_id", "product_id")
+    findings = {name: f"{name} <> order_{name}" for name in ids} | {
+        "shipped_before_order": "shipped_date < order_date",
+        "order_cancelled": has_status("cancelled"),
+    }
+    found = ", ".join(f"if({holds}, '{name}', NULL)" for name, holds in findings.items())
+    renamed = [f"{name} AS order_{name}" for name in ids]
+    ordered = orders.selectExpr("po_id", "order_date", "status", *renamed)
+    return (
+        lookup(current_shipments, ordered, ["po_id"], "inner")
+        .selectExpr(
+            "shipment_id",
+            "po_id",
+            "supplier_id",
+            "order_supplier_id",
+            "quantity_received",
+            f"concat_ws(',', {found}) AS mismatches",
+        )
+        .where("mismatches <> ''")
+    )
+
+
+def lead_times(orders: DataFrame, current_shipments: DataFrame, last_day: date) -> DataFrame:
+    """The mean and variance of each supplier's days from order to first receipt."""
+    waits = (
+        orders.join(_first_receipts(current_shipments), "po_id")
+        .where(f"arrival BETWEEN order_date AND DATE'{last_day}'")
+        .selectExpr("supplier_id", "datediff(arrival, order_date) AS days")
+    )
+    return summarize(
+        waits, ["supplier_id"], lead_days="avg(days)", lead_variance="coalesce(var_samp(days), 0)"
+    )
+
+
 def _with_receipts(orders: DataFrame, current_shipments: DataFrame) -> DataFrame:
     """Add to each order how much has arrived, when the first of it did, and when all of it had."""
     # However many shipments name one order, only a row per calendar day reaches the window.
@@ -95,19 +139,47 @@ def scorecard(orders: DataFrame, current_shipments: DataFrame, last_day: date) -
     )
 
 
-def _overdue_spans(orders: DataFrame, current_shipments: DataFrame) -> DataFrame:
-    """Each pair's different spans of days with an order overdue, and the first order of each."""
-    arrivals = summarize(_receipts(current_shipments), ["po_id"], arrival="min(received_date)")
+def overdue_aging(orders: DataFrame, current_shipments: DataFrame, last_day: date) -> DataFrame:
+    """Sum up what each supplier still owed on pending orders on `last_day`, by days overdue."""
+    pending = orders.where(has_status(*PENDING_STATUSES)).selectExpr(
+        "*", f"datediff(DATE'{last_day}', expected_delivery_date) AS days_overdue"
+    )
+    receipts = _receipts(current_shipments).where(f"received_date <= DATE'{last_day}'")
+    arrived = summarize(receipts, ["po_id"], arrived="sum(quantity_received)")
+    bands = ", ".join(f"if(days_overdue >= {first}, {first}, NULL)" for first in AGING_BANDS)
+    owed = pending.join(arrived, "po_id", "left").selectExpr(
+        "*", "order_qty - coalesce(arrived, 0) AS owed", f"greatest({bands}) AS overdue_from_days"
+    )
+    return summarize(
+        owed.where("owed > 0 AND days_overdue > 0"),
+        ["supplier_id", "overdue_from_days"],
+        overdue_orders="count(*)",
+        outstanding_qty="sum(owed)",
+        longest_overdue_days="max(days_overdue)",
+    )
+
+
+def _blamed_spans(orders: DataFrame, current_shipments: DataFrame) -> DataFrame:
+    """Cut the days on which a pair had an order overdue into spans that do not overlap.
+
+    A `span` begins on its `event_date` and names the order that was then overdue the longest.
+    """
     given_up = f"date_add(expected_delivery_date, {OVERDUE_DAYS_WITHOUT_RECEIPT})"
     overdue = (
         orders.where(f"NOT {has_status('cancelled')}")
-        .join(arrivals, "po_id", "left")
+        .join(_first_receipts(current_shipments), "po_id", "left")
         .selectExpr("*", "expected_delivery_date AS due", f"coalesce(arrival, {given_up}) AS ended")
         .where("due < ended")
     )
-    return summarize(
-        overdue, [*PAIR, "due", "ended"], culprit="min(struct(due, po_id, supplier_id))"
+    # Of the orders with the same two dates only the first can be blamed, so the calendar bounds
+    # what reaches the window, however many orders a pair has.
+    spans = summarize(
+        overdue, [*PAIR, "due", "ended"], span="min(struct(po_id, supplier_id, ended))"
     )
+    by_blame = Window.partitionBy(*PAIR).orderBy("due", "span")
+    taken_until = F.max("ended").over(by_blame.rowsBetween(Window.unboundedPreceding, -1))
+    begun = spans.withColumn("event_date", F.greatest("due", taken_until))
+    return begun.where("event_date < ended").select(*INVENTORY.key, "span")
 
 
 def stockouts_by_late_supplier(
@@ -115,23 +187,17 @@ def stockouts_by_late_supplier(
 ) -> DataFrame:
     """Blame each stockout day on the longest overdue order of its pair, and count per supplier.
 
-    Stockouts without an overdue order form the row with a null supplier. Spans are matched against
-    a list of the pair's stockout days, so only days that really overlap become rows.
+    Stockouts without an overdue order form the row with a null supplier. Stockout days are sorted
+    in among their pair's spans and take the last one begun, so they are never paired with orders.
     """
-    stockouts = materialize(
-        summarize(inventory.where("stockout_flag"), PAIR, days="collect_list(event_date)")
-    )
-    covered = "filter(days, day -> day >= due AND day < ended)"
-    blamed = (
-        _overdue_spans(orders, current_shipments)
-        .join(stockouts, list(PAIR))
-        .selectExpr(*PAIR, f"explode({covered}) AS event_date", "culprit")
-    )
-    every_day = stockouts.selectExpr(*PAIR, "explode(days) AS event_date")
-    days = summarize(
-        blamed.unionByName(every_day, allowMissingColumns=True),
-        INVENTORY.key,
-        culprit="min(culprit)",
+    stockouts = inventory.where("stockout_flag").select(*INVENTORY.key)
+    spans = _blamed_spans(orders, current_shipments)
+    so_far = Window.partitionBy(*PAIR).orderBy("event_date")
+    days = (
+        stockouts.unionByName(spans, allowMissingColumns=True)
+        .withColumn("latest", F.last("span", ignorenulls=True).over(so_far))
+        .where("span IS NULL")
+        .selectExpr("product_id", "if(event_date < latest.ended, latest, NULL) AS culprit")
     )
     per_order = summarize(
         days.select("product_id", "culprit.*"),

@@ -17,15 +17,20 @@ def has_crosscheck(name: str) -> bool:
 
 
 def crosscheck_sql(name: str) -> str:
-    """One statement for the named result, with the statements that it uses as common tables."""
+    """One whole statement for the named result."""
+    return expand(f"SELECT * FROM {{{name}}}")
+
+
+def expand(statement: str) -> str:
+    """Put the statements that a statement uses in front of it, as common tables."""
     parts: dict[str, str] = {}
 
-    def include(part: str) -> str:
+    def include(use: re.Match) -> str:
+        part = use[1]
         if part not in parts:
-            text = _FILES[part].read_text(encoding="utf-8")
-            parts[part] = _USE.sub(lambda use: include(use[1]), text)
+            parts[part] = _USE.sub(include, _FILES[part].read_text(encoding="utf-8"))
         return part
 
-    include(name)
+    body = _USE.sub(include, statement)
     tables = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
-    return f"WITH RECURSIVE {tables}\nSELECT * FROM {name}"
+    return f"WITH RECURSIVE {tables}\n{body}"

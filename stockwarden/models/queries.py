@@ -1,4 +1,4 @@
-"""Named queries that validate the feeds in `data_dir` and learn from the rows that pass."""
+"""Named queries that learn from the curated rows of `data_dir`: a lake, or feeds to validate."""
 
 import logging
 from datetime import date
@@ -7,17 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.models import anomalies, demand, lost_sales, risk, segments, suggestions
 from stockwarden.models.regression import Backtest
-from stockwarden.quality.delivery import Delivery
+from stockwarden.quality.curated import Curated
 from stockwarden.run import LAST_DAY
-from stockwarden.sources.schemas import FACTS, INVENTORY, MASTERS, ORDERS, SHIPMENTS, SUPPLIERS
+from stockwarden.sources.schemas import FACTS, MASTERS, ORDERS, SHIPMENTS, SUPPLIERS
 
 log = logging.getLogger(__name__)
 
 
-def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Delivery.from_parquet(spark, data_dir).curated(INVENTORY)
-
-
 def _reported(model: str, backtest: Backtest) -> DataFrame:
     log.info("Held-out quality of the %s model: %s", model, backtest.quality)
     return backtest.predictions
@@ -25,19 +21,20 @@ def _reported(model: str, backtest: Backtest) -> DataFrame:
 
 def smoothed_demand(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:
     """Forecast each store and product's next daily sales by exponential smoothing."""
-    return demand.smooth_demand(_inventory(spark, data_dir), last_day)
+    return demand.smooth_demand(Curated.open(spark, data_dir).inventory, last_day)
 
 
 def lost_sales_estimate(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:
     """Estimate what would have sold on stockout days."""
-    return lost_sales.estimate_lost_sales(_inventory(spark, data_dir), last_day)
+    return lost_sales.estimate_lost_sales(Curated.open(spark, data_dir).inventory, last_day)
 
 
 def demand_forecast_model(
     spark: SparkSession, data_dir: str, last_day: date = LAST_DAY
 ) -> DataFrame:
     """Learn daily demand and forecast the four held-out weeks up to `last_day`."""
-    return _reported("demand", demand.backtest_demand(_inventory(spark, data_dir), last_day))
+    inventory = Curated.open(spark, data_dir).inventory
+    return _reported("demand", demand.backtest_demand(inventory, last_day))
 
 
 def stockout_risk_model(
@@ -47,7 +44,8 @@ def stockout_risk_model(
     last_day: date = LAST_DAY,
 ) -> DataFrame:
     """Learn the chance that a product now in stock runs out within a week."""
-    backtest = risk.backtest_stockout_risk(_inventory(spark, data_dir), held_out_from, last_day)
+    inventory = Curated.open(spark, data_dir).inventory
+    backtest = risk.backtest_stockout_risk(inventory, held_out_from, last_day)
     return _reported("stockout risk", backtest)
 
 
@@ -55,25 +53,23 @@ def late_delivery_model(
     spark: SparkSession, data_dir: str, held_out_from: date = date(2024, 5, 1)
 ) -> DataFrame:
     """Learn, at the time an order is placed, the chance that it arrives late."""
-    delivery = Delivery.from_parquet(spark, data_dir)
-    shipments, suppliers = delivery.curated(SHIPMENTS), delivery.curated(SUPPLIERS)
+    tables = Curated.open(spark, data_dir)
     backtest = risk.backtest_late_delivery(
-        delivery.current(ORDERS), shipments, suppliers, held_out_from
+        tables.current(ORDERS), tables.rows(SHIPMENTS), tables.rows(SUPPLIERS), held_out_from
     )
     return _reported("late delivery", backtest)
 
 
 def product_demand_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster products by how they sell."""
-    return segments.demand_segments(_inventory(spark, data_dir))
+    return segments.demand_segments(Curated.open(spark, data_dir).inventory)
 
 
 def inventory_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how unusual each curated stock report is."""
-    return anomalies.anomaly_scores(_inventory(spark, data_dir))
+    return anomalies.anomaly_scores(Curated.open(spark, data_dir).inventory)
 
 
 def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose new quality rules from what the curated rows of all six tables have in common."""
-    delivery = Delivery.from_parquet(spark, data_dir)
-    return suggestions.suggest_rules(delivery.curated, FACTS + MASTERS)
+    return suggestions.suggest_rules(Curated.open(spark, data_dir).rows, FACTS + MASTERS)

@@ -20,7 +20,7 @@ from stockwarden.functions.days import LANDING_DATE
 from stockwarden.functions.parsing import as_number, literal
 from stockwarden.operators.rows import summarize, union_all
 from stockwarden.sources.files import child
-from stockwarden.sources.schemas import MASTERS, Table
+from stockwarden.sources.schemas import MASTERS, Table, Tables
 from stockwarden.sources.scratch import materialize, temporary_folder
 
 # A rule is proposed if at least MIN_ROWS rows back it and at most this share of them fail it.
@@ -165,7 +165,7 @@ def suggest_table_rules(rows: DataFrame, table: Table) -> DataFrame:
         return materialize(proposals.where(is_backed))
 
 
-def suggest_rules(curated: Callable[[Table], DataFrame], tables: Sequence[Table]) -> DataFrame:
+def suggest_rules(curated: Tables, tables: Sequence[Table]) -> DataFrame:
     """Propose rules for several tables at once."""
     loaded = {table: curated(table) for table in tables}
     studies = [partial(suggest_table_rules, rows, table) for table, rows in loaded.items()]

@@ -1,4 +1,4 @@
-"""Joins and duplicate detection that survive a key holding a large share of all rows.
+"""Joins that survive a key holding a large share of all rows.
 
 A light probe finds the heavy keys first. It only decides how rows are spread over tasks: every
 row is processed, and the results are the same whichever keys the probe picks.
@@ -6,7 +6,7 @@ row is processed, and the results are the same whichever keys the probe picks.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.sources.scratch import materialize
@@ -28,19 +28,27 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def probe_hits(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `count` of each key in a fixed sample. Several uses in one plan share a single scan."""
+    return rows.select(*keys).sample(fraction=PROBE_RATE, seed=1).groupBy(*keys).count()
+
+
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """List the most frequent keys, each with the number of `salts` to spread it over.
 
     Every listed key was seen several times, so it is certain to be repeated in `rows`.
     """
-    hits = rows.select(*keys).sample(PROBE_RATE, seed=1).groupBy(*keys).count()
-    heaviest = hits.where(f"count >= {MIN_PROBE_HITS}").orderBy(F.desc("count"), *keys)
+    frequent = probe_hits(rows, keys).where(f"count >= {MIN_PROBE_HITS}")
+    heaviest = frequent.orderBy(F.desc("count"), *keys).limit(MAX_HEAVY_KEYS)
     salts = f"int(least(ceil(count / {PROBE_RATE * ROWS_PER_SALT}), {MAX_SALTS})) AS salts"
-    return heaviest.limit(MAX_HEAVY_KEYS).selectExpr(*keys, salts)
+    return heaviest.selectExpr(*keys, salts)
+
 
+def with_salts(rows: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `_salts`, which is null unless the row's key is heavy. Null keys can be heavy too.
 
-def _with_salts(rows: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `_salts`, which is null unless the row's key is heavy. Null keys can be heavy too."""
+    `heavy` is broadcast, so it must be bounded, as `heavy_keys` is.
+    """
     names = [f"_heavy_{key}" for key in keys]
     same_key = F.expr(" AND ".join(f"{key} <=> _heavy_{key}" for key in keys))
     return rows.join(F.broadcast(heavy.toDF(*names, "_salts")), same_key, "left").drop(*names)
@@ -53,13 +61,13 @@ def spread(rows: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> DataFrame:
     the salt that it had before, in whatever order the rows come.
     """
     salt = F.expr("coalesce(pmod(spark_partition_id(), _salts), 0)")
-    return _with_salts(rows, heavy, keys).withColumn("_salt", salt).drop("_salts")
+    return with_salts(rows, heavy, keys).withColumn("_salt", salt).drop("_salts")
 
 
 def replicate(rows: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Copy each row once for every `_salt` that `spread` can give its key."""
     every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return _with_salts(rows, heavy, keys).withColumn("_salt", every_salt).drop("_salts")
+    return with_salts(rows, heavy, keys).withColumn("_salt", every_salt).drop("_salts")
 
 
 def lookup(
@@ -71,52 +79,14 @@ def lookup(
 ) -> DataFrame:
     """Join possibly skewed `rows` to a `table` that has one row per key.
 
-    Spark broadcasts a table that fits. Otherwise both sides are shuffled, with the rows of each
-    heavy key spread over several salts and its table row copied to each. `probe` may name rows
-    with the same keys that are cheaper to read, such as `rows` before earlier joins.
+    Spark broadcasts a table that fits, and rows that would fit a broadcast also fit one task.
+    Otherwise both sides are shuffled, with the rows of each heavy key spread over several salts
+    and its table row copied to each. `probe` may name rows with the same keys that are cheaper to
+    read, such as `rows` before earlier joins. A stream needs a static one.
     """
-    if rows.isStreaming or fits_broadcast(table):
+    probe = rows if probe is None else probe
+    if fits_broadcast(table) or fits_broadcast(probe):
         return rows.join(table, list(keys), how)
-    heavy = materialize(heavy_keys(rows if probe is None else probe, keys))
+    heavy = materialize(heavy_keys(probe, keys))
     salted_rows, salted_table = spread(rows, heavy, keys), replicate(table, heavy, keys)
     return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
-
-
-def _with_heavy_flag(rows: DataFrame, keys: Sequence[str], probe: DataFrame | None) -> DataFrame:
-    """Add `_heavy`. Rows that would fit a broadcast also fit one task, and are not probed."""
-    probe = rows if probe is None else probe
-    if fits_broadcast(probe):
-        return rows.withColumn("_heavy", F.lit(False))
-    marked = _with_salts(rows, heavy_keys(probe, keys), keys)
-    return marked.withColumn("_heavy", F.expr("_salts IS NOT NULL")).drop("_salts")
-
-
-def flag_repeated(
-    rows: DataFrame, keys: Sequence[str], flag: str, probe: DataFrame | None = None
-) -> DataFrame:
-    """Add the column `flag`, true where another row has the same key; null equals null.
-
-    Heavy keys are known to be repeated, so their rows need not meet in one task to be counted.
-    """
-    salt = F.expr("if(_heavy, spark_partition_id(), 0)")
-    salted = _with_heavy_flag(rows, keys, probe).withColumn("_salt", salt)
-    # Leading with a hash lets the window's sort compare one number instead of several texts.
-    copies = F.count("*").over(Window.partitionBy(F.xxhash64(*keys, "_salt"), *keys))
-    return salted.withColumn(flag, F.col("_heavy") | (copies > 1)).drop("_heavy", "_salt")
-
-
-def drop_repeated(
-    rows: DataFrame,
-    keys: Sequence[str],
-    cluster_by: Sequence[str],
-    probe: DataFrame | None = None,
-) -> DataFrame:
-    """Keep the rows whose key no other row has; null equals null.
-
-    The result is partitioned and sorted by `cluster_by`, a part of the key, so that grouping and
-    windows by those columns need no further shuffle. Heavy keys never reach the shuffle.
-    """
-    light = _with_heavy_flag(rows, keys, probe).where("NOT _heavy").drop("_heavy")
-    same_key = Window.partitionBy(*cluster_by, *(key for key in keys if key not in cluster_by))
-    counted = light.repartition(*cluster_by).withColumn("_copies", F.count("*").over(same_key))
-    return counted.where("_copies = 1").drop("_copies")

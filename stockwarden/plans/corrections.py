@@ -14,7 +14,7 @@ from stockwarden.quality.routing import quarantine_rows, stamp
 from stockwarden.run import Run
 from stockwarden.sources.files import child
 from stockwarden.sources.lake import Lake
-from stockwarden.sources.schemas import INVENTORY, PRODUCTS
+from stockwarden.sources.schemas import INVENTORY, PRODUCTS, Tables
 from stockwarden.sources.scratch import materialize
 from stockwarden.sources.stored import StoredTable
 
@@ -46,15 +46,13 @@ def _with_merge_action(table: StoredTable) -> StoredTable:
     return replace(table, columns=table.columns | {"merge_action": "string"})
 
 
-def upsert_inventory(
-    corrections: DataFrame, masters: validation.Parents, lake: Lake, run: Run
-) -> DataFrame:
+def upsert_inventory(corrections: DataFrame, masters: Tables, lake: Lake, run: Run) -> DataFrame:
     """Merge typed corrections into curated inventory; of a key's valid versions the latest wins.
 
     Invalid corrections go to quarantine, and months without a valid one are not rewritten.
     Returns the table with the `merge_action` of this run.
     """
-    checked = validation.check(corrections, INVENTORY, masters, repeats_fail=False)
+    checked = validation.check_singly(corrections, INVENTORY, masters)
     rejected = lake.quarantine(INVENTORY, REJECTED_CORRECTIONS)
     rejected.overwrite(quarantine_rows(checked, INVENTORY, run))
 

@@ -2,9 +2,10 @@
 
 A key that comes again condemns its earlier copy too, and copies of a key share a month. So an
 increment is validated together with the stored rows of the months that it touches, and only
-those curated months are rewritten.
+those months are rewritten, in curated and in quarantine.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -17,11 +18,13 @@ from stockwarden.quality.delivery import Delivery
 from stockwarden.quality.routing import stamp, with_verdict
 from stockwarden.run import Run
 from stockwarden.sources.feeds import landed_between, landing_cuts
-from stockwarden.sources.files import child, list_names, write_note
+from stockwarden.sources.files import child, exists, list_names, make_folder, write_note
 from stockwarden.sources.journal import Journal
-from stockwarden.sources.lake import Lake
+from stockwarden.sources.lake import INCREMENTAL_JOB, Lake
 from stockwarden.sources.schemas import INVENTORY
 
+log = logging.getLogger(__name__)
+
 _MARK_FORMAT = "%Y%m%dT%H%M%S.%fZ"
 
 
@@ -38,44 +41,47 @@ class IncrementalLoad:
 
     def catch_up(self, delivery: Delivery, run: Run, increments: int = 1) -> None:
         """Load all rows that have landed since the mark, in increments of equal spans of time."""
-        self._journal.recover(self._publish)
+        self._resume()
         backlog = landed_between(delivery.raw(INVENTORY), self.loaded_until(), None)
         for cut in landing_cuts(backlog, increments):
             self.load_until(cut, delivery, run)
 
     def load_until(self, until: datetime, delivery: Delivery, run: Run) -> None:
         """Load the rows that landed after the mark and up to `until`. A replay does nothing."""
-        self._journal.recover(self._publish)
+        self._resume()
         curated, quarantine = self.lake.curated(INVENTORY), self.lake.quarantine(INVENTORY)
         landed = landed_between(delivery.typed(INVENTORY), self.loaded_until(), until)
-        rows = stamp(landed.drop("landed_at"), INVENTORY, run)
+        rows = stamp(landed, INVENTORY, run)
         months = curated.partitions_of(rows)
         if not months:
             return
 
-        is_touched = curated.in_partitions(months)
         for stored in (curated, quarantine):
-            rows = rows.unionByName(stored.read().where(is_touched), allowMissingColumns=True)
-        rechecked = validation.check(rows, INVENTORY, delivery.curated)
-        judged = with_verdict(rechecked, INVENTORY, run).select(*quarantine.columns)
-        outcome = judged.unionByName(quarantine.read().where(~is_touched))
+            rows = rows.unionByName(stored.read_partitions(months), allowMissingColumns=True)
+        checked = validation.check(rows, INVENTORY, delivery.curated, by_month=True)
+        outcome = with_verdict(checked, INVENTORY, run).selectExpr(*quarantine.columns)
         mark = until.astimezone(UTC).strftime(_MARK_FORMAT)
         self._journal.commit(outcome, " ".join([mark, *months]), self._publish)
+        log.info("Run %s loaded up to %s, rewriting %d months", run.id, until, len(months))
+
+    def _resume(self) -> None:
+        """Claim a new lake for incremental loading, or finish an increment that was cut short."""
+        if not self.lake.is_incremental:
+            zones = (self.lake.curated(INVENTORY), self.lake.quarantine(INVENTORY))
+            if any(exists(self.lake.spark, stored.path) for stored in zones):
+                raise ValueError("This lake holds stock reports that no increment has loaded.")
+            make_folder(self.lake.spark, self._state())
+        self._journal.recover(self._publish)
 
     def _publish(self, outcome: DataFrame, label: str) -> None:
-        mark, *touched_months = label.split()
+        mark, *months = label.split()
         curated, quarantine = self.lake.curated(INVENTORY), self.lake.quarantine(INVENTORY)
-        passed = outcome.where("failure_reason = ''")
-        filled_months, *_ = run_together(
-            self.lake.spark,
-            [
-                partial(curated.partitions_of, passed),
-                partial(curated.replace_partitions, passed),
-                partial(quarantine.overwrite, outcome.where("failure_reason <> ''")),
-            ],
-        )
-        for month in set(touched_months) - filled_months:
-            curated.empty_partition(month)
+        passed, failed = outcome.where("failure_reason = ''"), outcome.where("failure_reason <> ''")
+        writes = [
+            partial(curated.rewrite_partitions, months, passed, arranged=True),
+            partial(quarantine.rewrite_partitions, months, failed),
+        ]
+        run_together(self.lake.spark, writes)
         write_note(self.lake.spark, self._state("marks", mark), "")
 
     @property
@@ -83,4 +89,4 @@ class IncrementalLoad:
         return Journal(self.lake.spark, self._state("journal"))
 
     def _state(self, *names: str) -> str:
-        return child(self.lake.state_folder("incremental_inventory"), *names)
+        return child(self.lake.state_folder(INCREMENTAL_JOB), *names)

@@ -1,12 +1,10 @@
 """The batch load: a delivery becomes curated tables, quarantined rows and quality results.
 
-Every write replaces what an earlier attempt wrote, so a stopped load is simply run again.
+Every write replaces what an earlier attempt wrote, so a stopped load is simply started again.
+Under the same run id it keeps the tables that were already complete and redoes only the others.
 """
 
 import logging
-from collections.abc import Iterator
-from contextlib import ExitStack
-from enum import StrEnum
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,67 +12,61 @@ from pyspark.sql import DataFrame
 from stockwarden.actions import cached, run_together
 from stockwarden.quality import results, validation
 from stockwarden.quality.delivery import Delivery
-from stockwarden.quality.routing import curated_rows, quarantine_rows, stamp
+from stockwarden.quality.routing import curated_rows, quarantine_rows
 from stockwarden.run import Run
+from stockwarden.sources.files import child, read_note, write_note
 from stockwarden.sources.lake import Lake
-from stockwarden.sources.schemas import FACTS, INVENTORY, MASTERS, ORDERS, SHIPMENTS, Table
+from stockwarden.sources.schemas import FACTS, MASTERS, Table
 
 log = logging.getLogger(__name__)
 
 
-class Step(StrEnum):
-    """The groups of writes that a load does one after the other."""
-
-    MASTERS = "curated masters"
-    INVENTORY_AND_ORDERS = "curated stock reports and orders"
-    SHIPMENTS_AND_QUARANTINE = "curated shipments and quarantine"
-    RESULTS = "quality results"
-
-
 def run_load(delivery: Delivery, lake: Lake, run: Run) -> None:
-    """Load a delivery, replacing the months that it covers and the previous load's reports."""
-    for step in load_in_steps(delivery, lake, run):
-        log.info("Run %s wrote %s", run.id, step)
+    """Load a delivery, replacing the months that it covers and the previous load's reports.
 
+    A run id stands for one delivery: after changing the input of a stopped load, take a new id.
+    """
+    facts = [partial(_load_fact_once, delivery, table, lake, run) for table in FACTS]
+    run_together(lake.spark, [*facts, partial(load_masters, delivery, lake)])
+    write_results(results.quarantine_reason_counts(lake), lake, run)
+    for table in FACTS:
+        write_note(lake.spark, _progress_note(lake, table), "")
+    log.info("Run %s is complete", run.id)
 
-def load_in_steps(delivery: Delivery, lake: Lake, run: Run) -> Iterator[Step]:
-    """Do the load, pausing after each step. Each fact table is validated only once."""
-    load_masters(delivery, lake)
-    yield Step.MASTERS
 
-    with ExitStack() as caches:
-        checked: dict[Table, DataFrame] = {}
+def _progress_note(lake: Lake, table: Table) -> str:
+    """The file that names the unfinished run, if any, that has completed the table."""
+    return child(lake.state_folder("load"), table.name)
 
-        def parents(table: Table) -> DataFrame:
-            if table in MASTERS:
-                return lake.curated(table).read()
-            return checked[table].where(validation.PASSED)
 
-        def validate(table: Table) -> None:
-            rows = validation.check(delivery.typed(table).drop("landed_at"), table, parents)
-            checked[table] = caches.enter_context(cached(rows))
+def _load_fact_once(delivery: Delivery, table: Table, lake: Lake, run: Run) -> None:
+    note = _progress_note(lake, table)
+    if read_note(lake.spark, note) == run.id:
+        log.info("Run %s: %s is kept from the earlier attempt", run.id, table.name)
+        return
+    write_note(lake.spark, note, "")
+    load_fact(delivery, table, lake, run)
+    write_note(lake.spark, note, run.id)
 
-        def curate(table: Table) -> None:
-            lake.curated(table).replace_partitions(curated_rows(checked[table], table, run))
 
-        def quarantine(table: Table) -> None:
-            lake.quarantine(table).overwrite(quarantine_rows(checked[table], table, run))
+def load_fact(delivery: Delivery, table: Table, lake: Lake, run: Run) -> None:
+    """Validate one fact table once, and write both its passing and its failing rows."""
+    with cached(delivery.checked(table, by_month=True)) as checked:
+        outcomes = (f"count_if({validation.PASSED})", f"count_if({validation.FAILED})")
+        passed, failed = checked.selectExpr(*outcomes).first()
+        writes = (_write_curated, _write_quarantine)
+        run_together(lake.spark, [partial(write, checked, table, lake, run) for write in writes])
+    log.info("Run %s: %s has %d passed and %d failed rows", run.id, table.name, passed, failed)
 
-        validate(INVENTORY)
-        validate(ORDERS)
-        run_together(lake.spark, [partial(curate, INVENTORY), partial(curate, ORDERS)])
-        yield Step.INVENTORY_AND_ORDERS
 
-        validate(SHIPMENTS)
-        quarantines = [partial(quarantine, table) for table in FACTS]
-        run_together(lake.spark, [partial(curate, SHIPMENTS), *quarantines])
-        yield Step.SHIPMENTS_AND_QUARANTINE
+def load_curated(delivery: Delivery, table: Table, lake: Lake, run: Run) -> None:
+    """Write only one table's passing rows, in place of the months that they fall in."""
+    _write_curated(delivery.checked(table, by_month=True), table, lake, run)
+
 
-        counts = caches.enter_context(cached(results.reason_counts(checked.get)))
-        write_results(counts, lake, run)
-        for name, passed, failed in results.pass_fail_counts(counts).collect():
-            log.info("Run %s: %s has %d passed and %d failed rows", run.id, name, passed, failed)
-        yield Step.RESULTS
+def load_quarantine(delivery: Delivery, table: Table, lake: Lake, run: Run) -> None:
+    """Write only one table's failing rows, in place of its previous quarantine."""
+    _write_quarantine(delivery.checked(table), table, lake, run)
 
 
 def load_masters(delivery: Delivery, lake: Lake) -> None:
@@ -83,17 +75,16 @@ def load_masters(delivery: Delivery, lake: Lake) -> None:
     run_together(lake.spark, writes)
 
 
-def load_curated(delivery: Delivery, table: Table, lake: Lake, run: Run) -> None:
-    """Write only one table's passing rows, in place of the months that they fall in."""
-    lake.curated(table).replace_partitions(stamp(delivery.curated(table), table, run))
-
-
-def load_quarantine(delivery: Delivery, table: Table, lake: Lake, run: Run) -> None:
-    """Write only one table's failing rows, in place of its previous quarantine."""
-    lake.quarantine(table).overwrite(quarantine_rows(delivery.checked(table), table, run))
-
-
 def write_results(reason_counts: DataFrame, lake: Lake, run: Run) -> None:
     """Replace the rule results and table scores with this run's."""
     lake.rule_results.overwrite(results.rule_results(reason_counts, run))
     lake.table_scores.overwrite(results.table_scores(lake.rule_results.read()))
+
+
+def _write_curated(checked_by_month: DataFrame, table: Table, lake: Lake, run: Run) -> None:
+    rows = curated_rows(checked_by_month, table, run)
+    lake.curated(table).replace_partitions(rows, arranged=validation.has_unique_key(table))
+
+
+def _write_quarantine(checked: DataFrame, table: Table, lake: Lake, run: Run) -> None:
+    lake.quarantine(table).overwrite(quarantine_rows(checked, table, run))

@@ -37,10 +37,6 @@ _RELATIONS = (
 )
 
 
-class IntegrityError(ValueError):
-    """The prepared tables break a check, so none of them was written."""
-
-
 def prepare_sources(
     lines: DataFrame, products: DataFrame, suppliers: DataFrame, output: str
 ) -> DataFrame:
@@ -81,15 +77,11 @@ def prepare_sources(
 def require_integrity(tables: dict[Table, DataFrame]) -> None:
     """Raise `IntegrityError` unless ids are unique, references hold and quantities are possible."""
     quantities = [(table, rule) for table, rule in preflight.QUANTITIES if table in tables]
-    checks = (
+    preflight.require_passed(
         preflight.check_unique_ids(tables.get, (STORES, PRODUCTS, ORDERS)),
         preflight.check_relations(tables.get, _RELATIONS),
         preflight.check_quantities(tables.get, quantities),
     )
-    described = "to_json(struct(*)) AS breach"
-    failed = union_all(check.where("status = 'FAIL'").selectExpr(described) for check in checks)
-    if breaches := [breach for (breach,) in failed.collect()]:
-        raise IntegrityError("\n".join(["The prepared tables fail these checks:", *breaches]))
 
 
 def _rejected_files(lines: DataFrame, layouts: DataFrame) -> DataFrame:

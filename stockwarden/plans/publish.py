@@ -1,12 +1,18 @@
-"""Publish the reporting views in the catalog, where they store no rows and follow their tables."""
+"""Bring a lake to its readers: views in the catalog, and datasets for the dashboards."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from stockwarden.operators.rows import union_all
+from stockwarden.quality.curated import Curated
+from stockwarden.quality.results import quarantine_reason_counts
+from stockwarden.reports.dashboards import refresh_inventory_dashboard, refresh_quality_dashboard
 from stockwarden.reports.views import BUSINESS_VIEWS, MONITORING_VIEWS, definition
+from stockwarden.run import Run
 from stockwarden.sources.catalog import CURATED, QUALITY, Catalog
+from stockwarden.sources.files import child
+from stockwarden.sources.lake import Lake
 from stockwarden.sources.schemas import FACTS, INVENTORY, PRODUCTS, SHIPMENTS, SUPPLIERS
 
 _AREAS = dict.fromkeys(BUSINESS_VIEWS, CURATED) | dict.fromkeys(MONITORING_VIEWS, QUALITY)
@@ -38,7 +44,8 @@ def _view_inputs(catalog: Catalog) -> dict[str, str]:
 def publish_views(catalog: Catalog, as_of: date | None = None) -> None:
     """Register the lake's tables and create or replace a `vw_<name>` for each reporting view.
 
-    Without `as_of`, freshness is judged by the day on which its view is queried.
+    Views store no rows and follow their tables. Without `as_of`, freshness is judged by the day
+    on which its view is queried.
     """
     catalog.register()
     inputs = _view_inputs(catalog)
@@ -55,3 +62,15 @@ def view_row_counts(catalog: Catalog) -> DataFrame:
         )
         for name, area in _AREAS.items()
     )
+
+
+def refresh_dashboards(lake: Lake, run: Run, folder: str) -> None:
+    """Replace the datasets in the folder's `inventory` and `quality` with what the lake holds."""
+    tables = Curated.of_lake(lake)
+    charted = [tables.rows(table) for table in (INVENTORY, SHIPMENTS, PRODUCTS, SUPPLIERS)]
+    refresh_inventory_dashboard(*charted, child(folder, "inventory"))
+    passed = tables.inventory.selectExpr(
+        f"'{INVENTORY.name}' AS table_name", "'' AS failure_reason", "count(*) AS row_count"
+    )
+    reason_counts = passed.unionByName(quarantine_reason_counts(lake))
+    refresh_quality_dashboard(reason_counts, run, child(folder, "quality"))

@@ -5,11 +5,13 @@ that cannot harm a production lake.
 """
 
 import uuid
-from contextlib import closing
+from contextlib import suppress
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwarden.actions import run_together
 from stockwarden.plans import control_totals, corrections, load, prepare, publish, replay
 from stockwarden.plans.incremental import IncrementalLoad
 from stockwarden.quality import history, results
@@ -20,7 +22,6 @@ from stockwarden.sources.feeds import read_export_lines, read_rule_history
 from stockwarden.sources.lake import Lake
 from stockwarden.sources.schemas import (
     INVENTORY,
-    MASTERS,
     ORDERS,
     PRODUCT_UPDATES,
     PRODUCTS,
@@ -28,7 +29,7 @@ from stockwarden.sources.schemas import (
     SUPPLIERS,
     Table,
 )
-from stockwarden.sources.scratch import new_folder, temporary_folder
+from stockwarden.sources.scratch import new_folder
 
 RESEND_FEED = "inventory_resend"
 
@@ -66,25 +67,6 @@ def _rule_results(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
     return lake.rule_results.read()
 
 
-def full_quality_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole load over the feeds as CSV files, and count the rows of every written table."""
-    lake = _fresh_lake(spark)
-    with temporary_folder(spark, "csv") as csv_folder:
-        Delivery.from_parquet(spark, data_dir).write_csv(csv_folder)
-        load.run_load(Delivery.from_csv(spark, csv_folder), lake, FIRST_RUN)
-    return control_totals.per_table(lake)
-
-
-def dimension_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the master tables from CSV twice, each time whole, and return the stored products."""
-    lake = _fresh_lake(spark)
-    with temporary_folder(spark, "csv") as csv_folder:
-        Delivery.from_parquet(spark, data_dir).write_csv(csv_folder, MASTERS)
-        for _attempt in range(2):
-            load.load_masters(Delivery.from_csv(spark, csv_folder), lake)
-    return lake.curated(PRODUCTS).read()
-
-
 def curated_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the stock reports and store those that pass by month."""
     return _curated(spark, data_dir, INVENTORY)
@@ -130,23 +112,25 @@ def table_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a load's rule results to the stored history, then again as a retry would."""
-    lake = _fresh_lake(spark)
-    history.record_runs(lake.rule_history, read_rule_history(spark, data_dir))
-    latest = _rule_results(spark, data_dir, lake)
+    lake, earlier_runs = _fresh_lake(spark), read_rule_history(spark, data_dir)
+    store_history = partial(history.record_runs, lake.rule_history, earlier_runs)
+    _, latest = run_together(spark, [store_history, partial(_rule_results, spark, data_dir, lake)])
     for _attempt in range(2):
         history.record_runs(lake.rule_history, latest)
     return lake.rule_history.read().drop("engine", "run_bucket")
 
 
-def load_restart_after_stop(
-    spark: SparkSession, data_dir: str, stop_after: load.Step = load.Step.INVENTORY_AND_ORDERS
-) -> DataFrame:
-    """Stop a load after one of its steps, start it again, and return the lake's monthly totals."""
+def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let a load fail before its shipments, start it again, and total the lake by month."""
     delivery, lake = Delivery.from_parquet(spark, data_dir), _fresh_lake(spark)
-    with closing(load.load_in_steps(delivery, lake, FIRST_RUN)) as first_attempt:
-        for step in first_attempt:
-            if step == stop_after:
-                break
+
+    def read_or_stop(table: Table) -> DataFrame:
+        if table is SHIPMENTS:
+            raise InterruptedError("The load was stopped on purpose.")
+        return delivery.raw(table)
+
+    with suppress(InterruptedError):
+        load.run_load(Delivery(read_or_stop), lake, FIRST_RUN)
     load.run_load(delivery, lake, FIRST_RUN)
     return control_totals.per_month(lake)
 

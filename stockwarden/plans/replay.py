@@ -18,10 +18,10 @@ from stockwarden.run import Run
 from stockwarden.sources.files import child
 from stockwarden.sources.journal import Journal
 from stockwarden.sources.lake import Lake
-from stockwarden.sources.schemas import FACTS, Table
+from stockwarden.sources.schemas import FACTS, INVENTORY, ORDERS, SHIPMENTS, Table, Tables
 
 
-def replay_quarantine(lake: Lake, masters: validation.Parents, run: Run) -> DataFrame:
+def replay_quarantine(lake: Lake, masters: Tables, run: Run) -> DataFrame:
     """Move the quarantined rows that now fail nothing to curated, orders before their shipments.
 
     Released rows carry this run's id. Returns one row of counts per fact table.
@@ -30,16 +30,20 @@ def replay_quarantine(lake: Lake, masters: validation.Parents, run: Run) -> Data
     def parents(table: Table) -> DataFrame:
         return lake.curated(table).read() if table in FACTS else masters(table)
 
-    return union_all([_replay_table(lake, table, parents, run) for table in FACTS])
+    def in_turn(*tables: Table) -> DataFrame:
+        return union_all(_replay_table(lake, table, parents, run) for table in tables)
 
+    replays = [partial(in_turn, INVENTORY), partial(in_turn, ORDERS, SHIPMENTS)]
+    return union_all(run_together(lake.spark, replays))
 
-def _replay_table(lake: Lake, table: Table, parents: validation.Parents, run: Run) -> DataFrame:
+
+def _replay_table(lake: Lake, table: Table, parents: Tables, run: Run) -> DataFrame:
     curated, quarantine = lake.curated(table), lake.quarantine(table)
     journal = Journal(lake.spark, child(lake.state_folder("replay"), table.name))
     journal.recover(partial(_publish, lake, table, resumed=True))
 
     held = quarantine.read()
-    checked = validation.check(held, table, parents, repeats_fail=False)
+    checked = validation.check_singly(held, table, parents)
     if DUPLICATE_KEY in RULES[table]:
         was_duplicate = validation.reason_names(DUPLICATE_KEY)
         checked = validation.add_failure(checked, table, DUPLICATE_KEY, was_duplicate)

@@ -3,7 +3,7 @@
 They cover what the load lets through, such as the product master and undated orders.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from stockwarden.functions.parsing import as_number
 from stockwarden.operators.rows import union_all
 from stockwarden.operators.skew import lookup
 from stockwarden.quality.results import status
-from stockwarden.sources.schemas import INVENTORY, ORDERS, PRODUCTS, SUPPLIERS, Table
+from stockwarden.sources.schemas import INVENTORY, ORDERS, PRODUCTS, SUPPLIERS, Table, Tables
 
 _FAILS_IF = {
     "complete": "{column} IS NULL",
@@ -67,17 +67,14 @@ DECLARED_RULES = {
 
 
 def run_declared_rules(
-    typed: Callable[[Table], DataFrame],
-    declared: Mapping[Table, Sequence[ColumnRule]] = DECLARED_RULES,
+    typed: Tables, declared: Mapping[Table, Sequence[ColumnRule]] = DECLARED_RULES
 ) -> DataFrame:
     """Count the failing rows of every declared rule, in one pass per table."""
     counts = union_all(_count_failures(typed, table, rules) for table, rules in declared.items())
     return counts.selectExpr("*", status("failed_row_count > 0"))
 
 
-def _count_failures(
-    typed: Callable[[Table], DataFrame], table: Table, rules: Sequence[ColumnRule]
-) -> DataFrame:
+def _count_failures(typed: Tables, table: Table, rules: Sequence[ColumnRule]) -> DataFrame:
     rows = typed(table)
     for rule in rules:
         if rule.parent:

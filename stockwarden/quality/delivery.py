@@ -1,23 +1,20 @@
 """One delivery of raw tables, typed and validated on demand."""
 
-from collections.abc import Callable, Sequence
-from functools import cache, partial
+from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwarden.actions import run_together
-from stockwarden.operators.rows import greatest_row
 from stockwarden.quality import validation
-from stockwarden.sources.feeds import read_csv, read_feed, stage, write_csv
+from stockwarden.sources.feeds import read_csv, read_feed, stage
 from stockwarden.sources.files import child
-from stockwarden.sources.schemas import FACTS, INVENTORY, MASTERS, Table
+from stockwarden.sources.schemas import FACTS, INVENTORY, Table, Tables
 
 
 class Delivery:
     """Lazy views of raw tables at each step from text to curated rows. Nothing is stored."""
 
-    def __init__(self, read: Callable[[Table], DataFrame]):
+    def __init__(self, read: Tables):
         self._read = cache(read)
 
     @classmethod
@@ -48,12 +45,6 @@ class Delivery:
 
         return cls(read)
 
-    def write_csv(self, folder: str, tables: Sequence[Table] = FACTS + MASTERS) -> None:
-        """Write raw tables, without landing times, as the files that `from_csv` reads."""
-        files = {f"{table.name}.csv": self.raw(table).select(*table.columns) for table in tables}
-        writes = [partial(write_csv, rows, child(folder, name)) for name, rows in files.items()]
-        run_together(self.raw(tables[0]).sparkSession, writes)
-
     def raw(self, table: Table) -> DataFrame:
         """All rows as delivered, in text."""
         return self._read(table)
@@ -62,9 +53,9 @@ class Delivery:
         """All rows with their declared types; unreadable values are null."""
         return stage(self.raw(table), table)
 
-    def checked(self, table: Table) -> DataFrame:
-        """All typed rows of a fact table, with their `failures`."""
-        return validation.check(self.typed(table), table, self.curated)
+    def checked(self, table: Table, by_month: bool = False) -> DataFrame:
+        """All typed rows of a fact table, with their `failures`; see `validation.check`."""
+        return validation.check(self.typed(table), table, self.curated, by_month)
 
     def curated(self, table: Table) -> DataFrame:
         """The typed rows that fail no rule. Master tables have no rules, so all their rows."""
@@ -75,7 +66,3 @@ class Delivery:
         """The typed rows of a fact table that fail a rule, with their `failure_reason`."""
         failing = self.checked(table).where(validation.FAILED)
         return validation.with_failure_reason(failing, table)
-
-    def current(self, table: Table) -> DataFrame:
-        """The state of each order or shipment: the curated row of its id that landed last."""
-        return greatest_row(self.curated(table), table.key, first_by=["landed_at"])

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions.days import LANDING_LAG, utc_date
 from stockwarden.functions.parsing import is_blank
+from stockwarden.operators.duplicates import flag_repeated
 from stockwarden.operators.rows import summarize
-from stockwarden.operators.skew import flag_repeated, lookup
+from stockwarden.operators.skew import lookup
 from stockwarden.quality.rules import KNOWN_ORDER
 from stockwarden.quality.validation import FAILED, PASSED, REASON_SEPARATOR, reason_names
 from stockwarden.sources.schemas import INVENTORY, PAIR

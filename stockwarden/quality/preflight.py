@@ -4,7 +4,7 @@ Each check takes a function that gives a table's typed rows and returns one resu
 checked, also for empty tables. Rows are counted per key before any shuffle, so a hot id is cheap.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,9 +20,12 @@ from stockwarden.sources.schemas import (
     STORES,
     SUPPLIERS,
     Table,
+    Tables,
 )
 
-Tables = Callable[[Table], DataFrame]
+
+class IntegrityError(ValueError):
+    """Tables fail a check that they were required to pass."""
 
 
 @dataclass(frozen=True)
@@ -55,6 +58,14 @@ QUANTITIES = (
 )
 
 
+def require_passed(*checks: DataFrame) -> None:
+    """Raise an `IntegrityError` that lists the failed results of the checks, if there are any."""
+    described = "to_json(struct(*)) AS breach"
+    failed = union_all(check.where("status = 'FAIL'").selectExpr(described) for check in checks)
+    if breaches := [breach for (breach,) in failed.collect()]:
+        raise IntegrityError("\n".join(["The tables fail these checks:", *breaches]))
+
+
 def check_relations(tables: Tables, relations: Sequence[Relation] = RELATIONS) -> DataFrame:
     """Count the child values and rows that have no parent, and the child rows without a value."""
     return union_all(_check_relation(tables, relation) for relation in relations)

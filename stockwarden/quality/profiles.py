@@ -1,6 +1,6 @@
 """What the values look like: profiles of columns and tables, price outliers and drift."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from stockwarden.functions.parsing import PARSERS
 from stockwarden.operators.ordered import exact_median
 from stockwarden.operators.rows import summarize, union_all
 from stockwarden.operators.skew import lookup
-from stockwarden.sources.schemas import INVENTORY, Table
+from stockwarden.sources.schemas import INVENTORY, Table, Tables
 from stockwarden.sources.scratch import materialize
 
 # Upper limits of the bins of daily sales. Larger sales and null each form one more bin.
@@ -59,7 +59,7 @@ def column_profile(raw: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def table_profile(typed: Callable[[Table], DataFrame], tables: Sequence[Table]) -> DataFrame:
+def table_profile(typed: Tables, tables: Sequence[Table]) -> DataFrame:
     """Give each table's number of rows and of different keys, and the days that it spans."""
     return union_all(
         summarize(

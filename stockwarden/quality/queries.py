@@ -1,14 +1,36 @@
-"""Named queries on the quality of the raw feeds in `data_dir`."""
+"""Named queries on the quality of the data.
+
+`data_dir` holds raw feeds. Where only curated rows are read, it may also be a lake.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwarden.quality import declared, diagnostics, history, preflight, profiles, results
+from stockwarden.quality import (
+    declared,
+    diagnostics,
+    history,
+    master_data,
+    preflight,
+    profiles,
+    results,
+    trials,
+)
+from stockwarden.quality.curated import Curated
 from stockwarden.quality.delivery import Delivery
 from stockwarden.run import AS_OF
 from stockwarden.sources.feeds import read_rule_history
-from stockwarden.sources.schemas import FACTS, INVENTORY, MASTERS, ORDERS, SHIPMENTS, STORES
+from stockwarden.sources.schemas import (
+    FACTS,
+    INVENTORY,
+    MASTERS,
+    ORDERS,
+    PRODUCT_UPDATES,
+    PRODUCTS,
+    SHIPMENTS,
+    STORES,
+)
 
 
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +49,11 @@ def declared_rule_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return declared.run_declared_rules(Delivery.from_parquet(spark, data_dir).typed)
 
 
+def candidate_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the curated rows that stricter rules, such as one on future dates, would reject."""
+    return trials.try_rules(Curated.open(spark, data_dir).rows)
+
+
 def reference_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the ids by which the raw tables point to each other exist."""
     return preflight.check_relations(Delivery.from_parquet(spark, data_dir).typed)
@@ -52,6 +79,23 @@ def duplicate_inventory_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.duplicate_keys(Delivery.from_parquet(spark, data_dir).typed(INVENTORY))
 
 
+def master_data_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List repeated store, product and supplier ids, and the columns in which they disagree."""
+    return master_data.conflicts(Curated.open(spark, data_dir).rows)
+
+
+def misspelt_inventory_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the master id that each padded or wrongly cased id in quarantine stands for."""
+    delivery = Delivery.from_parquet(spark, data_dir)
+    return master_data.misspelt_ids(delivery.quarantined(INVENTORY), delivery.typed)
+
+
+def product_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every value of the product master that an update changed, with what it was before."""
+    delivery = Delivery.from_parquet(spark, data_dir)
+    return master_data.product_changes(delivery.typed(PRODUCTS), delivery.typed(PRODUCT_UPDATES))
+
+
 def orphan_shipment_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain per supplier why shipments have no valid order."""
     delivery = Delivery.from_parquet(spark, data_dir)
@@ -78,17 +122,17 @@ def quarantine_review_sample(spark: SparkSession, data_dir: str, seed: int = 0)
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find prices that pass every rule but are far from their product's median."""
-    return profiles.price_outliers(Delivery.from_parquet(spark, data_dir).curated(INVENTORY))
+    return profiles.price_outliers(Curated.open(spark, data_dir).inventory)
 
 
 def sales_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each category's distribution of daily sales moved from the month before."""
-    return profiles.sales_drift(Delivery.from_parquet(spark, data_dir).curated(INVENTORY))
+    return profiles.sales_drift(Curated.open(spark, data_dir).inventory)
 
 
 def approx_inventory_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of stock, sales and price per category, to set plausibility limits."""
-    return profiles.category_quantiles(Delivery.from_parquet(spark, data_dir).curated(INVENTORY))
+    return profiles.category_quantiles(Curated.open(spark, data_dir).inventory)
 
 
 def rule_status_latest(spark: SparkSession, data_dir: str) -> DataFrame:

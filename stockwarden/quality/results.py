@@ -4,8 +4,6 @@ Both come from reason counts: the number of rows per table and failure reason. T
 takes one pass over the rows, however many rules there are.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from stockwarden.quality.rules import RULES
 from stockwarden.quality.validation import REASON_SEPARATOR, with_failure_reason
 from stockwarden.run import Run
 from stockwarden.sources.lake import Lake
-from stockwarden.sources.schemas import FACTS, RULE_RESULT_COLUMNS, TABLE_SCORE_COLUMNS, Table
+from stockwarden.sources.schemas import FACTS, RULE_RESULT_COLUMNS, TABLE_SCORE_COLUMNS, Tables
 
 ENGINE = "PySpark"
 
@@ -24,7 +22,7 @@ def status(failed: str) -> str:
     return f"if({failed}, 'FAIL', 'PASS') AS status"
 
 
-def reason_counts(checked: Callable[[Table], DataFrame]) -> DataFrame:
+def reason_counts(checked: Tables) -> DataFrame:
     """Count checked fact rows by table and failure reason, which is empty for passing rows."""
     return union_all(
         with_failure_reason(checked(table).groupBy("failures").count(), table).selectExpr(
@@ -34,12 +32,10 @@ def reason_counts(checked: Callable[[Table], DataFrame]) -> DataFrame:
     )
 
 
-def stored_reason_counts(lake: Lake) -> DataFrame:
-    """Count the curated and quarantined fact rows of a lake as `reason_counts` does."""
+def quarantine_reason_counts(lake: Lake) -> DataFrame:
+    """Count the rows in a lake's quarantine as `reason_counts` does."""
     reasons = union_all(
-        stored.read().selectExpr(f"'{table.name}' AS table_name", "failure_reason")
-        for table in FACTS
-        for stored in (lake.curated(table), lake.quarantine(table))
+        lake.quarantine(table).read().select("table_name", "failure_reason") for table in FACTS
     )
     return summarize(reasons, reasons.columns, row_count="count(*)")
 

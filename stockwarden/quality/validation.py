@@ -4,17 +4,13 @@ A checked row carries `failures`, one bit per rule of its table. That single num
 shuffles and counts have to move; it is spelled out as a `failure_reason` only at the end.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.operators.skew import drop_repeated, fits_broadcast, flag_repeated, lookup
+from stockwarden.operators.duplicates import drop_repeated, flag_repeated, flag_repeated_by_month
+from stockwarden.operators.skew import fits_broadcast, lookup
 from stockwarden.quality.rules import RULES, ParentRule, RowRule, Rule, UniqueKeyRule
-from stockwarden.sources.schemas import Table
-
-# Gives the rows of a parent table that a fact row may point to.
-Parents = Callable[[Table], DataFrame]
+from stockwarden.sources.schemas import Table, Tables
 
 REASON_SEPARATOR = "; "
 PASSED = "failures = 0"
@@ -29,6 +25,11 @@ def _bit(table: Table, rule: Rule) -> int:
     return 1 << RULES[table].index(rule)
 
 
+def has_unique_key(table: Table) -> bool:
+    """Tell whether a rule forbids repeating the table's key, so that checking it shuffles."""
+    return bool(_rules(table, UniqueKeyRule))
+
+
 def fails(table: Table, rule: Rule) -> str:
     """SQL that tells whether a checked row fails the rule."""
     return f"((failures & {_bit(table, rule)}) <> 0)"
@@ -57,25 +58,37 @@ def _check_row_rules(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumn("failures", F.expr(" | ".join(bits)))
 
 
-def check(rows: DataFrame, table: Table, parents: Parents, repeats_fail: bool = True) -> DataFrame:
-    """Add `failures` to every row. No row is lost, and repeated parent ids multiply nothing.
+def check_singly(
+    rows: DataFrame, table: Table, parents: Tables, probe: DataFrame | None = None
+) -> DataFrame:
+    """Add the `failures` that each row has on its own, as streams and merges by key must.
 
-    Turn `repeats_fail` off to judge each row on its own, as streams and merges by key must.
+    `parents` gives the rows that an id may point to. Repeated parent ids multiply nothing.
+    A stream needs a `probe`: static rows like its own, in which heavy ids are looked for.
     """
     checked = _check_row_rules(rows, table)
     for rule in _rules(table, ParentRule):
         key = rule.parent.key
         known = parents(rule.parent).select(*key).distinct().selectExpr("*", "true AS _known")
-        checked = lookup(checked, known, key, probe=rows)
+        checked = lookup(checked, known, key, probe=rows if probe is None else probe)
         checked = add_failure(checked, table, rule, "_known IS NULL").drop("_known")
-    if repeats_fail:
-        for rule in _rules(table, UniqueKeyRule):
-            checked = flag_repeated(checked, table.key, "_repeated", probe=rows)
-            checked = add_failure(checked, table, rule, "_repeated")
     return checked.selectExpr(*rows.columns, "failures")
 
 
-def passing(rows: DataFrame, table: Table, parents: Parents) -> DataFrame:
+def check(rows: DataFrame, table: Table, parents: Tables, by_month: bool = False) -> DataFrame:
+    """Add `failures` for all of the table's rules. No row is lost or multiplied.
+
+    With `by_month`, a table that `has_unique_key` comes out arranged for its month folders.
+    """
+    checked = check_singly(rows, table, parents)
+    flag = flag_repeated_by_month if by_month else flag_repeated
+    for rule in _rules(table, UniqueKeyRule):
+        flagged = flag(checked, table.key, "_repeated", probe=rows)
+        checked = add_failure(flagged, table, rule, "_repeated").drop("_repeated")
+    return checked
+
+
+def passing(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
     """Keep the rows that `check` would pass, without working out why the others fail."""
     kept = _check_row_rules(rows, table)
     for rule in _rules(table, ParentRule):

@@ -1,4 +1,7 @@
-"""Named queries that validate the feeds in `data_dir` and report on the outcome."""
+"""Named queries for the reporting views and dashboards.
+
+`data_dir` holds raw feeds to validate. Where only curated rows are read, it may also be a lake.
+"""
 
 from datetime import date
 from functools import partial
@@ -6,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.actions import run_together
+from stockwarden.quality.curated import Curated
 from stockwarden.quality.delivery import Delivery
 from stockwarden.quality.results import reason_counts, rule_results
 from stockwarden.quality.validation import PASSED
@@ -18,58 +22,53 @@ from stockwarden.sources.schemas import INVENTORY, PRODUCTS, SHIPMENTS, SUPPLIER
 from stockwarden.sources.scratch import materialize, new_folder, temporary_folder
 
 
-def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Delivery.from_parquet(spark, data_dir).curated(INVENTORY)
-
-
 def inventory_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show stock, sales and stock value for every store, product and day."""
-    return view("inventory_health", inventory=_inventory(spark, data_dir))
+    return view("inventory_health", inventory=Curated.open(spark, data_dir).inventory)
 
 
 def stockout_rate_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare stores by the share of their reports that show a stockout."""
-    return view("stockout_rate_by_store", inventory=_inventory(spark, data_dir))
+    return view("stockout_rate_by_store", inventory=Curated.open(spark, data_dir).inventory)
 
 
 def stockout_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare categories by the share of their reports that show a stockout."""
-    return view("stockout_rate_by_category", inventory=_inventory(spark, data_dir))
+    return view("stockout_rate_by_category", inventory=Curated.open(spark, data_dir).inventory)
 
 
 def products_below_reorder_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every store, product and day with stock at or below the reorder level."""
-    delivery = Delivery.from_parquet(spark, data_dir)
-    inputs = {"inventory": delivery.curated(INVENTORY), "products": delivery.curated(PRODUCTS)}
+    tables = Curated.open(spark, data_dir)
+    inputs = {"inventory": tables.inventory, "products": tables.rows(PRODUCTS)}
     return view("products_below_reorder_threshold", **inputs)
 
 
 def replenishment_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the hundred reports that are furthest below their reorder level."""
-    delivery = Delivery.from_parquet(spark, data_dir)
-    inventory, products = delivery.curated(INVENTORY), delivery.curated(PRODUCTS)
-    return dashboards.replenishment_priority(inventory, products)
+    tables = Curated.open(spark, data_dir)
+    return dashboards.replenishment_priority(tables.inventory, tables.rows(PRODUCTS))
 
 
 def sales_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how fast each product sells."""
-    return view("sales_velocity", inventory=_inventory(spark, data_dir))
+    return view("sales_velocity", inventory=Curated.open(spark, data_dir).inventory)
 
 
 def inventory_coverage_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many days each store's peak stock of a product would last."""
-    return view("inventory_coverage_days", inventory=_inventory(spark, data_dir))
+    return view("inventory_coverage_days", inventory=Curated.open(spark, data_dir).inventory)
 
 
 def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the revenue that stockouts put at risk, per store and product."""
-    return view("revenue_at_risk", inventory=_inventory(spark, data_dir))
+    return view("revenue_at_risk", inventory=Curated.open(spark, data_dir).inventory)
 
 
 def supplier_delay_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often and by how much each supplier's shipments are late."""
-    delivery = Delivery.from_parquet(spark, data_dir)
-    inputs = {"shipments": delivery.curated(SHIPMENTS), "suppliers": delivery.curated(SUPPLIERS)}
+    tables = Curated.open(spark, data_dir)
+    inputs = {"shipments": tables.rows(SHIPMENTS), "suppliers": tables.rows(SUPPLIERS)}
     return view("supplier_delay_rate", **inputs)
 
 
@@ -97,12 +96,13 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_freshness_status(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Tell whether the newest curated stock report is at most two days old."""
-    return view("dataset_freshness_status", as_of, inventory=_inventory(spark, data_dir))
+    inventory = Curated.open(spark, data_dir).inventory
+    return view("dataset_freshness_status", as_of, inventory=inventory)
 
 
 def row_count_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag days whose number of curated reports is far from the daily average."""
-    return view("row_count_anomaly", inventory=_inventory(spark, data_dir))
+    return view("row_count_anomaly", inventory=Curated.open(spark, data_dir).inventory)
 
 
 def row_level_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,22 +114,22 @@ def row_level_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inventory_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the inventory dashboard's datasets and return its headline figures."""
-    delivery = Delivery.from_parquet(spark, data_dir)
+    tables = Curated.open(spark, data_dir)
     charted = {
         INVENTORY: [*INVENTORY.key, "category", "inventory_on_hand", "stockout_flag"],
         SHIPMENTS: ["supplier_id", "delay_days"],
     }
     with temporary_folder(spark, "curated") as work:
         validations = [
-            partial(materialize, delivery.curated(table).select(columns), child(work, table.name))
+            partial(materialize, tables.rows(table).select(columns), child(work, table.name))
             for table, columns in charted.items()
         ]
         inventory, shipments = run_together(spark, validations)
         return dashboards.refresh_inventory_dashboard(
             inventory,
             shipments,
-            delivery.curated(PRODUCTS),
-            delivery.curated(SUPPLIERS),
+            tables.rows(PRODUCTS),
+            tables.rows(SUPPLIERS),
             new_folder(spark, "inventory-dashboard"),
         )
 

@@ -11,6 +11,10 @@ class Run:
     id: str
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
 
+    def __post_init__(self) -> None:
+        if not self.id.strip():
+            raise ValueError("A run needs an id that is not blank.")
+
     @property
     def time_text(self) -> str:
         """The start as UTC text that sorts in time order, such as `2024-07-01T06:00:00Z`."""

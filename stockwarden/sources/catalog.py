@@ -1,12 +1,14 @@
 """The lake's folders as external tables, so that SQL users can query them by name."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from stockwarden.actions import run_together
 from stockwarden.functions.parsing import literal
 from stockwarden.operators.rows import union_all
-from stockwarden.sources.files import child, exists
+from stockwarden.sources.files import child, exists, qualified
 from stockwarden.sources.lake import Lake
 from stockwarden.sources.schemas import FACTS, MASTERS, ddl
 from stockwarden.sources.stored import StoredTable
@@ -48,22 +50,33 @@ class Catalog:
         for area in (CURATED, QUALITY):
             home = literal(child(self.lake.state_folder("databases"), area))
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}_{area} LOCATION {home}")
-        for area, table_name, stored in self.tables():
-            name = self.name(area, table_name)
+        run_together(spark, [partial(self._register, *entry) for entry in self.tables()])
+
+    def describe(self) -> DataFrame:
+        """Report each table's partition columns, registered partitions and rows, read by name."""
+        return union_all(self._describe(*entry) for entry in self.tables())
+
+    def _register(self, area: str, table_name: str, stored: StoredTable) -> None:
+        spark, name = self.lake.spark, self.name(area, table_name)
+        if spark.catalog.tableExists(name):
+            self._require_location(name, stored.path)
+        else:
             folders = ", ".join(stored.partition_columns)
             partitioning = f"PARTITIONED BY ({folders})" if folders else ""
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({ddl(stored.columns)}) USING parquet"
-                f" {partitioning} LOCATION {literal(stored.path)}"
+                f" {partitioning} LOCATION {literal(qualified(spark, stored.path))}"
             )
-            if folders and exists(spark, stored.path):
-                spark.catalog.recoverPartitions(name)
-            else:
-                spark.catalog.refreshTable(name)
+        if stored.partition_columns and exists(spark, stored.path):
+            spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+        else:
+            spark.catalog.refreshTable(name)
 
-    def describe(self) -> DataFrame:
-        """Report each table's partition columns, registered partitions and rows, read by name."""
-        return union_all(self._describe(*entry) for entry in self.tables())
+    def _require_location(self, name: str, path: str) -> None:
+        details = self.lake.spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
+        location = details.where("col_name = 'Location'").first().data_type
+        if qualified(self.lake.spark, location) != qualified(self.lake.spark, path):
+            raise ValueError(f"{name} belongs to the lake at {location}. Choose another prefix.")
 
     def _describe(self, area: str, table_name: str, stored: StoredTable) -> DataFrame:
         spark, name = self.lake.spark, self.name(area, table_name)

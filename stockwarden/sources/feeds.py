@@ -60,18 +60,23 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, table: Table, line_breaks: bool = True) -> DataFrame:
-    """Read headered CSV as text, refusing files whose header is not the table's.
+    """Read headered CSV as a feed, refusing files whose header is not the table's.
 
-    Allowing `line_breaks` inside values means one task per file, so large tables should come as
-    many files. Without them Spark also splits a single large file.
+    A row's landing time is the time of its file. Allowing `line_breaks` inside values means one
+    task per file, so large tables should come as many files. Without them Spark also splits a
+    single large file.
     """
     reader = spark.read.options(**_CSV_DIALECT, multiLine=line_breaks, enforceSchema=False)
-    return reader.schema(ddl(table.text_columns)).csv(path)
+    rows = reader.schema(ddl(table.text_columns)).csv(path)
+    landed = rows.selectExpr("*", "_metadata.file_modification_time AS landed_at")
+    return landed.selectExpr(*table.feed_columns)
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(
+    rows: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = 1_000_000
+) -> None:
     """Write a folder of headered CSV files from which `read_csv` gets every value back."""
-    rows.write.options(**_CSV_DIALECT).mode(mode).csv(path)
+    rows.write.options(**_CSV_DIALECT, maxRecordsPerFile=rows_per_file).mode(mode).csv(path)
 
 
 def stage(raw: DataFrame, table: Table) -> DataFrame:

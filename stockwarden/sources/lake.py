@@ -5,12 +5,23 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
-from stockwarden.sources.files import child
-from stockwarden.sources.schemas import MASTERS, RULE_RESULT_COLUMNS, TABLE_SCORE_COLUMNS, Table
+from stockwarden.sources.files import child, exists
+from stockwarden.sources.schemas import (
+    INVENTORY,
+    MASTERS,
+    RULE_RESULT_COLUMNS,
+    TABLE_SCORE_COLUMNS,
+    Table,
+)
 from stockwarden.sources.stored import StoredTable
 
-RUN_COLUMNS = {"ingest_run_id": "string", "processed_at": "timestamp"}
-_REASON_COLUMN = {"failure_reason": "string"}
+INCREMENTAL_JOB = "incremental_inventory"
+
+_STAMP_COLUMNS = {
+    "ingest_run_id": "string",
+    "processed_at": "timestamp",
+    "failure_reason": "string",
+}
 _QUARANTINE_COLUMNS = {"table_name": "string", "failed_at": "string"}
 
 
@@ -34,14 +45,25 @@ class Lake:
         if table in MASTERS:
             return StoredTable(self.spark, path, table.columns)
         months = dict.fromkeys(table.month_columns, "int")
-        columns = table.columns | RUN_COLUMNS | _REASON_COLUMN | months
+        columns = table.typed_columns | _STAMP_COLUMNS | months
         return StoredTable(self.spark, path, columns, table.month_columns)
 
     def quarantine(self, table: Table, name: str | None = None) -> StoredTable:
-        """The failing rows of a fact table, in a folder of the table's or the given name."""
+        """The failing rows of a fact table, in a folder of the table's or the given name.
+
+        It holds only the latest delivery's failures and is not split by month. The exception are
+        stock reports loaded in increments, whose failures accumulate.
+        """
+        name = name or table.name
         months = dict.fromkeys(table.month_columns, "int")
-        columns = table.columns | RUN_COLUMNS | _REASON_COLUMN | _QUARANTINE_COLUMNS | months
-        return StoredTable(self.spark, child(self.quarantine_path, name or table.name), columns)
+        columns = table.typed_columns | _STAMP_COLUMNS | _QUARANTINE_COLUMNS | months
+        folders = table.month_columns if name == INVENTORY.name and self.is_incremental else ()
+        return StoredTable(self.spark, child(self.quarantine_path, name), columns, folders)
+
+    @property
+    def is_incremental(self) -> bool:
+        """Tell whether the stock reports are loaded in increments instead of whole deliveries."""
+        return exists(self.spark, self.state_folder(INCREMENTAL_JOB))
 
     @property
     def rule_results(self) -> StoredTable:

@@ -1,7 +1,10 @@
 """The declared columns, keys and month folders of every table. No schema is ever inferred."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 Columns = dict[str, str]
 
 
@@ -37,8 +40,20 @@ class Table:
     @property
     def feed_columns(self) -> Columns:
         """The columns of the table in the raw zone."""
-        return self.text_columns | ({"landed_at": "timestamp"} if self.has_landing_time else {})
+        return self.text_columns | self._landing_column
+
+    @property
+    def typed_columns(self) -> Columns:
+        """The columns of the table once it is staged."""
+        return self.columns | self._landing_column
+
+    @property
+    def _landing_column(self) -> Columns:
+        return {"landed_at": "timestamp"} if self.has_landing_time else {}
+
 
+# Gives the rows of whichever table it is asked for, like `Delivery.typed` or `Curated.rows`.
+Tables = Callable[[Table], DataFrame]
 
 INVENTORY = Table(
     "inventory_daily",

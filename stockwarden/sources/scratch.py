@@ -10,10 +10,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwarden.sources.files import child, locate
+from stockwarden.sources.files import child, locate, make_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# All working folders of this process lie in one folder that no other process uses.
+_OWN_FOLDER = f"stockwarden-{uuid.uuid4().hex}"
+
 
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -21,25 +24,36 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stockwarden-"))
-    return spark.sparkContext.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
+
+
+@contextmanager
+def _made_and_removed(spark: SparkSession, folder: str) -> Iterator[str]:
+    make_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Name a fresh shared folder. It is left in place, since lazy results go on reading it."""
-    return child(_shared_root(spark), "stockwarden", f"{purpose}-{uuid.uuid4().hex}")
+    return child(_shared_root(spark), _OWN_FOLDER, f"{purpose}-{uuid.uuid4().hex}")
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a fresh shared folder for the length of a block, and remove that folder afterwards."""
-    folder = new_folder(spark, purpose)
-    file_system, location = locate(spark, folder)
-    file_system.mkdirs(location)
-    try:
+    with _made_and_removed(spark, new_folder(spark, purpose)) as folder:
         yield folder
-    finally:
-        file_system.delete(location, True)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Wrap a whole program in this to remove, at its end, the working folders that it made."""
+    with _made_and_removed(spark, child(_shared_root(spark), _OWN_FOLDER)):
+        yield
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:

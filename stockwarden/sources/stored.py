@@ -1,17 +1,20 @@
 """A Parquet folder with a declared schema, and the ways of writing it that are safe to repeat."""
 
+import secrets
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from stockwarden.actions import cached
+from stockwarden.actions import cached, run_together
 from stockwarden.sources.files import child, exists
 from stockwarden.sources.journal import Journal
 from stockwarden.sources.schemas import Columns, ddl
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 
 
 @dataclass(frozen=True)
@@ -31,33 +34,42 @@ class StoredTable:
         nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items()]
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        """Read the named partitions without opening the files of any other."""
+        return self.read().where(self._partition_name().isin(sorted(partitions)))
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """Name the partitions that `rows` fall in, like `year=2024/month=3`."""
+        distinct = rows.select(*self.partition_columns).distinct()
+        return {name for (name,) in distinct.select(self._partition_name()).collect()}
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, also with no rows, so that nothing stale stays visible."""
-        self._writer(rows).parquet(self.path, mode="overwrite")
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall in, and leave the files of all others alone."""
-        self._writer(rows, overwrite_mode="dynamic").parquet(self.path, mode="overwrite")
+        self._writer(rows, "static").parquet(self.path, mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows beside those already stored."""
-        self._writer(rows).parquet(self.path, mode="append")
+        # Under one attempt number, Hadoop would also commit the files that a killed job left.
+        writer = self._writer(rows, "static").option(_ATTEMPT_SETTING, secrets.randbits(31))
+        writer.parquet(self.path, mode="append")
 
-    def empty_partition(self, partition: str) -> None:
-        """Replace one partition with no rows, which `replace_partitions` cannot express."""
-        folder = child(self.path, partition)
-        if exists(self.spark, folder):
-            nothing = self.read().drop(*self.partition_columns).limit(0)
-            nothing.write.parquet(folder, mode="overwrite")
+    def replace_partitions(self, rows: DataFrame, arranged: bool = False) -> None:
+        """Replace the partitions that `rows` fall in, and leave the files of all others alone.
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """Name the partitions that `rows` fall in, like `year=2024/month=3`."""
-        distinct = rows.select(*self.partition_columns).distinct()
-        return {name for (name,) in distinct.select(self._partition_name()).collect()}
+        Rows that are `arranged` by partition already are written without being shuffled.
+        """
+        self._writer(rows, "dynamic", arranged).parquet(self.path, mode="overwrite")
 
-    def in_partitions(self, partitions: Collection[str]) -> Column:
-        """A condition on the partition columns alone, so that other folders are not opened."""
-        return self._partition_name().isin(sorted(partitions))
+    def rewrite_partitions(
+        self, partitions: Collection[str], rows: DataFrame, arranged: bool = False
+    ) -> None:
+        """Like `replace_partitions`, but those of `partitions` that get no rows end up empty."""
+        replace = partial(self.replace_partitions, rows, arranged)
+        filled, _ = run_together(self.spark, [partial(self.partitions_of, rows), replace])
+        nothing = rows.selectExpr(*self.columns).drop(*self.partition_columns).limit(0)
+        for partition in set(partitions) - filled:
+            if exists(self.spark, folder := child(self.path, partition)):
+                nothing.write.parquet(folder, mode="overwrite")
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -82,7 +94,7 @@ class StoredTable:
                 touched = self.partitions_of(changes)
                 if not touched:
                     return
-                stored = stored.where(self.in_partitions(touched))
+                stored = self.read_partitions(touched)
             journal.commit(combine(stored, changes), "merge", publish)
 
     def _partition_name(self) -> Column:
@@ -92,8 +104,10 @@ class StoredTable:
         ]
         return F.expr(" || '/' || ".join(parts))
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str = "static") -> DataFrameWriter:
-        # Rebalancing gathers small partitions into few files and splits a hot one over many tasks.
-        even = rows.selectExpr(*self.columns).hint("rebalance", *self.partition_columns)
-        writer = even.write.option("partitionOverwriteMode", overwrite_mode)
+    def _writer(self, rows: DataFrame, scope: str, arranged: bool = False) -> DataFrameWriter:
+        rows = rows.selectExpr(*self.columns)
+        if not arranged:
+            # This gathers small partitions into few files and splits a hot one over many tasks.
+            rows = rows.hint("rebalance", *self.partition_columns)
+        writer = rows.write.option("partitionOverwriteMode", scope)
         return writer.partitionBy(*self.partition_columns)

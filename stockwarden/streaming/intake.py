@@ -17,8 +17,6 @@ from stockwarden.sources.schemas import INVENTORY
 from stockwarden.sources.stored import StoredTable
 from stockwarden.streaming.job import StreamJob, append_batch
 
-LANDED_REPORT_COLUMNS = INVENTORY.columns | {"landed_at": "timestamp"}
-
 
 def landed_within(days: int) -> str:
     """SQL that tells whether a report landed on its own day or at most `days` later."""
@@ -39,7 +37,11 @@ def with_day_watermark(reports: DataFrame, days: int) -> DataFrame:
 class Routing(StreamJob):
     """Validates stock reports as they land, and appends each to curated or to quarantine."""
 
-    _COLUMNS = LANDED_REPORT_COLUMNS | {"failure_reason": "string", "year": "int", "month": "int"}
+    _COLUMNS = INVENTORY.typed_columns | {
+        "failure_reason": "string",
+        "year": "int",
+        "month": "int",
+    }
 
     @property
     def curated(self) -> StoredTable:
@@ -84,7 +86,7 @@ class Deduplication(StreamJob):
     @property
     def set_aside(self) -> StoredTable:
         """The reports that lack a date or an id, or that landed too early or too late."""
-        return self._table("set_aside", LANDED_REPORT_COLUMNS)
+        return self._table("set_aside", INVENTORY.typed_columns)
 
     def writers(self) -> list[DataStreamWriter]:
         reports = self._arriving(INVENTORY)

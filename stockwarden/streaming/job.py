@@ -2,23 +2,26 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from datetime import date, timedelta
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stockwarden.operators.rows import union_all
 from stockwarden.quality import validation
-from stockwarden.quality.delivery import Delivery
-from stockwarden.sources.feeds import landed_between, landing_cuts, stage
-from stockwarden.sources.files import child
-from stockwarden.sources.schemas import INVENTORY, Columns, Table, ddl
+from stockwarden.sources.feeds import stage
+from stockwarden.sources.files import child, make_folder
+from stockwarden.sources.schemas import INVENTORY, Columns, Table, Tables, ddl
 from stockwarden.sources.stored import StoredTable
 
-_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
+_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_FLUSH_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
+_POLL_SECONDS = 1
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -33,11 +36,10 @@ class StreamJob(ABC):
     landing: str
     output: str
     checkpoint: str
-    masters: validation.Parents
+    masters: Tables
     files_per_batch: int | None = None
 
     feeds: ClassVar[tuple[Table, ...]] = (INVENTORY,)
-    emits_without_new_rows: ClassVar[bool] = False
 
     @abstractmethod
     def writers(self) -> list[DataStreamWriter]:
@@ -47,53 +49,66 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, **trigger: object) -> list[StreamingQuery]:
-        """Start the job's queries with a trigger such as `processingTime="1 minute"`."""
-        writers = self.writers()
-        with self._state_settings():
-            return [writer.trigger(**trigger).start() for writer in writers]
+    def run_every(self, interval: str) -> None:
+        """Look for new files at an interval such as `1 minute`, until stopped or a query fails."""
+        self._run(flush=True, processingTime=interval)
 
-    def run_available(self) -> None:
-        """Resume from the checkpoint, process all files that have landed since, and stop."""
-        queries = self.start(availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+    def run_available(self, flush: bool = False) -> None:
+        """Resume from the checkpoint, process all files that have landed since, and stop.
 
-    def backfill(self, history: Delivery, batches: int) -> None:
-        """Bring a new job up to date with stored feeds, whose files may be in any order.
-
-        Watermarks rely on the landing order, so the rows land again in spans of their landing
-        time, and the job is run and stopped after each.
+        State that the last files made obsolete is dealt with by the next run, or by one more batch
+        if `flush` is set.
         """
-        times = union_all(history.raw(table).select("landed_at") for table in self.feeds)
-        previous = None
-        for cut in landing_cuts(times, batches):
-            for table in self.feeds:
-                self._landed(table).append(landed_between(history.raw(table), previous, cut))
-            self.run_available()
-            previous = cut
-
-    def _landed(self, table: Table) -> StoredTable:
-        path = child(self.landing, f"{table.name}.parquet")
-        return StoredTable(self.spark, path, table.feed_columns)
-
-    def _follow(self, files: StoredTable) -> DataFrame:
+        self._run(flush, availableNow=True)
+
+    def landing_folder(self, table: Table) -> str:
+        """Where a feed's new `*.parquet` files, or folders of such files, are expected."""
+        return child(self.landing, f"{table.name}.parquet")
+
+    def _run(self, flush: bool, **trigger: object) -> None:
+        for table in self.feeds:
+            make_folder(self.spark, self.landing_folder(table))
+        writers = self.writers()
+        with ExitStack() as stops:
+            running: list[StreamingQuery] = []
+            with _session_settings(self.spark, self._state_settings() | {_FLUSH_SETTING: flush}):
+                for writer in writers:
+                    running.append(writer.trigger(**trigger).start())
+                    stops.callback(running[-1].stop)
+            while running:
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+
+    def _state_settings(self) -> dict[str, object]:
+        """Keep state on disk, in one store per core, unless the session says otherwise."""
+        defaults = {
+            "spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism,
+            "spark.sql.streaming.stateStore.providerClass": _DISK_STATE_STORE,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+        }
+        return {name: self.spark.conf.get(name, None) or defaults[name] for name in defaults}
+
+    def _follow(self, folder: str, columns: Columns) -> DataFrame:
         """Stream the files of a folder, which need not exist yet, as they arrive."""
-        reader = self.spark.readStream.schema(ddl(files.columns))
+        reader = self.spark.readStream.schema(ddl(columns))
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(child(files.path, "*.parquet"))
+        return reader.parquet(child(folder, "*.parquet"))
 
     def _arriving(self, table: Table) -> DataFrame:
-        return stage(self._follow(self._landed(table)), table)
+        return stage(self._follow(self.landing_folder(table), table.feed_columns), table)
+
+    def _landed(self, table: Table, since: date | None = None) -> DataFrame:
+        """The typed rows of the files that lie in the landing folder now, as a static table."""
+        reader = self.spark.read.schema(ddl(table.feed_columns)).option("recursiveFileLookup", True)
+        if since:
+            reader = reader.option("modifiedAfter", f"{since}T00:00:00")
+        return stage(reader.parquet(self.landing_folder(table)), table)
 
     def _check_reports(self, reports: DataFrame) -> DataFrame:
         """Check stock reports one by one. A stream cannot know whether a key will come again."""
-        return validation.check(reports, INVENTORY, self.masters, repeats_fail=False)
+        yesterday = date.today() - timedelta(days=1)
+        probe = self._landed(INVENTORY, since=yesterday) if reports.isStreaming else reports
+        return validation.check_singly(reports, INVENTORY, self.masters, probe)
 
     def _table(self, name: str, columns: Columns, *partition_columns: str) -> StoredTable:
         columns = columns | dict.fromkeys(partition_columns, "int")
@@ -111,27 +126,25 @@ class StreamJob(ABC):
         """Hand every batch to `store`, which must have the same effect if a batch comes twice."""
         return self._writer(name, rows).outputMode(mode).foreachBatch(store)
 
-    @contextmanager
-    def _state_settings(self) -> Iterator[None]:
-        """Keep state on disk, in one store per core, unless the session says otherwise."""
-        defaults = {
-            "spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism,
-            "spark.sql.streaming.noDataMicroBatches.enabled": self.emits_without_new_rows,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-            "spark.sql.streaming.stateStore.providerClass": (
-                f"{_STATE_PACKAGE}.RocksDBStateStoreProvider"
-            ),
-        }
-        unset = [name for name in defaults if self.spark.conf.get(name, None) is None]
-        for name in unset:
-            self.spark.conf.set(name, defaults[name])
+
+@contextmanager
+def _session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
+    """Apply settings while queries start, which is when each takes its own copy of them."""
+    with _STARTING:
+        before = {name: spark.conf.get(name, None) for name in settings}
         try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            for name in unset:
-                self.spark.conf.unset(name)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
     """Add a batch to a table partitioned by `batch_id`. A repeated batch replaces itself."""
-    table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
+    is_one_folder = table.partition_columns == ("batch_id",)
+    table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), arranged=is_one_folder)

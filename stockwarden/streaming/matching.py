@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stockwarden.functions.parsing import is_blank
 from stockwarden.operators.skew import heavy_keys, replicate, spread
-from stockwarden.sources.feeds import stage
 from stockwarden.sources.files import child, exists
 from stockwarden.sources.schemas import ORDERS, SHIPMENTS
 from stockwarden.sources.stored import StoredTable
@@ -28,7 +27,6 @@ class ShipmentMatching(StreamJob):
     """
 
     feeds = (ORDERS, SHIPMENTS)
-    emits_without_new_rows = True
 
     _COLUMNS = {
         "shipment_id": "string",
@@ -54,7 +52,7 @@ class ShipmentMatching(StreamJob):
         """End both feeds for good, and report the shipments that are still waiting."""
         self.run_available()
         self.advance_clock(_END_OF_TIME)
-        self.run_available()
+        self.run_available(flush=True)
 
     def writers(self) -> list[DataStreamWriter]:
         busy = self._busy_order_ids()
@@ -99,7 +97,8 @@ class ShipmentMatching(StreamJob):
 
     def _timed(self, rows: DataFrame, name: str) -> DataFrame:
         """Put a watermark on a feed's landing time, which the clock's ticks move forward too."""
-        ticks = self._follow(self._clock).selectExpr("*", "'' po_id", "-1 _salt", "true is_tick")
+        instants = self._follow(self._clock.path, self._clock.columns)
+        ticks = instants.selectExpr("*", "'' AS po_id", "-1 AS _salt", "true AS is_tick")
         return (
             rows.selectExpr("*", "false AS is_tick")
             .unionByName(ticks, allowMissingColumns=True)
@@ -109,13 +108,12 @@ class ShipmentMatching(StreamJob):
         )
 
     def _busy_order_ids(self) -> DataFrame:
-        """The ids, such as placeholders, whose many shipments are spread over several stores.
+        """The ids, such as placeholders, whose many shipments are spread over several tasks.
 
         They shape the state, so they are measured at the first start and kept with the checkpoint.
         """
         columns = {"po_id": "string", "salts": "int"}
         busy = StoredTable(self.spark, child(self.checkpoint, "busy_order_ids"), columns)
         if not exists(self.spark, child(self.checkpoint, "matches")):
-            landed = stage(self._landed(SHIPMENTS).read(), SHIPMENTS)
-            busy.overwrite(heavy_keys(landed, ORDERS.key))
+            busy.overwrite(heavy_keys(self._landed(SHIPMENTS), ORDERS.key))
         return busy.read()

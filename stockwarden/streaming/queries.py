@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwarden.quality.delivery import Delivery
 from stockwarden.sources.files import child
 from stockwarden.sources.scratch import new_folder, temporary_folder
+from stockwarden.streaming.backfill import backfill
 from stockwarden.streaming.intake import Deduplication, Routing, RuleFailureCounts
 from stockwarden.streaming.job import StreamJob
 from stockwarden.streaming.matching import ShipmentMatching
@@ -28,7 +29,7 @@ def _backfilled(kind: type[Job], spark: SparkSession, data_dir: str) -> Iterator
     output, checkpoint = child(home, "output"), child(home, "checkpoint")
     with temporary_folder(spark, "landing") as landing:
         job = kind(spark, landing, output, checkpoint, masters=history.curated)
-        job.backfill(history, BATCHES)
+        backfill(job, history, BATCHES)
         yield job
 
 

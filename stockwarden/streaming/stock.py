@@ -10,7 +10,7 @@ from stockwarden.quality.validation import PASSED
 from stockwarden.sources.masters import reorder_terms
 from stockwarden.sources.schemas import INVENTORY, PAIR, PRODUCTS
 from stockwarden.sources.stored import StoredTable
-from stockwarden.streaming.intake import LANDED_REPORT_COLUMNS, landed_within, with_day_watermark
+from stockwarden.streaming.intake import landed_within, with_day_watermark
 from stockwarden.streaming.job import StreamJob
 
 
@@ -44,7 +44,7 @@ class DailyStockouts(StreamJob):
     @property
     def untimely(self) -> StoredTable:
         """The reports that landed too late or before their own day."""
-        return self._table("untimely", LANDED_REPORT_COLUMNS)
+        return self._table("untimely", INVENTORY.typed_columns)
 
     def writers(self) -> list[DataStreamWriter]:
         reports = self._arriving(INVENTORY)
@@ -79,7 +79,7 @@ class CurrentStock(StreamJob):
     # A batch rewrites only the buckets of the stores that it holds. This is part of the layout.
     STORE_BUCKETS = 16
 
-    _COLUMNS = LANDED_REPORT_COLUMNS | {"reorder_level": "double", "needs_reorder": "boolean"}
+    _COLUMNS = INVENTORY.typed_columns | {"reorder_level": "double", "needs_reorder": "boolean"}
 
     @property
     def stock(self) -> StoredTable:
