@@ -15,16 +15,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwarden.actions import cached
 from stockwarden.analytics.stock import up_to
 from stockwarden.operators.rows import summarize
-from stockwarden.sources.schemas import PAIR
+from stockwarden.sources.schemas import INVENTORY, PAIR
 from stockwarden.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 TOLERANCE = 1e-8
-MAX_PASSES = 200
-_REMEMBERED_PASSES = 8
+MAX_PASSES = 500
+_REMEMBERED_PASSES = 30
 _LONGEST_LEAP = 3.0
 
 
@@ -33,45 +34,58 @@ def estimate_lost_sales(inventory: DataFrame, last_day: date) -> DataFrame:
 
     A stockout counts only if its pair and its day were each seen in stock at least once.
     """
-    reports = up_to(inventory, last_day).dropna(subset=["units_sold", "stockout_flag"])
-    pairs = materialize(
-        summarize(
-            reports.selectExpr("*", f"datediff(DATE'{last_day}', event_date) AS day"),
-            PAIR,
-            total="sum(units_sold) FILTER (WHERE NOT stockout_flag)",
-            stocked="collect_list(struct(day, units_sold)) FILTER (WHERE NOT stockout_flag)",
-            stockouts="collect_list(struct(day, units_sold)) FILTER (WHERE stockout_flag)",
-        ).where("total IS NOT NULL")
+    usable = up_to(inventory, last_day).select(*INVENTORY.key, "units_sold", "stockout_flag")
+    with cached(usable.dropna()) as reports:
+        days = materialize(_numbered_days(reports))
+        pairs = materialize(_days_of_pairs(reports.join(days, "event_date")))
+    factors = fit_day_factors(_by_day(days, "sold"), partial(_expected_by_day, pairs))
+    return _with_factors(pairs.where("size(stockouts) > 0"), factors).selectExpr(
+        *PAIR,
+        "bigint(size(stockouts)) AS stockout_days",
+        "sold_units",
+        f"pair_factor * {_summed_factors('stockouts')} AS expected_units",
     )
-    sold = _by_day(pairs.selectExpr("inline(stocked)"), "units_sold")
-    factors = fit_day_factors(sold, partial(_expected_by_day, pairs))
-    stockouts = _with_factors(pairs, factors).selectExpr("*", "inline(stockouts)")
+
+
+def _numbered_days(reports: DataFrame) -> DataFrame:
+    """Number from 0 the calendar days on which anything was in stock, with what was `sold`."""
+    totals = summarize(reports.where("NOT stockout_flag"), ["event_date"], sold="sum(units_sold)")
+    return totals.selectExpr("*", "row_number() OVER (ORDER BY event_date) - 1 AS day")
+
+
+def _days_of_pairs(numbered_reports: DataFrame) -> DataFrame:
+    """One row per pair that was ever in stock, so that a pass of the fit shuffles only day sums."""
     return summarize(
-        stockouts.where("NOT isnan(coalesce(get(day_factors, day), double('nan')))"),
+        numbered_reports,
         PAIR,
-        stockout_days="count(*)",
-        sold_units="sum(units_sold)",
-        expected_units="sum(pair_factor * day_factors[day])",
-    )
+        stocked="collect_list(day) FILTER (WHERE NOT stockout_flag)",
+        total="sum(units_sold) FILTER (WHERE NOT stockout_flag)",
+        stockouts="collect_list(day) FILTER (WHERE stockout_flag)",
+        sold_units="sum(units_sold) FILTER (WHERE stockout_flag)",
+    ).where("total IS NOT NULL")
 
 
 def _by_day(rows: DataFrame, units: str) -> np.ndarray:
-    """Sum units by `day`, counted back from the last day. A day without rows gives NaN."""
-    totals = dict(summarize(rows, ["day"], units=f"sum({units})").collect())
-    return np.array([totals.get(day, np.nan) for day in range(max(totals, default=0) + 1)])
+    """Sum units by `day`, in the order of the days."""
+    totals = summarize(rows, ["day"], units=f"sum({units})").collect()
+    return np.array([total for _day, total in sorted(totals)])
+
+
+def _summed_factors(days: str) -> str:
+    return f"aggregate({days}, 0D, (so_far, day) -> so_far + day_factors[day])"
 
 
 def _with_factors(pairs: DataFrame, factors: np.ndarray) -> DataFrame:
     """Add the `day_factors`, and the `pair_factor` that makes the pair's expected total right."""
-    listed = F.split(F.lit(",".join(map(str, factors))), ",").cast("array<double>")
-    exposure = "aggregate(stocked.day, 0D, (so_far, day) -> so_far + day_factors[day])"
+    # Sent as one text, which Spark folds into a constant, instead of one JVM call per day.
+    listed = F.split(F.lit(",".join(map(str, factors))), ",").try_cast("array<double>")
     return pairs.withColumn("day_factors", listed).selectExpr(
-        "*", f"coalesce(try_divide(total, {exposure}), 0) AS pair_factor"
+        "*", f"coalesce(try_divide(total, {_summed_factors('stocked')}), 0) AS pair_factor"
     )
 
 
 def _expected_by_day(pairs: DataFrame, factors: np.ndarray) -> np.ndarray:
-    days = _with_factors(pairs, factors).selectExpr("pair_factor", "explode(stocked.day) AS day")
+    days = _with_factors(pairs, factors).selectExpr("pair_factor", "explode(stocked) AS day")
     return factors * _by_day(days, "pair_factor")
 
 

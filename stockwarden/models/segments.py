@@ -29,7 +29,7 @@ def demand_segments(inventory: DataFrame, segments: int = 5) -> DataFrame:
     products = materialize(
         summarize(inventory.where("units_sold IS NOT NULL"), ["product_id"], **_TRAITS)
     )
-    if products.isEmpty():
+    if products.select(*_TRAITS).distinct().count() < 2:
         return products.withColumn("segment", F.lit(0))
 
     points = VectorAssembler(inputCols=list(_TRAITS), outputCol="traits").transform(products)

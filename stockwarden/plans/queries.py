@@ -51,7 +51,7 @@ def _fresh_catalog(lake: Lake) -> Catalog:
 def _curated(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     lake = _fresh_lake(spark)
     load.load_curated(Delivery.from_parquet(spark, data_dir), table, lake, FIRST_RUN)
-    return lake.curated(table).read().drop("processed_at", "failure_reason")
+    return lake.curated(table).read().select(*table.columns, "ingest_run_id", *table.month_columns)
 
 
 def _quarantine(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

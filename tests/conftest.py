@@ -1,12 +1,17 @@
 """One local Spark session and the feed folders that the tests share."""
 
+import itertools
 import os
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tests import feeds
+from stockwarden.quality.delivery import Delivery
+from stockwarden.sources.lake import Lake
+from tests import feeds, simulated
+
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -20,9 +25,23 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Far from UTC and with daylight saving, to show that no result depends on the zone.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
+        # Tiny inputs spend their time compiling, so compile quickly and keep what was compiled.
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
+    return session
+
+
+@pytest.fixture(scope="session")
+def large_scale_spark(spark):
+    """A session that plans as if no table were small: it probes, salts and never broadcasts."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 
 
@@ -41,6 +60,29 @@ def awkward_feeds(tmp_path_factory) -> str:
     return feeds.write_feeds(tmp_path_factory.mktemp("awkward"), **feeds.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def simulated_feeds(tmp_path_factory) -> str:
+    return feeds.write_feeds(tmp_path_factory.mktemp("simulated"), **simulated.chain_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_feeds(tmp_path_factory) -> str:
     return feeds.write_feeds(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def raw_zone(tmp_path):
+    """Writes the given feeds, beside clean masters unless others are given, into a new folder."""
+    folders = (tmp_path / f"raw-{number}" for number in itertools.count())
+    return lambda **tables: feeds.write_feeds(next(folders), **(feeds.masters() | tables))
+
+
+@pytest.fixture
+def deliver(spark, raw_zone):
+    """Like `raw_zone`, but gives the folder as a delivery."""
+    return lambda **tables: Delivery.from_parquet(spark, raw_zone(**tables))
+
+
+@pytest.fixture
+def lake(spark, tmp_path) -> Lake:
+    return Lake.under(spark, str(tmp_path / "the lake"))

@@ -1,5 +1,6 @@
 """Builders of small raw feeds. Every value here is made up for the tests, the broken ones too."""
 
+import csv
 import random
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -31,6 +32,16 @@ def write_feed(path: Path, name: str, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, schema), path)
 
 
+def write_csv_feed(path: Path, table: schemas.Table, rows: list[dict]) -> Path:
+    """Write rows as one headered CSV file, the way a spreadsheet would."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8") as file:
+        writer = csv.DictWriter(file, list(table.columns), extrasaction="ignore")
+        writer.writeheader()
+        writer.writerows(rows)
+    return path
+
+
 def write_feeds(folder: Path, **tables: list[dict]) -> str:
     """Write a whole raw zone; the feeds that are not given are empty."""
     for name in FEED_COLUMNS:
@@ -135,18 +146,18 @@ _SUPPLIERS = ["V1", "V2", "V3", "V4"]
 _FIRST_DAY = date(2024, 4, 20)
 
 
-def _spoiled(rng: random.Random, rows: list[dict], table: schemas.Table) -> list[dict]:
+def spoiled(rng: random.Random, rows: list[dict], table: schemas.Table) -> list[dict]:
     """Replace some values with odd ones, and send some rows again, equal or not, days later."""
     odd = {"double": _ODD_NUMBERS, "date": _ODD_DATES, "boolean": _ODD_FLAGS, "string": _ODD_TEXT}
     resent = [
         row | {"landed_at": row["landed_at"] + timedelta(days=rng.choice((0, 0, 1, 13, 40)))}
         for row in rng.choices(rows, k=len(rows) // 12)
     ]
-    spoiled = [
+    changed = [
         row | {name: rng.choice(odd[kind]) for name, kind in table.columns.items() if _rarely(rng)}
         for row in rows + resent
     ]
-    return spoiled + [{"landed_at": landed("2024-06-01")}] * 3
+    return changed + [{"landed_at": landed("2024-06-01")}] * 3
 
 
 def _rarely(rng: random.Random) -> bool:
@@ -168,7 +179,7 @@ def _reports(rng: random.Random, days: range) -> list[dict]:
                 }
                 stock, sold = rng.choice((0, 2, 5, 9, 14, 60)), rng.choice((0, 0.5, 2, 5, 10, 51))
                 rows.append(report(str(day), store, item, stock, sold, **details))
-    return _spoiled(rng, rows, schemas.INVENTORY)
+    return spoiled(rng, rows, schemas.INVENTORY)
 
 
 def _orders_and_shipments(rng: random.Random) -> tuple[list[dict], list[dict]]:
@@ -194,7 +205,7 @@ def _orders_and_shipments(rng: random.Random) -> tuple[list[dict], list[dict]]:
                 "landed_at": landed(placed, 3 + rng.choice((-720.5, -720, 24, 100, 720, 720.5))),
             }
             shipments.append(shipment(f"H{rng.randrange(2000)}", f"O{number}", **ids, **arrival))
-    return _spoiled(rng, orders, schemas.ORDERS), _spoiled(rng, shipments, schemas.SHIPMENTS)
+    return spoiled(rng, orders, schemas.ORDERS), spoiled(rng, shipments, schemas.SHIPMENTS)
 
 
 def _export_lines(rng: random.Random) -> list[dict]:

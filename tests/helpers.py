@@ -1,36 +1,54 @@
-"""Comparing results with DuckDB, and changing Spark settings for the length of a test."""
+"""Comparing results with DuckDB, reading results back, and making writes fail."""
 
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from stockwarden.crosscheck import crosscheck_sql
 from tests.feeds import FEED_COLUMNS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
-# What Spark does when no table is small: nothing is broadcast and no shuffle partitions merge.
-LARGE_SCALE_PLANS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+
+class Stopped(Exception):
+    """Stands for whatever ends a job halfway."""
 
 
 @contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Apply Spark settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
+def stopping_at(folder: str, damage: str = "nothing") -> Iterator[None]:
+    """Raise `Stopped` at Parquet writes to a folder, having written `nothing`, `part` or `all`."""
+    write = DataFrameWriter.parquet
+
+    def write_or_stop(writer: DataFrameWriter, path: str, **options) -> None:
+        if path != folder:
+            return write(writer, path, **options)
+        before = data_files(folder)
+        if damage != "nothing":
+            write(writer, path, **options)
+        if damage == "part":
+            min(data_files(folder) - before).unlink()
+        raise Stopped(folder)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_or_stop)
         yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+
+
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files under a local folder. Spark gives every written file a new name."""
+    return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The values of SQL expressions in a fixed order: tuples, or bare values for one expression."""
+    found = sorted(map(tuple, rows.selectExpr(*columns).collect()), key=_sort_key)
+    return found if len(columns) > 1 else [value for (value,) in found]
 
 
 def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
@@ -50,20 +68,23 @@ def crosscheck_rows(folder: str, name: str) -> list[dict]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = [(0,) if value is None or isinstance(value, float) else (1, value) for value in row]
     return exact, [round(value, 6) if isinstance(value, float) else -math.inf for value in row]
 
 
 def _same(actual: object, expected: object) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(actual, datetime) and isinstance(expected, datetime):
+        return actual.astimezone(UTC) == expected.replace(tzinfo=UTC)
     return actual == expected
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Compare rows in any order, repeats included, allowing for the order of summation."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
+    pairs = zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key), strict=True)
+    for got, wanted in pairs:
         assert all(map(_same, got, wanted)), f"{tuple(got)} instead of {tuple(wanted)}"
 
 
@@ -72,8 +93,3 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     columns, rows = run_sql(folder, sql)
     assert result.dtypes == columns, f"{result.dtypes} instead of {columns}"
     assert_same_rows(result.collect(), rows)
-
-
-def data_files(folder: str) -> set[Path]:
-    """The Parquet files under a local folder. Spark gives every written file a new name."""
-    return set(Path(folder).rglob("*.parquet"))
