@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwarden.analytics import replenishment, sales, stock, supply
 from stockwarden.quality.curated import Curated
 from stockwarden.quality.delivery import Delivery
-from stockwarden.quality.validation import PASSED
+from stockwarden.quality.validation import check_singly
 from stockwarden.run import LAST_DAY
 from stockwarden.sources.schemas import INVENTORY, ORDERS, SHIPMENTS
 from stockwarden.sources.scratch import new_folder
@@ -30,9 +30,10 @@ def idle_stock(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) ->
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str, last_day: date = LAST_DAY) -> DataFrame:
-    """Find holes in each daily series, telling quarantined days from days never sent."""
-    checked = Delivery.from_parquet(spark, data_dir).checked(INVENTORY)
-    return stock.reporting_gaps(checked.selectExpr("*", f"{PASSED} AS passed"), last_day)
+    """Find holes in the raw feed's daily series, telling quarantined days from days never sent."""
+    delivery = Delivery.from_parquet(spark, data_dir)
+    reports = check_singly(delivery.typed(INVENTORY), INVENTORY, delivery.curated)
+    return stock.reporting_gaps(reports, last_day)
 
 
 def fill_missing_stock_days(

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from stockwarden.operators.rows import summarize
+from stockwarden.quality.validation import PASSED
 from stockwarden.sources.schemas import INVENTORY, PAIR
 
 BY_DAY = "PARTITION BY store_id, product_id ORDER BY event_date"
@@ -101,14 +102,14 @@ def idle_stock(inventory: DataFrame, last_day: date, min_days: int = 7) -> DataF
     ).where(f"idle_days >= {min_days}")
 
 
-def reporting_gaps(outcomes: DataFrame, last_day: date) -> DataFrame:
+def reporting_gaps(reports: DataFrame, last_day: date) -> DataFrame:
     """Find the holes between a pair's curated days, and how many of their days are in quarantine.
 
-    `outcomes` holds the key of every stock report, curated or not, and whether it `passed`.
+    `reports` are all stock reports, checked singly. They are grouped by key here in any case, so
+    a day is curated if it has exactly one report and that one has no failures.
     """
-    days = summarize(
-        up_to(outcomes, last_day).dropna(subset=list(PAIR)), INVENTORY.key, passed="any(passed)"
-    )
+    named = up_to(reports, last_day).dropna(subset=list(PAIR))
+    days = summarize(named, INVENTORY.key, passed=f"count(*) = 1 AND every({PASSED})")
     return (
         days.selectExpr("*", f"row_number() OVER ({BY_DAY}) AS days_sent")
         .where("passed")

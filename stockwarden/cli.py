@@ -91,6 +91,7 @@ _OPTIONS: dict[str, dict[str, dict]] = {
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser("stockwarden", description="A retail inventory lake on Spark.")
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
         name, text = command.__name__.replace("_", "-"), inspect.getdoc(command)
@@ -150,5 +151,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stockwarden").setLevel(logging.INFO)
-    with SparkSession.builder.appName("stockwarden").getOrCreate() as spark, scratch_space(spark):
+    builder = SparkSession.builder.appName("stockwarden").config("spark.ui.enabled", args.spark_ui)
+    with builder.getOrCreate() as spark, scratch_space(spark):
         return run_command(spark, args)

@@ -4,7 +4,10 @@ What cannot be read becomes null and never stops a job, whether or not ANSI mode
 function takes and returns Spark SQL text, so the results compose with rule conditions.
 """
 
-# The spellings of "true" in a flag column, after trimming and lower-casing.
+import re
+from itertools import product
+
+# The words for "true" in a flag column. Their case and any spaces around them do not matter.
 TRUE_WORDS = ("1", "true", "yes", "y")
 
 
@@ -34,9 +37,15 @@ def as_date(value: str) -> str:
     return f"if({whole_day}, try_cast({value} AS date), NULL)"
 
 
+def _in_every_case(word: str) -> set[str]:
+    return set(map("".join, product(*zip(word.lower(), word.upper(), strict=True))))
+
+
 def as_flag(value: str) -> str:
     """Read a yes/no word: null stays null, and anything outside `TRUE_WORDS` is false."""
-    return f"(lower(trim({as_text(value)})) IN {TRUE_WORDS})"
+    # A set of all spellings spares `lower`, whose first call stalls an executor for seconds.
+    spellings = sorted(spelling for word in TRUE_WORDS for spelling in _in_every_case(word))
+    return f"(trim({as_text(value)}) IN {tuple(spellings)})"
 
 
 def is_blank(value: str) -> str:
@@ -45,9 +54,9 @@ def is_blank(value: str) -> str:
 
 
 def has_status(*statuses: str) -> str:
-    """Tell whether `status` is one of the lower-case `statuses`, ignoring case and padding."""
-    listed = ", ".join(map(literal, statuses))
-    return f"coalesce(lower(trim(status)) IN ({listed}), false)"
+    """Tell whether `status` is one of the `statuses`, ignoring case and spaces around it."""
+    pattern = rf"(?i)\A *({'|'.join(map(re.escape, statuses))}) *\z"
+    return f"coalesce(status RLIKE {literal(pattern)}, false)"
 
 
 PARSERS = {"string": as_text, "double": as_number, "date": as_date, "boolean": as_flag}

@@ -54,20 +54,20 @@ def with_salts(rows: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(F.broadcast(heavy.toDF(*names, "_salts")), same_key, "left").drop(*names)
 
 
-def spread(rows: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add a `_salt` that divides the rows of each heavy key, and is 0 for all other keys.
+def spread(rows: DataFrame, heavy: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
+    """Add the column `salt`, which divides the rows of each heavy key and is 0 for other keys.
 
     Salting by input partition also separates identical copies, and a retried task gives each row
     the salt that it had before, in whatever order the rows come.
     """
-    salt = F.expr("coalesce(pmod(spark_partition_id(), _salts), 0)")
-    return with_salts(rows, heavy, keys).withColumn("_salt", salt).drop("_salts")
+    own_salt = F.expr("coalesce(pmod(spark_partition_id(), _salts), 0)")
+    return with_salts(rows, heavy, keys).withColumn(salt, own_salt).drop("_salts")
 
 
-def replicate(rows: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Copy each row once for every `_salt` that `spread` can give its key."""
+def replicate(rows: DataFrame, heavy: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
+    """Copy each row once for every `salt` that `spread` can give its key."""
     every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return with_salts(rows, heavy, keys).withColumn("_salt", every_salt).drop("_salts")
+    return with_salts(rows, heavy, keys).withColumn(salt, every_salt).drop("_salts")
 
 
 def lookup(
@@ -88,5 +88,6 @@ def lookup(
     if fits_broadcast(table) or fits_broadcast(probe):
         return rows.join(table, list(keys), how)
     heavy = materialize(heavy_keys(probe, keys))
-    salted_rows, salted_table = spread(rows, heavy, keys), replicate(table, heavy, keys)
+    salted_rows = spread(rows, heavy, keys, "_salt")
+    salted_table = replicate(table, heavy, keys, "_salt")
     return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")

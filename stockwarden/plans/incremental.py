@@ -75,11 +75,13 @@ class IncrementalLoad:
 
     def _publish(self, outcome: DataFrame, label: str) -> None:
         mark, *months = label.split()
-        curated, quarantine = self.lake.curated(INVENTORY), self.lake.quarantine(INVENTORY)
-        passed, failed = outcome.where("failure_reason = ''"), outcome.where("failure_reason <> ''")
+        zones = (
+            (self.lake.curated(INVENTORY), "failure_reason = ''"),
+            (self.lake.quarantine(INVENTORY), "failure_reason <> ''"),
+        )
         writes = [
-            partial(curated.rewrite_partitions, months, passed, arranged=True),
-            partial(quarantine.rewrite_partitions, months, failed),
+            partial(stored.rewrite_partitions, months, outcome.where(belongs), arranged=True)
+            for stored, belongs in zones
         ]
         run_together(self.lake.spark, writes)
         write_note(self.lake.spark, self._state("marks", mark), "")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.actions import run_together
-from stockwarden.operators.rows import side_by_side, union_all
+from stockwarden.operators.rows import side_by_side
 from stockwarden.operators.skew import lookup
 from stockwarden.preparation import dimensions, exports
 from stockwarden.preparation.orders import raise_orders

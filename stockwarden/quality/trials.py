@@ -10,7 +10,7 @@ from stockwarden.operators.rows import union_all
 from stockwarden.quality.rules import HIGH, MEDIUM, RowRule
 from stockwarden.sources.schemas import INVENTORY, ORDERS, SHIPMENTS, Table, Tables
 
-# The states that an order can be in, after trimming and lower-casing.
+# The states that an order can be in.
 _ORDER_STATUSES = ("open", "received", "delayed", "cancelled")
 
 # Faults that the load's own rules are known to let through.

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stockwarden.actions import cached
 from stockwarden.functions.parsing import is_blank
-from stockwarden.operators.skew import heavy_keys, replicate, spread
+from stockwarden.operators.rows import summarize, union_all
+from stockwarden.operators.skew import heavy_keys, lookup, replicate, spread, with_salts
 from stockwarden.sources.files import child, exists
 from stockwarden.sources.schemas import ORDERS, SHIPMENTS
 from stockwarden.sources.stored import StoredTable
@@ -18,6 +20,16 @@ MATCH_WINDOW = timedelta(days=30)
 _LANDING_DISORDER = "1 day"
 _END_OF_TIME = datetime(9000, 1, 1, tzinfo=UTC)
 
+# Spark adds intervals in local days, so the range that expires state has a day to spare and the
+# exact window is compared in microseconds.
+_IS_MATCH = f"""
+    shipped.po_id = ordered.po_id AND NOT shipped.is_tick
+    AND shipped.shipment_salt = ordered.shipment_salt AND shipped.order_salt = ordered.order_salt
+    AND ordered.landed_at >= shipped.landed_at - INTERVAL {MATCH_WINDOW.days + 1} DAYS
+    AND ordered.landed_at <= shipped.landed_at + INTERVAL {MATCH_WINDOW.days + 1} DAYS
+    AND abs(ordered.micros - shipped.micros) <= {MATCH_WINDOW // timedelta(microseconds=1)}
+"""
+
 
 class ShipmentMatching(StreamJob):
     """Pairs each shipment with the order rows of its id that land within `MATCH_WINDOW` of it.
@@ -55,65 +67,80 @@ class ShipmentMatching(StreamJob):
         self.run_available(flush=True)
 
     def writers(self) -> list[DataStreamWriter]:
-        busy = self._busy_order_ids()
-        shipments = spread(self._arriving(SHIPMENTS), busy, ORDERS.key)
-        named_orders = self._arriving(ORDERS).where(f"NOT {is_blank('po_id')}")
-        orders = replicate(named_orders, busy, ORDERS.key)
-
-        # Spark adds intervals in local days, so the range that expires state has a day to spare
-        # and the exact window is compared in microseconds.
-        reach = f"INTERVAL {MATCH_WINDOW.days + 1} DAYS"
-        is_match = f"""
-            shipped.po_id = ordered.po_id AND shipped._salt = ordered._salt AND NOT shipped.is_tick
-            AND ordered.landed_at >= shipped.landed_at - {reach}
-            AND ordered.landed_at <= shipped.landed_at + {reach}
-            AND abs(ordered.micros - shipped.micros) <= {MATCH_WINDOW // timedelta(microseconds=1)}
-        """
-        shipped, ordered = self._timed(shipments, "shipped"), self._timed(orders, "ordered")
-        pairs = shipped.join(ordered, F.expr(is_match), "left").selectExpr(
-            "shipment_id",
-            "shipped.po_id",
-            "received_date",
-            "quantity_received",
+        busy_in_orders, busy_in_shipments = self._busy_ids()
+        shipped = self._timed(self._shipments(busy_in_orders, busy_in_shipments)).alias("shipped")
+        ordered = self._timed(self._orders(busy_in_orders, busy_in_shipments)).alias("ordered")
+        pairs = shipped.join(ordered, F.expr(_IS_MATCH), "left").selectExpr(
+            "shipped.*",
             "ordered.po_id IS NOT NULL AS matched",
             "order_qty",
             "expected_delivery_date",
             "datediff(received_date, expected_delivery_date) AS computed_delay_days",
-            "shipped.is_tick",
         )
-        return [self._batch_sink("matches", pairs, "append", self._store)]
+        store = self._store if busy_in_orders.isEmpty() else self._store_without_copies
+        return [self._batch_sink("matches", pairs, "append", store)]
 
     def result(self) -> DataFrame:
         """The matched and the unmatched shipments."""
         return self.matches.read().drop("batch_id")
 
-    def _store(self, pairs: DataFrame, batch_id: int) -> None:
-        # Filtered any earlier, the ticks would be optimised away before they move the watermark.
-        append_batch(self.matches, pairs.where("NOT is_tick"), batch_id)
+    def _busy_ids(self) -> list[DataFrame]:
+        """For each feed, the order ids, such as placeholders, that are too heavy for one task.
+
+        Their rows are spread, and the other feed's rows of such an id are copied to every part.
+        That shapes the state, so they are measured at the first start and kept with the checkpoint.
+        """
+        columns = {"feed": "string", "po_id": "string", "salts": "int"}
+        stored = StoredTable(self.spark, child(self.checkpoint, "busy_ids"), columns)
+        if not exists(self.spark, child(self.checkpoint, "matches")):
+            found = union_all(
+                heavy_keys(self._landed(feed), ORDERS.key).withColumn("feed", F.lit(feed.name))
+                for feed in self.feeds
+            )
+            stored.overwrite(found.where("salts > 1"))
+        return [stored.read().where(f"feed = '{feed.name}'").drop("feed") for feed in self.feeds]
+
+    def _shipments(self, busy_in_orders: DataFrame, busy_in_shipments: DataFrame) -> DataFrame:
+        shown = [name for name in self._COLUMNS if name in SHIPMENTS.columns]
+        rows = self._arriving(SHIPMENTS).select(*shown, "landed_at")
+        rows = spread(rows, busy_in_shipments, ORDERS.key, "shipment_salt")
+        rows = replicate(rows, busy_in_orders, ORDERS.key, "order_salt")
+        return with_salts(rows, busy_in_orders, ORDERS.key).withColumnRenamed("_salts", "parts")
+
+    def _orders(self, busy_in_orders: DataFrame, busy_in_shipments: DataFrame) -> DataFrame:
+        rows = self._arriving(ORDERS).where(f"NOT {is_blank('po_id')}")
+        rows = spread(rows, busy_in_orders, ORDERS.key, "order_salt")
+        return replicate(rows, busy_in_shipments, ORDERS.key, "shipment_salt")
 
     @property
     def _clock(self) -> StoredTable:
         return StoredTable(self.spark, child(self.checkpoint, "clock"), {"landed_at": "timestamp"})
 
-    def _timed(self, rows: DataFrame, name: str) -> DataFrame:
+    def _timed(self, rows: DataFrame) -> DataFrame:
         """Put a watermark on a feed's landing time, which the clock's ticks move forward too."""
-        instants = self._follow(self._clock.path, self._clock.columns)
-        ticks = instants.selectExpr("*", "'' AS po_id", "-1 AS _salt", "true AS is_tick")
+        ticks = self._follow(self._clock.path, self._clock.columns).selectExpr(
+            "*", "true AS is_tick", "'' AS po_id", "-1 AS shipment_salt", "-1 AS order_salt"
+        )
         return (
             rows.selectExpr("*", "false AS is_tick")
             .unionByName(ticks, allowMissingColumns=True)
             .selectExpr("*", "unix_micros(landed_at) AS micros")
             .withWatermark("landed_at", _LANDING_DISORDER)
-            .alias(name)
         )
 
-    def _busy_order_ids(self) -> DataFrame:
-        """The ids, such as placeholders, whose many shipments are spread over several tasks.
+    def _store(self, pairs: DataFrame, batch_id: int) -> None:
+        # Filtered any earlier, the ticks would be optimised away before they move the watermark.
+        append_batch(self.matches, pairs.where("NOT is_tick"), batch_id)
+
+    def _store_without_copies(self, pairs: DataFrame, batch_id: int) -> None:
+        """Report a copied shipment as unmatched once, and only if no part had an order for it.
 
-        They shape the state, so they are measured at the first start and kept with the checkpoint.
+        All copies expire in the same batch.
         """
-        columns = {"po_id": "string", "salts": "int"}
-        busy = StoredTable(self.spark, child(self.checkpoint, "busy_order_ids"), columns)
-        if not exists(self.spark, child(self.checkpoint, "matches")):
-            busy.overwrite(heavy_keys(self._landed(SHIPMENTS), ORDERS.key))
-        return busy.read()
+        with cached(pairs):
+            is_copy_missed = F.expr("NOT matched AND parts IS NOT NULL")
+            missed, moment = pairs.where(is_copy_missed), ["po_id", "micros"]
+            verdicts = summarize(missed, moment, by_all="count(DISTINCT order_salt) = max(parts)")
+            first_copies = missed.where("order_salt = 0")
+            unmatched = lookup(first_copies, verdicts.where("by_all"), moment, "left_semi")
+            self._store(pairs.where(~is_copy_missed).unionByName(unmatched), batch_id)

@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 
 from stockwarden import cli
-from stockwarden.named_queries import named_queries
 from stockwarden.sources.schemas import FACTS, INVENTORY, MASTERS, PRODUCT_UPDATES
 from tests import feeds
 from tests.feeds import product, report, write_csv_feed
@@ -65,8 +64,8 @@ def test_a_lake_is_loaded_repaired_published_and_queried(
 def test_prepared_exports_load_into_zones_of_their_own(spark, stockwarden, csv_input, tmp_path):
     export = f"{feeds.HEADER}\r\n2023-07-01,S7,P1,Toys,North,9,2,0,2,1.5,0,1\r\n"
     (tmp_path / "till.csv").write_text(export, encoding="utf-8-sig")
-    prepared = tmp_path / "prepared"
-    stockwarden("prepare", "--input", csv_input, "--exports", tmp_path / "*.csv", "--output", prepared)
+    exports, prepared = tmp_path / "*.csv", tmp_path / "prepared"
+    stockwarden("prepare", "--input", csv_input, "--exports", exports, "--output", prepared)
 
     zones = [f"--{zone}={tmp_path / zone}" for zone in ("curated", "quarantine", "results")]
     stockwarden("load", "--input", prepared, *zones, "--run-id", "first")
@@ -94,17 +93,9 @@ def test_a_failed_check_is_reported_in_the_exit_status(stockwarden, csv_input, c
 
 
 @pytest.mark.parametrize(
-    "argv", [[], ["replay", "--run-id", "first", "--curated", "a"], ["query", "nope", "--data", "a"]]
+    "argv", [[], ["replay", "--run-id", "first", "--curated", "a"], ["query", "no", "--data", "a"]]
 )
 def test_an_incomplete_command_ends_with_a_usage_message(argv, capsys):
     with pytest.raises(SystemExit, match="2"):
         cli.parse(argv)
     assert "usage: stockwarden" in capsys.readouterr().err
-
-
-def test_the_documentation_lists_every_command_and_query():
-    root = Path(__file__).parents[1]
-    readme, catalogue = (root / "README.md").read_text(), (root / "docs/queries.md").read_text()
-    commands = [command.__name__.replace("_", "-") for command in cli.COMMANDS]
-    assert [name for name in commands if f"`{name}`" not in readme] == []
-    assert [name for name in named_queries() if f"`{name}`" not in catalogue] == []

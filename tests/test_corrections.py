@@ -40,7 +40,8 @@ def test_the_latest_valid_correction_replaces_a_report_whole(deliver, lake):
         ]
     assert february <= data_files(lake.curated(INVENTORY).path)
     rejected = lake.quarantine(INVENTORY, corrections.REJECTED_CORRECTIONS).read()
-    assert values(rejected, "failure_reason") == ["inventory_on_hand_non_negative", "price_positive"]
+    reasons = values(rejected, "failure_reason")
+    assert reasons == ["inventory_on_hand_non_negative", "price_positive"]
 
 
 def test_product_updates_leave_one_row_per_id_and_set_nameless_rows_aside(deliver, lake):
@@ -66,7 +67,7 @@ def test_product_updates_leave_one_row_per_id_and_set_nameless_rows_aside(delive
 
 def test_recording_a_run_replaces_only_its_own_rows(spark, lake):
     def results(*runs):
-        rows = [(run, "stores", "rule", "PySpark", "High", "FAIL", count, "") for run, count in runs]
+        rows = [(run, "stores", "rule", "PySpark", "High", "FAIL", size, "") for run, size in runs]
         return spark.createDataFrame(rows, ddl(RULE_RESULT_COLUMNS))
 
     others = [(f"run {number:02}", 1) for number in range(40)] * 2

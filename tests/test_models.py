@@ -68,11 +68,12 @@ def test_demand_forecast_ignores_held_out_sales_and_stock(chain):
         units_ordered="77",
         stockout_flag="NOT stockout_flag",
     )
-    first, second = (
-        values(demand.backtest_demand(rows, LAST_DAY).predictions, *INVENTORY.key, "predicted_units")
-        for rows in (chain.inventory, altered)
-    )
-    assert_same_rows(first, second)
+
+    def forecast(rows):
+        predictions = demand.backtest_demand(rows, LAST_DAY).predictions
+        return values(predictions, *INVENTORY.key, "predicted_units")
+
+    assert_same_rows(forecast(altered), forecast(chain.inventory))
 
 
 def test_stockout_risk_ranks_well_and_beats_the_base_rate(spark, folder):
@@ -171,7 +172,8 @@ def test_lost_sales_equal_those_of_plain_proportional_fitting(spark, awkward_fee
         pair_factors = (sold * stocked).sum(1) / np.maximum(stocked @ day_factors, 1e-300)
         day_factors = (sold * stocked).sum(0) / np.maximum(pair_factors @ stocked, 1e-300)
     counted = out * np.outer(stocked.any(1), stocked.any(0))
-    totals = np.array([counted.sum(1), (counted * sold).sum(1), pair_factors * (counted @ day_factors)])
+    expected_units = pair_factors * (counted @ day_factors)
+    totals = np.array([counted.sum(1), (counted * sold).sum(1), expected_units])
 
     estimates = queries.lost_sales_estimate(spark, awkward_feeds).collect()
     assert {row[:2]: list(row[2:]) for row in estimates} == {
@@ -217,8 +219,8 @@ def test_segments_are_tight_groups_of_exact_traits(spark, folder):
     expected = []
     for item, observed in days.items():
         sold, weekend, out = np.array(observed, dtype=float).T
-        weekend_share = sold @ weekend / (sold.sum() or 1)
-        expected.append((item, np.log1p(sold.mean()), np.mean(sold == 0), weekend_share, out.mean()))
+        on_weekends = sold @ weekend / (sold.sum() or 1)
+        expected.append((item, np.log1p(sold.mean()), np.mean(sold == 0), on_weekends, out.mean()))
 
     products = queries.product_demand_segments(spark, folder).collect()
     assert_same_rows([row[:5] for row in products], expected)
@@ -261,7 +263,9 @@ def test_suggested_rules_describe_the_bulk_and_count_the_exceptions(deliver):
     rows.append(order("oops", product_id="P0", supplier_id="V3", order_qty="5000", status="?"))
     orders = deliver(purchase_orders=rows).typed(ORDERS)
     suggested = suggestions.suggest_table_rules(orders, ORDERS).collect()
-    rules = {(row.column_name, row.rule_kind): (row.fails_if, row.failing_rows) for row in suggested}
+    rules = {
+        (row.column_name, row.rule_kind): (row.fails_if, row.failing_rows) for row in suggested
+    }
 
     assert rules["order_qty", "range"] == ("order_qty NOT BETWEEN 0 AND 30", 1)
     assert rules["status", "allowed_values"] == ("status NOT IN ('Open', 'Won\\'t come')", 1)

@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import date
 from itertools import accumulate
 
@@ -159,7 +159,8 @@ def test_median_is_exact_and_skips_nulls(series, series_rows):
 
 
 def test_greatest_row_ranks_null_lowest_and_compares_left_to_right(spark):
-    rows = [("a", None, 9, 1), ("a", "x", 1, 1), ("a", "x", 2, 1), ("b", "z", 0, 1), ("b", "", 0, 2)]
+    rows = [("a", None, 9, 1), ("a", "x", 1, 1), ("a", "x", 2, 1)]
+    rows += [("b", "z", 0, 1), ("b", "", 0, 2)]
     frame = spark.createDataFrame(rows, "id string, label string, size int, time int")
     picked = greatest_row(frame, ["id"], first_by=["time"])
     assert_same_rows(picked.collect(), [("a", "x", 2, 1), ("b", "", 0, 2)])

@@ -30,7 +30,8 @@ def _read(spark, expression, texts):
         (parsing.as_date, dict.fromkeys(("2024-03-05", " 2024-3-5 "), date(2024, 3, 5))),
         (parsing.as_date, dict.fromkeys(("2024-2-29T23:59", "2024-02-29 late"), date(2024, 2, 29))),
         (parsing.as_date, dict.fromkeys(UNREADABLE_DATES)),
-        (parsing.as_flag, dict.fromkeys(("1", "TRUE", " Yes ", "y"), True) | {None: None, "": None}),
+        (parsing.as_flag, dict.fromkeys(("1", "TRUE", " Yes ", "y"), True)),
+        (parsing.as_flag, {None: None, "": None}),
         (parsing.as_flag, dict.fromkeys(("0", "1.0", "maybe", " "), False)),
         (parsing.is_blank, {None: True, "  ": True, "\t": False, " a": False}),
     ],
@@ -41,6 +42,13 @@ def test_parser_reads_text_in_either_ansi_mode(spark, ansi, parser, readings):
     assert _read(session, F.expr(parser("raw")), readings) == readings
 
 
+def test_a_status_is_matched_whole_in_any_case(spark):
+    statuses = {" OPEN ": True, "Delayed": True, "reopened": False, "open\n": False, None: False}
+    rows = spark.createDataFrame([(status,) for status in statuses], "status string")
+    matched = rows.selectExpr("status", parsing.has_status("open", "delayed"))
+    assert dict(matched.collect()) == statuses
+
+
 def test_negative_zero_is_zero(spark):
     (zero,) = _read(spark, F.expr(parsing.as_number("raw")), ["-0"]).values()
     assert math.copysign(1, zero) == 1

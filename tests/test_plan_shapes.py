@@ -43,7 +43,7 @@ def _count(plan: str, operator: str) -> int:
         ("discount_response", 2),
     ],
 )
-def test_work_per_pair_reuses_the_shuffle_of_validation(spark, small_feeds, explain, name, shuffles):
+def test_work_per_pair_reuses_the_validation_shuffle(spark, small_feeds, explain, name, shuffles):
     plan = explain(named_queries()[name](spark, small_feeds))
     assert _count(plan, "Exchange") == shuffles
     assert _count(plan, "Sort") == 1

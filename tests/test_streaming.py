@@ -1,4 +1,4 @@
-"""Streaming jobs survive stops in the middle of a batch, keep side outputs, and forget old state."""
+"""Streaming jobs survive a stop within a batch, keep side outputs, and forget old state."""
 
 import itertools
 from pathlib import Path
@@ -134,6 +134,20 @@ def test_a_shipment_waits_for_its_order_until_the_window_has_passed(new_job, mon
         assert _state(job, "matches", joinSide=side).where("value.po_id <> ''").isEmpty()
 
 
+def test_an_order_id_that_is_split_over_tasks_reports_each_shipment_once(new_job, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
+    job = new_job(ShipmentMatching)
+    for day in ("2024-01-01", "2024-04-01"):
+        _land(job, [order("O1", landed_at=landed(day))] * 700, "purchase_orders")
+    near, far = {"landed_at": landed("2024-04-02")}, {"landed_at": landed("2024-06-01")}
+    _land(job, [shipment("near", **near), *[shipment("far", **far)] * 2], "shipments")
+    job.finish()
+    outcomes = values(job.result(), "shipment_id", "matched")
+    assert outcomes == [("far", False)] * 2 + [("near", True)] * 700
+    (parts,) = values(job.spark.read.parquet(f"{job.checkpoint}/busy_ids"), "salts")
+    assert parts > 2
+
+
 def test_a_running_job_ends_with_its_first_failure_and_restores_the_session(spark, new_job):
     job, settings = new_job(Deduplication), spark.conf.getAll
     _land(job, [report()])

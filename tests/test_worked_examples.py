@@ -3,6 +3,7 @@
 from stockwarden.analytics import queries as analytics
 from stockwarden.models import queries as models
 from stockwarden.quality import queries as quality
+from stockwarden.sources.schemas import PAIR
 from tests.feeds import landed, order, product, report, shipment
 from tests.helpers import assert_same_rows, values
 
@@ -24,14 +25,14 @@ def test_stock_is_idle_after_a_week_on_the_shelf_without_a_sale(spark, raw_zone)
     reports += [_march(day, product="P2", stock=0, sold=0) for day in range(1, 10)]
     reports += [_march(day, store="S2", product="P2", sold=0, price=None) for day in range(1, 10)]
     idle = analytics.idle_stock(spark, raw_zone(inventory_daily=reports))
-    found = values(idle, "store_id", "product_id", "day(last_sale_date)", "idle_days", "stock_value")
+    found = values(idle, *PAIR, "day(last_sale_date)", "idle_days", "stock_value")
     assert found == [("S1", "P1", 2, 7, 30), ("S2", "P2", None, 9, None)]
 
 
 def test_the_largest_surplus_goes_to_the_largest_need_first(spark, raw_zone):
     stock = {"A": 17.9, "B": 14, "C": 10, "D": 5, "E": 7, "F": 7}
     folder = raw_zone(
-        inventory_daily=[report(store=store, stock=units, sold=0) for store, units in stock.items()],
+        inventory_daily=[report(store=name, stock=units, sold=0) for name, units in stock.items()],
         stores=[{"store_id": store} for store in stock],
         products=[product("P1", reorder_level="10")],
     )
@@ -65,11 +66,10 @@ def test_smoothing_follows_a_step_quickly_and_a_single_value_not_at_all(spark, r
 
 
 def test_an_id_is_only_corrected_if_one_master_id_fits(spark, raw_zone):
-    folder = raw_zone(
-        inventory_daily=[report(store=" s1"), report(product="p1"), _march(2, store=" s1", sold=-1)],
-        products=[product("P1"), product("P1 ")],
-    )
-    assert quality.misspelt_inventory_ids(spark, folder).collect() == [("store_id", " s1", "S1", 2, 1)]
+    reports = [report(store=" s1"), report(product="p1"), _march(2, store=" s1", sold=-1)]
+    folder = raw_zone(inventory_daily=reports, products=[product("P1"), product("P1 ")])
+    corrections = quality.misspelt_inventory_ids(spark, folder)
+    assert corrections.collect() == [("store_id", " s1", "S1", 2, 1)]
 
 
 def test_the_change_log_compares_each_update_with_the_one_before(spark, raw_zone):
