@@ -30,7 +30,7 @@ def _above_usual(value: str) -> str:
 _SIGNALS = {
     "unusual_sales": f"greatest({_above_usual('log1p(units_sold)')}, if(stockout_flag, 0, NULL))",
     "unusual_price": _above_usual("ln(price)"),
-    "unusual_forecast": _above_usual("asinh(demand_forecast)"),
+    "unusual_forecast": _above_usual("sign(demand_forecast) * log1p(abs(demand_forecast))"),
     "excess_stock": f"greatest({_above_usual('log1p(inventory_on_hand)')}, 0)",
     "stock_lost_overnight": (
         f"greatest({on_day_before('log1p(available_stock)')} - log1p(inventory_on_hand), 0)"

@@ -12,19 +12,13 @@ from stockwarden.sources.schemas import INVENTORY, PAIR
 # A pair's own sales outweigh what was assumed about it once it has more than this many days.
 PRIOR_DAYS = 5
 
+# Larger figures, such as a barcode in a quantity field, pass the rules but must not be learned.
+MAX_DAILY_UNITS = 100_000
+MAX_TIMES_USUAL = 20
+
 DISCOUNT_SHARE = "least(greatest(discount, 0), 100) / 100"
 IS_WEEKEND = "weekday(event_date) >= 5"
 
-_FEATURES = (
-    log_size("usual_units"),
-    log_size("usual_units_on_such_days"),
-    log_size("coalesce(forecast, usual_units)"),
-    log_size("coalesce(usual_forecast, usual_units)"),
-    DISCOUNT_SHARE,
-    "int(promotion_flag IS TRUE)",
-    f"int({IS_WEEKEND})",
-)
-
 SMOOTHING_FACTORS = tuple(tenths / 10 for tenths in range(1, 10))
 # Errors within this ratio of the least count as equal, so that rounding never picks the factor.
 EQUAL_ERROR_RATIO = 1.000000001
@@ -41,32 +35,55 @@ def _mean_of_other_days(group: str, prior: str) -> str:
     return f"try_divide({total} + {weight} * coalesce({prior}, 0), {days} + {weight})"
 
 
-def backtest_demand(inventory: DataFrame, last_day: date, held_out_days: int = 28) -> Backtest:
-    """Forecast the last days by Poisson regression, trained only on the days before them.
+def _against_usual(units: str) -> str:
+    """SQL for the log of a figure's ratio to the pair's usual sales, kept within bounds."""
+    ratio = f"coalesce(({units} + 0.1D) / (usual_units + 0.1D), 1)"
+    return f"ln(least(greatest({ratio}, 1 / {MAX_TIMES_USUAL}), {MAX_TIMES_USUAL}))"
 
-    The model corrects a pair's usual weekday or weekend sales by the day's discount, promotion and
-    store forecast. Sales on stockout days understate demand and are not learned from.
-    """
-    held_out = f"event_date > DATE'{last_day - timedelta(days=held_out_days)}'"
+
+def _demand_cases(reports: DataFrame, last_training_day: date) -> DataFrame:
+    """The `held_out` reports and those with a known `demand`, with their pair's usual sales."""
     pair = ", ".join(PAIR)
+    is_known = f"NOT held_out AND NOT stockout_flag AND units_sold <= {MAX_DAILY_UNITS}"
+    typical = f"exp(avg(log1p(known_units)) OVER (PARTITION BY {pair}))"
+    is_plausible = f"demand_forecast BETWEEN 0 AND {MAX_DAILY_UNITS}"
     on_any_day = _mean_of_other_days(pair, "usual_forecast")
     on_such_days = _mean_of_other_days(f"{pair}, {IS_WEEKEND}", "usual_units")
-    cases = (
-        up_to(inventory, last_day)
+    return (
+        reports.selectExpr(
+            "*",
+            f"event_date > DATE'{last_training_day}' AS held_out",
+            f"if({is_known}, units_sold, NULL) AS known_units",
+            f"if({is_plausible}, demand_forecast, NULL) AS forecast",
+        )
         .selectExpr(
             "*",
-            f"{held_out} AS held_out",
-            "if(NOT held_out AND NOT stockout_flag, units_sold, NULL) AS demand",
-            "if(demand_forecast >= 0, demand_forecast, NULL) AS forecast",
+            f"expm1(avg(log1p(forecast)) OVER ({BY_DAY})) AS usual_forecast",
+            f"if(known_units <= {MAX_TIMES_USUAL} * {typical}, known_units, NULL) AS demand",
         )
-        .selectExpr("*", f"avg(forecast) OVER ({BY_DAY}) AS usual_forecast")
         .selectExpr("*", f"{on_any_day} AS usual_units")
         .selectExpr("*", f"{on_such_days} AS usual_units_on_such_days")
         .where("held_out OR demand IS NOT NULL")
     )
+
+
+def backtest_demand(inventory: DataFrame, last_day: date, held_out_days: int = 28) -> Backtest:
+    """Forecast the last days by Poisson regression, trained only on the days before them.
+
+    The model corrects a pair's usual weekday or weekend sales by the day's discount, promotion and
+    store forecast. Sales on stockout days understate demand and are not learned from.
+    """
+    cases = _demand_cases(up_to(inventory, last_day), last_day - timedelta(days=held_out_days))
+    features = [
+        log_size("usual_units"),
+        *map(_against_usual, ("usual_units_on_such_days", "forecast", "usual_forecast")),
+        DISCOUNT_SHARE,
+        "int(promotion_flag IS TRUE)",
+        f"int({IS_WEEKEND})",
+    ]
     shown = [*INVENTORY.key, "units_sold", "demand_forecast"]
     predicted = predict_held_out(
-        cases, _FEATURES, "coalesce(demand, 0)", "poisson", [*shown, "stockout_flag"]
+        cases, features, "coalesce(demand, 0)", "poisson", [*shown, "stockout_flag"]
     )
     judged = predicted.where("NOT stockout_flag").dropna()
     quality = judged.selectExpr(

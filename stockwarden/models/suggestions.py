@@ -31,6 +31,7 @@ MAX_ALLOWED_VALUES = 20
 MAX_FORMATS = 2
 MIN_COMMON_SHARE = 0.005
 TAIL_SHARE = 0.005
+RARE_SHARE = 0.02
 MIN_ROWS_PER_ID = 5
 
 _SHAPE_CLASSES = {"A": "[A-Z]", "a": "[a-z]", "9": "[0-9]"}
@@ -66,25 +67,25 @@ def _badly_formed(column: str, top: list[Row], rows: int) -> str | None:
             for symbol, run in groupby(shape)
         ).replace("{1}", "")
         for shape in _common(top, rows, MAX_FORMATS)
-        if "9" in shape
+        if "9" in shape and not re.fullmatch(r"-?[9.]+", shape)
     ]
     return f"{column} NOT RLIKE {literal('^(' + '|'.join(patterns) + ')$')}" if patterns else None
 
 
 def _out_of_range(value: str, sketch: Row, rows: int) -> str | None:
-    """Allow the bulk of the values and as much again on both sides, but no change of sign."""
+    """Allow the bulk of the values and as much again on both sides, but no rare negative ones."""
     if sketch.known < 0.9 * rows:
         return None
-    low, high = sketch.bulk
+    low, nearly_lowest, high = sketch.bulk
     if not math.isfinite(2 * (abs(low) + abs(high))):
         return None
     lowest, highest = math.floor(2 * low - high), math.ceil(2 * high - low)
-    return f"{value} NOT BETWEEN {max(lowest, 0) if low >= 0 else lowest} AND {highest}"
+    return f"{value} NOT BETWEEN {max(lowest, 0) if nearly_lowest >= 0 else lowest} AND {highest}"
 
 
 def _range(column: str, kind: str, value: str, sketched: str | None = None) -> _Candidate:
     sketched = sketched or value
-    bulk = f"percentile_approx({sketched}, array({TAIL_SHARE}, {1 - TAIL_SHARE}), 1000)"
+    bulk = f"percentile_approx({sketched}, array{(TAIL_SHARE, RARE_SHARE, 1 - TAIL_SHARE)}, 1000)"
     sketch = f"struct(count({sketched}) AS known, {bulk} AS bulk)"
     return _Candidate(column, kind, sketch, partial(_out_of_range, value))
 
@@ -102,7 +103,7 @@ def _candidates(table: Table, has_landing_time: bool) -> Iterator[_Candidate]:
             yield _Candidate(name, "allowed_values", top.format(name), partial(_not_allowed, name))
         if table in MASTERS:
             if_numeric = f"if({name} RLIKE '^[ 0-9.+-]+$', {as_number(name)}, NULL)"
-            yield _range(name, "range", as_number(name), sketched=if_numeric)
+            yield _range(name, "range", f"try_cast({name} AS double)", sketched=if_numeric)
 
     days = {name: name for name, kind in table.columns.items() if kind == "date"}
     days |= {"landed_at": LANDING_DATE} if has_landing_time else {}

@@ -90,9 +90,9 @@ def upsert_products(updates: DataFrame, lake: Lake) -> DataFrame:
 
 def month_replacement_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """List the curated reports that loading `new` over `old` would add, remove or change."""
-    month = F.trunc("event_date", "month")
+    month = F.expr("year(event_date) * 100 + month(event_date)")
     new = materialize(new.select(*INVENTORY.columns))
-    months = [first_day for (first_day,) in new.select(month).distinct().collect()]
+    months = [number for (number,) in new.select(month).distinct().collect()]
     replaced = old.where(month.isin(months)).select(*INVENTORY.columns)
 
     change = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"

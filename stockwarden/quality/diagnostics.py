@@ -132,6 +132,7 @@ def review_sample(quarantined_inventory: DataFrame, size: int = 20, seed: int =
         .selectExpr("*", f"explode({ranks}) AS copy")
         .selectExpr("*", "aggregate(slice(gaps, 1, copy), 0D, (wait, gap) -> wait + gap) AS wait")
     )
+    # Spark applies this limit before the shuffle too: each task sends on `size` rows per rule.
     place = F.row_number().over(Window.partitionBy("rule_name").orderBy("wait", *shown))
     drawn = waits.withColumn("sample_no", place).where(f"sample_no <= {size}")
     totals = summarize(candidates, ["rule_name"], failed_row_count="sum(copies)")

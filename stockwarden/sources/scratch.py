@@ -6,7 +6,7 @@ A table written there outlives any executor, which makes it the place to cut a l
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,8 +27,17 @@ def _shared_root(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
+def _own_path(spark: SparkSession, *names: str) -> str:
+    return child(_shared_root(spark), _OWN_FOLDER, *names)
+
+
+def _fresh_name(purpose: str) -> str:
+    return f"{purpose}-{uuid.uuid4().hex}"
+
+
 @contextmanager
-def _made_and_removed(spark: SparkSession, folder: str) -> Iterator[str]:
+def _made_and_removed(spark: SparkSession, *names: str) -> Iterator[str]:
+    folder = _own_path(spark, *names)
     make_folder(spark, folder)
     try:
         yield folder
@@ -39,21 +48,17 @@ def _made_and_removed(spark: SparkSession, folder: str) -> Iterator[str]:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Name a fresh shared folder. It is left in place, since lazy results go on reading it."""
-    return child(_shared_root(spark), _OWN_FOLDER, f"{purpose}-{uuid.uuid4().hex}")
+    return _own_path(spark, _fresh_name(purpose))
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
     """Make a fresh shared folder for the length of a block, and remove that folder afterwards."""
-    with _made_and_removed(spark, new_folder(spark, purpose)) as folder:
-        yield folder
+    return _made_and_removed(spark, _fresh_name(purpose))
 
 
-@contextmanager
-def scratch_space(spark: SparkSession) -> Iterator[None]:
+def scratch_space(spark: SparkSession) -> AbstractContextManager[str]:
     """Wrap a whole program in this to remove, at its end, the working folders that it made."""
-    with _made_and_removed(spark, child(_shared_root(spark), _OWN_FOLDER)):
-        yield
+    return _made_and_removed(spark)
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:

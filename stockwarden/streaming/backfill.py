@@ -7,7 +7,7 @@ from stockwarden.actions import run_together
 from stockwarden.operators.rows import union_all
 from stockwarden.quality.delivery import Delivery
 from stockwarden.sources.feeds import landed_between, landing_cuts
-from stockwarden.sources.files import child, rename
+from stockwarden.sources.files import child, exists, rename
 from stockwarden.sources.schemas import Table
 from stockwarden.streaming.job import StreamJob
 
@@ -19,7 +19,8 @@ def backfill(job: StreamJob, history: Delivery, batches: int) -> None:
     """Run a job over stored feeds, whose files may be in any order.
 
     Watermarks rely on the landing order, so the rows land again in equal spans of their landing
-    time. The job is resumed from its checkpoint for each span and stopped after it.
+    time. The job is resumed from its checkpoint for each span and stopped after it. A backfill
+    that was cut short is run again with the same arguments.
     """
     times = union_all(history.raw(table).select("landed_at") for table in job.feeds)
     spans = list(pairwise([None, *landing_cuts(times, batches)]))
@@ -27,14 +28,19 @@ def backfill(job: StreamJob, history: Delivery, batches: int) -> None:
     def folder(table: Table, number: int, suffix: str) -> str:
         return child(job.landing_folder(table), f"backfill-{number}.{suffix}")
 
+    def to_land(number: int) -> list[Table]:
+        landed = {table: folder(table, number, "parquet") for table in job.feeds}
+        return [table for table, path in landed.items() if not exists(job.spark, path)]
+
     def copy(table: Table, number: int) -> None:
         rows = landed_between(history.raw(table), *spans[number])
         writer = rows.write.option("parquet.block.row.count.limit", _ROWS_PER_ROW_GROUP)
-        writer.parquet(folder(table, number, "waiting"))
+        writer.parquet(folder(table, number, "waiting"), mode="overwrite")
 
     numbers = range(len(spans))
-    run_together(job.spark, [partial(copy, table, at) for table in job.feeds for at in numbers])
+    copies = [partial(copy, table, number) for number in numbers for table in to_land(number)]
+    run_together(job.spark, copies)
     for number in numbers:
-        for table in job.feeds:
+        for table in to_land(number):
             rename(job.spark, folder(table, number, "waiting"), folder(table, number, "parquet"))
         job.run_available()

@@ -44,6 +44,17 @@ def test_the_latest_valid_correction_replaces_a_report_whole(deliver, lake):
     assert reasons == ["inventory_on_hand_non_negative", "price_positive"]
 
 
+def test_a_preview_covers_only_resent_months_even_in_a_mistyped_year(deliver):
+    old = [report("0024-03-01"), report("1582-10-10"), report("1582-10-11"), report("2024-03-01")]
+    new = [report("0024-03-01", price="4.990"), report("1582-10-10", region=None, price="5")]
+    curated = [deliver(inventory_daily=rows).curated(INVENTORY) for rows in (old, new)]
+    changes = corrections.month_replacement_diff(*curated)
+    assert values(changes, "string(event_date)", "change_type", "changed_columns") == [
+        ("1582-10-10", "changed", "region,price"),
+        ("1582-10-11", "removed", None),
+    ]
+
+
 def test_product_updates_leave_one_row_per_id_and_set_nameless_rows_aside(deliver, lake):
     def update(product_id, name, day):
         return product(product_id, product_name=name, landed_at=landed(day))

@@ -48,6 +48,14 @@ def test_csv_rows_land_when_their_file_did(spark, tmp_path, line_breaks):
     assert values(rows, "status", "unix_seconds(landed_at)") == [("Open", written)] * 2
 
 
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_a_byte_order_mark_and_ragged_lines_lose_no_row(spark, tmp_path, line_breaks):
+    lines = [",".join(STORES.columns), "S1,Short", "S2,Long,North,Metro,2020,surplus", ",,,,"]
+    (tmp_path / "stores.csv").write_text("\r\n".join(lines), encoding="utf-8-sig")
+    rows = read_csv(spark, str(tmp_path / "stores.csv"), STORES, line_breaks)
+    assert values(rows, "store_id", "opened_date") == [(None, None), ("S1", None), ("S2", "2020")]
+
+
 def test_a_file_with_other_headings_is_refused(spark, tmp_path):
     (tmp_path / "stores.csv").write_text("region,store_name,store_id,store_type,opened_date\nN,,S1")
     with pytest.raises(Py4JJavaError, match="header does not conform"):

@@ -76,6 +76,18 @@ def test_demand_forecast_ignores_held_out_sales_and_stock(chain):
     assert_same_rows(forecast(altered), forecast(chain.inventory))
 
 
+@pytest.mark.parametrize("absurd", [99_999, 4_006_381_333_931])
+def test_a_few_absurd_figures_hardly_harm_the_demand_forecast(chain, absurd):
+    one_day = "event_date = '{}' AND store_id = 'S1'".format
+    mistyped = _changed(chain.inventory, one_day("2024-04-10"), units_sold=absurd)
+    mistyped = _changed(mistyped, one_day("2024-04-20"), demand_forecast=absurd)
+    clean, harmed = (
+        demand.backtest_demand(rows, LAST_DAY).quality["mean_absolute_error"]
+        for rows in (chain.inventory, mistyped)
+    )
+    assert harmed <= 1.02 * clean
+
+
 def test_stockout_risk_ranks_well_and_beats_the_base_rate(spark, folder):
     reports = _reports(folder)
     stockouts = {key for key, row in reports.items() if row["stockout_flag"]}
@@ -235,12 +247,17 @@ def test_segments_are_tight_groups_of_exact_traits(spark, folder):
 
 
 @pytest.mark.parametrize(
-    ("column", "signal"), [("price", "unusual_price"), ("units_sold", "unusual_sales")]
+    ("mistake", "signal"),
+    [
+        ({"price": "price * 100"}, "unusual_price"),
+        ({"units_sold": "units_sold * 1000"}, "unusual_sales"),
+        ({"demand_forecast": "-1e300"}, "unusual_forecast"),
+    ],
 )
-def test_a_slipped_decimal_point_is_scored_as_an_anomaly(chain, column, signal):
+def test_a_gross_mistake_is_scored_as_an_anomaly(chain, mistake, signal):
     slipped = "event_date = '2024-05-15' AND store_id = 'S2' AND units_sold >= 10 AND price < 500"
     marked = chain.inventory.withColumn("slipped", F.expr(f"({slipped}) IS TRUE"))
-    scores = anomalies.anomaly_scores(_changed(marked, "slipped", **{column: f"{column} * 1000"}))
+    scores = anomalies.anomaly_scores(_changed(marked, "slipped", **mistake))
     scored = scores.join(marked.select(*INVENTORY.key, "slipped"), list(INVENTORY.key)).collect()
 
     assert len(scored) == marked.count()

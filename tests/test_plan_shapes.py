@@ -71,6 +71,11 @@ def test_no_plan_pairs_all_rows_or_calls_python(large_scale_spark, small_feeds,
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
+def test_the_review_sample_is_narrowed_down_before_its_shuffle(spark, small_feeds, explain):
+    plan = explain(named_queries()["quarantine_review_sample"](spark, small_feeds))
+    assert "row_number(), 20, Partial" in plan
+
+
 def test_heavy_keys_and_month_sizes_come_from_one_probe(large_scale_spark, explain):
     keys = ("date_from_unix_date(int(id % 2)) AS day", "id % 3 AS store")
     rows = large_scale_spark.range(9000).selectExpr(*keys)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stockwarden.operators import skew
+from stockwarden.streaming.backfill import backfill
 from stockwarden.streaming.intake import Deduplication, Routing, RuleFailureCounts
 from stockwarden.streaming.matching import ShipmentMatching
 from stockwarden.streaming.stock import CurrentStock, DailyStockouts
@@ -56,6 +57,15 @@ def test_routing_stores_every_report_exactly_once(new_job):
     assert set(values(job.curated.read(), "batch_id")) == {0, 1}
 
 
+def test_a_backfill_lands_rows_in_order_and_can_be_run_again(new_job, deliver):
+    days = ["2024-03-21", "2024-03-01", "2024-03-11"]
+    job, history = new_job(Routing), deliver(inventory_daily=[_sent(day, day) for day in days])
+    with stopping_at(job.curated.path), pytest.raises(StreamingQueryException):
+        backfill(job, history, batches=3)
+    backfill(job, history, batches=3)
+    assert values(job.curated.read(), "batch_id", "day(event_date)") == [(0, 1), (1, 11), (2, 21)]
+
+
 def test_only_first_copies_pass_and_old_ones_are_forgotten(new_job):
     job = new_job(Deduplication)
     _land(job, [_sent("2024-03-01", "2024-03-02")] * 3 + [_sent("2031-01-01", "2024-03-02")])
