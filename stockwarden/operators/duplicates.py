@@ -1,7 +1,8 @@
 """Exact detection of repeated keys in one shuffle, in which null equals null.
 
 A key that the probe finds heavy is known to be repeated, so its copies never have to meet in one
-task. `probe` may name rows with the same keys that are cheaper to read than `rows`.
+task. `probe` may name rows with the same keys that are cheaper to read than `rows`. Rows that
+would fit a broadcast also fit one task, and are not probed.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from stockwarden.operators.rows import summarize
 from stockwarden.operators.skew import (
     PROBE_RATE,
     fits_broadcast,
+    frequent_keys,
     heavy_keys,
     probe_hits,
     with_salts,
@@ -23,21 +25,6 @@ MIN_ROWS_PER_PART = 100_000
 MAX_ROWS_PER_PART = 10_000_000
 
 
-def _with_heavy_flag(rows: DataFrame, keys: Sequence[str], probe: DataFrame) -> DataFrame:
-    """Add `_heavy` and a `_salt` that divides heavy keys. Rows that fit one task are not probed."""
-    if fits_broadcast(probe):
-        return rows.selectExpr("*", "false AS _heavy", "0 AS _salt")
-    return with_salts(rows, heavy_keys(probe, keys), keys).selectExpr(
-        *rows.columns,
-        "_salts IS NOT NULL AS _heavy",
-        "if(_salts IS NULL, 0, spark_partition_id()) AS _salt",
-    )
-
-
-def _is_repeated(*same_key: str | Column) -> Column:
-    return F.col("_heavy") | (F.count("*").over(Window.partitionBy(*same_key)) > 1)
-
-
 def flag_repeated(
     rows: DataFrame, keys: Sequence[str], flag: str, probe: DataFrame | None = None
 ) -> DataFrame:
@@ -58,37 +45,55 @@ def flag_repeated_by_month(
     calls for, sorted by key. Writing the result therefore needs no second shuffle.
     """
     probe = rows if probe is None else probe
-    month = F.trunc(keys[0], "month")
+    month = F.expr(f"coalesce(unix_date(trunc({keys[0]}, 'month')), -1)")
     salted = _with_heavy_flag(rows, keys, probe).withColumn("_month", month)
     if fits_broadcast(probe):
         divided = salted.withColumn("_part", F.hash("_month"))
     else:
         parts = _parts_per_month(probe_hits(probe, keys).withColumn("_month", month))
-        number = F.pmod(F.hash(*keys, "_salt"), F.coalesce("_salts", F.lit(1)))
-        sized = with_salts(salted, parts, ["_month"])
+        number = F.pmod(F.hash(*keys, "_salt"), F.coalesce("_parts", F.lit(1)))
+        sized = salted.join(F.broadcast(parts), "_month", "left")
         divided = sized.withColumn("_part", F.hash("_month", number))
     is_repeated = _is_repeated(*keys, "_part")
     return divided.repartition("_part").select(*rows.columns, is_repeated.alias(flag))
 
 
-def _parts_per_month(hits: DataFrame) -> DataFrame:
-    """Choose each month's number of parts. Years have four digits, which bounds the result."""
-    size = f"sum(count) / {PROBE_RATE}D"
-    cores = hits.sparkSession.sparkContext.defaultParallelism
-    wanted = f"greatest(least({cores}, {size} / {MIN_ROWS_PER_PART}), {size} / {MAX_ROWS_PER_PART})"
-    return summarize(hits, ["_month"], parts=f"int(ceil({wanted}))")
-
-
 def drop_repeated(
     rows: DataFrame, keys: Sequence[str], cluster_by: Sequence[str], probe: DataFrame | None = None
 ) -> DataFrame:
     """Keep the rows whose key no other row has.
 
     The result is partitioned and sorted by `cluster_by`, a part of the key, so that grouping and
-    windows by those columns need no further shuffle. Heavy keys never reach the shuffle.
+    windows by those columns need no further shuffle. Many frequent keys could add up to a heavy
+    cluster, so none of them reaches the shuffle.
     """
-    light = _with_heavy_flag(rows, keys, rows if probe is None else probe).where("NOT _heavy")
-    gathered = light.selectExpr(*rows.columns).repartition(*cluster_by)
+    probe = rows if probe is None else probe
+    if not fits_broadcast(probe):
+        marked = with_salts(rows, frequent_keys(probe, keys), keys)
+        rows = marked.where("_salts IS NULL").drop("_salts")
     same_key = Window.partitionBy(*cluster_by, *(key for key in keys if key not in cluster_by))
-    counted = gathered.withColumn("_copies", F.count("*").over(same_key))
+    counted = rows.repartition(*cluster_by).withColumn("_copies", F.count("*").over(same_key))
     return counted.where("_copies = 1").drop("_copies")
+
+
+def _with_heavy_flag(rows: DataFrame, keys: Sequence[str], probe: DataFrame) -> DataFrame:
+    """Add `_heavy`, and a `_salt` that divides the rows of heavy keys by input partition."""
+    if fits_broadcast(probe):
+        return rows.selectExpr("*", "false AS _heavy", "0 AS _salt")
+    return with_salts(rows, heavy_keys(probe, keys), keys).selectExpr(
+        *rows.columns,
+        "_salts IS NOT NULL AS _heavy",
+        "if(_salts IS NULL, 0, spark_partition_id()) AS _salt",
+    )
+
+
+def _is_repeated(*same_key: str | Column) -> Column:
+    return F.col("_heavy") | (F.count("*").over(Window.partitionBy(*same_key)) > 1)
+
+
+def _parts_per_month(hits: DataFrame) -> DataFrame:
+    """Choose each month's number of parts. Years have four digits, which bounds the result."""
+    size = f"sum(count) / {PROBE_RATE}D"
+    cores = hits.sparkSession.sparkContext.defaultParallelism
+    wanted = f"greatest(least({cores}, {size} / {MIN_ROWS_PER_PART}), {size} / {MAX_ROWS_PER_PART})"
+    return summarize(hits, ["_month"], _parts=f"int(ceil({wanted}))")

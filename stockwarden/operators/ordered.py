@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stockwarden.operators.rows import summarize
 from stockwarden.sources.scratch import materialize
 
 Order = Sequence[str | Column]
@@ -88,12 +89,15 @@ def with_lookback(
     return others.unionByName(heads).drop("_slice", "_place", *ends)
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, weight: str = "1"
+) -> DataFrame:
     """Give each group of non-null `keys` that has values their exact median.
 
-    Spark's own `median` holds all different values of a group in the memory of one task.
+    A row stands for `weight` equal values. Spark's own `median` would hold all different values
+    of a group in the memory of one task.
     """
-    counts = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).count()
+    counts = summarize(rows.where(f"{value} IS NOT NULL"), [*keys, value], count=f"sum({weight})")
     ranked = with_running_totals(counts, keys, [value], ["count"])
     middle = ranked.where("count_total BETWEEN 2 * (count_so_far - count) AND 2 * count_so_far")
     return middle.groupBy(*keys).agg(F.expr(f"min({value}) / 2 + max({value}) / 2 AS {name}"))

@@ -33,7 +33,7 @@ def probe_hits(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(*keys).sample(fraction=PROBE_RATE, seed=1).groupBy(*keys).count()
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """List the most frequent keys, each with the number of `salts` to spread it over.
 
     Every listed key was seen several times, so it is certain to be repeated in `rows`.
@@ -44,6 +44,11 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return heaviest.selectExpr(*keys, salts)
 
 
+def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The frequent keys that need several salts. Where there are none, Spark drops their join."""
+    return frequent_keys(rows, keys).where("salts > 1")
+
+
 def with_salts(rows: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `_salts`, which is null unless the row's key is heavy. Null keys can be heavy too.
 

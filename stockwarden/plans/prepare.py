@@ -1,6 +1,7 @@
 """The preparation job: till exports become the CSV files that the load takes as its input."""
 
 from functools import partial
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from stockwarden.preparation.orders import raise_orders
 from stockwarden.quality import preflight
 from stockwarden.quality.preflight import Relation
 from stockwarden.sources.feeds import write_csv
-from stockwarden.sources.files import child
+from stockwarden.sources.files import child, qualified
 from stockwarden.sources.masters import reorder_terms
 from stockwarden.sources.schemas import (
     INVENTORY,
@@ -46,6 +47,7 @@ def prepare_sources(
     are listed in `rejected_files.csv`. Returns the summary row that is written as `summary.json`.
     """
     spark = lines.sparkSession
+    _refuse_to_replace(products, child(output, f"{PRODUCTS.name}.csv"))
     with temporary_folder(spark, "prepare") as work:
 
         def keep(**tables: DataFrame) -> list[DataFrame]:
@@ -84,6 +86,13 @@ def require_integrity(tables: dict[Table, DataFrame]) -> None:
     )
 
 
+def _refuse_to_replace(master: DataFrame, path: str) -> None:
+    target = urlsplit(qualified(master.sparkSession, path))
+    for source in map(urlsplit, master.inputFiles()):
+        if source.netloc == target.netloc and unquote(source.path).startswith(target.path):
+            raise ValueError(f"The output would replace its own input, {path}.")
+
+
 def _rejected_files(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     rejected = exports.check_files(lines, layouts).where("status <> 'ok'")
     if "file_path" not in lines.columns:

@@ -1,7 +1,7 @@
 """Release quarantined rows once the master data that they were waiting for has arrived.
 
 Only quarantine is checked again. Released rows are added to their curated months as new files, so
-the cost follows the size of quarantine, not of the lake.
+nothing curated is rewritten.
 """
 
 from functools import partial
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stockwarden.actions import run_together
 from stockwarden.operators.rows import union_all
+from stockwarden.operators.skew import lookup
 from stockwarden.quality import validation
 from stockwarden.quality.routing import curated_rows, with_verdict
 from stockwarden.quality.rules import DUPLICATE_KEY, RULES
@@ -19,6 +20,7 @@ from stockwarden.sources.files import child
 from stockwarden.sources.journal import Journal
 from stockwarden.sources.lake import Lake
 from stockwarden.sources.schemas import FACTS, INVENTORY, ORDERS, SHIPMENTS, Table, Tables
+from stockwarden.sources.scratch import materialize
 
 
 def replay_quarantine(lake: Lake, masters: Tables, run: Run) -> DataFrame:
@@ -45,8 +47,7 @@ def _replay_table(lake: Lake, table: Table, parents: Tables, run: Run) -> DataFr
     held = quarantine.read()
     checked = validation.check_singly(held, table, parents)
     if DUPLICATE_KEY in RULES[table]:
-        was_duplicate = validation.reason_names(DUPLICATE_KEY)
-        checked = validation.add_failure(checked, table, DUPLICATE_KEY, was_duplicate)
+        checked = _with_duplicate_failures(checked, table, curated.read())
     released = curated_rows(checked, table, run)
     remaining = with_verdict(checked.where(validation.FAILED), table, run)
 
@@ -62,6 +63,16 @@ def _replay_table(lake: Lake, table: Table, parents: Tables, run: Run) -> DataFr
     )
 
 
+def _with_duplicate_failures(checked: DataFrame, table: Table, curated: DataFrame) -> DataFrame:
+    """Duplicates stay duplicates, and a row becomes one if its key has been curated since."""
+    was_duplicate = validation.reason_names(DUPLICATE_KEY)
+    releasable = checked.where(f"{validation.PASSED} AND NOT {was_duplicate}").select(*table.key)
+    taken = curated.select(*table.key).join(materialize(releasable), list(table.key), "left_semi")
+    marked = lookup(checked, materialize(taken.selectExpr("*", "true AS _taken")), table.key)
+    is_duplicate = f"{was_duplicate} OR _taken"
+    return validation.add_failure(marked, table, DUPLICATE_KEY, is_duplicate).drop("_taken")
+
+
 def _publish(
     lake: Lake, table: Table, outcome: DataFrame, run_id: str, resumed: bool = False
 ) -> None:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from stockwarden.operators.ordered import exact_median
 from stockwarden.operators.rows import summarize
+from stockwarden.sources.scratch import materialize
 
 # The stocking policy: reorder at a week of average sales, and order two weeks' worth.
 REORDER_LEVEL_DAYS = 7
@@ -26,14 +27,25 @@ def derive_stores(stock_rows: DataFrame) -> DataFrame:
 
 def derive_products(stock_rows: DataFrame) -> DataFrame:
     """One row per product: its latest category, median price, and when and how much to reorder."""
+    # Summing up per price first lets the median and the other figures share one pass over the rows.
+    dated_category = "if(category IS NULL, NULL, struct(event_date, file_id, line_no, category))"
+    per_price = materialize(
+        summarize(
+            stock_rows,
+            ["product_id", "price"],
+            reports="count(*)",
+            sold="sum(units_sold)",
+            sales_reports="count(units_sold)",
+            latest=f"max({dated_category})",
+        )
+    )
     sales = summarize(
-        stock_rows,
+        per_price,
         ["product_id"],
-        category="max_by(category, struct(event_date, file_id, line_no))"
-        " FILTER (WHERE category IS NOT NULL)",
-        avg_units_sold="coalesce(avg(units_sold), 0)",
+        category="max(latest).category",
+        avg_units_sold="coalesce(try_divide(sum(sold), sum(sales_reports)), 0)",
     )
-    prices = exact_median(stock_rows, ["product_id"], "price", "median_price")
+    prices = exact_median(per_price, ["product_id"], "price", "median_price", weight="reports")
     level = f"greatest(ceil(avg_units_sold * {REORDER_LEVEL_DAYS}), {MIN_REORDER_LEVEL})"
     quantity = (
         f"ceil(greatest(avg_units_sold * {REORDER_QUANTITY_DAYS},"

@@ -90,13 +90,14 @@ def check(rows: DataFrame, table: Table, parents: Tables, by_month: bool = False
 
 def passing(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
     """Keep the rows that `check` would pass, without working out why the others fail."""
-    kept = _check_row_rules(rows, table)
+    kept, probe = _check_row_rules(rows, table), rows
     for rule in _rules(table, ParentRule):
         ids = parents(rule.parent).select(*rule.parent.key)
         # A semi join multiplies nothing, so only ids that will be shuffled are made distinct.
         known = ids if fits_broadcast(ids) else ids.distinct()
         kept = lookup(kept, known, rule.parent.key, "left_semi", probe=rows)
+        probe = probe.dropna(subset=rule.parent.key)
     # Rows that fail a row rule stay until here, since they still make their key a duplicate.
     for rule in _rules(table, UniqueKeyRule):
-        kept = drop_repeated(kept, table.key, rule.cluster_by, probe=rows)
+        kept = drop_repeated(kept, table.key, rule.cluster_by, probe)
     return kept.where(PASSED).selectExpr(*rows.columns)

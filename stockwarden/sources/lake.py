@@ -5,7 +5,7 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
-from stockwarden.sources.files import child, exists
+from stockwarden.sources.files import child, exists, qualified
 from stockwarden.sources.schemas import (
     INVENTORY,
     MASTERS,
@@ -34,6 +34,11 @@ class Lake:
     quarantine_path: str
     results_path: str
 
+    def __post_init__(self) -> None:
+        zones = (self.curated_path, self.quarantine_path, self.results_path)
+        if len({qualified(self.spark, path) for path in zones}) < len(zones):
+            raise ValueError(f"Each zone needs a folder of its own, unlike in {zones}.")
+
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> Self:
         """A lake whose zones are the folders `curated`, `quarantine` and `quality` of `root`."""
@@ -51,8 +56,8 @@ class Lake:
     def quarantine(self, table: Table, name: str | None = None) -> StoredTable:
         """The failing rows of a fact table, in a folder of the table's or the given name.
 
-        It holds only the latest delivery's failures and is not split by month. The exception are
-        stock reports loaded in increments, whose failures accumulate.
+        It holds only the latest delivery's failures and is not split by month. Only stock
+        reports that are loaded in increments are, since their failures accumulate.
         """
         name = name or table.name
         months = dict.fromkeys(table.month_columns, "int")

@@ -97,7 +97,7 @@ class ShipmentMatching(StreamJob):
                 heavy_keys(self._landed(feed), ORDERS.key).withColumn("feed", F.lit(feed.name))
                 for feed in self.feeds
             )
-            stored.overwrite(found.where("salts > 1"))
+            stored.overwrite(found)
         return [stored.read().where(f"feed = '{feed.name}'").drop("feed") for feed in self.feeds]
 
     def _shipments(self, busy_in_orders: DataFrame, busy_in_shipments: DataFrame) -> DataFrame:

@@ -74,6 +74,11 @@ def test_prepared_exports_load_into_zones_of_their_own(spark, stockwarden, csv_i
     assert spark.read.parquet(str(tmp_path / "results/rule_results")).count() == 24
 
 
+def test_preparing_never_replaces_the_masters_that_it_reads(stockwarden, csv_input):
+    with pytest.raises(ValueError, match="its own input"):
+        stockwarden("prepare", "--input", csv_input, "--exports", csv_input, "--output", csv_input)
+
+
 def test_parquet_feeds_are_loaded_in_increments_or_streamed(spark, stockwarden, raw_zone, tmp_path):
     source = ("--input", raw_zone(inventory_daily=[report()]), "--format", "parquet")
     stockwarden("load-new", *source, "--lake", tmp_path / "lake", "--run-id", "first")

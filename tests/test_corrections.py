@@ -123,6 +123,15 @@ def test_replay_releases_orders_with_their_shipments_and_then_nothing_more(lake,
     assert set(values(lake.quarantine(INVENTORY).read(), "failed_at")) == {FIRST_RUN.time_text}
 
 
+def test_a_report_that_was_corrected_in_the_meantime_is_not_released(deliver, lake, late_masters):
+    correction = deliver(inventory_daily=[report("2024-04-01", product="P9", stock=77)])
+    corrections.upsert_inventory(correction.typed(INVENTORY), late_masters, lake, SECOND_RUN)
+    replay_quarantine(lake, late_masters, SECOND_RUN)
+    curated, held = (zone(INVENTORY).read() for zone in (lake.curated, lake.quarantine))
+    assert values(curated.where("month = 4"), "inventory_on_hand") == [77]
+    assert values(held.where("month = 4"), "failure_reason") == ["duplicate_logical_key"]
+
+
 @pytest.mark.parametrize("zone", ["curated", "quarantine"])
 def test_a_stopped_replay_loses_and_doubles_nothing(lake, late_masters, zone):
     with stopping_at(getattr(lake, zone)(INVENTORY).path, "part"), pytest.raises(Stopped):

@@ -4,7 +4,9 @@ import pytest
 
 from stockwarden.plans import load
 from stockwarden.plans.incremental import IncrementalLoad
+from stockwarden.plans.replay import replay_quarantine
 from stockwarden.run import FIRST_RUN, SECOND_RUN
+from stockwarden.sources.catalog import Catalog
 from stockwarden.sources.schemas import INVENTORY
 from tests.feeds import landed, report
 from tests.helpers import Stopped, data_files, stopping_at, values
@@ -80,6 +82,16 @@ def test_a_stopped_increment_is_finished_and_not_loaded_twice(deliver, lake, zon
     _assert_fully_loaded(lake)
 
 
+def test_quarantine_keeps_its_months_through_a_replay_and_in_the_catalog(spark, deliver, lake):
+    delivery, job = deliver(inventory_daily=REPORTS), IncrementalLoad(lake)
+    job.load_until(MONDAY, delivery, FIRST_RUN)
+    replay_quarantine(lake, delivery.curated, FIRST_RUN)
+    job.catch_up(delivery, SECOND_RUN)
+    _assert_fully_loaded(lake)
+    Catalog(lake, "incremental").register()
+    assert spark.table("incremental_quality.quarantine_inventory_daily").count() == 7
+
+
 def test_a_lake_of_whole_deliveries_is_not_loaded_again_in_increments(deliver, lake):
     delivery = deliver(inventory_daily=REPORTS)
     load.load_curated(delivery, INVENTORY, lake, FIRST_RUN)

@@ -6,6 +6,7 @@ import pytest
 
 from stockwarden.plans import load
 from stockwarden.run import FIRST_RUN, SECOND_RUN, Run
+from stockwarden.sources.lake import Lake
 from stockwarden.sources.schemas import FACTS, INVENTORY, ORDERS, PRODUCTS, SHIPMENTS
 from tests.feeds import order, product, report, shipment
 from tests.helpers import Stopped, data_files, stopping_at, values
@@ -101,6 +102,11 @@ def test_a_month_whose_resent_rows_all_fail_keeps_its_old_rows(deliver, lake):
     assert values(lake.curated(INVENTORY).read(), "ingest_run_id") == ["run_001"]
 
 
+def test_quarantine_cannot_be_pointed_at_the_curated_folder(spark, tmp_path):
+    with pytest.raises(ValueError, match="a folder of its own"):
+        Lake(spark, f"{tmp_path}/zone", f"file://{tmp_path}/zone/", f"{tmp_path}/results")
+
+
 def test_a_run_needs_an_id():
     with pytest.raises(ValueError, match="not blank"):
         Run(" ")

@@ -58,7 +58,8 @@ def _mixed_rows():
 
 
 @pytest.mark.parametrize("flag", [duplicates.flag_repeated, duplicates.flag_repeated_by_month])
-def test_repeated_keys_are_flagged_with_null_equal_to_null(either_session, flag):
+def test_repeated_keys_are_flagged_with_null_equal_to_null(either_session, monkeypatch, flag):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
     rows = _mixed_rows()
     copies = Counter(row[:2] for row in rows)
     frame = either_session.createDataFrame(rows, "day date, store string, number int")
@@ -83,6 +84,13 @@ def test_copies_of_a_hot_key_are_flagged_by_many_tasks(cluster, monkeypatch, fla
     assert largest < HOT_ROWS / 2
 
 
+def test_a_cluster_made_heavy_by_many_frequent_keys_never_reaches_the_shuffle(cluster):
+    rows = _skewed(cluster, "-1").withColumn("day", F.expr("monotonically_increasing_id() % 100"))
+    assert values(skew.heavy_keys(rows, KEY), "store") == []
+    assert values(skew.frequent_keys(rows, KEY), "store") == [-1] * 100
+    assert duplicates.drop_repeated(rows, KEY, cluster_by=["store"]).count() == ROWS - HOT_ROWS
+
+
 @pytest.mark.parametrize(("hot_store", "hot_matches"), [("-1", HOT_ROWS), ("NULL", 0)])
 def test_lookup_spreads_a_hot_key_over_many_tasks(cluster, hot_store, hot_matches):
     table = cluster.range(-1, 3).selectExpr("id AS store", "true AS known")

@@ -78,7 +78,7 @@ def test_the_review_sample_is_narrowed_down_before_its_shuffle(spark, small_feed
 
 def test_heavy_keys_and_month_sizes_come_from_one_probe(large_scale_spark, explain):
     keys = ("date_from_unix_date(int(id % 2)) AS day", "id % 3 AS store")
-    rows = large_scale_spark.range(9000).selectExpr(*keys)
+    rows = large_scale_spark.range(900_000).selectExpr(*keys)
     flagged = flag_repeated_by_month(rows, ["day", "store"], "repeated")
     flagged.collect()
     plan = explain(flagged)
