@@ -16,16 +16,15 @@ _FIELD = r',("(?:[^"]++|"")*+"(?![^,])|[^,]*+)'
 
 
 def csv_fields(line: Column) -> Column:
-    """Split a line at the commas outside quotes. The fields keep their quotes; see `unquote`."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    """Split a line at the commas outside quotes, and undo the quoting of its fields."""
+    cut_out = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
+    return F.when(line.contains('"'), F.transform(cut_out, _unquoted)).otherwise(F.split(line, ","))
 
 
-def unquote(field: str) -> str:
-    """SQL for a CSV field without its outer quotes, and with doubled inner quotes made single."""
-    is_quoted = f"""startswith({field}, '"') AND endswith({field}, '"')"""
-    inner = f"substr({field}, 2, length({field}) - 2)"
-    return f"""if({is_quoted}, replace({inner}, '""', '"'), {field})"""
+def _unquoted(field: Column) -> Column:
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def stripped(column: str) -> Column:

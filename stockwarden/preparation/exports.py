@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.functions.parsing import PARSERS, as_date
-from stockwarden.functions.text import BYTE_ORDER_MARK, csv_fields, snake_case, stripped, unquote
+from stockwarden.functions.text import BYTE_ORDER_MARK, csv_fields, snake_case, stripped
 from stockwarden.operators.rows import summarize
 from stockwarden.operators.skew import lookup
 from stockwarden.sources.schemas import INVENTORY
@@ -55,12 +55,10 @@ def _data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Cut the required fields, as text, out of all lines but headers and empty ones."""
     split = lines.where("line <> ''").withColumn("fields", csv_fields(F.col("line")))
     picked = [f"get(fields, {name}_at - 1) AS {name}" for name in REQUIRED_COLUMNS]
-    unquoted = [f"{unquote(name)} AS {name}" for name in REQUIRED_COLUMNS]
     return (
         lookup(split, layouts, ["file_id"], "inner", probe=lines)
         .where("line_no > header_no")
         .selectExpr("file_id", "line_no", *picked)
-        .selectExpr("file_id", "line_no", *unquoted)
     )
 
 

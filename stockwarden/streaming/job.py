@@ -145,6 +145,8 @@ def _session_settings(spark: SparkSession, settings: dict[str, object]) -> Itera
 
 
 def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
-    """Add a batch to a table partitioned by `batch_id`. A repeated batch replaces itself."""
-    is_one_folder = table.partition_columns == ("batch_id",)
-    table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), arranged=is_one_folder)
+    """Add a batch to a table partitioned by `batch_id`. A repeated batch replaces itself.
+
+    Rows that land together are mostly of one month, so they are written without a shuffle.
+    """
+    table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), arranged=True)

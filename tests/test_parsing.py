@@ -74,11 +74,8 @@ def test_csv_lines_are_split_back_into_their_fields(spark, quoting):
     written = io.StringIO()
     csv.writer(written, quoting=quoting).writerows(records)
     lines = written.getvalue().splitlines()
-
-    rows = spark.createDataFrame([(line,) for line in lines], "line string")
-    split = rows.withColumn("fields", text.csv_fields(F.col("line")))
-    read = split.selectExpr("line", f"transform(fields, field -> {text.unquote('field')})")
-    assert dict(read.collect()) == dict(zip(lines, records, strict=True))
+    read = _read(spark, text.csv_fields(F.col("raw")), lines)
+    assert read == dict(zip(lines, records, strict=True))
 
 
 def test_headings_become_snake_case(spark):

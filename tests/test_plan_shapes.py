@@ -11,12 +11,14 @@ from stockwarden.run import FIRST_RUN
 from stockwarden.sources.schemas import INVENTORY
 from tests.feeds import report
 
+JVM_COMPILES_METHODS_UP_TO = 8000
+
 
 @pytest.fixture
 def explain(capsys):
-    def plan_of(rows) -> str:
+    def plan_of(rows, mode="formatted") -> str:
         capsys.readouterr()
-        rows.explain("formatted")
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return plan_of
@@ -49,6 +51,15 @@ def test_work_per_pair_reuses_the_validation_shuffle(spark, small_feeds, explain
     assert _count(plan, "Sort") == 1
 
 
+@pytest.mark.parametrize("name", ["normalize_inventory", "duplicate_inventory_keys"])
+def test_parsing_whole_rows_stays_small_enough_to_be_compiled(spark, small_feeds, explain, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    code = explain(named_queries()[name](session, small_feeds), "codegen")
+    sizes = map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))
+    assert max(sizes) < JVM_COMPILES_METHODS_UP_TO
+
+
 def test_a_report_reads_only_the_columns_of_its_own_and_of_the_rules(spark, small_feeds, explain):
     plan = explain(named_queries()["stockout_rate_by_store"](spark, small_feeds))
     scanned = " ".join(re.findall(r"ReadSchema: (.*)", plan))
