@@ -10,7 +10,7 @@ def child(folder: str, *names: str) -> str:
 
 def locate(spark: SparkSession, path: str):
     """Return the Hadoop file system that holds `path`, and the path as that system names it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

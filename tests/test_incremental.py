@@ -1,14 +1,17 @@
 """Increments leave the lake as a full load would, wherever they are cut or stopped."""
 
+import os
+
 import pytest
 
 from stockwarden.plans import load
 from stockwarden.plans.incremental import IncrementalLoad
 from stockwarden.plans.replay import replay_quarantine
+from stockwarden.quality.delivery import Delivery
 from stockwarden.run import FIRST_RUN, SECOND_RUN
 from stockwarden.sources.catalog import Catalog
-from stockwarden.sources.schemas import INVENTORY
-from tests.feeds import landed, report
+from stockwarden.sources.schemas import INVENTORY, MASTERS
+from tests.feeds import landed, masters, report, write_csv_feed
 from tests.helpers import Stopped, data_files, stopping_at, values
 
 MONDAY, TUESDAY = landed("2024-04-01"), landed("2024-04-02")
@@ -58,6 +61,17 @@ def test_a_repeated_key_condemns_its_earlier_copy_and_other_months_stay_untouche
     assert runs == ["run_001", "run_001", "run_002"]
 
 
+def test_csv_files_are_loaded_once_each_as_they_appear(spark, lake, tmp_path):
+    for table in MASTERS:
+        write_csv_feed(tmp_path / f"{table.name}.csv", table, masters()[table.name])
+    for time in (MONDAY, TUESDAY):
+        rows = [row for row in REPORTS if row["landed_at"] == time]
+        path = write_csv_feed(tmp_path / f"inventory_daily.csv/{time:%a}.csv", INVENTORY, rows)
+        os.utime(path, (time.timestamp(), time.timestamp()))
+        IncrementalLoad(lake).catch_up(Delivery.from_csv(spark, str(tmp_path)), FIRST_RUN)
+    _assert_fully_loaded(lake)
+
+
 def test_replaying_an_increment_changes_no_file(deliver, lake):
     delivery, job = deliver(inventory_daily=REPORTS), IncrementalLoad(lake)
     job.catch_up(delivery, FIRST_RUN)

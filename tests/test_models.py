@@ -76,7 +76,8 @@ def test_demand_forecast_ignores_held_out_sales_and_stock(chain):
     assert_same_rows(forecast(altered), forecast(chain.inventory))
 
 
-@pytest.mark.parametrize("absurd", [99_999, 4_006_381_333_931])
+# A placeholder and a barcode, both made up for the test.
+@pytest.mark.parametrize("absurd", [99_999, 4_123_456_789_012])
 def test_a_few_absurd_figures_hardly_harm_the_demand_forecast(chain, absurd):
     one_day = "event_date = '{}' AND store_id = 'S1'".format
     mistyped = _changed(chain.inventory, one_day("2024-04-10"), units_sold=absurd)

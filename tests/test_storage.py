@@ -111,6 +111,16 @@ def test_a_temporary_folder_takes_only_itself_away(spark):
     assert kept.count() == 3
 
 
+def test_a_program_removes_its_own_working_folders_and_no_others(spark, monkeypatch):
+    of_another_program = scratch.materialize(spark.range(3))
+    monkeypatch.setattr(scratch, "_OWN_FOLDER", "stockwarden-under-test")
+    with scratch.scratch_space(spark) as folder:
+        scratch.materialize(spark.range(3))
+        assert data_files(urlparse(folder).path)
+    assert not Path(urlparse(folder).path).exists()
+    assert of_another_program.count() == 3
+
+
 def test_actions_that_run_together_all_end_before_a_failure_is_raised(spark):
     counted = []
 
