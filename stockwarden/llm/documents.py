@@ -7,6 +7,7 @@ their names.
 
 import json
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,11 @@ def computed_once(rows: DataFrame, *kept: str | Column, **columns: Column) -> Da
     return rows.select(*kept, F.inline(F.array(F.struct(*fields))))
 
 
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once within an expression, however often `body` uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def constant(value: object, data_type: str) -> Column:
     """A nested Python value as one literal, built without a call to the JVM for each element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -6,7 +6,15 @@ Everything is worked out within the document's own row, in time n log n, so noth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.llm.documents import WORD, computed_once, doc_id, document_key, whole_text, words
+from stockwarden.llm.documents import (
+    WORD,
+    computed_once,
+    doc_id,
+    document_key,
+    using,
+    whole_text,
+    words,
+)
 
 REPEAT_WINDOW = 5
 SYMBOLS = "#*$%&|<>"
@@ -84,8 +92,8 @@ def _repeat_words(tokens: Column) -> Column:
 
     hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
     all_differ = F.size(F.array_distinct(hashes)) == F.size(tokens) - (REPEAT_WINDOW - 1)
-    repeated = _using(F.sort_array(F.transform(starts, placed)), _repeated_starts)
-    covered = _using(F.sort_array(repeated), _words_covered)
+    repeated = using(F.sort_array(F.transform(starts, placed)), _repeated_starts)
+    covered = using(F.sort_array(repeated), _words_covered)
     return F.when(F.size(tokens) <= REPEAT_WINDOW, 0).when(all_differ, 0).otherwise(covered)
 
 
@@ -105,8 +113,3 @@ def _words_covered(starts: Column) -> Column:
         starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW))
     )
     return F.aggregate(added, F.lit(0), lambda total, more: total + more)
-
-
-def _using(value: Column, body) -> Column:
-    """Evaluate `value` once, and then the function `body` of it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
