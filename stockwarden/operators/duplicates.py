@@ -1,11 +1,12 @@
 """Exact detection of repeated keys in one shuffle, in which null equals null.
 
 A key that the probe finds heavy is known to be repeated, so its copies never have to meet in one
-task. `probe` may name rows with the same keys that are cheaper to read than `rows`. Rows that
-would fit a broadcast also fit one task, and are not probed.
+task. `probe` may name rows with the same keys that are cheaper to read than `rows`. Rows that are
+few enough for one task are not probed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 from stockwarden.operators.rows import summarize
 from stockwarden.operators.skew import (
     PROBE_RATE,
-    fits_broadcast,
     frequent_keys,
+    has_few_rows,
     heavy_keys,
     probe_hits,
     with_salts,
 )
+from stockwarden.sources.scratch import materialize
 
 # A month is split into a part per core, but no part is made smaller or larger than this.
 MIN_ROWS_PER_PART = 100_000
@@ -29,11 +31,16 @@ def flag_repeated(
     rows: DataFrame, keys: Sequence[str], flag: str, probe: DataFrame | None = None
 ) -> DataFrame:
     """Add the column `flag`, which is true where another row has the same key."""
-    salted = _with_heavy_flag(rows, keys, rows if probe is None else probe)
-    # Leading with a hash lets the window's sort compare one number instead of several texts.
-    key_hash = F.xxhash64(*keys, "_salt")
-    is_repeated = _is_repeated(key_hash, *keys)
-    return salted.repartition(key_hash).select(*rows.columns, is_repeated.alias(flag))
+
+    def flagged(light: DataFrame) -> DataFrame:
+        # Leading with a hash lets the window's sort compare one number instead of several texts.
+        key_hash = F.xxhash64(*keys)
+        return light.repartition(key_hash).withColumn(flag, _is_repeated(key_hash, *keys))
+
+    probe = rows if probe is None else probe
+    if has_few_rows(probe):
+        return flagged(rows)
+    return _around_heavy_keys(rows, materialize(heavy_keys(probe, keys)), keys, flag, flagged)
 
 
 def flag_repeated_by_month(
@@ -44,18 +51,25 @@ def flag_repeated_by_month(
     The shuffle that brings copies together also sends each month to as many tasks as its size
     calls for, sorted by key. Writing the result therefore needs no second shuffle.
     """
+
+    def flagged(light: DataFrame, parts: DataFrame | None = None) -> DataFrame:
+        dated = light.withColumn("_month", _month_of(keys))
+        if parts is None:
+            divided = dated.withColumn("_part", F.hash("_month"))
+        else:
+            number = F.pmod(F.hash(*keys), F.coalesce("_parts", F.lit(1)))
+            sized = dated.join(F.broadcast(parts), "_month", "left")
+            divided = sized.withColumn("_part", F.hash("_month", number))
+        is_repeated = _is_repeated(*keys, "_part")
+        return divided.repartition("_part").select(*rows.columns, is_repeated.alias(flag))
+
     probe = rows if probe is None else probe
-    month = F.expr(f"coalesce(unix_date(trunc({keys[0]}, 'month')), -1)")
-    salted = _with_heavy_flag(rows, keys, probe).withColumn("_month", month)
-    if fits_broadcast(probe):
-        divided = salted.withColumn("_part", F.hash("_month"))
-    else:
-        parts = _parts_per_month(probe_hits(probe, keys).withColumn("_month", month))
-        number = F.pmod(F.hash(*keys, "_salt"), F.coalesce("_parts", F.lit(1)))
-        sized = salted.join(F.broadcast(parts), "_month", "left")
-        divided = sized.withColumn("_part", F.hash("_month", number))
-    is_repeated = _is_repeated(*keys, "_part")
-    return divided.repartition("_part").select(*rows.columns, is_repeated.alias(flag))
+    if has_few_rows(probe):
+        return flagged(rows)
+    found = materialize(heavy_keys_and_months(probe, keys))
+    heavy = found.where("salts IS NOT NULL").select(*keys, "salts")
+    parts = found.where("salts IS NULL").select("_month", "_parts")
+    return _around_heavy_keys(rows, heavy, keys, flag, partial(flagged, parts=parts))
 
 
 def drop_repeated(
@@ -68,7 +82,7 @@ def drop_repeated(
     cluster, so none of them reaches the shuffle.
     """
     probe = rows if probe is None else probe
-    if not fits_broadcast(probe):
+    if not has_few_rows(probe):
         marked = with_salts(rows, frequent_keys(probe, keys), keys)
         rows = marked.where("_salts IS NULL").drop("_salts")
     same_key = Window.partitionBy(*cluster_by, *(key for key in keys if key not in cluster_by))
@@ -76,24 +90,40 @@ def drop_repeated(
     return counted.where("_copies = 1").drop("_copies")
 
 
-def _with_heavy_flag(rows: DataFrame, keys: Sequence[str], probe: DataFrame) -> DataFrame:
-    """Add `_heavy`, and a `_salt` that divides the rows of heavy keys by input partition."""
-    if fits_broadcast(probe):
-        return rows.selectExpr("*", "false AS _heavy", "0 AS _salt")
-    return with_salts(rows, heavy_keys(probe, keys), keys).selectExpr(
-        *rows.columns,
-        "_salts IS NOT NULL AS _heavy",
-        "if(_salts IS NULL, 0, spark_partition_id()) AS _salt",
-    )
+def heavy_keys_and_months(probe: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From one scan, the `heavy_keys` and each `_month` with its number of `_parts`.
+
+    Years have four digits, which bounds the number of months.
+    """
+    size = f"sum(count) / {PROBE_RATE}D"
+    cores = probe.sparkSession.sparkContext.defaultParallelism
+    wanted = f"greatest(least({cores}, {size} / {MIN_ROWS_PER_PART}), {size} / {MAX_ROWS_PER_PART})"
+    hits = probe_hits(probe, keys).withColumn("_month", _month_of(keys))
+    parts = summarize(hits, ["_month"], _parts=f"int(ceil({wanted}))")
+    return heavy_keys(probe, keys).unionByName(parts, allowMissingColumns=True)
+
+
+def _around_heavy_keys(
+    rows: DataFrame,
+    heavy: DataFrame,
+    keys: Sequence[str],
+    flag: str,
+    flagged: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Deal the rows of heavy keys evenly over tasks, even from one file, and search the others."""
+    (tasks,) = heavy.selectExpr("sum(salts)").first()
+    if tasks is None:
+        return flagged(rows)
+    marked = with_salts(rows, heavy, keys)
+    light, floods = (marked.where(f"_salts IS {no} NULL").drop("_salts") for no in ("", "NOT"))
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = floods.repartition(min(tasks, most))
+    return flagged(light).unionByName(dealt.withColumn(flag, F.lit(True)))
 
 
-def _is_repeated(*same_key: str | Column) -> Column:
-    return F.col("_heavy") | (F.count("*").over(Window.partitionBy(*same_key)) > 1)
+def _month_of(keys: Sequence[str]) -> Column:
+    return F.expr(f"coalesce(unix_date(trunc({keys[0]}, 'month')), -1)")
 
 
-def _parts_per_month(hits: DataFrame) -> DataFrame:
-    """Choose each month's number of parts. Years have four digits, which bounds the result."""
-    size = f"sum(count) / {PROBE_RATE}D"
-    cores = hits.sparkSession.sparkContext.defaultParallelism
-    wanted = f"greatest(least({cores}, {size} / {MIN_ROWS_PER_PART}), {size} / {MAX_ROWS_PER_PART})"
-    return summarize(hits, ["_month"], _parts=f"int(ceil({wanted}))")
+def _is_repeated(*same_key: str | Column) -> Column:
+    return F.count("*").over(Window.partitionBy(*same_key)) > 1

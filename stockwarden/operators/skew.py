@@ -21,6 +21,9 @@ MAX_HEAVY_KEYS = 10_000
 ROWS_PER_SALT = 50_000
 MAX_SALTS = 10_000
 
+# One task copes with this many rows, whatever their keys.
+MAX_UNPROBED_ROWS = 1_000_000
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Tell whether Spark sizes these rows within `spark.sql.autoBroadcastJoinThreshold`."""
@@ -28,6 +31,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def has_few_rows(rows: DataFrame) -> bool:
+    """Tell whether rows fit one task. Small files are counted, as copies compress to nothing."""
+    return fits_broadcast(rows) and rows.count() <= MAX_UNPROBED_ROWS
+
+
 def probe_hits(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `count` of each key in a fixed sample. Several uses in one plan share a single scan."""
     return rows.select(*keys).sample(fraction=PROBE_RATE, seed=1).groupBy(*keys).count()
@@ -84,13 +92,13 @@ def lookup(
 ) -> DataFrame:
     """Join possibly skewed `rows` to a `table` that has one row per key.
 
-    Spark broadcasts a table that fits, and rows that would fit a broadcast also fit one task.
-    Otherwise both sides are shuffled, with the rows of each heavy key spread over several salts
-    and its table row copied to each. `probe` may name rows with the same keys that are cheaper to
-    read, such as `rows` before earlier joins. A stream needs a static one.
+    Spark broadcasts a table that fits, and a few rows need no care. Otherwise both sides are
+    shuffled, with the rows of each heavy key spread over several salts and its table row copied to
+    each. `probe` may name rows with the same keys that are cheaper to read, such as `rows` before
+    earlier joins.
     """
     probe = rows if probe is None else probe
-    if fits_broadcast(table) or fits_broadcast(probe):
+    if fits_broadcast(table) or has_few_rows(probe):
         return rows.join(table, list(keys), how)
     heavy = materialize(heavy_keys(probe, keys))
     salted_rows = spread(rows, heavy, keys, "_salt")

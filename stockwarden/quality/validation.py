@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.operators.duplicates import drop_repeated, flag_repeated, flag_repeated_by_month
-from stockwarden.operators.skew import fits_broadcast, lookup
+from stockwarden.operators.skew import has_few_rows, lookup
 from stockwarden.quality.rules import RULES, ParentRule, RowRule, Rule, UniqueKeyRule
 from stockwarden.sources.schemas import Table, Tables
 
@@ -93,8 +93,8 @@ def passing(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
     kept, probe = _check_row_rules(rows, table), rows
     for rule in _rules(table, ParentRule):
         ids = parents(rule.parent).select(*rule.parent.key)
-        # A semi join multiplies nothing, so only ids that will be shuffled are made distinct.
-        known = ids if fits_broadcast(ids) else ids.distinct()
+        # A semi join multiplies nothing, so a few ids need not be made distinct.
+        known = ids if has_few_rows(ids) else ids.distinct()
         kept = lookup(kept, known, rule.parent.key, "left_semi", probe=rows)
         probe = probe.dropna(subset=rule.parent.key)
     # Rows that fail a row rule stay until here, since they still make their key a duplicate.

@@ -84,6 +84,16 @@ def test_copies_of_a_hot_key_are_flagged_by_many_tasks(cluster, monkeypatch, fla
     assert largest < HOT_ROWS / 2
 
 
+@pytest.mark.parametrize("flag", [duplicates.flag_repeated, duplicates.flag_repeated_by_month])
+def test_a_flood_in_one_tiny_file_is_spread_under_default_settings(spark, flag):
+    copies = 2 * skew.MAX_UNPROBED_ROWS
+    one_key = spark.range(copies, numPartitions=1).selectExpr("DATE'2024-03-01' day", "'S1' store")
+    flood = materialize(one_key)
+    assert skew.fits_broadcast(flood) and not skew.has_few_rows(flood)
+    largest, repeated = _task_sizes(flag(flood, KEY, "repeated"), "repeated")
+    assert repeated == copies and largest < copies / 4
+
+
 def test_a_cluster_made_heavy_by_many_frequent_keys_never_reaches_the_shuffle(cluster):
     rows = _skewed(cluster, "-1").withColumn("day", F.expr("monotonically_increasing_id() % 100"))
     assert values(skew.heavy_keys(rows, KEY), "store") == []

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from stockwarden.named_queries import named_queries
-from stockwarden.operators.duplicates import flag_repeated_by_month
+from stockwarden.operators.duplicates import heavy_keys_and_months
 from stockwarden.plans import load
 from stockwarden.run import FIRST_RUN
 from stockwarden.sources.schemas import INVENTORY
@@ -90,11 +90,9 @@ def test_the_review_sample_is_narrowed_down_before_its_shuffle(spark, small_feed
 def test_heavy_keys_and_month_sizes_come_from_one_probe(large_scale_spark, explain):
     keys = ("date_from_unix_date(int(id % 2)) AS day", "id % 3 AS store")
     rows = large_scale_spark.range(900_000).selectExpr(*keys)
-    flagged = flag_repeated_by_month(rows, ["day", "store"], "repeated")
-    flagged.collect()
-    plan = explain(flagged)
-    assert _count(plan, "BroadcastHashJoin") == 2
-    assert _count(plan, "Sample") == 1
+    found = heavy_keys_and_months(rows, ["day", "store"])
+    assert sorted(row.salts is None for row in found.collect()) == [False] * 6 + [True]
+    assert _count(explain(found), "Sample") == 1
 
 
 def test_reading_a_month_opens_no_other(deliver, lake, explain):
