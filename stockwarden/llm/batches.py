@@ -1,7 +1,7 @@
 """Helpers for task code that works on Arrow batches with bounded memory."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,34 +14,54 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def cuts_by_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive items that exceed `limit` by less than their last item."""
-    starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit, prepend=-1))
-    return pairwise([*starts.tolist(), len(sizes)])
-
-
 def pieces(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut batches, between rows, into pieces with about `limit` bytes in a column without nulls."""
     for batch in batches:
-        for start, end in cuts_by_size(pc.binary_length(batch[column]).to_numpy(), limit):
-            yield batch.slice(start, end - start)
-
-
-def groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
-    """Yield each run of rows with equal integer `keys`; the rows must come sorted by them."""
-    current, held = None, []
-    for batch in filter(len, batches):
-        values = np.column_stack([batch[key].to_numpy() for key in keys])
-        changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
-        for start, end in pairwise([0, *changes.tolist(), len(batch)]):
-            key = values[start].tolist()
-            if held and key != current:
-                yield pa.Table.from_batches(held)
-                held = []
-            current = key
-            held.append(batch.slice(start, end - start))
-    if held:
-        yield pa.Table.from_batches(held)
+        yield from _cut(batch, pc.binary_length(batch[column]), limit)
+
+
+def weighed_pieces(
+    batches: Iterable[pa.RecordBatch], column: str, limit: int
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into pieces in which an integer column adds up to about `limit`."""
+    for batch in batches:
+        yield from _cut(batch, batch[column], limit)
+
+
+def _cut(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
+    """No piece exceeds the limit by as much as its last row."""
+    starts = np.flatnonzero(np.diff(offsets_of(sizes.to_numpy())[:-1] // limit, prepend=-1))
+    return (batch[start:end] for start, end in pairwise([*starts.tolist(), len(batch)]))
+
+
+def runs(batch: pa.RecordBatch, *keys: str) -> list[slice]:
+    """The runs of rows with equal integer `keys` in a batch that has rows."""
+    values = np.column_stack([batch[key].to_numpy() for key in keys])
+    changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+    return [slice(*ends) for ends in pairwise([0, *changes.tolist(), len(batch)])]
+
+
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], *keys: str
+) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:
+    """Recut sorted batches so that none ends within a group, which must be of bounded size."""
+    unfinished: list[pa.RecordBatch] = []
+    for more in filter(len, batches):
+        batch = pa.concat_batches([*unfinished, more])
+        *finished, last = runs(batch, *keys)
+        unfinished = [batch[last]]
+        if finished:
+            yield batch[: last.start], finished
+    for batch in unfinished:
+        yield batch, [slice(0, len(batch))]
+
+
+def streamed_groups(
+    batches: Iterable[pa.RecordBatch], key: str
+) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each `key` of sorted batches with its rows, which arrive in parts and may be any number."""
+    parts = (batch[run] for batch in filter(len, batches) for run in runs(batch, key))
+    return groupby(parts, lambda part: part[key][0].as_py())
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -29,6 +29,14 @@ from stockwarden.llm.documents import texts
 # How the 50k byte-level vocabularies cut a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that came after Unicode 16, the version by which tiktoken splits.
+_NEWER_RANGES = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD-A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EEE 11B0A 11DB0-11DF1 1246F-1247F 12550-12686 16EA0-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DFFF 1E6C0-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-3FC3F"""
+_NEWER = "[" + regex.sub(r"\s*(\w+)", r"\\x{\1}", _NEWER_RANGES) + "]"
+
 ID_BYTES = 4
 
 _PIECE_BYTES = 2**20
@@ -56,9 +64,9 @@ def encode_documents(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN
     vocabulary = docs.sparkSession.sparkContext.broadcast(dict(ranks))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, ids_of = regex.compile(pattern).findall, _Memo(vocabulary.value).__getitem__
+        ids_of = _Memo(vocabulary.value).__getitem__
         for piece in pieces(batches, "text", _PIECE_BYTES):
-            ids = [b"".join(map(ids_of, split(text))) for text in piece["text"].to_pylist()]
+            ids = [b"".join(map(ids_of, split)) for split in _pre_tokens(piece["text"], pattern)]
             yield pa.record_batch({"doc_id": piece["doc_id"], "token_ids": ids})
 
     encoded = texts(docs).mapInArrow(encode, "doc_id long, token_ids binary")
@@ -153,6 +161,17 @@ def merge_bytes(pre_token: bytes, ranks: Ranks) -> list[int]:
     return [ranks[pre_token[start:end]] for start, end in pairwise(starts)]
 
 
+def _pre_tokens(column: pa.Array, pattern: str) -> Iterator[list[str]]:
+    """Split each text, letting a private-use character stand in for those newer than Unicode 16."""
+    splitter = regex.compile(pattern)
+    stand_ins = pc.replace_substring_regex(column, _NEWER, "\ue000").to_pylist()
+    for text, stand_in in zip(column.to_pylist(), stand_ins, strict=True):
+        if text == stand_in and not splitter.groups:
+            yield splitter.findall(text)
+        else:
+            yield [text[match.start() : match.end()] for match in splitter.finditer(stand_in)]
+
+
 class _Memo(dict):
     """Packed ids by pre-token, worked out on first use. It starts afresh when it is full."""
 

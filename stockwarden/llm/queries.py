@@ -14,7 +14,10 @@ from stockwarden.llm.documents import in_fold
 from stockwarden.llm.exact_dedup import exact_duplicates
 from stockwarden.llm.license_scan import scan_licenses
 from stockwarden.llm.line_dedup import dedup_lines
+from stockwarden.llm.lm_scoring import score_documents
+from stockwarden.llm.lm_training import train_language_model
 from stockwarden.llm.mixing import schedule_mix, tempered_targets
+from stockwarden.llm.near_dedup import near_duplicates
 from stockwarden.llm.quality_classifier import score_quality
 from stockwarden.llm.quality_rules import judge_documents
 from stockwarden.llm.secret_scan import scan_secrets
@@ -58,6 +61,21 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of six sevenths of the corpus."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, folds=7)
+    model = train_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many boilerplate lines each document loses, and a digest of the text that stays."""
     return dedup_lines(read_table(spark, data_dir, "documents")).select(
@@ -82,6 +100,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return scheduled.select("document.doc_id", "document.source", *scheduled.columns[1:])
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one of them that stays."""
+    return near_duplicates(read_table(spark, data_dir, "documents")).drop("key")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good. A fifth of the labels is held out."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))

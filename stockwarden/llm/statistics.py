@@ -24,7 +24,8 @@ RATIOS = {
     "mean_word_length": ("word_chars", "n_words"),
     "symbol_share": ("n_symbols", "word_chars"),
     "upper_case_share": ("n_upper_case", "word_chars"),
-    "non_letter_share": ("n_non_letters", "word_chars"),
+    "digit_share": ("n_digits", "word_chars"),
+    "punctuation_share": ("n_punctuation", "word_chars"),
     "distinct_word_share": ("n_distinct_words", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
@@ -38,20 +39,20 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     `n_repeat_words` counts the words in five-word windows that occur more than once in the text.
     Null, empty and blank texts have zeros throughout.
     """
-    text = F.col("text")
     split = computed_once(
         docs,
         key=document_key(),
-        text=whole_text(),
+        marks=F.regexp_replace(whole_text(), "[a-z ]+", ""),
         words=words(whole_text()),
         lines=F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD)),
     )
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
-        "n_symbols": _occurrences(text, f"[{SYMBOLS}]"),
-        "n_upper_case": _occurrences(text, r"\p{Lu}"),
-        "n_non_letters": _occurrences(text, r"[^\p{L}\x20\x09-\x0D\p{M}]"),
+        "n_symbols": _occurrences(f"[{SYMBOLS}]"),
+        "n_upper_case": _occurrences(r"\p{Lu}"),
+        "n_digits": _occurrences(r"\p{N}"),
+        "n_punctuation": _occurrences(r"[\p{P}\p{S}]"),
         "n_distinct_words": F.size(F.array_distinct("words")),
         "n_repeat_words": _repeat_words(F.col("words")),
         "n_lines": F.size("lines"),
@@ -76,8 +77,9 @@ def with_labels(statistics: DataFrame, labels: DataFrame) -> DataFrame:
     return named.join(agreed.selectExpr("doc_id", "quality = 1 AS good"), "doc_id")
 
 
-def _occurrences(text: Column, character_class: str) -> Column:
-    return F.regexp_count(text, F.lit(character_class))
+def _occurrences(character_class: str) -> Column:
+    """Count among `marks`, the little that is left of a text without a to z and blanks."""
+    return F.regexp_count("marks", F.lit(character_class))
 
 
 def _repeat_words(tokens: Column) -> Column:
