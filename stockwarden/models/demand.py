@@ -12,9 +12,12 @@ from stockwarden.sources.schemas import INVENTORY, PAIR
 # A pair's own sales outweigh what was assumed about it once it has more than this many days.
 PRIOR_DAYS = 5
 
-# Larger figures, such as a barcode in a quantity field, pass the rules but must not be learned.
-MAX_DAILY_UNITS = 100_000
-MAX_TIMES_USUAL = 20
+# A figure beyond this many times its pair's level, such as a barcode in a quantity field, is
+# learned as if it lay at that limit, and with the less weight the further out it really lies.
+OUTLIER_RATIO = 20
+
+# The standard deviation of log sales from which a pair feels most of a discount or a weekend.
+_FULL_SWING = 0.2
 
 DISCOUNT_SHARE = "least(greatest(discount, 0), 100) / 100"
 IS_WEEKEND = "weekday(event_date) >= 5"
@@ -25,41 +28,50 @@ EQUAL_ERROR_RATIO = 1.000000001
 
 
 def _mean_of_other_days(group: str, prior: str) -> str:
-    """SQL for a group's mean known demand, drawn towards a prior.
+    """SQL for a group's weighted mean of known demand, drawn towards a prior.
 
     The row's own day is left out, or the model would learn to read the answer from its input.
     """
-    total = f"coalesce(sum(demand) OVER (PARTITION BY {group}), 0) - coalesce(demand, 0)"
-    days = f"count(demand) OVER (PARTITION BY {group}) - int(demand IS NOT NULL)"
-    weight = f"if({prior} IS NULL, 0, {PRIOR_DAYS})"
-    return f"try_divide({total} + {weight} * coalesce({prior}, 0), {days} + {weight})"
+    own = "coalesce(weight * demand, 0)"
+    total = f"sum({own}) OVER (PARTITION BY {group}) - {own}"
+    days = f"sum(weight) OVER (PARTITION BY {group}) - weight"
+    prior_days = f"if({prior} IS NULL, 0, {PRIOR_DAYS})"
+    return f"try_divide({total} + {prior_days} * coalesce({prior}, 0), {days} + {prior_days})"
 
 
-def _against_usual(units: str) -> str:
+def _against_usual(units: str, limit: float) -> str:
     """SQL for the log of a figure's ratio to the pair's usual sales, kept within bounds."""
     ratio = f"coalesce(({units} + 0.1D) / (usual_units + 0.1D), 1)"
-    return f"ln(least(greatest({ratio}, 1 / {MAX_TIMES_USUAL}), {MAX_TIMES_USUAL}))"
+    return f"ln(least(greatest({ratio}, 1 / {limit}), {limit}))"
 
 
-def _demand_cases(reports: DataFrame, last_training_day: date) -> DataFrame:
+def _demand_cases(reports: DataFrame, last_training_day: date, outlier_ratio: float) -> DataFrame:
     """The `held_out` reports and those with a known `demand`, with their pair's usual sales."""
     pair = ", ".join(PAIR)
-    is_known = f"NOT held_out AND NOT stockout_flag AND units_sold <= {MAX_DAILY_UNITS}"
-    typical = f"exp(avg(log1p(known_units)) OVER (PARTITION BY {pair}))"
-    is_plausible = f"demand_forecast BETWEEN 0 AND {MAX_DAILY_UNITS}"
+    most_units = f"{outlier_ratio} * exp(avg(log1p(known_units)) OVER (PARTITION BY {pair}))"
+    most_forecast = f"{outlier_ratio} * exp(avg(log1p(stated)) OVER ({BY_DAY}))"
+    log_spread = f"stddev(log1p(demand)) OVER (PARTITION BY {pair})"
     on_any_day = _mean_of_other_days(pair, "usual_forecast")
     on_such_days = _mean_of_other_days(f"{pair}, {IS_WEEKEND}", "usual_units")
     return (
         reports.selectExpr(
             "*",
             f"event_date > DATE'{last_training_day}' AS held_out",
-            f"if({is_known}, units_sold, NULL) AS known_units",
-            f"if({is_plausible}, demand_forecast, NULL) AS forecast",
+            "if(NOT held_out AND NOT stockout_flag, units_sold, NULL) AS known_units",
+            "if(demand_forecast >= 0, demand_forecast, NULL) AS stated",
+        )
+        .selectExpr("*", f"{most_units} AS most_units", f"{most_forecast} AS most_forecast")
+        .selectExpr(
+            "*",
+            "if(stated > most_forecast, most_forecast, stated) AS forecast",
+            "if(known_units > most_units, most_units, known_units) AS demand",
+            """CASE WHEN known_units > most_units THEN most_units / known_units
+                ELSE int(known_units IS NOT NULL) END AS weight""",
         )
         .selectExpr(
             "*",
             f"expm1(avg(log1p(forecast)) OVER ({BY_DAY})) AS usual_forecast",
-            f"if(known_units <= {MAX_TIMES_USUAL} * {typical}, known_units, NULL) AS demand",
+            f"coalesce(tanh({log_spread} / {_FULL_SWING}D), 1) AS swing",
         )
         .selectExpr("*", f"{on_any_day} AS usual_units")
         .selectExpr("*", f"{on_such_days} AS usual_units_on_such_days")
@@ -67,24 +79,31 @@ def _demand_cases(reports: DataFrame, last_training_day: date) -> DataFrame:
     )
 
 
-def backtest_demand(inventory: DataFrame, last_day: date, held_out_days: int = 28) -> Backtest:
+def backtest_demand(
+    inventory: DataFrame,
+    last_day: date,
+    held_out_days: int = 28,
+    outlier_ratio: float = OUTLIER_RATIO,
+) -> Backtest:
     """Forecast the last days by Poisson regression, trained only on the days before them.
 
     The model corrects a pair's usual weekday or weekend sales by the day's discount, promotion and
-    store forecast. Sales on stockout days understate demand and are not learned from.
+    store forecast. It works in ratios to those usual sales, so a pair may sell any amount, and one
+    whose sales hardly ever move is hardly moved. Sales on stockout days understate demand and are
+    not learned from.
     """
-    cases = _demand_cases(up_to(inventory, last_day), last_day - timedelta(days=held_out_days))
+    last_training_day = last_day - timedelta(days=held_out_days)
+    cases = _demand_cases(up_to(inventory, last_day), last_training_day, outlier_ratio)
+    level = log_size("usual_units")
+    effects = ["1", level, DISCOUNT_SHARE, "int(promotion_flag IS TRUE)", f"int({IS_WEEKEND})"]
+    guesses = ["usual_units_on_such_days", "forecast", "usual_forecast"]
     features = [
-        log_size("usual_units"),
-        *map(_against_usual, ("usual_units_on_such_days", "forecast", "usual_forecast")),
-        DISCOUNT_SHARE,
-        "int(promotion_flag IS TRUE)",
-        f"int({IS_WEEKEND})",
+        *(f"swing * {effect}" for effect in effects),
+        *(_against_usual(guess, outlier_ratio) for guess in guesses),
     ]
     shown = [*INVENTORY.key, "units_sold", "demand_forecast"]
-    predicted = predict_held_out(
-        cases, features, "coalesce(demand, 0)", "poisson", [*shown, "stockout_flag"]
-    )
+    label, kept = "coalesce(demand, 0)", [*shown, "stockout_flag"]
+    predicted = predict_held_out(cases, features, label, "poisson", kept, "weight", offset=level)
     judged = predicted.where("NOT stockout_flag").dropna()
     quality = judged.selectExpr(
         "count(*) AS cases",

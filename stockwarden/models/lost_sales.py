@@ -6,7 +6,6 @@ every day. A pair's factor follows from the day factors, so only those, one per
 ever held outside the cluster.
 """
 
-import logging
 from collections.abc import Callable
 from datetime import date
 from functools import partial
@@ -17,13 +16,14 @@ from pyspark.sql import functions as F
 
 from stockwarden.actions import cached
 from stockwarden.analytics.stock import up_to
+from stockwarden.models.regression import NotConverged
 from stockwarden.operators.rows import summarize
 from stockwarden.sources.schemas import INVENTORY, PAIR
 from stockwarden.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
+# The fit aims at the first relative error, and fails if its passes do not even reach the second.
 TOLERANCE = 1e-8
+REQUIRED_TOLERANCE = 1e-6
 MAX_PASSES = 500
 _REMEMBERED_PASSES = 30
 _LONGEST_LEAP = 3.0
@@ -110,5 +110,6 @@ def fit_day_factors(sold: np.ndarray, expected: Callable[[np.ndarray], np.ndarra
         weights = np.linalg.lstsq(np.diff(corrections, axis=0).T, correction, rcond=1e-10)[0]
         leap = -np.diff(targets, axis=0).T @ weights
         position = targets[-1] + leap / max(1.0, np.abs(leap).max() / _LONGEST_LEAP)
-    log.warning("Day factors are still off by %.1e", np.abs(correction).max())
+    if not (error := np.abs(correction).max()) < REQUIRED_TOLERANCE:
+        raise NotConverged(f"After {MAX_PASSES} passes, day factors are off by {error:.1e}.")
     return factors

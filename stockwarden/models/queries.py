@@ -70,6 +70,7 @@ def inventory_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.anomaly_scores(Curated.open(spark, data_dir).inventory)
 
 
-def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_quality_rules(spark: SparkSession, data_dir: str, **standards: float) -> DataFrame:
     """Propose new quality rules from what the curated rows of all six tables have in common."""
-    return suggestions.suggest_rules(Curated.open(spark, data_dir).rows, FACTS + MASTERS)
+    rows = Curated.open(spark, data_dir).rows
+    return suggestions.suggest_rules(rows, FACTS + MASTERS, suggestions.Standards(**standards))

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Transformer
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -13,8 +14,12 @@ from stockwarden.sources.files import child
 from stockwarden.sources.scratch import materialize, temporary_folder
 
 RIDGE_PENALTY = 1e-4
-MAX_PASSES = 8
-COEFFICIENT_TOLERANCE = 0.05
+MAX_PASSES = 100
+COEFFICIENT_TOLERANCE = 1e-4
+
+
+class NotConverged(RuntimeError):
+    """A fit used up its passes before it had settled, so its result cannot be trusted."""
 
 
 @dataclass(frozen=True)
@@ -27,7 +32,7 @@ class Backtest:
 
 def log_size(value: str) -> str:
     """SQL for a quantity on a log scale that is finite whatever the value; null counts as 0."""
-    return f"ln(0.1D + least(greatest({value}, 0), 1e9))"
+    return f"ln(0.1D + greatest({value}, 0))"
 
 
 def weekday_indicators(day: str) -> list[str]:
@@ -36,29 +41,52 @@ def weekday_indicators(day: str) -> list[str]:
 
 
 def predict_held_out(
-    cases: DataFrame, features: Sequence[str], label: str, family: str, shown: Sequence[str]
+    cases: DataFrame,
+    features: Sequence[str],
+    label: str,
+    family: str,
+    shown: Sequence[str],
+    weight: str = "1",
+    offset: str | None = None,
 ) -> DataFrame:
     """Learn from the cases that are not `held_out`; return the others' `shown` and `prediction`.
 
-    `features` and `label` are SQL and never null. Each pass of the fit sums a small matrix over
-    all training cases. If these do not differ in their label, that label, or 0, is predicted.
+    `features`, `label`, `weight` and `offset` are SQL and never null. An offset, on the scale of
+    the link, takes the place of the intercept. Each pass of the fit sums a small matrix over all
+    training cases, until the coefficients settle; `NotConverged` is raised if they never do. If
+    the cases do not differ in their label or in any feature, their mean label, or 0, is predicted.
     """
     with temporary_folder(cases.sparkSession, "features") as work:
-        numbers = ", ".join(f"double({feature})" for feature in features)
-        columns = [*shown, "held_out", f"double({label}) AS label", f"array({numbers}) AS features"]
-        stored = materialize(cases.selectExpr(*columns), child(work, "cases"))
-        vectors = stored.withColumn("features", array_to_vector(F.col("features")))
-        training, held_out = vectors.where("NOT held_out"), vectors.where("held_out")
-
-        lowest, highest = training.selectExpr("min(label)", "max(label)").first()
-        if lowest == highest:
-            predicted = held_out.withColumn("prediction", F.lit(lowest or 0.0))
+        inputs = {f"x{number}": feature for number, feature in enumerate(features)}
+        numbers = inputs | {"label": label, "weight": weight, "base": offset or "0"}
+        columns = [f"double({value}) AS {name}" for name, value in numbers.items()]
+        stored = materialize(cases.selectExpr(*shown, "held_out", *columns), child(work, "cases"))
+
+        spreads = (f"min({name}) < max({name}) AS {name}" for name in (*inputs, "label"))
+        varies = stored.where("NOT held_out").selectExpr("avg(label) AS mean", *spreads).first()
+        telling = [name for name in inputs if varies[name]]
+        if telling and varies.label:
+            vectors = stored.withColumn("features", array_to_vector(F.array(*telling)))
+            model = _fit(vectors.where("NOT held_out"), family, with_intercept=offset is None)
+            predicted = model.transform(vectors)
         else:
-            learner = GeneralizedLinearRegression(
-                family=family, regParam=RIDGE_PENALTY, maxIter=MAX_PASSES, tol=COEFFICIENT_TOLERANCE
-            )
-            predicted = learner.fit(training).transform(held_out)
-        return materialize(predicted.select(*shown, "prediction"))
+            predicted = stored.withColumn("prediction", F.lit(varies.mean or 0.0))
+        return materialize(predicted.where("held_out").select(*shown, "prediction"))
+
+
+def _fit(training: DataFrame, family: str, with_intercept: bool) -> Transformer:
+    model = GeneralizedLinearRegression(
+        family=family,
+        weightCol="weight",
+        offsetCol="base",
+        fitIntercept=with_intercept,
+        regParam=RIDGE_PENALTY,
+        maxIter=MAX_PASSES,
+        tol=COEFFICIENT_TOLERANCE,
+    ).fit(training)
+    if model.summary.numIterations >= MAX_PASSES:
+        raise NotConverged(f"The {family} regression did not settle in {MAX_PASSES} passes.")
+    return model
 
 
 def backtest_probability(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stockwarden.actions import run_together
 from stockwarden.models.demand import IS_WEEKEND
+from stockwarden.models.regression import NotConverged
 from stockwarden.operators.rows import summarize
 from stockwarden.sources.scratch import materialize
 
@@ -24,8 +25,11 @@ _TRAITS = {
 SEEDS = (1, 2, 3)
 
 
-def demand_segments(inventory: DataFrame, segments: int = 5) -> DataFrame:
-    """Cluster products on their standardised traits. Segment 0 sells least per day."""
+def demand_segments(inventory: DataFrame, segments: int = 5, max_passes: int = 500) -> DataFrame:
+    """Cluster products on their standardised traits. Segment 0 sells least per day.
+
+    Raises `NotConverged` if the best grouping is still moving after `max_passes`.
+    """
     products = materialize(
         summarize(inventory.where("units_sold IS NOT NULL"), ["product_id"], **_TRAITS)
     )
@@ -35,9 +39,11 @@ def demand_segments(inventory: DataFrame, segments: int = 5) -> DataFrame:
     points = VectorAssembler(inputCols=list(_TRAITS), outputCol="traits").transform(products)
     scaler = StandardScaler(inputCol="traits", outputCol="features", withMean=True)
     scaled = scaler.fit(points).transform(points)
-    starts = [KMeans(k=segments, seed=seed, maxIter=100, tol=0.005) for seed in SEEDS]
+    starts = [KMeans(k=segments, seed=seed, maxIter=max_passes, tol=0.005) for seed in SEEDS]
     models = run_together(scaled.sparkSession, [partial(start.fit, scaled) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= max_passes:
+        raise NotConverged(f"The segments did not settle in {max_passes} passes.")
 
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])

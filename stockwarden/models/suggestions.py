@@ -23,12 +23,6 @@ from stockwarden.sources.files import child
 from stockwarden.sources.schemas import MASTERS, Table, Tables
 from stockwarden.sources.scratch import materialize, temporary_folder
 
-# A rule is proposed if at least MIN_ROWS rows back it and at most this share of them fail it.
-MAX_FAILING_SHARE = 0.03
-MIN_ROWS = 30
-
-MAX_ALLOWED_VALUES = 20
-MAX_FORMATS = 2
 MIN_COMMON_SHARE = 0.005
 TAIL_SHARE = 0.005
 RARE_SHARE = 0.02
@@ -37,6 +31,20 @@ MIN_ROWS_PER_ID = 5
 _SHAPE_CLASSES = {"A": "[A-Z]", "a": "[a-z]", "9": "[0-9]"}
 
 
+@dataclass(frozen=True)
+class Standards:
+    """What a rule must be like to be worth proposing. All rows are read whatever these are.
+
+    At least `min_rows` rows must back it, and at most `max_failing_share` of them fail it. It may
+    list up to `max_allowed_values` values or `max_formats` formats; a column with more gets none.
+    """
+
+    min_rows: int = 30
+    max_failing_share: float = 0.03
+    max_allowed_values: int = 20
+    max_formats: int = 2
+
+
 @dataclass(frozen=True)
 class _Candidate:
     """A kind of rule for a column: what to measure, and how that becomes a failure condition."""
@@ -55,18 +63,18 @@ def _common(top: list[Row], rows: int, most: int) -> list[str]:
     return sorted(item for item, _count in frequent) if covered >= 0.9 * rows else []
 
 
-def _not_allowed(column: str, top: list[Row], rows: int) -> str | None:
-    values = _common(top, rows, MAX_ALLOWED_VALUES)
+def _not_allowed(column: str, most: int, top: list[Row], rows: int) -> str | None:
+    values = _common(top, rows, most)
     return f"{column} NOT IN ({', '.join(map(literal, values))})" if values else None
 
 
-def _badly_formed(column: str, top: list[Row], rows: int) -> str | None:
+def _badly_formed(column: str, most: int, top: list[Row], rows: int) -> str | None:
     patterns = [
         "".join(
             f"{_SHAPE_CLASSES.get(symbol, re.escape(symbol))}{{{len(list(run))}}}"
             for symbol, run in groupby(shape)
         ).replace("{1}", "")
-        for shape in _common(top, rows, MAX_FORMATS)
+        for shape in _common(top, rows, most)
         if "9" in shape and not re.fullmatch(r"-?[9.]+", shape)
     ]
     return f"{column} NOT RLIKE {literal('^(' + '|'.join(patterns) + ')$')}" if patterns else None
@@ -90,17 +98,20 @@ def _range(column: str, kind: str, value: str, sketched: str | None = None) -> _
     return _Candidate(column, kind, sketch, partial(_out_of_range, value))
 
 
-def _candidates(table: Table, has_landing_time: bool) -> Iterator[_Candidate]:
-    top = f"approx_top_k({{}}, {MAX_ALLOWED_VALUES + 1}, 2048)"
+def _candidates(table: Table, has_landing_time: bool, standards: Standards) -> Iterator[_Candidate]:
+    listed = max(standards.max_allowed_values, standards.max_formats) + 1
+    top = f"approx_top_k({{}}, {listed}, {max(listed, 2048)})"
     for name, kind in table.columns.items():
         yield _Candidate(name, "complete", "0", lambda *_sketch, name=name: f"{name} IS NULL")
         if kind == "double":
             yield _range(name, "range", name)
         if kind == "string":
             shape = f"mask({name}, 'A', 'a', '9')"
-            yield _Candidate(name, "format", top.format(shape), partial(_badly_formed, name))
+            badly_formed = partial(_badly_formed, name, standards.max_formats)
+            yield _Candidate(name, "format", top.format(shape), badly_formed)
         if kind == "string" and not name.endswith("_id"):
-            yield _Candidate(name, "allowed_values", top.format(name), partial(_not_allowed, name))
+            not_allowed = partial(_not_allowed, name, standards.max_allowed_values)
+            yield _Candidate(name, "allowed_values", top.format(name), not_allowed)
         if table in MASTERS:
             if_numeric = f"if({name} RLIKE '^[ 0-9.+-]+$', {as_number(name)}, NULL)"
             yield _range(name, "range", f"try_cast({name} AS double)", sketched=if_numeric)
@@ -112,8 +123,8 @@ def _candidates(table: Table, has_landing_time: bool) -> Iterator[_Candidate]:
         yield _range(f"{earlier},{later}", "days_apart", gap)
 
 
-def _row_rules(rows: DataFrame, table: Table) -> DataFrame:
-    candidates = list(_candidates(table, "landed_at" in rows.columns))
+def _row_rules(rows: DataFrame, table: Table, standards: Standards) -> DataFrame:
+    candidates = list(_candidates(table, "landed_at" in rows.columns, standards))
     total, *sketches = rows.selectExpr("count(*)", *(each.sketch for each in candidates)).first()
     rules = ", ".join(
         f"struct('{each.column}' AS column_name, '{each.kind}' AS rule_kind,"
@@ -148,11 +159,13 @@ def _dependencies(rows: DataFrame, table: Table) -> DataFrame | None:
     return repeated.drop("ids").withColumn("rule_kind", F.lit("dependency"))
 
 
-def suggest_table_rules(rows: DataFrame, table: Table) -> DataFrame:
+def suggest_table_rules(
+    rows: DataFrame, table: Table, standards: Standards = Standards()
+) -> DataFrame:
     """Propose completeness, ranges, allowed values, formats and dependencies for typed rows."""
     with temporary_folder(rows.sparkSession, "suggestions") as work:
         rows = materialize(rows, child(work, table.name))
-        measured = [_row_rules(rows, table), _dependencies(rows, table)]
+        measured = [_row_rules(rows, table, standards), _dependencies(rows, table)]
         proposals = union_all(rules for rules in measured if rules is not None).selectExpr(
             f"'{table.name}' AS table_name",
             "column_name",
@@ -162,12 +175,14 @@ def suggest_table_rules(rows: DataFrame, table: Table) -> DataFrame:
             "failing_rows",
             "try_divide(failing_rows, checked_rows) AS failing_share",
         )
-        is_backed = f"checked_rows >= {MIN_ROWS} AND failing_share <= {MAX_FAILING_SHARE}"
-        return materialize(proposals.where(is_backed))
+        backed = proposals.where(F.col("checked_rows") >= standards.min_rows)
+        return materialize(backed.where(F.col("failing_share") <= standards.max_failing_share))
 
 
-def suggest_rules(curated: Tables, tables: Sequence[Table]) -> DataFrame:
+def suggest_rules(
+    curated: Tables, tables: Sequence[Table], standards: Standards = Standards()
+) -> DataFrame:
     """Propose rules for several tables at once."""
     loaded = {table: curated(table) for table in tables}
-    studies = [partial(suggest_table_rules, rows, table) for table, rows in loaded.items()]
+    studies = [partial(suggest_table_rules, loaded[table], table, standards) for table in tables]
     return union_all(run_together(loaded[tables[0]].sparkSession, studies))

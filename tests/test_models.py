@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stockwarden.models import anomalies, demand, lost_sales, queries, risk, suggestions
+from stockwarden.models import anomalies, demand, lost_sales, queries, regression, risk, suggestions
+from stockwarden.models.segments import demand_segments
 from stockwarden.quality.curated import Curated
 from stockwarden.sources.schemas import INVENTORY, ORDERS, SHIPMENTS, SUPPLIERS
 from tests.feeds import order, report, shipment
@@ -89,6 +90,26 @@ def test_a_few_absurd_figures_hardly_harm_the_demand_forecast(chain, absurd):
     assert harmed <= 1.02 * clean
 
 
+def test_a_pair_of_huge_volume_is_forecast_at_its_level_and_harms_no_other(chain):
+    huge = "store_id = 'S1' AND product_id = 'P9'"
+    figures = {name: f"{name} + 150000" for name in ("units_sold", "demand_forecast")}
+    backtest = demand.backtest_demand(_changed(chain.inventory, huge, **figures), LAST_DAY)
+    forecasts = values(backtest.predictions.where(huge), "predicted_units")
+    assert forecasts == pytest.approx([150_000] * len(forecasts), rel=0.001) and forecasts
+    quality = backtest.quality
+    assert quality["mean_absolute_error"] <= 0.92 * quality["stores_mean_absolute_error"]
+
+
+def test_fits_that_do_not_settle_raise(chain, monkeypatch):
+    monkeypatch.setattr(regression, "MAX_PASSES", 2)
+    with pytest.raises(regression.NotConverged):
+        risk.backtest_stockout_risk(chain.inventory, date(2024, 6, 1), LAST_DAY)
+    with pytest.raises(regression.NotConverged):
+        lost_sales.fit_day_factors(np.array([1.0, 2.0]), lambda _factors: np.array([1.1, 1.9]))
+    with pytest.raises(regression.NotConverged):
+        demand_segments(chain.inventory, max_passes=1)
+
+
 def test_stockout_risk_ranks_well_and_beats_the_base_rate(spark, folder):
     reports = _reports(folder)
     stockouts = {key for key, row in reports.items() if row["stockout_flag"]}
@@ -292,6 +313,10 @@ def test_suggested_rules_describe_the_bulk_and_count_the_exceptions(deliver):
     assert values(orders.where(rules["po_id", "format"][0]), "po_id") == ["oops"]
     assert not {("order_date", "complete"), ("supplier_id,product_id", "dependency")} & set(rules)
 
+    strict = suggestions.Standards(max_failing_share=0)
+    flawless = suggestions.suggest_table_rules(orders, ORDERS, strict)
+    assert values(flawless, "sum(failing_rows)") == [0]
+
 
 def test_every_suggested_condition_fails_the_rows_that_it_claims(spark, simulated_feeds, chain):
     suggested = queries.suggest_quality_rules(spark, simulated_feeds).collect()
