@@ -1,9 +1,9 @@
 WITH demand AS (
-    SELECT store_id, product_id, avg(units_sold) AS daily_demand, var_samp(units_sold) AS unrest
-    FROM {passed_inventory}
-    WHERE NOT stockout_flag AND DATE '2024-06-30' - event_date BETWEEN 0 AND 90
+    SELECT store_id, product_id, count(sold) >= 14 AS is_known,
+           avg(sold) AS daily_demand, var_samp(sold) AS unrest
+    FROM (SELECT *, CASE WHEN NOT stockout_flag THEN units_sold END AS sold FROM {passed_inventory})
+    WHERE DATE '2024-06-30' - event_date BETWEEN 0 AND 90
     GROUP BY ALL
-    HAVING count(units_sold) >= 14
 ), waits AS (
     SELECT po_id, supplier_id, min(received_date) - any_value(order_date) AS days
     FROM {current_orders} JOIN {order_receipts} USING (po_id)
@@ -14,8 +14,11 @@ WITH demand AS (
     FROM waits WHERE days >= 0 GROUP BY ALL
 )
 SELECT store_id, product_id, supplier_id, daily_demand, lead_days,
-       1.645 * sqrt(lead_days * unrest + daily_demand ** 2 * lead_variance) AS safety_stock,
+       if(is_known, 1.645 * sqrt(lead_days * unrest + daily_demand ** 2 * lead_variance), NULL)
+           AS safety_stock,
        daily_demand * lead_days + safety_stock AS suggested_level,
        level AS reorder_level,
-       suggested_level - level AS level_gap
-FROM demand JOIN {master_products} USING (product_id) JOIN lead_times USING (supplier_id)
+       suggested_level - level AS level_gap,
+       CASE WHEN NOT is_known THEN 'too_few_days_in_stock'
+            WHEN lead_days IS NULL THEN 'no_known_lead_time' END AS no_suggestion_reason
+FROM demand JOIN {master_products} USING (product_id) LEFT JOIN lead_times USING (supplier_id)

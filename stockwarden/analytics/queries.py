@@ -124,12 +124,18 @@ def net_replenishment_need(
 
 
 def reorder_level_review(
-    spark: SparkSession, data_dir: str, last_day: date = LAST_DAY
+    spark: SparkSession,
+    data_dir: str,
+    last_day: date = LAST_DAY,
+    demand_days: int = 91,
+    min_days_in_stock: int = 14,
 ) -> DataFrame:
-    """Suggest each store's reorder levels from its sales and the suppliers' real lead times."""
+    """Suggest reorder levels from each store's recent sales and the suppliers' real lead times."""
     tables = Curated.open(spark, data_dir)
     lead_times = supply.lead_times(tables.current(ORDERS), tables.current(SHIPMENTS), last_day)
-    return replenishment.review_levels(tables.inventory, tables.reorder_terms, lead_times, last_day)
+    return replenishment.review_levels(
+        tables.inventory, tables.reorder_terms, lead_times, last_day, demand_days, min_days_in_stock
+    )
 
 
 def stock_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,10 +16,6 @@ from stockwarden.operators.skew import lookup
 from stockwarden.sources.schemas import PAIR
 from stockwarden.sources.scratch import materialize
 
-# Demand is measured over thirteen weeks, of which a pair must have been seen in stock for two.
-DEMAND_DAYS = 91
-MIN_DAYS_IN_STOCK = 14
-
 # Standard deviations of safety stock with which 95% of the waits for a delivery end in time.
 SAFETY_FACTOR = 1.645
 
@@ -48,32 +44,45 @@ def net_need(
 
 
 def review_levels(
-    inventory: DataFrame, terms: DataFrame, lead_times: DataFrame, last_day: date
+    inventory: DataFrame,
+    terms: DataFrame,
+    lead_times: DataFrame,
+    last_day: date,
+    demand_days: int,
+    min_days_in_stock: int,
 ) -> DataFrame:
     """Compare the master's reorder level with the one that each store's own sales call for.
 
-    The suggested level covers mean demand during the supplier's real lead time, plus safety stock
-    for the variation of both. Products whose supplier has never delivered are left out.
+    Every pair that reported in the last `demand_days` gets a row. The suggested level covers mean
+    demand during the supplier's real lead time, plus safety stock for the variation of both. It is
+    null, with a `no_suggestion_reason`, if the pair was in stock on fewer than `min_days_in_stock`
+    of those days, or if its supplier is unknown or has never delivered.
     """
-    is_recent = f"datediff(DATE'{last_day}', event_date) BETWEEN 0 AND {DEMAND_DAYS - 1}"
+    is_recent = f"datediff(DATE'{last_day}', event_date) BETWEEN 0 AND {demand_days - 1}"
+    units = "if(NOT stockout_flag, units_sold, NULL)"
     demand = summarize(
-        inventory.where(f"NOT stockout_flag AND {is_recent}"),
+        inventory.where(is_recent),
         PAIR,
-        days_in_stock="count(units_sold)",
-        daily_demand="avg(units_sold)",
-        demand_variance="var_samp(units_sold)",
-    ).where(f"days_in_stock >= {MIN_DAYS_IN_STOCK}")
-    supplied = lookup(terms, lead_times, ["supplier_id"], "inner")
+        days_in_stock=f"count({units})",
+        daily_demand=f"avg({units})",
+        demand_variance=f"coalesce(var_samp({units}), 0)",
+    )
+    supplied = lookup(terms, lead_times, ["supplier_id"])
+    reason = f"""CASE WHEN days_in_stock < {min_days_in_stock} THEN 'too_few_days_in_stock'
+        WHEN lead_days IS NULL THEN 'no_known_lead_time' END AS no_suggestion_reason"""
     variance = "lead_days * demand_variance + pow(daily_demand, 2) * lead_variance"
-    return demand.join(supplied, "product_id").selectExpr(
+    safety_stock = f"{SAFETY_FACTOR}D * sqrt({variance})"
+    judged = demand.join(supplied, "product_id", "left").selectExpr("*", reason)
+    return judged.selectExpr(
         *PAIR,
         "supplier_id",
         "daily_demand",
         "lead_days",
-        f"{SAFETY_FACTOR}D * sqrt({variance}) AS safety_stock",
+        f"if(no_suggestion_reason IS NULL, {safety_stock}, NULL) AS safety_stock",
         "daily_demand * lead_days + safety_stock AS suggested_level",
         "reorder_level",
         "suggested_level - reorder_level AS level_gap",
+        "no_suggestion_reason",
     )
 
 

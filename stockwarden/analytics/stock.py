@@ -83,23 +83,26 @@ def stockout_episodes(inventory: DataFrame) -> DataFrame:
     )
 
 
-def idle_stock(inventory: DataFrame, last_day: date, min_days: int = 7) -> DataFrame:
-    """List the pairs that were reported in stock on `min_days` or more since they last sold."""
+def idle_stock(
+    inventory: DataFrame, last_day: date, min_days: int = 7, stale_days: int = 14
+) -> DataFrame:
+    """List the pairs that still hold stock, and had it for `min_days` or more without a sale since.
+
+    Stock, value and date are those of the pair's latest report that states its stock. If that is
+    more than `stale_days` old the pair `is_stale`, since the stock may be long gone.
+    """
     last_sale = "max(if(units_sold > 0, event_date, NULL)) OVER (PARTITION BY store_id, product_id)"
-    idle_reports = (
-        up_to(inventory, last_day)
-        .selectExpr("*", f"{last_sale} AS last_sale_date")
-        .where("units_sold = 0 AND inventory_on_hand > 0")
-        .where("last_sale_date IS NULL OR event_date > last_sale_date")
-    )
+    since_sale = "last_sale_date IS NULL OR event_date > last_sale_date"
+    reports = up_to(inventory, last_day).selectExpr("*", f"{last_sale} AS last_sale_date")
     return summarize(
-        idle_reports,
+        reports.where("inventory_on_hand IS NOT NULL"),
         [*PAIR, "last_sale_date"],
         last_report_date="max(event_date)",
-        idle_days="count(*)",
+        idle_days=f"count_if(units_sold = 0 AND inventory_on_hand > 0 AND ({since_sale}))",
         inventory_on_hand="max_by(inventory_on_hand, event_date)",
         stock_value="max_by(inventory_on_hand * price, event_date)",
-    ).where(f"idle_days >= {min_days}")
+        is_stale=f"datediff(DATE'{last_day}', max(event_date)) > {stale_days}",
+    ).where(f"idle_days >= {min_days} AND inventory_on_hand > 0")
 
 
 def reporting_gaps(reports: DataFrame, last_day: date) -> DataFrame:

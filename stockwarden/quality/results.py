@@ -41,9 +41,11 @@ def quarantine_reason_counts(lake: Lake) -> DataFrame:
 
 
 def pass_fail_counts(counts: DataFrame) -> DataFrame:
-    """The passed and failed rows of each table that has rows."""
+    """The passed and failed rows of each fact table, also of one that delivered nothing."""
+    listed = ", ".join(f"('{table.name}', '', 0L)" for table in FACTS)
+    zeros = counts.sparkSession.sql(f"VALUES {listed} AS t (table_name, failure_reason, row_count)")
     return summarize(
-        counts,
+        zeros.unionByName(counts),
         ["table_name"],
         passed_rows="sum(if(failure_reason = '', row_count, 0))",
         failed_rows="sum(if(failure_reason = '', 0, row_count))",

@@ -1,5 +1,9 @@
 """Small cases of the less obvious analyses, with answers worked out by hand."""
 
+import math
+
+import pytest
+
 from stockwarden.analytics import queries as analytics
 from stockwarden.models import queries as models
 from stockwarden.quality import queries as quality
@@ -81,3 +85,130 @@ def test_the_change_log_compares_each_update_with_the_one_before(spark, raw_zone
     changes = quality.product_change_log(spark, raw_zone(product_updates=updates))
     found = values(changes, "day(changed_at)", "column_name", "old_value", "new_value")
     assert found == [(2, "unit_price", "4.99", "6"), (4, "unit_price", "6", None)]
+
+
+def test_written_off_stock_is_not_idle_and_old_figures_are_flagged(spark, raw_zone):
+    reports = [_march(day, stock=10 * (day <= 8), sold=0) for day in range(1, 20)]
+    for item, last_day in (("P1", "2024-06-15"), ("P2", "2024-06-16")):
+        reports += [_march(day, store="S2", product=item, sold=0) for day in range(1, 8)]
+        reports += [report(last_day, "S2", item, stock=4, sold=0, units_sold=None, price="2")]
+    idle = analytics.idle_stock(spark, raw_zone(inventory_daily=reports))
+    found = values(idle, *PAIR, "day(last_report_date)", "idle_days", "stock_value", "is_stale")
+    assert found == [("S2", "P1", 15, 7, 8, True), ("S2", "P2", 16, 7, 8, False)]
+
+
+def test_a_feed_that_delivered_nothing_is_counted_as_zeros(spark, raw_zone):
+    counts = quality.pass_fail_counts(spark, raw_zone(purchase_orders=[order(), order(None)]))
+    expected = [("inventory_daily", 0, 0), ("purchase_orders", 1, 1), ("shipments", 0, 0)]
+    assert sorted(counts.collect()) == expected
+
+
+def test_a_spike_is_more_than_three_times_the_last_seven_results(spark, raw_zone):
+    failing = [900, 2, 2, 2, 2, 2, 2, 2, 6, 8, 0, 1]
+    checks = [
+        {"ingest_run_id": f"r{at:02}", "checked_at": f"2024-03-{at + 1:02}", "rule_name": "rule"}
+        | {"table_name": "t", "status": "FAIL" if rows else "PASS", "failed_row_count": rows}
+        for at, rows in enumerate(failing)
+    ]
+    alerts = quality.quality_alerts(spark, raw_zone(dq_rule_history=checks + checks[8:9]))
+    found = values(alerts, "ingest_run_id", "alert_type", "round(7 * baseline_failed_rows)")
+    assert found == [("r09", "spike", 18), ("r11", "new_failure", 22)]
+
+
+@pytest.fixture
+def four_orders(raw_zone):
+    """Ten units each, due on 5 March: just in time, late and too many, short, and never sent."""
+    receipts = [("O1", 3, 4), ("O1", 5, 6), ("O2", 6, 12), ("O3", 9, 3), ("O4", 4, 0)]
+    shipments = [
+        shipment(f"H{day}", po_id, received_date=f"2024-03-0{day}", quantity_received=str(units))
+        for po_id, day, units in receipts
+    ]
+    orders = [*(order(f"O{number}") for number in range(1, 5)), order("O5", status=" CANCELLED")]
+    return raw_zone(purchase_orders=orders, shipments=shipments + shipments[:1])
+
+
+def test_an_order_is_complete_on_the_day_that_its_receipts_reach_it(spark, four_orders):
+    states = analytics.order_fulfilment(spark, four_orders)
+    assert values(states, "po_id", "receipt_count", "day(completed_date)", "fulfilment") == [
+        ("O1", 2, 5, "complete"),
+        ("O2", 1, 6, "over"),
+        ("O3", 1, None, "short"),
+        ("O4", 0, None, "none"),
+        ("O5", 0, None, "none"),
+    ]
+
+
+def test_the_scorecard_caps_surplus_and_skips_cancelled_orders(spark, four_orders):
+    (card,) = analytics.supplier_scorecard(spark, four_orders).collect()
+    assert card[2:] == (4, 1 / 4, 23 / 40, 5)
+
+
+def test_overdue_orders_change_band_on_the_eighth_day(spark, raw_zone):
+    due = {"O1": 30, "O2": 29, "O3": 23, "O4": 22}
+    folder = raw_zone(
+        purchase_orders=[order(po, expected_delivery_date=f"2024-06-{due[po]}") for po in due],
+        shipments=[
+            shipment("H1", "O3", quantity_received="4"),
+            shipment("H2", "O4", received_date="2024-07-01"),
+        ],
+    )
+    aging = analytics.overdue_order_aging(spark, folder)
+    assert sorted(aging.collect()) == [("V1", 1, 2, 16, 7), ("V1", 8, 1, 10, 8)]
+
+
+def test_a_gap_counts_each_quarantined_day_once(spark, raw_zone):
+    reports = [*map(_march, (2, 3, 5, 5, 8)), _march(1, price="0"), _march(7, price="0")]
+    gaps = analytics.reporting_gaps(spark, raw_zone(inventory_daily=reports))
+    found = values(gaps, "day(gap_start)", "day(gap_end)", "missing_days", "quarantined_days")
+    assert found == [(4, 7, 4, 2)]
+
+
+def test_stock_is_carried_for_seven_days_and_not_past_the_last_day(spark, raw_zone):
+    reports = [report("2024-06-19"), report("2024-06-21", available_stock=None)]
+    folder = raw_zone(inventory_daily=[*reports, report("2024-06-29", stock=5)])
+    filled = analytics.fill_missing_stock_days(spark, folder)
+    found = values(filled, "day(stock_date)", "days_carried", "available_stock")
+    assert found == [*((19 + days, days, 8) for days in range(8)), (29, 0, 3), (30, 1, 3)]
+
+
+def test_a_class_ends_once_the_products_before_hold_its_share(spark, raw_zone):
+    sold = {"P1": 50, "P2": 30, "P3": 15, "P4": 5}
+    folder = raw_zone(
+        inventory_daily=[report(product=item, stock=99, sold=sold[item]) for item in sold],
+        products=list(map(product, sold)),
+    )
+    classes = analytics.product_abc_classes(spark, folder)
+    found = values(classes, "revenue_rank", "abc_class", "cumulative_share")
+    assert found == [(1, "A", 0.5), (2, "A", 0.8), (3, "B", 0.95), (4, "C", 1)]
+
+
+def test_drift_begins_just_above_a_bin_and_needs_the_month_before(spark, raw_zone):
+    sold = {1: 1, 2: 5, 3: 5.5, 5: 9}
+    reports = [report(f"2024-0{month}-01", sold=units) for month, units in sold.items()]
+    drift = quality.sales_distribution_drift(spark, raw_zone(inventory_daily=reports))
+    found = values(drift, "month(month_start)", "drift_index")
+    assert_same_rows(found, [(2, 0.0), (3, 2 / 4.5 * math.log(3))])
+
+
+def test_the_discount_slope_ignores_pairs_whose_discount_never_moves(spark, raw_zone):
+    reports = [_march(1, sold=1), _march(2, sold=3, discount="50"), _march(3, sold=10)]
+    reports += [_march(day, store="S2", sold=day, discount="90") for day in (1, 9)]
+    response = analytics.discount_response(spark, raw_zone(inventory_daily=reports))
+    assert response.collect() == [("Toys", 4, 2, round(2 * math.log(2), 6))]
+
+
+def test_every_active_pair_is_reviewed_or_told_why_not(spark, raw_zone):
+    days = {("S1", "P1"): 14, ("S2", "P1"): 13, ("S1", "P2"): 14}
+    reports = [report(f"2024-04-{day + 1}", *pair) for pair in days for day in range(days[pair])]
+    folder = raw_zone(
+        inventory_daily=[*reports, report("2024-03-31", "S2", "P2")],
+        products=[product("P1"), product("P2", supplier_id=None)],
+        purchase_orders=[order()],
+        shipments=[shipment()],
+    )
+    review = analytics.reorder_level_review(spark, folder)
+    assert values(review, *PAIR, "suggested_level", "no_suggestion_reason") == [
+        ("S1", "P1", 10, None),
+        ("S1", "P2", None, "no_known_lead_time"),
+        ("S2", "P1", None, "too_few_days_in_stock"),
+    ]
