@@ -1,19 +1,16 @@
 """Byte-level BPE encoding and decoding, with the ranks of a `.tiktoken` file.
 
-The parts of a pre-token form a linked list. Every pair of neighbours that spells a token waits in
-the bucket of that token's rank, and a two-level bitmap finds the lowest occupied bucket. Entries
-that a merge has made stale are skipped when they come up. No step scans the pre-token, so one of a
-million bytes costs about as much per byte as a short word.
+A task cuts some megabytes of text into pre-tokens, has each different one merged once by the rank
+queue in `bpe_merges`, and strings their ids together again.
 
 Ids are stored as trainers read them: little-endian unsigned 32-bit integers in a binary column,
 which `numpy.frombuffer(token_ids, "<u4")` turns into an array. Nothing is shuffled.
 """
 
 import base64
-import struct
-from collections.abc import Iterator, Mapping
-from heapq import heappop, heappush
-from itertools import pairwise
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +20,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.llm.batches import offsets_of, pieces
+from stockwarden.llm.batches import offsets_of, pack_bytes, pieces
+from stockwarden.llm.bpe_merges import Merger, Ranks
 from stockwarden.llm.documents import texts
 
 # How the 50k byte-level vocabularies cut a text into pre-tokens.
@@ -37,13 +35,11 @@ _NEWER_RANGES = """
     1DF2B-1DFFF 1E6C0-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-3FC3F"""
 _NEWER = "[" + regex.sub(r"\s*(\w+)", r"\\x{\1}", _NEWER_RANGES) + "]"
 
-ID_BYTES = 4
+ID = np.dtype("<u4")
 
-_PIECE_BYTES = 2**20
-_MEMO_ENTRIES = 400_000
-_MEMO_KEY_LENGTH = 64
-
-Ranks = Mapping[bytes, int]
+# How much text is split at a time, and how many bytes are merged or decoded at a time.
+_TEXT_BYTES = 8 * 2**20
+_PIECE_BYTES = 2 * 2**20
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -64,13 +60,13 @@ def encode_documents(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN
     vocabulary = docs.sparkSession.sparkContext.broadcast(dict(ranks))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = _Memo(vocabulary.value).__getitem__
-        for piece in pieces(batches, "text", _PIECE_BYTES):
-            ids = [b"".join(map(ids_of, split)) for split in _pre_tokens(piece["text"], pattern)]
+        merger = Merger(vocabulary.value)
+        for piece in pieces(batches, "text", _TEXT_BYTES):
+            ids = _encoded(piece["text"], merger, pattern)
             yield pa.record_batch({"doc_id": piece["doc_id"], "token_ids": ids})
 
     encoded = texts(docs).mapInArrow(encode, "doc_id long, token_ids binary")
-    return encoded.withColumn("n_tokens", F.expr(f"octet_length(token_ids) div {ID_BYTES}"))
+    return encoded.withColumn("n_tokens", F.expr(f"octet_length(token_ids) div {ID.itemsize}"))
 
 
 def decode_documents(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -89,76 +85,18 @@ def decode_documents(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     return rows.mapInArrow(decode, rows.withColumn("decoded", F.lit(None).cast("binary")).schema)
 
 
-class RankQueue:
-    """Positions by merge rank. `drain` gives the lowest rank first, and of that the leftmost.
-
-    A bit of a leaf stands for an occupied bucket, and a bit of the root for a leaf with bits.
-    """
-
-    LEAF_BITS = 256
-
-    def __init__(self) -> None:
-        self.root = 0
-        self.leaves: dict[int, int] = {}
-        self.buckets: dict[int, list[int]] = {}
-
-    def push(self, rank: int, position: int) -> None:
-        """Add an entry; this may happen while the queue is drained."""
-        if rank in self.buckets:
-            heappush(self.buckets[rank], position)
-            return
-        self.buckets[rank] = [position]
-        leaf, bit = divmod(rank, self.LEAF_BITS)
-        self.leaves[leaf] = self.leaves.get(leaf, 0) | 1 << bit
-        self.root |= 1 << leaf
-
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Take out entries until none is left. `x & -x` isolates the first set bit of x."""
-        leaves, buckets = self.leaves, self.buckets
-        while root := self.root:
-            leaf = (root & -root).bit_length() - 1
-            bits = leaves[leaf]
-            rank = leaf * self.LEAF_BITS + (bits & -bits).bit_length() - 1
-            position = heappop(buckets[rank])
-            if not buckets[rank]:
-                del buckets[rank]
-                leaves[leaf] = bits = bits & (bits - 1)
-                if not bits:
-                    self.root = root & (root - 1)
-            yield rank, position
-
-
-def merge_bytes(pre_token: bytes, ranks: Ranks) -> list[int]:
-    """The ids of one pre-token. A part is known by the offset at which it starts."""
-    if pre_token in ranks:
-        return [ranks[pre_token]]
-    size, queue = len(pre_token), RankQueue()
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-    waiting: list[int | None] = [None] * size
-
-    def offer(part: int) -> None:
-        end = following[following[part]]
-        waiting[part] = rank = ranks.get(pre_token[part:end]) if end <= size else None
-        if rank is not None:
-            queue.push(rank, part)
-
-    for part in range(size - 1):
-        offer(part)
-    for rank, part in queue.drain():
-        if waiting[part] != rank:
-            continue
-        swallowed = following[part]
-        waiting[swallowed] = None
-        following[part] = following[swallowed]
-        preceding[following[part]] = part
-        offer(part)
-        if part:
-            offer(preceding[part])
-
-    starts = [0]
-    while starts[-1] < size:
-        starts.append(following[starts[-1]])
-    return [ranks[pre_token[start:end]] for start, end in pairwise(starts)]
+def _encoded(column: pa.Array, merger: Merger, pattern: str) -> pa.Array:
+    numbers: dict[str, int] = defaultdict(count().__next__)
+    rows = [
+        np.fromiter(map(numbers.__getitem__, split), np.int32, len(split))
+        for split in _pre_tokens(column, pattern)
+    ]
+    different = pa.record_batch({"bytes": pa.array(list(numbers), pa.string()).cast(pa.binary())})
+    packed = [pa.array([], pa.binary())]
+    for piece in pieces([different], "bytes", _PIECE_BYTES):
+        ids, lengths = merger.encode(piece["bytes"].to_numpy(zero_copy_only=False))
+        packed.append(pack_bytes(ids.astype(ID), lengths * ID.itemsize))
+    return _strung_together(pa.concat_arrays(packed), rows)
 
 
 def _pre_tokens(column: pa.Array, pattern: str) -> Iterator[list[str]]:
@@ -172,23 +110,6 @@ def _pre_tokens(column: pa.Array, pattern: str) -> Iterator[list[str]]:
             yield [text[match.start() : match.end()] for match in splitter.finditer(stand_in)]
 
 
-class _Memo(dict):
-    """Packed ids by pre-token, worked out on first use. It starts afresh when it is full."""
-
-    def __init__(self, ranks: Ranks):
-        super().__init__()
-        self.ranks = ranks
-
-    def __missing__(self, pre_token: str) -> bytes:
-        ids = merge_bytes(pre_token.encode(), self.ranks)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(pre_token) <= _MEMO_KEY_LENGTH:
-            if len(self) >= _MEMO_ENTRIES:
-                self.clear()
-            self[pre_token] = packed
-        return packed
-
-
 def _tokens_by_id(ranks: Ranks) -> pa.Array:
     """Unused ids are null, and so is one more entry at the end that stands for all beyond."""
     tokens = {rank: token for token, rank in ranks.items()}
@@ -196,8 +117,16 @@ def _tokens_by_id(ranks: Ranks) -> pa.Array:
 
 
 def _spelled(token_ids: pa.Array, tokens: pa.Array) -> pa.Array:
-    unknown = struct.pack("<I", len(tokens) - 1)
-    packed = [unknown if len(ids) % ID_BYTES else ids for ids in token_ids.to_pylist()]
-    ids = np.minimum(np.frombuffer(b"".join(packed), "<u4"), len(tokens) - 1)
-    offsets = offsets_of(np.fromiter(map(len, packed), np.int64)) // ID_BYTES
-    return pc.binary_join(pa.LargeListArray.from_arrays(offsets, tokens.take(ids)), b"")
+    unknown = np.array([len(tokens) - 1], ID)
+    rows = [
+        unknown if len(ids) % ID.itemsize else np.minimum(np.frombuffer(ids, ID), unknown)
+        for ids in token_ids.to_pylist()
+    ]
+    return _strung_together(tokens, rows)
+
+
+def _strung_together(parts: pa.Array, rows: list[np.ndarray]) -> pa.Array:
+    """For each row, the binary parts that it numbers, end to end; null if one of them is."""
+    offsets = offsets_of(np.fromiter(map(len, rows), np.int64))
+    lists = pa.LargeListArray.from_arrays(offsets, parts.take(np.concatenate(rows)))
+    return pc.binary_join(lists, b"")

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from stockwarden.llm.array_files import Arrays, map_arrays, write_arrays
 from stockwarden.llm.batches import (
     offsets_of,
+    pack_bytes,
     pieces,
     streamed_groups,
+    unpack_bytes,
     weighed_pieces,
     whole_groups,
 )
@@ -29,14 +31,7 @@ from stockwarden.llm.lm_training import (
     by_shard,
     open_shard,
 )
-from stockwarden.llm.ngram_blocks import (
-    Chunk,
-    Router,
-    pack_bytes,
-    pack_integers,
-    unpack_bytes,
-    unpack_integers,
-)
+from stockwarden.llm.ngram_blocks import Chunk, Router, pack_integers, unpack_integers
 from stockwarden.llm.ngram_trie import PROBABILITIES
 from stockwarden.sources.files import qualified
 from stockwarden.sources.scratch import materialize, temporary_folder

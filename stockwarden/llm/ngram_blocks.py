@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from stockwarden.llm.batches import offsets_of, word_hashes
+from stockwarden.llm.batches import offsets_of, pack_bytes, unpack_bytes, word_hashes
 
 # Words are 62-bit hashes above this value, so they cannot be mistaken for ranks. The first three
 # values mark the start of a text, its end, and the space after it.
@@ -93,17 +93,6 @@ def word_columns(order: int) -> list[str]:
     return [f"word{position}" for position in range(order)]
 
 
-def pack_bytes(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Cut bytes into binary values of the given sizes."""
-    buffers = [None, pa.py_buffer(offsets_of(sizes).astype(np.int32)), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
-
-
-def unpack_bytes(blocks: pa.Array) -> np.ndarray:
-    """The bytes of binary values, end to end."""
-    return np.frombuffer(b"".join(blocks.to_numpy(zero_copy_only=False)), np.uint8)
-
-
 def pack_integers(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Write runs of non-negative integers seven bits to a byte; the top bit says more follow."""
     lengths = np.searchsorted(1 << 7 * np.arange(1, 9), values, side="right") + 1

@@ -12,13 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stockwarden.llm import queries
-from stockwarden.llm.bpe import (
-    SPLIT_PATTERN,
-    RankQueue,
-    decode_documents,
-    encode_documents,
-    merge_bytes,
-)
+from stockwarden.llm.bpe import SPLIT_PATTERN, decode_documents, encode_documents
+from stockwarden.llm.bpe_merges import Merger, RankQueue
 from tests.llm import corpora
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -38,21 +33,30 @@ def packed_ids(ranks):
 @given(st.lists(st.tuples(st.integers(0, 200_000), st.integers(0, 9))))
 @settings(deadline=None, database=None)
 def test_the_queue_drains_in_order(entries):
-    queue = RankQueue()
-    for entry in entries:
-        queue.push(*entry)
-    assert list(queue.drain()) == sorted(entries)
+    queue = RankQueue(200_001)
+    for some in (entries[::2], entries[1::2]):
+        queue.push(*np.array(some, np.int64).reshape(-1, 2).T)
+    assert [(rank, at) for rank, places in queue.drain() for at in places] == sorted(entries)
 
 
-@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", min_size=6))
-@settings(deadline=None, database=None, max_examples=300)
-def test_merging_takes_the_lowest_rank_first_in_any_vocabulary(tokens, text):
-    ranks = BYTES | {token.encode(): 256 + 99 * at for at, token in enumerate(tokens)}
-    parts = [character.encode() for character in text]
+def merged_plainly(pre_token: bytes, ranks: dict[bytes, int]) -> list[int]:
+    parts = [pre_token] if pre_token in ranks else [bytes([byte]) for byte in pre_token]
     while any(pairs := [ranks.get(left + right) for left, right in pairwise(parts)]):
         at = pairs.index(min(filter(None, pairs)))
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    assert merge_bytes(text.encode(), ranks) == [ranks[part] for part in parts]
+    return [ranks[part] for part in parts]
+
+
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=5), unique=True, min_size=4),
+    st.lists(st.one_of(st.text("ab"), st.text("ab", min_size=30)).map(str.encode)),
+)
+@settings(deadline=None, database=None, max_examples=300)
+def test_merging_takes_the_lowest_rank_first_in_any_vocabulary(tokens, pre_tokens):
+    ranks = BYTES | {token.encode(): 256 + 99 * at for at, token in enumerate(tokens)}
+    ids, lengths = Merger(ranks).encode(pre_tokens)
+    found = [own.tolist() for own in np.split(ids, np.cumsum(lengths))[:-1]]
+    assert found == [merged_plainly(pre_token, ranks) for pre_token in pre_tokens]
 
 
 def test_the_query_gives_the_digests_of_the_library(spark, small_feeds, packed_ids):
