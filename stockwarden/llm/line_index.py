@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwarden.llm.documents import constant, shuffle_partitions
+from stockwarden.llm.documents import shuffle_partitions
 from stockwarden.sources.files import child, list_names, qualified, read_note, rename, write_note
 
 MIN_DOCUMENTS = 5
@@ -73,7 +73,7 @@ class LineIndex:
         counted = holdings.groupBy("line_hash").agg(
             F.count("*").alias("documents"), F.max("doc_id").alias("keeper")
         )
-        news = reduce(self._unsettled, self._runs(), self._bucketed(counted))
+        news = reduce(self._unsettled, map(self._read, self._runs()), self._bucketed(counted))
         youngest, *older = self.manifest.levels
         levels = self._compacted([[*youngest, self._write(news)], *older])
         self._commit(batches=[*self.manifest.batches, batch], levels=levels)
@@ -84,8 +84,7 @@ class LineIndex:
 
     def retired_runs(self) -> list[str]:
         """Folders that compaction or a stopped job left behind, for the owner to delete."""
-        live = {run for level in self.manifest.levels for run in level}
-        names = set(list_names(self.spark, child(self.folder, "runs"))) - live
+        names = set(list_names(self.spark, child(self.folder, "runs"))) - set(self._runs())
         return [child(self.folder, "runs", name) for name in sorted(names)]
 
     def _common(self, entries: DataFrame) -> DataFrame:
@@ -101,13 +100,15 @@ class LineIndex:
         youngest, *older = levels
         if len(youngest) < self.runs_per_level:
             return levels
-        merged = self._write(self._merged([self._read(run) for run in youngest]))
+        merged = self._write(self._merged(youngest))
         following, *rest = older or [[]]
         return [[], *self._compacted([[*following, merged], *rest])]
 
-    def _merged(self, runs: list[DataFrame]) -> DataFrame:
-        nothing = self.spark.range(0).select(F.inline(constant([], f"array<struct<{_ENTRY}>>")))
-        entries = self._bucketed(reduce(DataFrame.unionByName, runs or [nothing]))
+    def _merged(self, runs: list[str]) -> DataFrame:
+        # Read as plain files: Spark 4.1 takes a union of bucketed scans to be bucketed as well, but
+        # does not run it so, and would leave a line's entries apart.
+        folders = [child(self.folder, "runs", run) for run in runs]
+        entries = self._bucketed(self.spark.read.schema(_ENTRY).parquet(*folders))
         return entries.groupBy("line_hash").agg(
             F.sum("documents").alias("documents"), F.max("keeper").alias("keeper")
         )
@@ -115,8 +116,8 @@ class LineIndex:
     def _bucketed(self, entries: DataFrame) -> DataFrame:
         return entries.repartition(self.manifest.buckets, "line_hash")
 
-    def _runs(self) -> list[DataFrame]:
-        return [self._read(run) for level in self.manifest.levels for run in level]
+    def _runs(self) -> list[str]:
+        return [run for level in self.manifest.levels for run in level]
 
     def _write(self, entries: DataFrame) -> str:
         """Store a run. Spark buckets only catalog tables, so the run is one for a moment."""

@@ -54,7 +54,7 @@ def test_a_reopened_index_compacts_and_counts_a_repeated_batch_once(spark, tmp_p
 
     assert add("e", 1) == ["own"]
     ((newest,), *_) = LineIndex(spark, index.folder, min_documents=3).manifest.levels
-    assert spark.read.parquet(f"{index.folder}/runs/{newest}").count() == 0
+    assert spark.read.schema("keeper long").parquet(f"{index.folder}/runs/{newest}").isEmpty()
     with pytest.raises(ValueError, match="other thresholds"):
         LineIndex(spark, index.folder)
 
