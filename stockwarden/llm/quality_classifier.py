@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stockwarden.llm.statistics import RATIOS, text_statistics, with_labels
 from stockwarden.sources.scratch import materialize
 
-POOLING = 0.25
+POOLING = 0.5
 SHRINKAGE = 0.1
 
 # Logarithms for sizes and the arcsine root for shares bring both closer to a bell shape.

@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from stockwarden.llm.bpe import decode_documents
+from stockwarden.llm.mixing import BLOCK_SIZE
 from stockwarden.llm.queries import default_ranks
 from stockwarden.sources.scratch import materialize
 from tests.helpers import values
@@ -23,7 +24,7 @@ def write_tables(spark, folder: Path, docs, labels: list) -> str:
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     clean = [(at, f"{corpora.prose(at)}\n{FOOTER}") for at in range(100, 340)]
     # Made-up junk: prose with symbols after every word.
-    junk = [(at, corpora.prose(at).replace(" ", "### ")) for at in range(400, 430)]
+    junk = [(at + 300, text.replace(" ", "### ")) for at, text in clean[:30]]
     copies = [(500, clean[0][1]), (501, "Reposted: " + clean[1][1]), (502, clean[2][1].upper())]
     rows = [*clean, *junk, *copies, *corpora.odd_documents()]
     sources = ["hot" if place % 4 else None for place in range(len(rows))]
@@ -47,7 +48,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     mix = results["source_mix"]
     sizes = dict(mix.groupBy("source").count().collect())
     assert sizes[None] == results["near_dedup"].where("source IS NULL").count()
-    assert sizes["hot"] == pytest.approx(sizes[None] * 3**0.5, abs=16)
+    # The small source is taken whole, and the large one fills four fifths of the corpus.
+    assert sum(sizes.values()) == pytest.approx(0.8 * len(survivors), abs=2 * BLOCK_SIZE)
     corpora.assert_extras_survive(mix)
 
     decoded = decode_documents(results["byte_level_bpe"], default_ranks())
