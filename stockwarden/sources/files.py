@@ -1,5 +1,8 @@
 """Small file operations through Hadoop, so that they work on any storage that Spark can reach."""
 
+import time
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -34,11 +37,20 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is still free, within one file system."""
-    file_system, location = locate(spark, path)
-    if exists(spark, new_path) or not file_system.rename(location, locate(spark, new_path)[1]):
+    (file_system, location), (_, new_location) = locate(spark, path), locate(spark, new_path)
+    file_system.mkdirs(new_location.getParent())
+    if exists(spark, new_path) or not file_system.rename(location, new_location):
         raise OSError(f"Cannot rename {path} to {new_path}.")
 
 
+def touch_in_order(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Set the time of each file to now, and so to later than that of the one before it."""
+    for path in paths:
+        file_system, location = locate(spark, path)
+        file_system.setTimes(location, time.time_ns() // 10**6, -1)
+        time.sleep(0.001)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """List the names in a folder; a missing folder holds none."""
     file_system, location = locate(spark, folder)

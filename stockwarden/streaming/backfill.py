@@ -1,13 +1,13 @@
 """Bring a new streaming job up to date with feeds that were stored before it existed."""
 
 from functools import partial
-from itertools import pairwise
+
+from pyspark.sql import functions as F
 
 from stockwarden.actions import run_together
-from stockwarden.operators.rows import union_all
+from stockwarden.functions.days import LANDING_DATE
 from stockwarden.quality.delivery import Delivery
-from stockwarden.sources.feeds import landed_between, landing_cuts
-from stockwarden.sources.files import child, exists, rename
+from stockwarden.sources.files import child, exists, list_names, rename, touch_in_order, write_note
 from stockwarden.sources.schemas import Table
 from stockwarden.streaming.job import StreamJob
 
@@ -15,32 +15,46 @@ from stockwarden.streaming.job import StreamJob
 _ROWS_PER_ROW_GROUP = 50_000
 
 
-def backfill(job: StreamJob, history: Delivery, batches: int) -> None:
+def backfill(job: StreamJob, history: Delivery, days_per_batch: int) -> None:
     """Run a job over stored feeds, whose files may be in any order.
 
-    Watermarks rely on the landing order, so the rows land again in equal spans of their landing
-    time. The job is resumed from its checkpoint for each span and stopped after it. A backfill
-    that was cut short is run again with the same arguments.
+    Watermarks rely on the landing order, so each feed is sorted once into files that follow each
+    other in time. They land again in that order, `days_per_batch` at a time, which also bounds the
+    job's state; any `files_per_batch` gives the same result. The job is resumed from its checkpoint
+    for each span. A backfill that was cut short is run again with the same arguments.
     """
-    times = union_all(history.raw(table).select("landed_at") for table in job.feeds)
-    spans = list(pairwise([None, *landing_cuts(times, batches)]))
-
-    def folder(table: Table, number: int, suffix: str) -> str:
-        return child(job.landing_folder(table), f"backfill-{number}.{suffix}")
-
-    def to_land(number: int) -> list[Table]:
-        landed = {table: folder(table, number, "parquet") for table in job.feeds}
-        return [table for table, path in landed.items() if not exists(job.spark, path)]
-
-    def copy(table: Table, number: int) -> None:
-        rows = landed_between(history.raw(table), *spans[number])
-        writer = rows.write.option("parquet.block.row.count.limit", _ROWS_PER_ROW_GROUP)
-        writer.parquet(folder(table, number, "waiting"), mode="overwrite")
-
-    numbers = range(len(spans))
-    copies = [partial(copy, table, number) for number in numbers for table in to_land(number)]
-    run_together(job.spark, copies)
-    for number in numbers:
-        for table in to_land(number):
-            rename(job.spark, folder(table, number, "waiting"), folder(table, number, "parquet"))
+    if any(list_names(job.spark, job.landing_folder(table)) for table in job.feeds):
+        job.run_available()
+    sorts = [partial(_sort_into_spans, job, history, table, days_per_batch) for table in job.feeds]
+    spans = dict(zip(job.feeds, run_together(job.spark, sorts), strict=True))
+    for span in sorted(set().union(*spans.values())):
+        for table in job.feeds:
+            if span in spans[table]:
+                _land(job, table, span)
         job.run_available()
+
+
+def _waiting(job: StreamJob, table: Table, *names: str) -> str:
+    return child(job.landing, "backfill", table.name, *names)
+
+
+def _sort_into_spans(job: StreamJob, history: Delivery, table: Table, days: int) -> set[int]:
+    """Write a folder per span, unless that has been done, and name those that have yet to land."""
+    if not exists(job.spark, _waiting(job, table, "sorted")):
+        rows = history.raw(table)
+        ranged = rows.repartitionByRange("landed_at", F.xxhash64(*rows.columns))
+        spans = ranged.selectExpr("*", f"floor(unix_date({LANDING_DATE}) / {days}) AS span")
+        writer = spans.write.option("parquet.block.row.count.limit", _ROWS_PER_ROW_GROUP)
+        writer.parquet(_waiting(job, table, "spans"), mode="overwrite", partitionBy="span")
+        write_note(job.spark, _waiting(job, table, "sorted"), "")
+    names = list_names(job.spark, _waiting(job, table, "spans"))
+    return {int(name.removeprefix("span=")) for name in names if name.startswith("span=")}
+
+
+def _land(job: StreamJob, table: Table, span: int) -> None:
+    """A stream takes files by their time, and the tasks that wrote these are numbered by range."""
+    folder = _waiting(job, table, "spans", f"span={span}")
+    names = [name for name in list_names(job.spark, folder) if name.startswith("part-")]
+    names.sort(key=lambda name: int(name.split("-")[1]))
+    touch_in_order(job.spark, [child(folder, name) for name in names])
+    rename(job.spark, folder, child(job.landing_folder(table), f"backfill-{span}.parquet"))

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from stockwarden.actions import run_together
+from stockwarden.actions import cached, run_together
 from stockwarden.functions.days import LANDING_DATE, LANDING_LAG, utc_midnight
 from stockwarden.functions.parsing import is_blank
 from stockwarden.operators.rows import summarize, union_all
@@ -15,7 +15,9 @@ from stockwarden.quality.rules import DUPLICATE_KEY, RULES
 from stockwarden.quality.validation import FAILED, PASSED, fails, with_failure_reason
 from stockwarden.sources.schemas import INVENTORY
 from stockwarden.sources.stored import StoredTable
-from stockwarden.streaming.job import StreamJob, append_batch
+from stockwarden.streaming.job import StreamJob, add_counts, append_batch
+
+_IS_IDENTIFIED = f"NOT {is_blank('store_id')} AND NOT {is_blank('product_id')}"
 
 
 def landed_within(days: int) -> str:
@@ -85,14 +87,15 @@ class Deduplication(StreamJob):
 
     @property
     def set_aside(self) -> StoredTable:
-        """The reports that lack a date or an id, or that landed too early or too late."""
-        return self._table("set_aside", INVENTORY.typed_columns)
+        """The reports that lack a date or an id, or that landed too early or too late.
+
+        Here are also those of a file that came so far out of order that their days were forgotten.
+        """
+        return self._table("set_aside", INVENTORY.typed_columns, "batch_id")
 
     def writers(self) -> list[DataStreamWriter]:
         reports = self._arriving(INVENTORY)
-        identified = f"NOT {is_blank('store_id')} AND NOT {is_blank('product_id')}"
-        refused = reports.where(f"NOT ({identified} AND {landed_within(self.RESEND_DAYS)})")
-        accepted = with_day_watermark(reports.where(identified), self.RESEND_DAYS)
+        accepted = with_day_watermark(reports.where(_IS_IDENTIFIED), self.RESEND_DAYS)
         # Unlike `dropDuplicates`, an aggregate merges a flood of copies before they are shuffled.
         # A stream's clock stands still within a batch, so a report is new if it has just one time.
         seen = summarize(
@@ -100,11 +103,16 @@ class Deduplication(StreamJob):
             [*INVENTORY.columns, "day_start"],
             is_new="min(batch_time) = max(batch_time)",
         )
-        store = partial(append_batch, self.first_copies)
-        return [
-            self._batch_sink("first_copies", seen.where("is_new"), "update", store),
-            self._file_sink("set_aside", refused),
-        ]
+        new, arrivals = seen.where("is_new"), reports.selectExpr("*", "false AS is_new")
+        both = arrivals.unionByName(new.drop("day_start"), allowMissingColumns=True)
+        return [self._batch_sink("first_copies", both, "update", self._store)]
+
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        is_accepted = f"{_IS_IDENTIFIED} AND {landed_within(self.RESEND_DAYS)}"
+        is_overtaken = self._is_overtaken("first_copies", batch_id, utc_midnight("event_date"))
+        with cached(rows.where(f"is_new OR NOT ({is_accepted}) OR {is_overtaken}")) as kept:
+            append_batch(self.first_copies, kept.where("is_new"), batch_id)
+            append_batch(self.set_aside, kept.where("NOT is_new"), batch_id)
 
     def result(self) -> DataFrame:
         """The different accepted reports."""
@@ -112,7 +120,7 @@ class Deduplication(StreamJob):
 
 
 class RuleFailureCounts(StreamJob):
-    """Counts each rule's failing reports per landing day. Its state is one row per day."""
+    """Counts each rule's failing reports per landing day. The stored table is the only state."""
 
     _COLUMNS = {
         "landing_date": "date",
@@ -126,10 +134,12 @@ class RuleFailureCounts(StreamJob):
     @property
     def counts(self) -> StoredTable:
         """One row per landing day and rule."""
-        return self._table("rule_failures", self._COLUMNS)
+        return self._table("rule_failures", self._COLUMNS | {"last_batch": "bigint"})
 
     def writers(self) -> list[DataStreamWriter]:
-        checked = self._check_reports(self._arriving(INVENTORY))
+        return [self._batch_sink("rule_failures", self._arriving(INVENTORY), "append", self._count)]
+
+    def _count(self, reports: DataFrame, batch_id: int) -> None:
         per_rule = ", ".join(
             f"struct('{rule.name}' AS rule_name, '{rule.severity}' AS severity,"
             f" count_if({fails(INVENTORY, rule)}) AS failed_row_count)"
@@ -137,17 +147,15 @@ class RuleFailureCounts(StreamJob):
             if rule != DUPLICATE_KEY
         )
         days = summarize(
-            checked.selectExpr(f"{LANDING_DATE} AS landing_date", "failures"),
+            self._check_reports(reports).selectExpr(f"{LANDING_DATE} AS landing_date", "failures"),
             ["landing_date"],
             checked_rows="count(*)",
             rules=f"array({per_rule})",
         )
-        return [self._batch_sink("rule_failures", days, "complete", self._store)]
-
-    def _store(self, days: DataFrame, _batch_id: int) -> None:
-        rules = days.selectExpr("*", "inline(rules)")
-        self.counts.overwrite(rules.selectExpr("*", status("failed_row_count > 0")))
+        rules = days.selectExpr("landing_date", "checked_rows", "inline(rules)")
+        keys = ["landing_date", "rule_name", "severity"]
+        add_counts(self.counts, rules, keys, batch_id, status("failed_row_count > 0"))
 
     def result(self) -> DataFrame:
         """The checked and failing reports of every landing day and rule."""
-        return self.counts.read()
+        return self.counts.read().select(*self._COLUMNS)

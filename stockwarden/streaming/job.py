@@ -1,10 +1,10 @@
 """What all streaming jobs share: their folders, exactly-once sinks, and the ways to run them."""
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from datetime import date, timedelta
 from threading import Lock
 from typing import ClassVar
 
@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stockwarden.operators.rows import summarize
 from stockwarden.quality import validation
 from stockwarden.sources.feeds import stage
-from stockwarden.sources.files import child, make_folder
+from stockwarden.sources.files import child, make_folder, read_note
 from stockwarden.sources.schemas import INVENTORY, Columns, Table, Tables, ddl
 from stockwarden.sources.stored import StoredTable
 
@@ -97,34 +98,37 @@ class StreamJob(ABC):
     def _arriving(self, table: Table) -> DataFrame:
         return stage(self._follow(self.landing_folder(table), table.feed_columns), table)
 
-    def _landed(self, table: Table, since: date | None = None) -> DataFrame:
+    def _landed(self, table: Table) -> DataFrame:
         """The typed rows of the files that lie in the landing folder now, as a static table."""
         reader = self.spark.read.schema(ddl(table.feed_columns)).option("recursiveFileLookup", True)
-        if since:
-            reader = reader.option("modifiedAfter", f"{since}T00:00:00")
         return stage(reader.parquet(self.landing_folder(table)), table)
 
-    def _check_reports(self, reports: DataFrame) -> DataFrame:
-        """Check stock reports one by one. A stream cannot know whether a key will come again."""
-        yesterday = date.today() - timedelta(days=1)
-        probe = self._landed(INVENTORY, since=yesterday) if reports.isStreaming else reports
-        return validation.check_singly(reports, INVENTORY, self.masters, probe)
+    def _check_reports(self, batch: DataFrame) -> DataFrame:
+        """Check stock reports one by one. A stream cannot know whether a key will come again.
+
+        Each batch is planned by itself, so heavy ids are found in whichever batch they come.
+        """
+        return validation.check_singly(batch, INVENTORY, self.masters)
+
+    def _is_overtaken(self, name: str, batch_id: int, instant: str) -> str:
+        """SQL that tells whether a query's state ignores an event time as behind its watermark.
+
+        Spark judges a batch's rows by the watermark that it logged for the batch before.
+        """
+        logged = read_note(self.spark, child(self.checkpoint, name, "offsets", str(batch_id - 1)))
+        watermark = json.loads(logged.splitlines()[1])["batchWatermarkMs"] if logged else 0
+        return f"unix_micros({instant}) <= {1000 * watermark}"
 
     def _table(self, name: str, columns: Columns, *partition_columns: str) -> StoredTable:
         columns = columns | dict.fromkeys(partition_columns, "int")
         return StoredTable(self.spark, child(self.output, name), columns, partition_columns)
 
-    def _writer(self, name: str, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.option("checkpointLocation", child(self.checkpoint, name))
-
-    def _file_sink(self, name: str, rows: DataFrame) -> DataStreamWriter:
-        return self._writer(name, rows).format("parquet").option("path", child(self.output, name))
-
     def _batch_sink(
         self, name: str, rows: DataFrame, mode: str, store: Callable[[DataFrame, int], None]
     ) -> DataStreamWriter:
         """Hand every batch to `store`, which must have the same effect if a batch comes twice."""
-        return self._writer(name, rows).outputMode(mode).foreachBatch(store)
+        writer = rows.writeStream.option("checkpointLocation", child(self.checkpoint, name))
+        return writer.outputMode(mode).foreachBatch(store)
 
 
 @contextmanager
@@ -150,3 +154,20 @@ def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
     Rows that land together are mostly of one month, so they are written without a shuffle.
     """
     table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), arranged=True)
+
+
+def add_counts(
+    table: StoredTable, counts: DataFrame, keys: Sequence[str], batch_id: int, *derived: str
+) -> None:
+    """Add a batch's counts, one row per key, to a table's, and work out `derived` columns anew.
+
+    Each stored row notes the `last_batch` that it includes, so a repeated batch adds nothing.
+    """
+    sums = {name: f"sum({name})" for name in counts.columns if name not in keys}
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        unseen = new.join(stored.where(f"last_batch >= {batch_id}"), list(keys), "left_anti")
+        both = stored.select(*new.columns).unionByName(unseen)
+        return summarize(both, keys, **sums, last_batch="max(last_batch)").selectExpr("*", *derived)
+
+    table.merge(counts.selectExpr("*", f"{batch_id}L AS last_batch"), combine)

@@ -1,6 +1,7 @@
 """Match shipments to their orders while both feeds land, whichever comes first."""
 
 from datetime import UTC, datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ MATCH_WINDOW = timedelta(days=30)
 
 _LANDING_DISORDER = "1 day"
 _END_OF_TIME = datetime(9000, 1, 1, tzinfo=UTC)
+_ARRIVAL_COLUMNS = {"feed": "string"} | ORDERS.typed_columns | SHIPMENTS.typed_columns
 
 # Spark adds intervals in local days, so the range that expires state has a day to spare and the
 # exact window is compared in microseconds.
@@ -66,19 +68,36 @@ class ShipmentMatching(StreamJob):
         self.advance_clock(_END_OF_TIME)
         self.run_available(flush=True)
 
+    @property
+    def overtaken(self) -> StoredTable:
+        """The rows of either `feed` whose file came so far out of order that none could match."""
+        return self._table("overtaken", _ARRIVAL_COLUMNS, "batch_id")
+
     def writers(self) -> list[DataStreamWriter]:
-        busy_in_orders, busy_in_shipments = self._busy_ids()
-        shipped = self._timed(self._shipments(busy_in_orders, busy_in_shipments)).alias("shipped")
-        ordered = self._timed(self._orders(busy_in_orders, busy_in_shipments)).alias("ordered")
-        pairs = shipped.join(ordered, F.expr(_IS_MATCH), "left").selectExpr(
+        orders, shipments = self._arriving(ORDERS), self._arriving(SHIPMENTS)
+        shown = [name for name in self._COLUMNS if name in SHIPMENTS.columns]
+        # Without an order id a shipment can never match, so it is reported at once.
+        nameless = shipments.where(is_blank("po_id")).selectExpr(*shown, "false AS matched")
+        orders, shipments = (rows.where(f"NOT {is_blank('po_id')}") for rows in (orders, shipments))
+
+        busy = self._busy_ids()
+        shipped = self._timed(_salted_shipments(shipments.select(*shown, "landed_at"), *busy))
+        ordered = self._timed(_salted_orders(orders, *busy))
+        joined = shipped.alias("shipped").join(ordered.alias("ordered"), F.expr(_IS_MATCH), "left")
+        pairs = joined.selectExpr(
             "shipped.*",
             "ordered.po_id IS NOT NULL AS matched",
             "order_qty",
             "expected_delivery_date",
             "datediff(received_date, expected_delivery_date) AS computed_delay_days",
         )
-        store = self._store if busy_in_orders.isEmpty() else self._store_without_copies
-        return [self._batch_sink("matches", pairs, "append", store)]
+        arrivals = _stacked(
+            orders.withColumn("feed", F.lit(ORDERS.name)),
+            shipments.withColumn("feed", F.lit(SHIPMENTS.name)),
+        ).select(F.struct(*_ARRIVAL_COLUMNS).alias("arrival"))
+        rows = _stacked(pairs.drop("landed_at"), nameless, arrivals)
+        store = partial(self._store, has_copies=not busy[0].isEmpty())
+        return [self._batch_sink("matches", rows, "append", store)]
 
     def result(self) -> DataFrame:
         """The matched and the unmatched shipments."""
@@ -100,18 +119,6 @@ class ShipmentMatching(StreamJob):
             stored.overwrite(found)
         return [stored.read().where(f"feed = '{feed.name}'").drop("feed") for feed in self.feeds]
 
-    def _shipments(self, busy_in_orders: DataFrame, busy_in_shipments: DataFrame) -> DataFrame:
-        shown = [name for name in self._COLUMNS if name in SHIPMENTS.columns]
-        rows = self._arriving(SHIPMENTS).select(*shown, "landed_at")
-        rows = spread(rows, busy_in_shipments, ORDERS.key, "shipment_salt")
-        rows = replicate(rows, busy_in_orders, ORDERS.key, "order_salt")
-        return with_salts(rows, busy_in_orders, ORDERS.key).withColumnRenamed("_salts", "parts")
-
-    def _orders(self, busy_in_orders: DataFrame, busy_in_shipments: DataFrame) -> DataFrame:
-        rows = self._arriving(ORDERS).where(f"NOT {is_blank('po_id')}")
-        rows = spread(rows, busy_in_orders, ORDERS.key, "order_salt")
-        return replicate(rows, busy_in_shipments, ORDERS.key, "shipment_salt")
-
     @property
     def _clock(self) -> StoredTable:
         return StoredTable(self.spark, child(self.checkpoint, "clock"), {"landed_at": "timestamp"})
@@ -128,19 +135,43 @@ class ShipmentMatching(StreamJob):
             .withWatermark("landed_at", _LANDING_DISORDER)
         )
 
-    def _store(self, pairs: DataFrame, batch_id: int) -> None:
+    def _store(self, rows: DataFrame, batch_id: int, has_copies: bool) -> None:
+        is_overtaken = self._is_overtaken("matches", batch_id, "arrival.landed_at")
         # Filtered any earlier, the ticks would be optimised away before they move the watermark.
-        append_batch(self.matches, pairs.where("NOT is_tick"), batch_id)
+        is_result = "arrival IS NULL AND is_tick IS NOT TRUE"
+        with cached(rows.where(f"{is_result} OR {is_overtaken}")) as kept:
+            pairs = kept.where(is_result)
+            append_batch(self.matches, _without_copies(pairs) if has_copies else pairs, batch_id)
+            append_batch(self.overtaken, kept.where(is_overtaken).select("arrival.*"), batch_id)
 
-    def _store_without_copies(self, pairs: DataFrame, batch_id: int) -> None:
-        """Report a copied shipment as unmatched once, and only if no part had an order for it.
 
-        All copies expire in the same batch.
-        """
-        with cached(pairs):
-            is_copy_missed = F.expr("NOT matched AND parts IS NOT NULL")
-            missed, moment = pairs.where(is_copy_missed), ["po_id", "micros"]
-            verdicts = summarize(missed, moment, by_all="count(DISTINCT order_salt) = max(parts)")
-            first_copies = missed.where("order_salt = 0")
-            unmatched = lookup(first_copies, verdicts.where("by_all"), moment, "left_semi")
-            self._store(pairs.where(~is_copy_missed).unionByName(unmatched), batch_id)
+def _stacked(*frames: DataFrame) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
+def _salted_shipments(
+    rows: DataFrame, busy_in_orders: DataFrame, busy_in_shipments: DataFrame
+) -> DataFrame:
+    rows = spread(rows, busy_in_shipments, ORDERS.key, "shipment_salt")
+    rows = replicate(rows, busy_in_orders, ORDERS.key, "order_salt")
+    return with_salts(rows, busy_in_orders, ORDERS.key).withColumnRenamed("_salts", "parts")
+
+
+def _salted_orders(
+    rows: DataFrame, busy_in_orders: DataFrame, busy_in_shipments: DataFrame
+) -> DataFrame:
+    rows = spread(rows, busy_in_orders, ORDERS.key, "order_salt")
+    return replicate(rows, busy_in_shipments, ORDERS.key, "shipment_salt")
+
+
+def _without_copies(pairs: DataFrame) -> DataFrame:
+    """Report a copied shipment as unmatched once, and only if no part had an order for it.
+
+    All copies expire in the same batch.
+    """
+    is_copy_missed = F.expr("NOT matched AND parts IS NOT NULL")
+    missed, moment = pairs.where(is_copy_missed), ["po_id", "micros"]
+    verdicts = summarize(missed, moment, by_all="count(DISTINCT order_salt) = max(parts)")
+    first_copies = missed.where("order_salt = 0")
+    unmatched = lookup(first_copies, verdicts.where("by_all"), moment, "left_semi")
+    return pairs.where(~is_copy_missed).unionByName(unmatched)

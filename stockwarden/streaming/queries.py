@@ -15,10 +15,12 @@ from stockwarden.sources.scratch import new_folder, temporary_folder
 from stockwarden.streaming.backfill import backfill
 from stockwarden.streaming.intake import Deduplication, Routing, RuleFailureCounts
 from stockwarden.streaming.job import StreamJob
-from stockwarden.streaming.matching import ShipmentMatching
+from stockwarden.streaming.matching import MATCH_WINDOW, ShipmentMatching
 from stockwarden.streaming.stock import CurrentStock, DailyStockouts
 
-BATCHES = 3
+# A job that holds rows takes no more days at once than it remembers anyway. Others take a quarter.
+DAYS_PER_BATCH = {Deduplication: Deduplication.RESEND_DAYS, ShipmentMatching: MATCH_WINDOW.days}
+DAYS_WITHOUT_STATE = 92
 
 Job = TypeVar("Job", bound=StreamJob)
 
@@ -29,7 +31,7 @@ def _backfilled(kind: type[Job], spark: SparkSession, data_dir: str) -> Iterator
     output, checkpoint = child(home, "output"), child(home, "checkpoint")
     with temporary_folder(spark, "landing") as landing:
         job = kind(spark, landing, output, checkpoint, masters=history.curated)
-        backfill(job, history, BATCHES)
+        backfill(job, history, DAYS_PER_BATCH.get(kind, DAYS_WITHOUT_STATE))
         yield job
 
 

@@ -1,30 +1,29 @@
 """Tables of stockout rates and current stock that are kept up to date as reports land."""
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from stockwarden.actions import run_together
 from stockwarden.functions.days import LANDING_LAG
-from stockwarden.operators.rows import greatest_row, summarize
+from stockwarden.operators.rows import greatest_row, summarize, union_all
 from stockwarden.quality.routing import with_month
 from stockwarden.quality.validation import PASSED
 from stockwarden.sources.masters import reorder_terms
 from stockwarden.sources.schemas import INVENTORY, PAIR, PRODUCTS
 from stockwarden.sources.stored import StoredTable
-from stockwarden.streaming.intake import landed_within, with_day_watermark
-from stockwarden.streaming.job import StreamJob
-
-
-def _keep_greatest(table: StoredTable, rows: DataFrame, keys: list[str], by: list[str]) -> None:
-    """Upsert rows that win by being greater, so that an old or repeated batch changes nothing."""
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return greatest_row(stored.unionByName(new), keys, first_by=by)
-
-    table.merge(rows.select(*table.columns), combine)
+from stockwarden.streaming.intake import landed_within
+from stockwarden.streaming.job import StreamJob, add_counts, append_batch
 
 
 class DailyStockouts(StreamJob):
-    """Keeps each store's daily stockout rate, and forgets days that can no longer change."""
+    """Keeps each store's daily stockout rate by adding every batch's counts to the stored ones.
+
+    Nothing is held between batches, so files may come in any order. A day can change only for
+    `LATE_DAYS`, and a month whose days are all closed is never read again.
+    """
 
     LATE_DAYS = 7
 
@@ -39,73 +38,86 @@ class DailyStockouts(StreamJob):
     @property
     def rates(self) -> StoredTable:
         """One row per day and store, by month."""
-        return self._table("daily_stockouts", self._COLUMNS, "year", "month")
+        columns = self._COLUMNS | {"last_batch": "bigint"}
+        return self._table("daily_stockouts", columns, "year", "month")
 
     @property
     def untimely(self) -> StoredTable:
         """The reports that landed too late or before their own day."""
-        return self._table("untimely", INVENTORY.typed_columns)
+        return self._table("untimely", INVENTORY.typed_columns, "batch_id")
 
     def writers(self) -> list[DataStreamWriter]:
         reports = self._arriving(INVENTORY)
-        untimely = reports.where(f"event_date IS NOT NULL AND NOT {landed_within(self.LATE_DAYS)}")
-        totals = summarize(
-            with_day_watermark(self._check_reports(reports).where(PASSED), self.LATE_DAYS),
-            ["day_start", "event_date", "store_id"],
+        return [self._batch_sink("daily_stockouts", reports, "append", self._count)]
+
+    def _count(self, reports: DataFrame, batch_id: int) -> None:
+        is_timely = landed_within(self.LATE_DAYS)
+        keys = ["year", "month", "event_date", "store_id"]
+        counts = summarize(
+            with_month(self._check_reports(reports.where(is_timely)).where(PASSED), INVENTORY),
+            keys,
             total_records="count(*)",
             stockout_records="count_if(stockout_flag)",
-            stockout_rate="count_if(stockout_flag) / count(*)",
         )
-        return [
-            self._batch_sink("daily_stockouts", totals, "update", self._store),
-            self._file_sink("untimely", untimely),
+        rate = "stockout_records / total_records AS stockout_rate"
+        untimely = reports.where(f"event_date IS NOT NULL AND NOT {is_timely}")
+        writes = [
+            partial(add_counts, self.rates, counts, keys, batch_id, rate),
+            partial(append_batch, self.untimely, untimely, batch_id),
         ]
-
-    def _store(self, totals: DataFrame, _batch_id: int) -> None:
-        by_month = with_month(totals, INVENTORY)
-        _keep_greatest(self.rates, by_month, ["event_date", "store_id"], by=["total_records"])
+        run_together(reports.sparkSession, writes)
 
     def result(self) -> DataFrame:
         """The stockout rate of every day and store."""
         return self.rates.read().select(*self._COLUMNS)
 
 
+@dataclass(frozen=True)
 class CurrentStock(StreamJob):
     """Keeps the newest valid report of each store and product, flagged if it needs reordering.
 
-    The stored table is the only state, so reports may land in any order and are never too late.
+    A batch writes only its own winners, to one of `compact_every` slots, and the batch that fills
+    the last slot merges them all into the table of `buckets`. Readers take the newest of both. The
+    greatest report always wins, so old slots, repeated batches and late reports do no harm. Both
+    numbers are part of the stored layout and must stay the same.
     """
 
-    # A batch rewrites only the buckets of the stores that it holds. This is part of the layout.
-    STORE_BUCKETS = 16
+    compact_every: int = 24
+    buckets: int = 16
 
     _COLUMNS = INVENTORY.typed_columns | {"reorder_level": "double", "needs_reorder": "boolean"}
 
     @property
     def stock(self) -> StoredTable:
-        """One report per store and product."""
-        return self._table("current_stock", self._COLUMNS, "store_bucket")
+        """One report per store and product, as of the last compaction."""
+        return self._table("current_stock", self._COLUMNS, "bucket")
+
+    @property
+    def recent(self) -> StoredTable:
+        """The winners of each of the latest batches."""
+        return self._table("recent_stock", self._COLUMNS, "slot")
 
     def writers(self) -> list[DataStreamWriter]:
         return [self._batch_sink("current_stock", self._arriving(INVENTORY), "append", self._store)]
 
-    def _store(self, reports: DataFrame, _batch_id: int) -> None:
-        recency = ["event_date", "landed_at"]
+    def _store(self, reports: DataFrame, batch_id: int) -> None:
         usable = self._check_reports(reports).where(
             f"{PASSED} AND inventory_on_hand IS NOT NULL AND {LANDING_LAG} >= 0"
         )
-        newest = (
-            greatest_row(usable, PAIR, first_by=recency)
-            .join(reorder_terms(self.masters(PRODUCTS)), "product_id", "left")
-            .selectExpr(
-                "*",
-                "inventory_on_hand <= reorder_level AS needs_reorder",
-                f"int(pmod(xxhash64(store_id), {self.STORE_BUCKETS})) AS store_bucket",
-            )
-        )
-        _keep_greatest(self.stock, newest, list(PAIR), by=recency)
+        slot, terms = batch_id % self.compact_every, reorder_terms(self.masters(PRODUCTS))
+        marks = ["inventory_on_hand <= reorder_level AS needs_reorder", f"{slot} AS slot"]
+        winners = _newest(usable).join(terms, "product_id", "left").selectExpr("*", *marks)
+        self.recent.replace_partitions(winners, arranged=True)
+        if slot == self.compact_every - 1:
+            bucket = f"int(pmod(xxhash64(store_id, product_id), {self.buckets})) AS bucket"
+            self.stock.merge(self.recent.read().selectExpr(*self._COLUMNS, bucket), _newest)
 
     def result(self) -> DataFrame:
         """Each store and product's latest stock against its reorder level."""
+        parts = (stored.read().select(*self._COLUMNS) for stored in (self.stock, self.recent))
         levels = ["inventory_on_hand", "available_stock", "reorder_level", "needs_reorder"]
-        return self.stock.read().select(*PAIR, "event_date", *levels)
+        return _newest(*parts).select(*PAIR, "event_date", *levels)
+
+
+def _newest(*reports: DataFrame) -> DataFrame:
+    return greatest_row(union_all(reports), PAIR, first_by=["event_date", "landed_at"])

@@ -1,18 +1,21 @@
 """Streaming jobs survive a stop within a batch, keep side outputs, and forget old state."""
 
 import itertools
+from collections import Counter
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from stockwarden.operators import skew
+from stockwarden.quality.delivery import Delivery
 from stockwarden.streaming.backfill import backfill
 from stockwarden.streaming.intake import Deduplication, Routing, RuleFailureCounts
 from stockwarden.streaming.matching import ShipmentMatching
 from stockwarden.streaming.stock import CurrentStock, DailyStockouts
 from tests.feeds import landed, order, report, shipment, write_feed
-from tests.helpers import stopping_at, values
+from tests.helpers import data_files, stopping_at, values
 
 _FILE_NUMBERS = itertools.count()
 
@@ -61,11 +64,48 @@ def test_a_backfill_lands_rows_in_order_and_can_be_run_again(new_job, deliver):
     days = ["2024-03-21", "2024-03-01", "2024-03-11"]
     job, history = new_job(Routing), deliver(inventory_daily=[_sent(day, day) for day in days])
     with stopping_at(job.curated.path), pytest.raises(StreamingQueryException):
-        backfill(job, history, batches=3)
-    backfill(job, history, batches=3)
+        backfill(job, history, days_per_batch=10)
+    backfill(job, history, days_per_batch=10)
     assert values(job.curated.read(), "batch_id", "day(event_date)") == [(0, 1), (1, 11), (2, 21)]
 
 
+@pytest.mark.parametrize("kind", [Deduplication, DailyStockouts, ShipmentMatching])
+def test_a_backfill_file_by_file_loses_no_row(spark, raw_zone, tmp_path, kind):
+    days = [str(date(2024, 1, 1) + timedelta(days=number * 77 % 180)) for number in range(180)]
+    folder = raw_zone(
+        inventory_daily=[_sent(day, day) for day in days],
+        purchase_orders=[order(day, landed_at=landed(day)) for day in days],
+        shipments=[shipment(day, day, landed_at=landed(day, 99)) for day in days],
+    )
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    history = Delivery.from_parquet(session, folder)
+    folders = [str(tmp_path / name) for name in ("landing", "output", "checkpoint")]
+    job = kind(session, *folders, history.typed, files_per_batch=1)
+    backfill(job, history, days_per_batch=1000)
+    assert len(data_files(job.landing)) == 4 * len(job.feeds)
+    assert job.result().dropna().count() == job.result().count() == 180
+
+
+def test_a_backfill_holds_no_more_than_its_window_and_one_batch(new_job, deliver):
+    days = [str(date(2024, 1, 1) + timedelta(days=number)) for number in range(55)]
+    job = new_job(Deduplication)
+    backfill(job, deliver(inventory_daily=[_sent(day, day) for day in days]), days_per_batch=14)
+    last_batch = max(values(job.first_copies.read(), "batch_id"))
+    held = [_state(job, "first_copies", batchId=batch).count() for batch in (2, last_batch)]
+    assert max(held) <= 17 + 14 and job.result().count() == 55
+
+
+def test_rows_that_the_watermark_has_overtaken_go_to_the_side(new_job):
+    job = new_job(Deduplication)
+    for day in ("2024-06-01", "2024-01-01", "2024-05-16", "2024-05-17"):
+        _land(job, [_sent(day, day)])
+        job.run_available()
+    assert values(job.result(), "string(event_date)") == ["2024-01-01", "2024-05-17", "2024-06-01"]
+    assert values(job.set_aside.read(), "string(event_date)") == ["2024-05-16"]
+
+
 def test_only_first_copies_pass_and_old_ones_are_forgotten(new_job):
     job = new_job(Deduplication)
     _land(job, [_sent("2024-03-01", "2024-03-02")] * 3 + [_sent("2031-01-01", "2024-03-02")])
@@ -102,17 +142,19 @@ def test_a_future_date_makes_no_report_late_and_closed_days_are_forgotten(new_jo
     job.run_available(flush=True)
     _land(job, [_sent("2024-03-01", "2024-03-08", sold=10), _sent("2024-03-01", "2024-03-09")])
     _fail_and_resume(job, job.rates, "part")
+    march = data_files(job.rates.path)
     _land(job, [_sent("2024-04-01", "2024-04-02")])
     job.run_available(flush=True)
 
     rates = values(job.result(), "string(event_date)", "total_records", "stockout_rate")
     assert rates == [("2024-03-01", 2, 0.5), ("2024-03-08", 1, 0), ("2024-04-01", 1, 0)]
     assert values(job.untimely.read(), "string(event_date)") == ["2024-03-01", "2031-01-01"]
-    assert values(_state(job, "daily_stockouts"), "string(key.event_date)") == ["2024-04-01"]
+    assert march < data_files(job.rates.path)
+    assert not Path(job.checkpoint, "daily_stockouts", "state").exists()
 
 
 def test_a_late_report_never_replaces_newer_stock(new_job):
-    job = new_job(CurrentStock)
+    job = new_job(CurrentStock, compact_every=2)
     _land(job, [_sent("2024-03-05", "2024-03-06", product=item) for item in ("P1", "P2")])
     job.run_available()
     older, newer = _sent("2024-03-04", "2024-03-09"), _sent("2024-03-08", "2024-03-09", stock=5)
@@ -121,6 +163,12 @@ def test_a_late_report_never_replaces_newer_stock(new_job):
     stock = values(job.result(), "product_id", "string(event_date)", "needs_reorder")
     assert stock == [("P1", "2024-03-08", True), ("P2", "2024-03-05", False)]
 
+    compacted = data_files(job.stock.path)
+    _land(job, [_sent("2024-03-09", "2024-03-10")])
+    job.run_available()
+    assert values(job.result(), "product_id", "day(event_date)") == [("P1", 9), ("P2", 5)]
+    assert data_files(job.stock.path) == compacted
+
 
 def test_a_shipment_waits_for_its_order_until_the_window_has_passed(new_job, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
@@ -129,13 +177,17 @@ def test_a_shipment_waits_for_its_order_until_the_window_has_passed(new_job, mon
     _land(job, [shipment("early", "O1", **sent)] * 1000, "shipments")
     _land(job, [shipment("too early", "O2", **sent), shipment("blank", " ", **sent)], "shipments")
     job.run_available(flush=True)
-    assert job.result().isEmpty()
+    assert values(job.result(), "shipment_id", "matched") == [("blank", False)]
+    assert _state(job, "matches", joinSide="left").where("value.po_id = ' '").isEmpty()
 
     in_time, too_late = {"landed_at": landed("2024-03-31")}, {"landed_at": landed("2024-03-31", 4)}
     orders = [order("O1", **in_time), order(" ", **in_time), order("O2", **too_late)]
     _land(job, orders, "purchase_orders")
     _fail_and_resume(job, job.matches)
-    assert values(job.result(), "shipment_id", "matched") == [("early", True)] * 1000
+    assert Counter(values(job.result(), "shipment_id", "matched")) == {
+        ("blank", False): 1,
+        ("early", True): 1000,
+    }
 
     job.advance_clock(landed("2024-06-01"))
     job.run_available(flush=True)
@@ -143,6 +195,11 @@ def test_a_shipment_waits_for_its_order_until_the_window_has_passed(new_job, mon
     for side in ("left", "right"):
         assert _state(job, "matches", joinSide=side).where("value.po_id <> ''").isEmpty()
 
+    _land(job, [shipment("forgotten", "O1", **sent)], "shipments")
+    job.run_available()
+    assert values(job.overtaken.read(), "feed", "shipment_id") == [("shipments", "forgotten")]
+    assert job.result().count() == 1002
+
 
 def test_an_order_id_that_is_split_over_tasks_reports_each_shipment_once(new_job, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
