@@ -16,6 +16,7 @@ from stockwarden.named_queries import named_queries
 from stockwarden.quality.delivery import Delivery
 from stockwarden.quality.preflight import IntegrityError
 from stockwarden.run import Run
+from stockwarden.sources.csv_files import MissingColumns
 from stockwarden.sources.files import child
 from stockwarden.sources.lake import Lake
 from stockwarden.sources.schemas import INVENTORY
@@ -25,6 +26,7 @@ log = logging.getLogger(__name__)
 
 COMMANDS = (
     commands.prepare,
+    commands.load_exports,
     commands.check,
     commands.load,
     commands.record_history,
@@ -32,6 +34,10 @@ COMMANDS = (
     commands.upsert_inventory,
     commands.upsert_products,
     commands.replay,
+    commands.compact,
+    commands.reconcile,
+    commands.monitor,
+    commands.drill,
     commands.publish,
     commands.dashboards,
     commands.stream,
@@ -41,8 +47,10 @@ COMMANDS = (
 _ZONE_FOLDERS = {"curated": "curated", "quarantine": "quarantine", "results": "quality"}
 
 
-def _query_option(text: str) -> tuple[str, int | date]:
+def _query_option(text: str) -> tuple[str, int | float | date]:
     name, _, value = text.partition("=")
+    if "." in value:
+        return name, float(value)
     return name, int(value) if value.isdigit() else date.fromisoformat(value)
 
 
@@ -52,10 +60,6 @@ _OPTIONS: dict[str, dict[str, dict]] = {
         "--input": {"required": True, "help": "folder of the <table>.csv or <table>.parquet files"},
         "--format": {"choices": ("csv", "parquet"), "default": "csv", "help": "default: csv"},
         "--inventory-file": {"help": "file in the input folder to take the stock reports from"},
-        "--single-line": {
-            "action": "store_true",
-            "help": "promise that no CSV value holds a line break, so that large files are split",
-        },
     },
     "lake": {
         "--lake": {"help": "folder of the zones that are not given a path of their own"},
@@ -65,6 +69,17 @@ _OPTIONS: dict[str, dict[str, dict]] = {
     "exports": {"--exports": {"required": True, "help": "the tills' CSV files: a folder or glob"}},
     "output": {"--output": {"required": True, "help": "folder to write to"}},
     "increments": {"--increments": {"type": int, "default": 1, "help": "steps to catch up in"}},
+    "feeds": {
+        "--feeds": {
+            "choices": tuple(commands.INCREMENTAL_FEEDS),
+            "default": "inventory",
+            "help": "orders come with their shipments; default: inventory",
+        }
+    },
+    "target_mib": {"--target-mib": {"type": int, "default": 128, "help": "file size to aim at"}},
+    "run_day": {"--run-day": {"type": date.fromisoformat, "required": True, "help": "today"}},
+    "rate": {"--rate": {"type": float, "default": 0.02, "help": "share of the rows to spoil"}},
+    "seed": {"--seed": {"type": int, "default": 0, "help": "decides which rows are drawn"}},
     "prefix": {"--prefix": {"default": "retail", "help": "start of the two database names"}},
     "as_of": {"--as-of": {"type": date.fromisoformat, "help": "fixed day to judge freshness by"}},
     "job": {"job": {"choices": tuple(commands.STREAM_JOBS)}},
@@ -116,7 +131,7 @@ def _delivery(spark: SparkSession, args: argparse.Namespace) -> Delivery:
     inventory_file = args.inventory_file or f"{INVENTORY.name}.{args.format}"
     if args.format == "parquet":
         return Delivery.from_parquet(spark, args.input, inventory_file.removesuffix(".parquet"))
-    return Delivery.from_csv(spark, args.input, inventory_file, line_breaks=not args.single_line)
+    return Delivery.from_csv(spark, args.input, inventory_file)
 
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
@@ -140,7 +155,7 @@ def run_command(spark: SparkSession, args: argparse.Namespace) -> int:
     }
     try:
         args.command(**arguments)
-    except IntegrityError as breaches:
+    except (IntegrityError, MissingColumns) as breaches:
         log.error("%s", breaches)
         return 1
     return 0

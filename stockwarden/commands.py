@@ -9,26 +9,41 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from stockwarden.named_queries import named_queries
-from stockwarden.plans import corrections
+from stockwarden.operators.rows import summarize
+from stockwarden.plans import compaction, control_totals, corrections
+from stockwarden.plans.drill import run_drill
 from stockwarden.plans.incremental import IncrementalLoad
-from stockwarden.plans.load import run_load
-from stockwarden.plans.prepare import prepare_sources
+from stockwarden.plans.load import load_masters, run_load, write_results
+from stockwarden.plans.monitor import write_quality_report
+from stockwarden.plans.prepare import prepare_and_load, prepare_sources
 from stockwarden.plans.publish import publish_views, refresh_dashboards
 from stockwarden.plans.replay import replay_quarantine
 from stockwarden.quality import history, preflight
 from stockwarden.quality.curated import Curated
 from stockwarden.quality.delivery import Delivery
+from stockwarden.quality.results import quarantine_reason_counts
 from stockwarden.run import Run
 from stockwarden.sources.catalog import Catalog
 from stockwarden.sources.feeds import read_export_files
+from stockwarden.sources.files import child
 from stockwarden.sources.lake import Lake
-from stockwarden.sources.schemas import INVENTORY, PRODUCT_UPDATES, PRODUCTS, SUPPLIERS
+from stockwarden.sources.schemas import (
+    FACTS,
+    INVENTORY,
+    ORDERS,
+    PRODUCT_UPDATES,
+    PRODUCTS,
+    SHIPMENTS,
+    SUPPLIERS,
+)
 from stockwarden.streaming.intake import Deduplication, Routing, RuleFailureCounts
 from stockwarden.streaming.matching import ShipmentMatching
 from stockwarden.streaming.stock import CurrentStock, DailyStockouts
 
 log = logging.getLogger(__name__)
 
+INCREMENTAL_FEEDS = {"inventory": (INVENTORY,), "orders": (ORDERS, SHIPMENTS), "all": FACTS}
+
 STREAM_JOBS = {
     "routing": Routing,
     "dedup": Deduplication,
@@ -44,11 +59,18 @@ def prepare(spark: SparkSession, delivery: Delivery, exports: str, output: str)
 
     Of the delivery, only the products and suppliers are read.
     """
+    delivery.require_apart_from(output)
     lines = read_export_files(spark, exports)
     summary = prepare_sources(lines, delivery.typed(PRODUCTS), delivery.typed(SUPPLIERS), output)
     log.info("Prepared %s: %s", output, summary.first().asDict())
 
 
+def load_exports(delivery: Delivery, exports: str, output: str, lake: Lake, run: Run) -> None:
+    """Prepare the tills' export files in the output folder, and load those files."""
+    delivery.require_apart_from(output)
+    prepare_and_load(read_export_files(lake.spark, exports), delivery.typed, output, lake, run)
+
+
 def check(delivery: Delivery) -> None:
     """Fail unless a delivery has unique ids, intact references and possible quantities."""
     preflight.require_passed(
@@ -74,9 +96,41 @@ def record_history(lake: Lake) -> None:
         log.warning("Quality alert: %s", alert.asDict())
 
 
-def load_new(delivery: Delivery, lake: Lake, run: Run, increments: int) -> None:
-    """Load the stock reports that have landed since the last time."""
-    IncrementalLoad(lake).catch_up(delivery, run, increments)
+def load_new(delivery: Delivery, lake: Lake, run: Run, feeds: str, increments: int) -> None:
+    """Load the rows that have landed since the last time.
+
+    The master tables are replaced, and the quality results then cover all that quarantine holds.
+    """
+    IncrementalLoad(lake, INCREMENTAL_FEEDS[feeds]).catch_up(delivery, run, increments)
+    load_masters(delivery, lake)
+    write_results(quarantine_reason_counts(lake), lake, run)
+
+
+def compact(lake: Lake, target_mib: int) -> None:
+    """Merge the small files in the months of the curated fact tables."""
+    for table in FACTS:
+        months = compaction.compact(lake.curated(table), target_mib * 2**20)
+        log.info("Compacted %d months of %s", len(months), table.name)
+
+
+def reconcile(delivery: Delivery, lake: Lake, output: str) -> None:
+    """Count by month the delivered fact rows that the lake holds, lacks, or holds besides."""
+    for table in FACTS:
+        counts = control_totals.reconcile(lake, delivery.typed(table), table)
+        counts.write.parquet(child(output, f"reconciled_{table.name}"), mode="overwrite")
+
+
+def monitor(lake: Lake, output: str) -> None:
+    """Write the lake's quality report: status, trend, alerts, quarantine and pass rates."""
+    write_quality_report(lake, output).show(truncate=False)
+
+
+def drill(lake: Lake, output: str, run_day: date, rate: float, seed: int) -> None:
+    """Spoil a copy of the curated stock reports, and count the faults that the rules catch."""
+    tables = Curated.of_lake(lake)
+    faults = run_drill(tables.inventory, tables.rows, output, run_day, rate, seed)
+    caught = "count_if(failure_reason <> '')"
+    summarize(faults, ["issue"], spoiled="count(*)", caught=caught).show(truncate=False)
 
 
 def upsert_inventory(delivery: Delivery, lake: Lake, run: Run) -> None:
@@ -96,7 +150,9 @@ def replay(lake: Lake, run: Run) -> None:
 
 def publish(lake: Lake, prefix: str, as_of: date | None) -> None:
     """Register the lake's tables in the catalog and create the reporting views over them."""
-    publish_views(Catalog(lake, prefix), as_of)
+    definitions = publish_views(Catalog(lake, prefix), as_of)
+    if lake.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("This catalog ends with its session. To restore it, run %s", definitions)
 
 
 def dashboards(lake: Lake, run: Run, output: str) -> None:

@@ -1,14 +1,27 @@
 """Totals read back from a lake's folders, for reconciling a load with its input."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 
 from stockwarden.operators.rows import summarize, union_all
+from stockwarden.quality.routing import with_month
 from stockwarden.quality.rules import DUPLICATE_KEY
 from stockwarden.quality.validation import reason_names
 from stockwarden.sources.lake import Lake
-from stockwarden.sources.schemas import FACTS, INVENTORY, MASTERS, ORDERS, SHIPMENTS
+from stockwarden.sources.schemas import FACTS, INVENTORY, MASTERS, ORDERS, SHIPMENTS, Table
+from stockwarden.sources.stored import StoredTable
 
 _MAIN_QUANTITY = {INVENTORY: "units_sold", ORDERS: "order_qty", SHIPMENTS: "quantity_received"}
+_NO_REASON = "'' AS failure_reason"
+
+
+def _folders(lake: Lake) -> Iterator[tuple[Table, list[str], StoredTable]]:
+    """Each table in each of its zones, with SQL for the `table_name` and the `zone`."""
+    zones = (("curated", lake.curated, FACTS + MASTERS), ("quarantine", lake.quarantine, FACTS))
+    for zone, stored, tables in zones:
+        for table in tables:
+            yield table, [f"'{table.name}' AS table_name", f"'{zone}' AS zone"], stored(table)
 
 
 def per_table(lake: Lake) -> DataFrame:
@@ -27,13 +40,39 @@ def per_table(lake: Lake) -> DataFrame:
     )
 
 
-def per_month(lake: Lake) -> DataFrame:
-    """Count the stored fact rows and sum their main quantity, by table, zone and month."""
-    keys = ["table_name", "zone", "year", "month"]
+def per_reason(lake: Lake) -> DataFrame:
+    """Count the stored rows of all six tables by zone and failure reason."""
+    rows = union_all(
+        stored.read().selectExpr(*names, "failure_reason" if table in FACTS else _NO_REASON)
+        for table, names, stored in _folders(lake)
+    )
+    return summarize(rows, rows.columns, row_count="count(*)")
+
+
+def per_column(lake: Lake) -> DataFrame:
+    """For each delivered column in each zone, count the values and sum their lengths or amounts."""
+
+    def totals(name: str, kind: str) -> str:
+        length = f"sum(length({name}))" if kind == "string" else "bigint(NULL)"
+        amount = f"sum({name})" if kind == "double" else "double(NULL)"
+        return f"""struct('{name}' AS column_name, count({name}) AS filled_rows,
+            {length} AS text_length, {amount} AS number_sum)"""
+
+    def of_folder(table: Table, names: list[str], stored: StoredTable) -> DataFrame:
+        delivered = table.columns | dict.fromkeys(stored.optional, "string")
+        listed = ", ".join(totals(*column) for column in delivered.items())
+        return stored.read().selectExpr(f"array({listed}) AS it").selectExpr(*names, "inline(it)")
+
+    return union_all(of_folder(*folder) for folder in _folders(lake))
+
+
+def per_month(lake: Lake, *more: str) -> DataFrame:
+    """Count the stored fact rows and sum their main quantity, by table, zone, month and `more`."""
+    keys = ["table_name", "zone", "year", "month", *more]
     rows = union_all(
         stored(table)
         .read()
-        .selectExpr(f"'{table.name}'", f"'{zone}'", *table.month_columns, quantity)
+        .selectExpr(f"'{table.name}'", f"'{zone}'", *table.month_columns, *more, quantity)
         .toDF(*keys, "quantity")
         for table, quantity in _MAIN_QUANTITY.items()
         for zone, stored in (("curated", lake.curated), ("quarantine", lake.quarantine))
@@ -54,3 +93,28 @@ def inventory_per_day(lake: Lake) -> DataFrame:
         duplicate_rows=f"count_if(NOT passed AND {reason_names(DUPLICATE_KEY)})",
         curated_units_sold="sum(units_sold) FILTER (WHERE passed)",
     )
+
+
+def reconcile(lake: Lake, delivered: DataFrame, table: Table = INVENTORY) -> DataFrame:
+    """Pair a delivery's typed rows one to one with equal stored rows, curated ones first.
+
+    For each month that the delivery covers, counts the rows with a partner in either zone, the
+    `missing_rows` without one, and the `other_rows` that are stored but were not delivered. Equal
+    rows are counted, not joined, so any number of copies costs the same.
+    """
+    sides = {
+        "sent": delivered,
+        "curated": lake.curated(table).read(),
+        "held": lake.quarantine(table).read(),
+    }
+    rows = union_all(sides[side].selectExpr(*table.columns, f"'{side}' AS side") for side in sides)
+    copies = summarize(rows, table.columns, **{s: f"count_if(side = '{s}')" for s in sides})
+    return summarize(
+        with_month(copies, table),
+        table.month_columns,
+        delivered_rows="sum(sent)",
+        in_curated="sum(least(sent, curated))",
+        in_quarantine="sum(least(greatest(sent - curated, 0), held))",
+        missing_rows="sum(greatest(sent - curated - held, 0))",
+        other_rows="sum(greatest(curated + held - sent, 0))",
+    ).where("delivered_rows > 0")

@@ -1,27 +1,36 @@
-"""Load only newly landed stock reports, keeping the lake equal to a full reload.
+"""Load only newly landed rows, keeping the lake equal to a full reload.
 
-A key that comes again condemns its earlier copy too, and copies of a key share a month. So an
-increment is validated together with the stored rows of the months that it touches, and only
-those months are rewritten, in curated and in quarantine.
+Only the new rows are validated, and they are appended to their months. A stored row can change its
+verdict in two ways: a stock report whose key comes again is condemned, and a shipment whose order
+has come is released. Key columns alone tell where that happens, and only such a month of such a
+zone is rewritten.
 """
 
+import json
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockwarden.actions import run_together
+from stockwarden.operators.rows import union_all
+from stockwarden.operators.skew import lookup
 from stockwarden.quality import validation
 from stockwarden.quality.delivery import Delivery
 from stockwarden.quality.routing import stamp, with_verdict
+from stockwarden.quality.rules import DUPLICATE_KEY, KNOWN_ORDER
 from stockwarden.run import Run
-from stockwarden.sources.feeds import landed_between, landing_cuts
-from stockwarden.sources.files import child, exists, list_names, make_folder, write_note
+from stockwarden.sources.feeds import landed_between, landing_cuts, stage
+from stockwarden.sources.files import child, list_names, make_folder, write_note
 from stockwarden.sources.journal import Journal
-from stockwarden.sources.lake import INCREMENTAL_JOB, Lake
-from stockwarden.sources.schemas import INVENTORY
+from stockwarden.sources.lake import Lake
+from stockwarden.sources.schemas import INVENTORY, ORDERS, SHIPMENTS, Table, Tables
+from stockwarden.sources.scratch import materialize
+from stockwarden.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -30,65 +39,144 @@ _MARK_FORMAT = "%Y%m%dT%H%M%S.%fZ"
 
 @dataclass(frozen=True)
 class IncrementalLoad:
-    """Keeps a lake's curated and quarantined inventory up to date with a growing raw feed."""
+    """Keeps a lake's fact `tables` up to date with growing raw feeds; orders go before shipments.
+
+    Each table has its own mark and journal, so a load may stop between two of them.
+    """
 
     lake: Lake
+    tables: tuple[Table, ...] = (INVENTORY,)
 
-    def loaded_until(self) -> datetime | None:
+    def loaded_until(self, table: Table = INVENTORY) -> datetime | None:
         """The landing time up to which rows are loaded, or None before the first increment."""
-        marks = list_names(self.lake.spark, self._state("marks"))
+        marks = list_names(self.lake.spark, child(self.lake.increment_state(table), "marks"))
         return max((datetime.fromisoformat(mark) for mark in marks), default=None)
 
     def catch_up(self, delivery: Delivery, run: Run, increments: int = 1) -> None:
         """Load all rows that have landed since the mark, in increments of equal spans of time."""
-        self._resume()
-        backlog = landed_between(delivery.raw(INVENTORY), self.loaded_until(), None)
-        for cut in landing_cuts(backlog, increments):
-            self.load_until(cut, delivery, run)
+        backlog = self._backlog(delivery)
+        times = union_all(rows.select("landed_at") for rows in backlog.values())
+        for cut in landing_cuts(times, increments):
+            for table, rows in backlog.items():
+                self._load(table, rows, cut, delivery.typed, run)
 
     def load_until(self, until: datetime, delivery: Delivery, run: Run) -> None:
         """Load the rows that landed after the mark and up to `until`. A replay does nothing."""
-        self._resume()
-        curated, quarantine = self.lake.curated(INVENTORY), self.lake.quarantine(INVENTORY)
-        landed = landed_between(delivery.typed(INVENTORY), self.loaded_until(), until)
-        rows = stamp(landed, INVENTORY, run)
-        months = curated.partitions_of(rows)
-        if not months:
+        for table, rows in self._backlog(delivery).items():
+            self._load(table, rows, until, delivery.typed, run)
+
+    def _backlog(self, delivery: Delivery) -> dict[Table, DataFrame]:
+        backlog = {}
+        for table in self.tables:
+            self._resume(table)
+            backlog[table] = stage(delivery.landed_after(table, self.loaded_until(table)), table)
+            self.lake.admit_columns(table, backlog[table].columns)
+        return backlog
+
+    def _resume(self, table: Table) -> None:
+        """Claim a new table for incremental loading, or finish an increment that was cut short."""
+        if not self.lake.takes_increments(table):
+            if any(list_names(self.lake.spark, zone.path) for zone in self._zones(table)):
+                raise ValueError(f"This lake holds {table.name} that no increment has loaded.")
+            make_folder(self.lake.spark, self.lake.increment_state(table))
+        self._journal(table).recover(partial(self._publish, table, resumed=True))
+
+    def _load(
+        self, table: Table, backlog: DataFrame, until: datetime, masters: Tables, run: Run
+    ) -> None:
+        landed = materialize(landed_between(backlog, self.loaded_until(table), until))
+        if landed.isEmpty():
             return
+        new = stamp(landed, table, run)
+        if table is INVENTORY:
+            checked, revision = validation.check(new, table, masters), self._repeats(new)
+        elif table is SHIPMENTS:
+            known = self._curated_order_ids(new)
+            checked = validation.check(new, table, lambda t: known if t is ORDERS else masters(t))
+            revision = _Revision(self._waiting_shipments(), partial(_released, known))
+        else:
+            checked, revision = validation.check(new, table, masters), None
+
+        rewritten = revision.months(table, self.lake.curated(table)) if revision else [[], []]
+        for zone, months in zip(self._zones(table), rewritten, strict=True):
+            stored = validation.with_failures(zone.read_partitions(months), table)
+            checked = checked.unionByName(stored, allowMissingColumns=True)
+        outcome = with_verdict(revision.apply(checked) if revision else checked, table, run)
+        label = json.dumps([until.astimezone(UTC).strftime(_MARK_FORMAT), *rewritten])
+        self._journal(table).commit(outcome, label, partial(self._publish, table))
+        log.info("Run %s loaded %s up to %s, rewriting %s", run.id, table.name, until, rewritten)
+
+    def _repeats(self, new: DataFrame) -> "_Revision":
+        """Compare the keys of new stock reports with those stored for the same days."""
+        days = [str(day) for (day,) in new.select("event_date").distinct().dropna().collect()]
+        listed = ", ".join(f"DATE'{day}'" for day in days) or "NULL"
+        months = self.lake.curated(INVENTORY).partitions_of(new)
+        narrow = [*INVENTORY.key, *INVENTORY.month_columns, "failure_reason"]
+        zones = (zone.read_partitions(months).select(narrow) for zone in self._zones(INVENTORY))
+        nearby = union_all(zones).where(f"event_date IS NULL OR event_date IN ({listed})")
+        new_keys = materialize(_with_key(new).select("_key").distinct())
+        met = lookup(_with_key(nearby), new_keys, ["_key"], "left_semi")
+        met = materialize(met.distinct())
+        return _Revision(met, partial(_condemned, materialize(met.select("_key").distinct())))
+
+    def _waiting_shipments(self) -> DataFrame:
+        return self.lake.quarantine(SHIPMENTS).read().where(validation.reason_names(KNOWN_ORDER))
+
+    def _curated_order_ids(self, new: DataFrame) -> DataFrame:
+        """The curated orders that new or waiting shipments name."""
+        named = new.select("po_id").union(self._waiting_shipments().select("po_id")).distinct()
+        curated = self.lake.curated(ORDERS).read().select("po_id")
+        return materialize(lookup(curated, materialize(named), ORDERS.key, "left_semi").distinct())
+
+    def _publish(self, table: Table, outcome: DataFrame, label: str, resumed: bool = False) -> None:
+        def write(zone: StoredTable, belongs: str, months: list[str]) -> None:
+            rows = outcome.where(belongs).select(*zone.columns)
+            added = rows.where(~zone.in_partitions(months))
+            if resumed:
+                # A stored row that is equal even in its landing time is one of this increment.
+                added = added.exceptAll(zone.read_partitions(zone.partitions_of(added)))
+            zone.append(added)
+            if months:
+                zone.rewrite_partitions(months, rows.where(zone.in_partitions(months)))
+
+        mark, *rewritten = json.loads(label)
+        verdicts = ("failure_reason = ''", "failure_reason <> ''")
+        zones = zip(self._zones(table), verdicts, rewritten, strict=True)
+        run_together(self.lake.spark, [partial(write, *zone) for zone in zones])
+        write_note(self.lake.spark, child(self.lake.increment_state(table), "marks", mark), "")
+
+    def _zones(self, table: Table) -> tuple[StoredTable, StoredTable]:
+        return self.lake.curated(table), self.lake.quarantine(table)
+
+    def _journal(self, table: Table) -> Journal:
+        return Journal(self.lake.spark, child(self.lake.increment_state(table), "journal"))
+
+
+@dataclass(frozen=True)
+class _Revision:
+    """The stored rows that an increment may concern, and how it changes a row's `failures`."""
+
+    concerned: DataFrame
+    apply: Callable[[DataFrame], DataFrame]
+
+    def months(self, table: Table, zone: StoredTable) -> list[list[str]]:
+        """The months in which a verdict changes: first those of curated, then of quarantine."""
+        before = validation.with_failures(self.concerned, table).selectExpr("*", "failures AS _was")
+        changed = self.apply(before).where("failures <> _was")
+        verdicts = (changed.where(f"failure_reason {sign} ''") for sign in ("=", "<>"))
+        return [sorted(zone.partitions_of(rows)) for rows in verdicts]
+
+
+def _with_key(reports: DataFrame) -> DataFrame:
+    """Within a struct, null equals null."""
+    return reports.withColumn("_key", F.struct(*INVENTORY.key))
+
+
+def _condemned(repeated_keys: DataFrame, checked: DataFrame) -> DataFrame:
+    marked = lookup(_with_key(checked), repeated_keys.selectExpr("*", "true AS _met"), ["_key"])
+    return validation.add_failure(marked, INVENTORY, DUPLICATE_KEY, "_met").drop("_key", "_met")
+
 
-        for stored in (curated, quarantine):
-            rows = rows.unionByName(stored.read_partitions(months), allowMissingColumns=True)
-        checked = validation.check(rows, INVENTORY, delivery.curated, by_month=True)
-        outcome = with_verdict(checked, INVENTORY, run).selectExpr(*quarantine.columns)
-        mark = until.astimezone(UTC).strftime(_MARK_FORMAT)
-        self._journal.commit(outcome, " ".join([mark, *months]), self._publish)
-        log.info("Run %s loaded up to %s, rewriting %d months", run.id, until, len(months))
-
-    def _resume(self) -> None:
-        """Claim a new lake for incremental loading, or finish an increment that was cut short."""
-        if not self.lake.is_incremental:
-            zones = (self.lake.curated(INVENTORY), self.lake.quarantine(INVENTORY))
-            if any(exists(self.lake.spark, stored.path) for stored in zones):
-                raise ValueError("This lake holds stock reports that no increment has loaded.")
-            make_folder(self.lake.spark, self._state())
-        self._journal.recover(self._publish)
-
-    def _publish(self, outcome: DataFrame, label: str) -> None:
-        mark, *months = label.split()
-        zones = (
-            (self.lake.curated(INVENTORY), "failure_reason = ''"),
-            (self.lake.quarantine(INVENTORY), "failure_reason <> ''"),
-        )
-        writes = [
-            partial(stored.rewrite_partitions, months, outcome.where(belongs), arranged=True)
-            for stored, belongs in zones
-        ]
-        run_together(self.lake.spark, writes)
-        write_note(self.lake.spark, self._state("marks", mark), "")
-
-    @property
-    def _journal(self) -> Journal:
-        return Journal(self.lake.spark, self._state("journal"))
-
-    def _state(self, *names: str) -> str:
-        return child(self.lake.state_folder(INCREMENTAL_JOB), *names)
+def _released(order_ids: DataFrame, checked: DataFrame) -> DataFrame:
+    marked = lookup(checked, order_ids.selectExpr("*", "true AS _met"), ORDERS.key)
+    return validation.clear_failure(marked, SHIPMENTS, KNOWN_ORDER, "_met").drop("_met")

@@ -25,8 +25,12 @@ def run_load(delivery: Delivery, lake: Lake, run: Run) -> None:
     """Load a delivery, replacing the months that it covers and the previous load's reports.
 
     A run id stands for one delivery: after changing the input of a stopped load, take a new id.
+    A table that the lake takes in increments is left alone, with its quarantine.
     """
-    facts = [partial(_load_fact_once, delivery, table, lake, run) for table in FACTS]
+    tables = [table for table in FACTS if not lake.takes_increments(table)]
+    delivery.verify([*tables, *MASTERS])
+    log.info("Run %s loads %s", run.id, ", ".join(table.name for table in (*tables, *MASTERS)))
+    facts = [partial(_load_fact_once, delivery, table, lake, run) for table in tables]
     run_together(lake.spark, [*facts, partial(load_masters, delivery, lake)])
     write_results(results.quarantine_reason_counts(lake), lake, run)
     for table in FACTS:
@@ -51,6 +55,7 @@ def _load_fact_once(delivery: Delivery, table: Table, lake: Lake, run: Run) -> N
 
 def load_fact(delivery: Delivery, table: Table, lake: Lake, run: Run) -> None:
     """Validate one fact table once, and write both its passing and its failing rows."""
+    lake.admit_columns(table, delivery.raw(table).columns)
     with cached(delivery.checked(table, by_month=True)) as checked:
         outcomes = (f"count_if({validation.PASSED})", f"count_if({validation.FAILED})")
         passed, failed = checked.selectExpr(*outcomes).first()
@@ -71,6 +76,9 @@ def load_quarantine(delivery: Delivery, table: Table, lake: Lake, run: Run) -> N
 
 def load_masters(delivery: Delivery, lake: Lake) -> None:
     """Replace the curated stores, products and suppliers whole, unchecked."""
+    delivery.verify(MASTERS)
+    for table in MASTERS:
+        lake.admit_columns(table, delivery.raw(table).columns)
     writes = [partial(lake.curated(table).overwrite, delivery.typed(table)) for table in MASTERS]
     run_together(lake.spark, writes)
 

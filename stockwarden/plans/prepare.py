@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from stockwarden.actions import run_together
 from stockwarden.operators.rows import side_by_side
 from stockwarden.operators.skew import lookup
+from stockwarden.plans.load import run_load
 from stockwarden.preparation import dimensions, exports
 from stockwarden.preparation.orders import raise_orders
 from stockwarden.quality import preflight
+from stockwarden.quality.delivery import Delivery
 from stockwarden.quality.preflight import Relation
-from stockwarden.sources.feeds import write_csv
+from stockwarden.run import Run
+from stockwarden.sources.csv_files import write_csv
 from stockwarden.sources.files import child, qualified
+from stockwarden.sources.lake import Lake
 from stockwarden.sources.masters import reorder_terms
 from stockwarden.sources.schemas import (
     INVENTORY,
@@ -24,6 +28,7 @@ from stockwarden.sources.schemas import (
     STORES,
     SUPPLIERS,
     Table,
+    Tables,
 )
 from stockwarden.sources.scratch import materialize, temporary_folder
 
@@ -55,10 +60,10 @@ def prepare_sources(
             return run_together(spark, steps)
 
         layouts = exports.read_layouts(lines)
-        stock_rows, rejected = keep(
-            inventory=exports.normalize(lines, layouts), rejected=_rejected_files(lines, layouts)
-        )
-        stores, supplied = keep(
+        (parsed,) = keep(lines=exports.parse_lines(lines, layouts))
+        stock_rows = exports.normalize(parsed)
+        rejected, stores, supplied = keep(
+            rejected=_rejected_files(parsed, layouts),
             stores=dimensions.derive_stores(stock_rows),
             products=_with_supplier(dimensions.derive_products(stock_rows), products, suppliers),
         )
@@ -76,6 +81,14 @@ def prepare_sources(
         return _write_summary(prepared, rejected, child(output, "summary.json"))
 
 
+def prepare_and_load(
+    lines: DataFrame, masters: Tables, prepared: str, lake: Lake, run: Run
+) -> None:
+    """Prepare export lines in a folder and load exactly those files. A breach loads nothing."""
+    prepare_sources(lines, masters(PRODUCTS), masters(SUPPLIERS), prepared)
+    run_load(Delivery.from_csv(lake.spark, prepared), lake, run)
+
+
 def require_integrity(tables: dict[Table, DataFrame]) -> None:
     """Raise `IntegrityError` unless ids are unique, references hold and quantities are possible."""
     quantities = [(table, rule) for table, rule in preflight.QUANTITIES if table in tables]
@@ -93,11 +106,11 @@ def _refuse_to_replace(master: DataFrame, path: str) -> None:
             raise ValueError(f"The output would replace its own input, {path}.")
 
 
-def _rejected_files(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    rejected = exports.check_files(lines, layouts).where("status <> 'ok'")
-    if "file_path" not in lines.columns:
+def _rejected_files(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
+    rejected = exports.check_files(parsed, layouts).where("status <> 'ok'")
+    if "file_path" not in layouts.columns:
         return rejected
-    return rejected.join(lines.select("file_id", "file_path").distinct(), "file_id")
+    return rejected.join(layouts.select("file_id", "file_path"), "file_id")
 
 
 def _with_supplier(derived: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:

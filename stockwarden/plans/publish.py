@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.operators.rows import union_all
 from stockwarden.quality.curated import Curated
@@ -11,11 +11,12 @@ from stockwarden.reports.dashboards import refresh_inventory_dashboard, refresh_
 from stockwarden.reports.views import BUSINESS_VIEWS, MONITORING_VIEWS, definition
 from stockwarden.run import Run
 from stockwarden.sources.catalog import CURATED, QUALITY, Catalog
-from stockwarden.sources.files import child
+from stockwarden.sources.files import child, read_note, write_note
 from stockwarden.sources.lake import Lake
 from stockwarden.sources.schemas import FACTS, INVENTORY, PRODUCTS, SHIPMENTS, SUPPLIERS
 
 _AREAS = dict.fromkeys(BUSINESS_VIEWS, CURATED) | dict.fromkeys(MONITORING_VIEWS, QUALITY)
+_STATEMENT_END = ";\n\n"
 
 
 def _view_inputs(catalog: Catalog) -> dict[str, str]:
@@ -41,26 +42,55 @@ def _view_inputs(catalog: Catalog) -> dict[str, str]:
     }
 
 
-def publish_views(catalog: Catalog, as_of: date | None = None) -> None:
+def _create_views(catalog: Catalog, as_of: date | None) -> list[str]:
+    inputs = _view_inputs(catalog)
+    return [
+        f"CREATE OR REPLACE VIEW {catalog.name(area, f'vw_{name}')} AS\n"
+        + definition(name, as_of).format(**inputs).rstrip()
+        for name, area in _AREAS.items()
+    ]
+
+
+def publish_views(catalog: Catalog, as_of: date | None = None) -> str:
     """Register the lake's tables and create or replace a `vw_<name>` for each reporting view.
 
-    Views store no rows and follow their tables. Without `as_of`, freshness is judged by the day
-    on which its view is queried.
+    Views store no rows and follow their tables. Without `as_of`, freshness is judged by the UTC
+    day on which its view is queried. Also does `save_definitions`, and returns that file's path.
     """
     catalog.register()
-    inputs = _view_inputs(catalog)
-    for name, area in _AREAS.items():
-        view, query = catalog.name(area, f"vw_{name}"), definition(name, as_of).format(**inputs)
-        catalog.lake.spark.sql(f"CREATE OR REPLACE VIEW {view} AS\n{query}")
+    for statement in _create_views(catalog, as_of):
+        catalog.lake.spark.sql(statement)
+    return save_definitions(catalog, as_of)
 
 
-def view_row_counts(catalog: Catalog) -> DataFrame:
-    """Query every published view by name and count its rows."""
+def save_definitions(catalog: Catalog, as_of: date | None = None) -> str:
+    """Keep the SQL for all databases, tables and views with the lake, and return its path."""
+    path = child(catalog.lake.results_path, "catalog.sql")
+    statements = [*catalog.statements(), *_create_views(catalog, as_of)]
+    write_note(catalog.lake.spark, path, "".join(text + _STATEMENT_END for text in statements))
+    return path
+
+
+def restore_catalog(spark: SparkSession, path: str) -> None:
+    """Run saved definitions in any session. They find the months that were loaded since."""
+    if not (script := read_note(spark, path)):
+        raise FileNotFoundError(f"There are no saved definitions at {path}.")
+    for statement in filter(None, script.split(_STATEMENT_END)):
+        spark.sql(statement)
+
+
+def object_row_counts(catalog: Catalog) -> DataFrame:
+    """Query every table and view by name and count its rows."""
+    tables = [(name, "table", area) for area, name, _stored in catalog.tables()]
+    views = [(f"vw_{name}", "view", area) for name, area in _AREAS.items()]
     return union_all(
-        catalog.lake.spark.table(catalog.name(area, f"vw_{name}")).selectExpr(
-            f"'vw_{name}' AS view_name", "count(*) AS row_count"
+        catalog.lake.spark.table(catalog.name(area, name)).selectExpr(
+            f"'{name}' AS object_name",
+            f"'{kind}' AS object_type",
+            f"'{area}' AS area",
+            "count(*) AS row_count",
         )
-        for name, area in _AREAS.items()
+        for name, kind, area in tables + views
     )
 
 

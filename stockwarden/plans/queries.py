@@ -6,17 +6,22 @@ that cannot harm a production lake.
 
 import uuid
 from contextlib import suppress
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.actions import run_together
+from stockwarden.operators.rows import union_all
 from stockwarden.plans import control_totals, corrections, load, prepare, publish, replay
+from stockwarden.plans.drill import run_drill
 from stockwarden.plans.incremental import IncrementalLoad
-from stockwarden.quality import history, results
+from stockwarden.plans.monitor import write_quality_report
+from stockwarden.quality import history, master_data, results
+from stockwarden.quality.curated import Curated
 from stockwarden.quality.delivery import Delivery
-from stockwarden.run import AS_OF, FIRST_RUN, SECOND_RUN
+from stockwarden.run import AS_OF, FIRST_RUN, SECOND_RUN, Run
 from stockwarden.sources.catalog import Catalog
 from stockwarden.sources.feeds import read_export_lines, read_rule_history
 from stockwarden.sources.lake import Lake
@@ -44,6 +49,14 @@ def _loaded_lake(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
+def _resent_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """A lake of the stock reports, and of the resent ones loaded over them."""
+    lake = _fresh_lake(spark)
+    for feed, run in ((INVENTORY.name, FIRST_RUN), (RESEND_FEED, SECOND_RUN)):
+        load.load_fact(Delivery.from_parquet(spark, data_dir, feed), INVENTORY, lake, run)
+    return lake
+
+
 def _fresh_catalog(lake: Lake) -> Catalog:
     return Catalog(lake, prefix=f"retail_{uuid.uuid4().hex[:12]}")
 
@@ -162,6 +175,13 @@ def incremental_inventory_load(
     return control_totals.inventory_per_day(lake)
 
 
+def incremental_order_load(spark: SparkSession, data_dir: str, increments: int = 3) -> DataFrame:
+    """Load orders and shipments in increments, releasing shipments whose order lands later."""
+    lake, delivery = _fresh_lake(spark), Delivery.from_parquet(spark, data_dir)
+    IncrementalLoad(lake, (ORDERS, SHIPMENTS)).catch_up(delivery, FIRST_RUN, increments)
+    return control_totals.per_month(lake, "failure_reason")
+
+
 def inventory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the resent stock reports into curated inventory by key."""
     delivery, lake = Delivery.from_parquet(spark, data_dir), _fresh_lake(spark)
@@ -212,4 +232,62 @@ def publish_reporting_views(spark: SparkSession, data_dir: str, as_of: date = AS
     """Load the feeds, publish the reporting views over them, and query each by name."""
     catalog = _fresh_catalog(_loaded_lake(spark, data_dir))
     publish.publish_views(catalog, as_of)
-    return publish.view_row_counts(catalog)
+    views = publish.object_row_counts(catalog).where("object_type = 'view'")
+    return views.selectExpr("object_name AS view_name", "row_count")
+
+
+def restore_lake_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a lake's definitions, load more months, and query all by name in a new session."""
+    lake = _loaded_lake(spark, data_dir)
+    catalog = _fresh_catalog(lake)
+    definitions = publish.save_definitions(catalog)
+    load.run_load(Delivery.from_parquet(spark, data_dir, RESEND_FEED), lake, SECOND_RUN)
+    later = spark.newSession()
+    publish.restore_catalog(later, definitions)
+    return publish.object_row_counts(replace(catalog, lake=replace(lake, spark=later)))
+
+
+def lake_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load two deliveries into a lake with a history, and report on the lake after each."""
+    lake, reports = _fresh_lake(spark), []
+    history.record_runs(lake.rule_history, read_rule_history(spark, data_dir))
+    second_run = Run(SECOND_RUN.id, FIRST_RUN.started_at + timedelta(days=8))
+    for feed, run in ((INVENTORY.name, FIRST_RUN), (RESEND_FEED, second_run)):
+        load.run_load(Delivery.from_parquet(spark, data_dir, feed), lake, run)
+        history.record_runs(lake.rule_history, lake.rule_results.read())
+        reports.append(write_quality_report(lake, new_folder(spark, "quality-report")))
+    return union_all(reports)
+
+
+def exports_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare the till exports, load the prepared files, and count where their rows went."""
+    lake, masters = _fresh_lake(spark), Delivery.from_parquet(spark, data_dir).typed
+    lines = read_export_lines(spark, data_dir)
+    prepare.prepare_and_load(lines, masters, new_folder(spark, "sources"), lake, FIRST_RUN)
+    return control_totals.per_reason(lake)
+
+
+def lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stock reports and the resent ones, and check each delivery against the lake."""
+    lake = _resent_lake(spark, data_dir)
+
+    def compared(feed: str) -> DataFrame:
+        delivered = Delivery.from_parquet(spark, data_dir, feed).typed(INVENTORY)
+        return control_totals.reconcile(lake, delivered).selectExpr(f"'{feed}' AS delivery", "*")
+
+    return union_all(map(compared, (INVENTORY.name, RESEND_FEED)))
+
+
+def product_master_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the stock reports, resent months included, by the reorder level of their own day."""
+    reports = _resent_lake(spark, data_dir).curated(INVENTORY).read()
+    tables = map(Delivery.from_parquet(spark, data_dir).typed, (PRODUCTS, PRODUCT_UPDATES))
+    return master_data.reorder_levels_as_of(reports, *tables)
+
+
+def bad_record_drill(
+    spark: SparkSession, data_dir: str, rate: float = 0.02, seed: int = 0, run_day: date = AS_OF
+) -> DataFrame:
+    """Spoil a share of the clean stock reports, and show which faults the rules catch."""
+    tables, folder = Curated.open(spark, data_dir), new_folder(spark, "drill")
+    return run_drill(tables.inventory, tables.rows, folder, run_day, rate, seed)

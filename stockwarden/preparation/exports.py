@@ -7,7 +7,7 @@ layouts are parsed in one job, and the lines of a huge file stay spread over man
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.functions.parsing import PARSERS, as_date
+from stockwarden.functions.parsing import PARSERS
 from stockwarden.functions.text import BYTE_ORDER_MARK, csv_fields, snake_case, stripped
 from stockwarden.operators.rows import summarize
 from stockwarden.operators.skew import lookup
@@ -31,7 +31,8 @@ def read_layouts(lines: DataFrame) -> DataFrame:
 
     The result is stored, so that its real size decides whether it is broadcast to the lines.
     """
-    headers = summarize(lines, ["file_id"], header_no="min(line_no)", text="min_by(line, line_no)")
+    file = [name for name in ("file_id", "file_path") if name in lines.columns]
+    headers = summarize(lines, file, header_no="min(line_no)", text="min_by(line, line_no)")
     headings = F.transform(csv_fields(F.ltrim("text", F.lit(BYTE_ORDER_MARK))), snake_case)
     aliases = " ".join(f"WHEN '{old}' THEN '{new}'" for old, new in HEADING_ALIASES.items())
     renamed = f"CASE heading {aliases} WHEN promotion THEN 'promotion_flag' ELSE heading END"
@@ -42,7 +43,7 @@ def read_layouts(lines: DataFrame) -> DataFrame:
         .selectExpr("*", f"get({promotions}, 0) AS promotion")
         .selectExpr("*", f"transform(headings, heading -> {renamed}) AS names")
         .selectExpr(
-            "file_id",
+            *file,
             "header_no",
             "array_join(names, ',') AS column_names",
             f"nullif(array_join({missing}, ','), '') AS missing_columns",
@@ -51,24 +52,29 @@ def read_layouts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Cut the required fields, as text, out of all lines but headers and empty ones."""
+def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Split, once, all lines but headers and empty ones, and type their required fields.
+
+    Both the stock rows and the verdicts on the files follow from this. A line is `usable` if its
+    file has all required columns.
+    """
     split = lines.where("line <> ''").withColumn("fields", csv_fields(F.col("line")))
     picked = [f"get(fields, {name}_at - 1) AS {name}" for name in REQUIRED_COLUMNS]
+    words = [name for name, kind in REQUIRED_COLUMNS.items() if kind in ("string", "boolean")]
+    typed = [f"{PARSERS[kind](name)} AS {name}" for name, kind in REQUIRED_COLUMNS.items()]
     return (
         lookup(split, layouts, ["file_id"], "inner", probe=lines)
         .where("line_no > header_no")
-        .selectExpr("file_id", "line_no", *picked)
+        .selectExpr("file_id", "line_no", "missing_columns IS NULL AS usable", *picked)
+        .withColumns({name: stripped(name) for name in words})
+        .selectExpr("file_id", "line_no", "usable", *typed)
     )
 
 
-def check_files(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+def check_files(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
     """Tell for each file whether it is `ok`, has `missing_columns` or has `no_dates`."""
     contents = summarize(
-        _data_lines(lines, layouts),
-        ["file_id"],
-        data_lines="count(*)",
-        dated_lines=f"count({as_date('event_date')})",
+        parsed, ["file_id"], data_lines="count(*)", dated_lines="count(event_date)"
     )
     return layouts.join(contents, "file_id", "left").selectExpr(
         "file_id",
@@ -83,17 +89,14 @@ def check_files(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def normalize(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Parse the usable files into typed stock rows, with closing stock and stockout derived.
+def normalize(parsed: DataFrame) -> DataFrame:
+    """The typed stock rows of the usable files, with closing stock and stockout derived.
 
     Lines without a date, a store or a product are dropped, and with them all of a dateless file.
     """
-    words = [name for name, kind in REQUIRED_COLUMNS.items() if kind in ("string", "boolean")]
-    typed = [f"{PARSERS[kind](name)} AS {name}" for name, kind in REQUIRED_COLUMNS.items()]
     return (
-        _data_lines(lines, layouts.where("missing_columns IS NULL"))
-        .withColumns({name: stripped(name) for name in words})
-        .selectExpr("file_id", "line_no", *typed)
+        parsed.where("usable")
+        .drop("usable")
         .dropna(subset=list(INVENTORY.key))
         .fillna(False, ["promotion_flag"])
         .selectExpr("*", *(f"{formula} AS {name}" for name, formula in _DERIVED.items()))

@@ -12,13 +12,14 @@ from stockwarden.sources.schemas import INVENTORY, PRODUCTS, SUPPLIERS
 def export_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise each export file's headings and find the files that cannot be loaded."""
     lines = read_export_lines(spark, data_dir)
-    return exports.check_files(lines, exports.read_layouts(lines))
+    layouts = exports.read_layouts(lines)
+    return exports.check_files(exports.parse_lines(lines, layouts), layouts)
 
 
 def normalize_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse till exports of differing layouts into typed stock rows."""
     lines = read_export_lines(spark, data_dir)
-    return exports.normalize(lines, exports.read_layouts(lines))
+    return exports.normalize(exports.parse_lines(lines, exports.read_layouts(lines)))
 
 
 def derive_stores(spark: SparkSession, data_dir: str) -> DataFrame:

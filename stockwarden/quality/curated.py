@@ -10,7 +10,7 @@ from stockwarden.quality.delivery import Delivery
 from stockwarden.sources.files import exists
 from stockwarden.sources.lake import Lake
 from stockwarden.sources.masters import reorder_terms
-from stockwarden.sources.schemas import INVENTORY, PRODUCTS, Table, Tables
+from stockwarden.sources.schemas import INVENTORY, MASTERS, PRODUCTS, Table, Tables
 
 
 @dataclass(frozen=True)
@@ -22,7 +22,15 @@ class Curated:
     @classmethod
     def of_lake(cls, lake: Lake) -> Self:
         """The tables that a lake has stored, without validating anything again."""
-        return cls(lambda table: lake.curated(table).read().selectExpr(*table.typed_columns))
+
+        def read(table: Table) -> DataFrame:
+            stored = lake.curated(table)
+            # Read as empty, a missing master would make every id in the lake look unknown.
+            if table in MASTERS and not exists(lake.spark, stored.path):
+                raise FileNotFoundError(f"No load has stored {table.name} in {lake.curated_path}.")
+            return stored.read().selectExpr(*table.typed_columns)
+
+        return cls(read)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self:

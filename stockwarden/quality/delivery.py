@@ -1,18 +1,23 @@
 """One delivery of raw tables, typed and validated on demand."""
 
-from functools import cache
+from collections.abc import Sequence
+from datetime import datetime
+from functools import cache, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwarden.actions import run_together
 from stockwarden.quality import validation
-from stockwarden.sources.feeds import read_csv, read_feed, stage
-from stockwarden.sources.files import child
+from stockwarden.sources.csv_files import read_csv
+from stockwarden.sources.feeds import landed_between, read_feed, stage
+from stockwarden.sources.files import child, qualified
 from stockwarden.sources.schemas import FACTS, INVENTORY, Table, Tables
+from stockwarden.sources.scratch import materialize
 
 
 class Delivery:
-    """Lazy views of raw tables at each step from text to curated rows. Nothing is stored."""
+    """Lazy views of raw tables at each step from text to curated rows."""
 
     def __init__(self, read: Tables):
         self._read = cache(read)
@@ -29,26 +34,27 @@ class Delivery:
 
         return cls(read)
 
-    @classmethod
+    @staticmethod
     def from_csv(
-        cls,
-        spark: SparkSession,
-        folder: str,
-        inventory_file: str = f"{INVENTORY.name}.csv",
-        line_breaks: bool = True,
-    ) -> Self:
+        spark: SparkSession, folder: str, inventory_file: str = f"{INVENTORY.name}.csv"
+    ) -> "Delivery":
         """The `<table>.csv` files in a folder, with stock reports from `inventory_file`."""
+        return _CsvDelivery(spark, folder, inventory_file)
 
-        def read(table: Table) -> DataFrame:
-            name = inventory_file if table is INVENTORY else f"{table.name}.csv"
-            return read_csv(spark, child(folder, name), table, line_breaks)
+    def verify(self, tables: Sequence[Table]) -> None:
+        """Raise now if a table's files lack a needed column. Declared Parquet feeds cannot."""
 
-        return cls(read)
+    def require_apart_from(self, output: str) -> None:
+        """Raise if writing CSV tables into a folder would replace this delivery's own files."""
 
     def raw(self, table: Table) -> DataFrame:
         """All rows as delivered, in text."""
         return self._read(table)
 
+    def landed_after(self, table: Table, instant: datetime | None) -> DataFrame:
+        """The raw rows that landed after an instant, or all of them."""
+        return landed_between(self.raw(table), instant, None)
+
     def typed(self, table: Table) -> DataFrame:
         """All rows with their declared types; unreadable values are null."""
         return stage(self.raw(table), table)
@@ -66,3 +72,22 @@ class Delivery:
         """The typed rows of a fact table that fail a rule, with their `failure_reason`."""
         failing = self.checked(table).where(validation.FAILED)
         return validation.with_failure_reason(failing, table)
+
+
+class _CsvDelivery(Delivery):
+    """Parses each file once, into Parquet, where probes and joins read single columns cheaply."""
+
+    def __init__(self, spark: SparkSession, folder: str, inventory_file: str):
+        super().__init__(partial(self.landed_after, instant=None))
+        self._spark, self._folder, self._inventory_file = spark, folder, inventory_file
+
+    def verify(self, tables: Sequence[Table]) -> None:
+        run_together(self._spark, [partial(self.raw, table) for table in tables])
+
+    def require_apart_from(self, output: str) -> None:
+        if qualified(self._spark, output) == qualified(self._spark, self._folder):
+            raise ValueError(f"The output would replace its own input, {self._folder}.")
+
+    def landed_after(self, table: Table, instant: datetime | None) -> DataFrame:
+        name = self._inventory_file if table is INVENTORY else f"{table.name}.csv"
+        return materialize(read_csv(self._spark, child(self._folder, name), table, instant))

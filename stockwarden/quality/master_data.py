@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from stockwarden.functions.parsing import is_blank
+from stockwarden.functions.days import LANDING_DATE
+from stockwarden.functions.parsing import as_number, is_blank
 from stockwarden.functions.text import stripped
 from stockwarden.operators.ordered import with_lookback
 from stockwarden.operators.rows import greatest_row, summarize, union_all
+from stockwarden.operators.skew import lookup
 from stockwarden.quality.rules import KNOWN_PRODUCT, KNOWN_STORE
 from stockwarden.quality.validation import reason_names
-from stockwarden.sources.schemas import MASTERS, PRODUCTS, Table, Tables
+from stockwarden.sources.schemas import INVENTORY, MASTERS, PRODUCTS, Table, Tables
+from stockwarden.sources.scratch import materialize
 
 
 def conflicts(typed: Tables, tables: Sequence[Table] = MASTERS) -> DataFrame:
@@ -96,3 +99,26 @@ def product_changes(products: DataFrame, updates: DataFrame) -> DataFrame:
         .selectExpr("product_id", "landed_at AS changed_at", f"inline(array({compared}))")
         .where("NOT old_value <=> new_value")
     )
+
+
+def reorder_levels_as_of(reports: DataFrame, products: DataFrame, updates: DataFrame) -> DataFrame:
+    """Judge each stock report by the reorder level that held on its day.
+
+    The master row holds from the beginning, and an update from its UTC landing day. A product's
+    versions, at most one per calendar day, travel as one list, so no report is multiplied.
+    """
+    rows = updates.unionByName(products, allowMissingColumns=True)
+    dated = rows.selectExpr(*PRODUCTS.columns, "landed_at", f"{LANDING_DATE} AS valid_from")
+    daily = greatest_row(dated, ["product_id", "valid_from"], first_by=["landed_at"])
+    version = f"struct(valid_from, {as_number('reorder_level')} AS level)"
+    versions = summarize(daily, PRODUCTS.key, versions=f"collect_list({version})")
+    held = "array_max(filter(versions, it -> it.valid_from IS NULL OR it.valid_from <= event_date))"
+    judged = lookup(reports, materialize(versions), PRODUCTS.key).selectExpr("*", f"{held} AS held")
+    return judged.selectExpr(
+        *INVENTORY.key,
+        "inventory_on_hand",
+        "held.level AS reorder_level",
+        "held.valid_from",
+        "inventory_on_hand <= held.level AS needs_reorder",
+        "held.level - inventory_on_hand AS units_below_threshold",
+    )

@@ -1,6 +1,6 @@
 """Named queries on the quality of the data.
 
-`data_dir` holds raw feeds. Where only curated rows are read, it may also be a lake.
+`data_dir` holds raw feeds. Where no raw row is read, it may also be a lake.
 """
 
 from datetime import date
@@ -19,8 +19,8 @@ from stockwarden.quality import (
 )
 from stockwarden.quality.curated import Curated
 from stockwarden.quality.delivery import Delivery
+from stockwarden.quality.monitored import monitored
 from stockwarden.run import AS_OF
-from stockwarden.sources.feeds import read_rule_history
 from stockwarden.sources.schemas import (
     FACTS,
     INVENTORY,
@@ -110,14 +110,12 @@ def store_feed_health(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
 
 def approx_frequent_failure_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the few store and product ids behind a large share of quarantined stock reports."""
-    quarantined = Delivery.from_parquet(spark, data_dir).quarantined(INVENTORY)
-    return diagnostics.frequent_failure_keys(quarantined)
+    return diagnostics.frequent_failure_keys(monitored(spark, data_dir).failing_reports())
 
 
 def quarantine_review_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Draw a repeatable random sample of failing stock reports for each rule."""
-    quarantined = Delivery.from_parquet(spark, data_dir).quarantined(INVENTORY)
-    return diagnostics.review_sample(quarantined, seed=seed)
+    return diagnostics.review_sample(monitored(spark, data_dir).failing_reports(), seed=seed)
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,9 +135,9 @@ def approx_inventory_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_status_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every rule's result in its table's most recent recorded check."""
-    return history.latest_results(read_rule_history(spark, data_dir))
+    return history.latest_results(monitored(spark, data_dir).history())
 
 
 def quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert where a rule starts failing or its failing rows spike."""
-    return history.alerts(read_rule_history(spark, data_dir))
+    return history.alerts(monitored(spark, data_dir).history())

@@ -1,4 +1,4 @@
-"""Apply a table's rules to typed rows, in batch or on a stream.
+"""Apply a table's rules to typed rows.
 
 A checked row carries `failures`, one bit per rule of its table. That single number is all that
 shuffles and counts have to move; it is spelled out as a `failure_reason` only at the end.
@@ -46,6 +46,18 @@ def add_failure(checked: DataFrame, table: Table, rule: Rule, condition: str) ->
     return checked.withColumn("failures", F.expr(f"failures | {bit}"))
 
 
+def clear_failure(checked: DataFrame, table: Table, rule: Rule, condition: str) -> DataFrame:
+    """Make the checked rows for which the SQL condition holds pass the rule after all."""
+    bit = f"if({condition}, {_bit(table, rule)}, 0)"
+    return checked.withColumn("failures", F.expr(f"failures & ~{bit}"))
+
+
+def with_failures(stored: DataFrame, table: Table) -> DataFrame:
+    """Turn stored rows back into checked ones, by the rules that their `failure_reason` names."""
+    bits = (f"if({reason_names(rule)}, {_bit(table, rule)}, 0)" for rule in RULES[table])
+    return stored.withColumn("failures", F.expr(f"if(failure_reason = '', 0, {' | '.join(bits)})"))
+
+
 def with_failure_reason(checked: DataFrame, table: Table) -> DataFrame:
     """Spell out `failures` as the names of the failed rules; passing rows get empty text."""
     names = ", ".join(f"if({fails(table, rule)}, '{rule.name}', NULL)" for rule in RULES[table])
@@ -58,19 +70,16 @@ def _check_row_rules(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumn("failures", F.expr(" | ".join(bits)))
 
 
-def check_singly(
-    rows: DataFrame, table: Table, parents: Tables, probe: DataFrame | None = None
-) -> DataFrame:
+def check_singly(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
     """Add the `failures` that each row has on its own, as streams and merges by key must.
 
     `parents` gives the rows that an id may point to. Repeated parent ids multiply nothing.
-    A stream needs a `probe`: static rows like its own, in which heavy ids are looked for.
     """
     checked = _check_row_rules(rows, table)
     for rule in _rules(table, ParentRule):
         key = rule.parent.key
         known = parents(rule.parent).select(*key).distinct().selectExpr("*", "true AS _known")
-        checked = lookup(checked, known, key, probe=rows if probe is None else probe)
+        checked = lookup(checked, known, key, probe=rows)
         checked = add_failure(checked, table, rule, "_known IS NULL").drop("_known")
     return checked.selectExpr(*rows.columns, "failures")
 

@@ -42,7 +42,8 @@ def _replace(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _replace_all(folder: str, **datasets: DataFrame) -> dict[str, DataFrame]:
+def replace_datasets(folder: str, **datasets: DataFrame) -> dict[str, DataFrame]:
+    """Write each dataset in place of the subfolder of its name, and read it back."""
     spark = next(iter(datasets.values())).sparkSession
     writes = [partial(_replace, rows, folder, name) for name, rows in datasets.items()]
     return dict(zip(datasets, run_together(spark, writes), strict=True))
@@ -56,7 +57,7 @@ def refresh_inventory_dashboard(
     folder: str,
 ) -> DataFrame:
     """Write the stockout and supplier charts, the restocking list and the headline figures."""
-    charts = _replace_all(
+    charts = replace_datasets(
         folder,
         stockout_rate_by_store=view("stockout_rate_by_store", inventory=inventory),
         stockout_rate_by_category=view("stockout_rate_by_category", inventory=inventory),
@@ -86,7 +87,7 @@ def refresh_quality_dashboard(reason_counts: DataFrame, run: Run, folder: str) -
     """
     counts = _replace(reason_counts, folder, "reason_counts")
     results = _replace(rule_results(counts, run), folder, "rule_status")
-    _replace_all(
+    replace_datasets(
         folder,
         failed_rules_by_severity=view("failed_rules_by_severity", rule_results=results),
         quarantine_summary=view("quarantine_summary", reason_counts=counts),

@@ -1,6 +1,6 @@
 """Named queries for the reporting views and dashboards.
 
-`data_dir` holds raw feeds to validate. Where only curated rows are read, it may also be a lake.
+`data_dir` holds raw feeds to validate. Except for the quality dashboard, it may also be a lake.
 """
 
 from datetime import date
@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwarden.actions import run_together
 from stockwarden.quality.curated import Curated
 from stockwarden.quality.delivery import Delivery
-from stockwarden.quality.results import reason_counts, rule_results
-from stockwarden.quality.validation import PASSED
+from stockwarden.quality.monitored import monitored
+from stockwarden.quality.results import reason_counts
 from stockwarden.reports import dashboards
 from stockwarden.reports.views import view
 from stockwarden.run import AS_OF, FIRST_RUN
-from stockwarden.sources.feeds import read_rule_history
 from stockwarden.sources.files import child
 from stockwarden.sources.schemas import INVENTORY, PRODUCTS, SHIPMENTS, SUPPLIERS
 from stockwarden.sources.scratch import materialize, new_folder, temporary_folder
@@ -74,24 +73,22 @@ def supplier_delay_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_dq_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each table's most recent recorded check."""
-    return view("latest_dq_status", rule_results=read_rule_history(spark, data_dir))
+    return view("latest_dq_status", rule_results=monitored(spark, data_dir).history())
 
 
 def quality_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each table's quality score over all recorded checks."""
-    return view("quality_score_trend", rule_results=read_rule_history(spark, data_dir))
+    return view("quality_score_trend", rule_results=monitored(spark, data_dir).history())
 
 
 def failed_rules_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the delivery's failed rules and their failing rows by table and severity."""
-    counts = reason_counts(Delivery.from_parquet(spark, data_dir).checked)
-    return view("failed_rules_by_severity", rule_results=rule_results(counts, FIRST_RUN))
+    return view("failed_rules_by_severity", rule_results=monitored(spark, data_dir).rule_results())
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the failing rows of all fact tables by their combination of reasons."""
-    counts = reason_counts(Delivery.from_parquet(spark, data_dir).checked)
-    return view("quarantine_summary", reason_counts=counts)
+    return view("quarantine_summary", reason_counts=monitored(spark, data_dir).reason_counts())
 
 
 def dataset_freshness_status(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -107,8 +104,7 @@ def row_count_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_level_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share of stock reports that pass validation."""
-    checked = Delivery.from_parquet(spark, data_dir).checked(INVENTORY)
-    outcomes = checked.selectExpr(f"{PASSED} AS passed")
+    outcomes = monitored(spark, data_dir).report_outcomes()
     return view("row_level_quality_summary", inventory_outcomes=outcomes)
 
 

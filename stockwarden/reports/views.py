@@ -9,6 +9,7 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
+from stockwarden.functions.days import utc_date
 from stockwarden.functions.parsing import as_number
 from stockwarden.quality.diagnostics import FRESH_DAYS
 
@@ -40,11 +41,11 @@ _REORDER_LEVELS = (
 
 
 def definition(name: str, as_of: date | None = None) -> str:
-    """A view's SQL with a `{placeholder}` per input. Without `as_of`, it reports as of today."""
+    """A view's SQL with a `{placeholder}` per input. Without `as_of`, it takes the UTC day."""
     return (
         (files(__package__) / "definitions" / f"{name}.sql")
         .read_text(encoding="utf-8")
-        .replace("{as_of}", f"DATE'{as_of}'" if as_of else "current_date()")
+        .replace("{as_of}", f"DATE'{as_of}'" if as_of else utc_date("current_timestamp()"))
         .replace("{fresh_days}", str(FRESH_DAYS))
         .replace("{reorder_levels}", _REORDER_LEVELS)
     )

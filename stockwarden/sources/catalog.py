@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from stockwarden.actions import run_together
 from stockwarden.functions.parsing import literal
 from stockwarden.operators.rows import union_all
-from stockwarden.sources.files import child, exists, qualified
+from stockwarden.sources.files import child, make_folder, qualified
 from stockwarden.sources.lake import Lake
 from stockwarden.sources.schemas import FACTS, MASTERS, ddl
 from stockwarden.sources.stored import StoredTable
@@ -48,29 +48,40 @@ class Catalog:
         """
         spark = self.lake.spark
         for area in (CURATED, QUALITY):
-            home = literal(child(self.lake.state_folder("databases"), area))
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}_{area} LOCATION {home}")
+            spark.sql(self._create_database(area))
         run_together(spark, [partial(self._register, *entry) for entry in self.tables()])
 
+    def statements(self) -> list[str]:
+        """SQL with which any session can do what `register` does."""
+        statements = [self._create_database(area) for area in (CURATED, QUALITY)]
+        for area, table_name, stored in self.tables():
+            statements += self._create_and_refresh(self.name(area, table_name), stored)
+        return statements
+
     def describe(self) -> DataFrame:
         """Report each table's partition columns, registered partitions and rows, read by name."""
         return union_all(self._describe(*entry) for entry in self.tables())
 
+    def _create_database(self, area: str) -> str:
+        home = qualified(self.lake.spark, child(self.lake.state_folder("databases"), area))
+        return f"CREATE DATABASE IF NOT EXISTS {self.prefix}_{area} LOCATION {literal(home)}"
+
+    def _create_and_refresh(self, name: str, stored: StoredTable) -> list[str]:
+        create = f"CREATE TABLE IF NOT EXISTS {name} ({ddl(stored.columns)}) USING parquet"
+        location = f"LOCATION {literal(qualified(stored.spark, stored.path))}"
+        if not stored.partition_columns:
+            return [f"{create} {location}", f"REFRESH TABLE {name}"]
+        # Looking for months fails unless their folder is there.
+        make_folder(stored.spark, stored.path)
+        months = f"PARTITIONED BY ({', '.join(stored.partition_columns)})"
+        return [f"{create} {months} {location}", f"MSCK REPAIR TABLE {name} SYNC PARTITIONS"]
+
     def _register(self, area: str, table_name: str, stored: StoredTable) -> None:
         spark, name = self.lake.spark, self.name(area, table_name)
         if spark.catalog.tableExists(name):
             self._require_location(name, stored.path)
-        else:
-            folders = ", ".join(stored.partition_columns)
-            partitioning = f"PARTITIONED BY ({folders})" if folders else ""
-            spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({ddl(stored.columns)}) USING parquet"
-                f" {partitioning} LOCATION {literal(qualified(spark, stored.path))}"
-            )
-        if stored.partition_columns and exists(spark, stored.path):
-            spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
-        else:
-            spark.catalog.refreshTable(name)
+        for statement in self._create_and_refresh(name, stored):
+            spark.sql(statement)
 
     def _require_location(self, name: str, path: str) -> None:
         details = self.lake.spark.sql(f"DESCRIBE TABLE EXTENDED {name}")

@@ -1,8 +1,8 @@
-"""Readers and writers of raw tables: Parquet feeds, headered CSV and plain export files."""
+"""Readers of Parquet feeds and plain export files, and the typing of what they read."""
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwarden.functions.parsing import PARSERS
@@ -15,13 +15,11 @@ from stockwarden.sources.schemas import (
     ddl,
 )
 
-# Quotes are doubled, not escaped with a backslash, and spaces belong to the value.
-_CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+
+def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
+    """An empty table with the given columns."""
+    nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 def read_feed(spark: SparkSession, folder: str, name: str, columns: Columns) -> DataFrame:
@@ -42,41 +40,16 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Read plain export files into the shape of `read_export_lines`, plus each `file_path`.
 
-    Large files are read in parallel blocks, so `line_no` rises through a file but has gaps.
+    Large files are read in parallel blocks. A `line_no` is the start of its block followed by the
+    order of reading, so it rises through a file, with gaps, and takes no shuffle to work out.
     """
-    lines = spark.read.text(path).selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_block_start AS block_start",
-        "monotonically_increasing_id() AS read_order",
+    block = "CAST(_metadata.file_block_start AS decimal(18))"
+    return spark.read.text(path).selectExpr(
+        "xxhash64(_metadata.file_path) AS file_id",
+        f"{block} * {2**33} + monotonically_increasing_id() % {2**33} AS line_no",
         "value AS line",
+        "_metadata.file_path",
     )
-    block = Window.partitionBy("file_path", "block_start").orderBy("read_order")
-    return lines.select(
-        F.xxhash64("file_path").alias("file_id"),
-        (F.col("block_start") + F.row_number().over(block)).alias("line_no"),
-        "line",
-        "file_path",
-    )
-
-
-def read_csv(spark: SparkSession, path: str, table: Table, line_breaks: bool = True) -> DataFrame:
-    """Read headered CSV as a feed, refusing files whose header is not the table's.
-
-    A row's landing time is the time of its file. Allowing `line_breaks` inside values means one
-    task per file, so large tables should come as many files. Without them Spark also splits a
-    single large file.
-    """
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=line_breaks, enforceSchema=False)
-    rows = reader.schema(ddl(table.text_columns)).csv(path)
-    landed = rows.selectExpr("*", "_metadata.file_modification_time AS landed_at")
-    return landed.selectExpr(*table.feed_columns)
-
-
-def write_csv(
-    rows: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = 1_000_000
-) -> None:
-    """Write a folder of headered CSV files from which `read_csv` gets every value back."""
-    rows.write.options(**_CSV_DIALECT, maxRecordsPerFile=rows_per_file).mode(mode).csv(path)
 
 
 def stage(raw: DataFrame, table: Table) -> DataFrame:

@@ -27,11 +27,22 @@ class Journal:
         if label := read_note(self.spark, self._pending_note):
             self._publish(self.spark.read.parquet(self._rows_folder), label, publish)
 
-    def commit(self, rows: DataFrame, label: str, publish: Publisher) -> None:
-        """Store `rows`, then publish the stored copy. Call `recover` before reading the table."""
+    def commit(
+        self,
+        rows: DataFrame,
+        label: str,
+        publish: Publisher,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Store `rows`, then publish the stored copy. Call `recover` before reading the table.
+
+        If `check` raises on the stored copy, that copy is never published.
+        """
         rows.write.mode("overwrite").parquet(self._rows_folder)
-        write_note(self.spark, self._pending_note, label)
         stored = self.spark.read.schema(rows.schema).parquet(self._rows_folder)
+        if check:
+            check(stored)
+        write_note(self.spark, self._pending_note, label)
         self._publish(stored, label, publish)
 
     def _publish(self, stored: DataFrame, label: str, publish: Publisher) -> None:

@@ -1,29 +1,24 @@
 """The lake's three zones and the tables in them."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import SparkSession
 
-from stockwarden.sources.files import child, exists, qualified
+from stockwarden.sources.files import child, exists, qualified, read_note, write_note
 from stockwarden.sources.schemas import (
     INVENTORY,
     MASTERS,
+    QUARANTINE_COLUMNS,
     RULE_RESULT_COLUMNS,
+    STAMP_COLUMNS,
     TABLE_SCORE_COLUMNS,
+    Columns,
     Table,
 )
 from stockwarden.sources.stored import StoredTable
 
-INCREMENTAL_JOB = "incremental_inventory"
-
-_STAMP_COLUMNS = {
-    "ingest_run_id": "string",
-    "processed_at": "timestamp",
-    "failure_reason": "string",
-}
-_QUARANTINE_COLUMNS = {"table_name": "string", "failed_at": "string"}
-
 
 @dataclass(frozen=True)
 class Lake:
@@ -47,28 +42,32 @@ class Lake:
     def curated(self, table: Table) -> StoredTable:
         """A master table as delivered, or the passing rows of a fact table in month folders."""
         path = child(self.curated_path, table.name)
-        if table in MASTERS:
-            return StoredTable(self.spark, path, table.columns)
-        months = dict.fromkeys(table.month_columns, "int")
-        columns = table.typed_columns | _STAMP_COLUMNS | months
-        return StoredTable(self.spark, path, columns, table.month_columns)
+        stamps = {} if table in MASTERS else STAMP_COLUMNS
+        return self._stored(table, path, stamps, table.month_columns)
 
     def quarantine(self, table: Table, name: str | None = None) -> StoredTable:
         """The failing rows of a fact table, in a folder of the table's or the given name.
 
-        It holds only the latest delivery's failures and is not split by month. Only stock
-        reports that are loaded in increments are, since their failures accumulate.
+        It holds only the latest delivery's failures and is not split by month. Only tables that
+        are loaded in increments are, since their failures accumulate.
         """
-        name = name or table.name
-        months = dict.fromkeys(table.month_columns, "int")
-        columns = table.typed_columns | _STAMP_COLUMNS | _QUARANTINE_COLUMNS | months
-        folders = table.month_columns if name == INVENTORY.name and self.is_incremental else ()
-        return StoredTable(self.spark, child(self.quarantine_path, name), columns, folders)
+        folders = table.month_columns if name is None and self.takes_increments(table) else ()
+        path = child(self.quarantine_path, name or table.name)
+        return self._stored(table, path, STAMP_COLUMNS | QUARANTINE_COLUMNS, folders)
 
-    @property
-    def is_incremental(self) -> bool:
-        """Tell whether the stock reports are loaded in increments instead of whole deliveries."""
-        return exists(self.spark, self.state_folder(INCREMENTAL_JOB))
+    def admit_columns(self, table: Table, delivered: Iterable[str]) -> None:
+        """Store from now on, as text, those delivered columns that the table does not declare."""
+        known = self._extra_columns(table)
+        if new := [name for name in delivered if name not in (*table.typed_columns, *known)]:
+            write_note(self.spark, self._columns_note(table), "\n".join([*known, *new]))
+
+    def takes_increments(self, table: Table) -> bool:
+        """Tell whether a table is loaded in increments instead of whole deliveries."""
+        return exists(self.spark, self.increment_state(table))
+
+    def increment_state(self, table: Table) -> str:
+        """Where the incremental load of a table keeps its marks and its journal."""
+        return self.state_folder(f"incremental_{'inventory' if table is INVENTORY else table.name}")
 
     @property
     def rule_results(self) -> StoredTable:
@@ -92,3 +91,15 @@ class Lake:
     def state_folder(self, job: str) -> str:
         """Where a job keeps what it needs in order to resume."""
         return child(self.results_path, "state", job)
+
+    def _stored(self, table: Table, path: str, stamps: Columns, folders: tuple) -> StoredTable:
+        extras = self._extra_columns(table)
+        columns = table.typed_columns | dict.fromkeys(extras, "string") | stamps
+        months = dict.fromkeys(table.month_columns, "int")
+        return StoredTable(self.spark, path, columns | months, folders, extras)
+
+    def _extra_columns(self, table: Table) -> tuple[str, ...]:
+        return tuple(read_note(self.spark, self._columns_note(table)).split())
+
+    def _columns_note(self, table: Table) -> str:
+        return child(self.state_folder("extra_columns"), table.name)

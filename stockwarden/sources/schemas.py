@@ -154,6 +154,10 @@ MASTERS = (STORES, PRODUCTS, SUPPLIERS)
 # which is what bounds every window and list that is built per pair.
 PAIR = ("store_id", "product_id")
 
+# What a load adds to every stored fact row, and what it adds in quarantine besides.
+STAMP_COLUMNS = {"ingest_run_id": "string", "processed_at": "timestamp", "failure_reason": "string"}
+QUARANTINE_COLUMNS = {"table_name": "string", "failed_at": "string"}
+
 EXPORT_LINE_COLUMNS = {"file_id": "bigint", "line_no": "bigint", "line": "string"}
 
 RULE_RESULT_COLUMNS = {

@@ -2,13 +2,14 @@
 
 import secrets
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from stockwarden.actions import cached, run_together
+from stockwarden.sources.feeds import no_rows
 from stockwarden.sources.files import child, exists
 from stockwarden.sources.journal import Journal
 from stockwarden.sources.schemas import Columns, ddl
@@ -19,29 +20,55 @@ _ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at `path`. Its partition columns, if any, are small integers: months or buckets."""
+    """A table at `path`. Its partition columns, if any, are small integers: months or buckets.
+
+    Rows may come without the `optional` text columns, which are then null.
+    """
 
     spark: SparkSession
     path: str
     columns: Columns
     partition_columns: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
+
+    @property
+    def journal(self) -> Journal:
+        """Holds the partitions that a merge or a compaction is about to replace."""
+        return Journal(self.spark, f"{self.path.rstrip('/')}.journal")
+
+    def read(self, with_files: bool = False) -> DataFrame:
+        """Read what the folder holds now; a table that was never written is empty.
 
-    def read(self) -> DataFrame:
-        """Read what the folder holds now; a table that was never written is empty."""
-        if exists(self.spark, self.path):
-            reader = self.spark.read.schema(ddl(self.columns))
-            return reader.parquet(self.path).selectExpr(*self.columns)
-        nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items()]
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
+        `with_files` adds each row's `file_path` and `file_size`.
+        """
+        about = {"file_path": "string", "file_size": "bigint"} if with_files else {}
+        if not exists(self.spark, self.path):
+            return no_rows(self.spark, self.columns | about)
+        rows = self.spark.read.schema(ddl(self.columns)).parquet(self.path)
+        return rows.selectExpr(*self.columns, *(f"_metadata.{name}" for name in about))
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
         """Read the named partitions without opening the files of any other."""
-        return self.read().where(self._partition_name().isin(sorted(partitions)))
+        if not partitions:
+            return no_rows(self.spark, self.columns)
+        return self.read().where(self.in_partitions(partitions))
+
+    def partition_name(self) -> Column:
+        """The name of the partition that a row falls in, like `year=2024/month=3`."""
+        parts = [
+            f"'{name}=' || coalesce(string({name}), '{_NULL_FOLDER}')"
+            for name in self.partition_columns
+        ]
+        return F.expr(" || '/' || ".join(parts) or "''")
+
+    def in_partitions(self, partitions: Collection[str]) -> Column:
+        """Whether a row falls in one of the named partitions."""
+        return self.partition_name().isin(sorted(partitions))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """Name the partitions that `rows` fall in, like `year=2024/month=3`."""
+        """Name the partitions that `rows` fall in."""
         distinct = rows.select(*self.partition_columns).distinct()
-        return {name for (name,) in distinct.select(self._partition_name()).collect()}
+        return {name for (name,) in distinct.select(self.partition_name()).collect()}
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, also with no rows, so that nothing stale stays visible."""
@@ -64,9 +91,9 @@ class StoredTable:
         self, partitions: Collection[str], rows: DataFrame, arranged: bool = False
     ) -> None:
         """Like `replace_partitions`, but those of `partitions` that get no rows end up empty."""
-        replace = partial(self.replace_partitions, rows, arranged)
-        filled, _ = run_together(self.spark, [partial(self.partitions_of, rows), replace])
-        nothing = rows.selectExpr(*self.columns).drop(*self.partition_columns).limit(0)
+        write = partial(self.replace_partitions, rows, arranged)
+        filled, _ = run_together(self.spark, [partial(self.partitions_of, rows), write])
+        nothing = no_rows(self.spark, self.columns).drop(*self.partition_columns)
         for partition in set(partitions) - filled:
             if exists(self.spark, folder := child(self.path, partition)):
                 nothing.write.parquet(folder, mode="overwrite")
@@ -78,16 +105,10 @@ class StoredTable:
 
         A merge that is stopped loses nothing; the next one finishes it first.
         """
-        journal = Journal(self.spark, f"{self.path.rstrip('/')}.journal")
-        replace = self.replace_partitions if self.partition_columns else self.overwrite
-
-        def publish(rows: DataFrame, _label: str) -> None:
-            replace(rows)
-
-        journal.recover(publish)
-        stored = self.read()
+        self.recover()
+        stored, changes = self.read(), self._completed(changes)
         if not exists(self.spark, self.path):
-            replace(combine(stored, changes))
+            self._publish(combine(stored, changes).selectExpr(*self.columns))
             return
         with cached(changes):
             if self.partition_columns:
@@ -95,17 +116,26 @@ class StoredTable:
                 if not touched:
                     return
                 stored = self.read_partitions(touched)
-            journal.commit(combine(stored, changes), "merge", publish)
+            merged = combine(stored, changes).selectExpr(*self.columns)
+            self.journal.commit(merged, "merge", self._publish)
 
-    def _partition_name(self) -> Column:
-        parts = [
-            f"'{name}=' || coalesce(string({name}), '{_NULL_FOLDER}')"
-            for name in self.partition_columns
-        ]
-        return F.expr(" || '/' || ".join(parts))
+    def recover(self) -> None:
+        """Finish the merge or compaction that was stopped while replacing partitions, if any."""
+        self.journal.recover(self._publish)
+
+    def _publish(self, rows: DataFrame, _label: str = "") -> None:
+        """Write all columns of the rows; whoever journalled them may have known more than these."""
+        table = replace(self, columns=dict(rows.dtypes))
+        write = table.replace_partitions if self.partition_columns else table.overwrite
+        write(rows)
+
+    def _completed(self, rows: DataFrame) -> DataFrame:
+        absent = (name for name in self.optional if name not in rows.columns)
+        nulls = {name: F.lit(None).cast("string") for name in absent}
+        return rows.withColumns(nulls) if nulls else rows
 
     def _writer(self, rows: DataFrame, scope: str, arranged: bool = False) -> DataFrameWriter:
-        rows = rows.selectExpr(*self.columns)
+        rows = self._completed(rows).selectExpr(*self.columns)
         if not arranged:
             # This gathers small partitions into few files and splits a hot one over many tasks.
             rows = rows.hint("rebalance", *self.partition_columns)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from stockwarden import cli
+from stockwarden.reports import queries as reports_of
 from stockwarden.sources.schemas import FACTS, INVENTORY, MASTERS, PRODUCT_UPDATES
 from tests import feeds
 from tests.feeds import product, report, write_csv_feed
@@ -40,11 +41,15 @@ def test_a_lake_is_loaded_repaired_published_and_queried(
         ("check", "--input", csv_input),
         ("load", *both, "--run-id", "first"),
         ("record-history", *lake),
-        ("load", *both, "--run-id", "second", "--inventory-file", "resent.csv", "--single-line"),
+        ("load", *both, "--run-id", "second", "--inventory-file", "resent.csv"),
         ("record-history", *lake),
         ("upsert-products", *both),
         ("replay", *lake, "--run-id", "third"),
         ("upsert-inventory", *both, "--run-id", "fourth", "--inventory-file", "corrected.csv"),
+        ("compact", *lake),
+        ("reconcile", *both, "--output", tmp_path / "report"),
+        ("monitor", *lake, "--output", tmp_path / "report"),
+        ("drill", *lake, "--output", tmp_path / "drill", "--run-day", "2024-03-02"),
         ("publish", *lake, "--prefix", "operated"),
         ("dashboards", *lake, "--run-id", "fourth", "--output", tmp_path / "dashboards"),
         ("query", "dataset_freshness_status", "--data", tmp_path / "lake", *save),
@@ -52,7 +57,10 @@ def test_a_lake_is_loaded_repaired_published_and_queried(
     for command in commands:
         assert stockwarden(*command) == 0
 
-    (alert,) = [entry.message for entry in caplog.records if entry.levelno == logging.WARNING]
+    alert, notice = [entry.message for entry in caplog.records if entry.levelno == logging.WARNING]
+    assert "catalog.sql" in notice
+    trend = spark.read.parquet(str(tmp_path / "report/quality_score_trend"))
+    assert values(trend, "ingest_run_id") == ["first"] * 3 + ["second"] * 3
     assert "product_id_exists_in_products" in alert and "new_failure" in alert
     stored = values(spark.table("operated_curated.inventory_daily"), "product_id", "ingest_run_id")
     assert stored == [("P1", "fourth"), ("P9", "third")]
@@ -61,14 +69,43 @@ def test_a_lake_is_loaded_repaired_published_and_queried(
     assert values(spark.read.parquet(str(tmp_path / "answer")), "freshness_status") == ["Fresh"]
 
 
+def test_increments_replay_and_a_whole_load_share_one_lake(spark, stockwarden, raw_zone, tmp_path):
+    reports = [report(stock=3), report("2024-03-02", price="0")]
+    root, folder = str(tmp_path / "lake"), raw_zone(inventory_daily=reports)
+    lake, others = ("--lake", root), raw_zone(purchase_orders=[feeds.order()])
+    stockwarden("load-new", "--input", folder, "--format", "parquet", *lake, "--run-id", "first")
+    stockwarden("replay", *lake, "--run-id", "second")
+    stockwarden("load", "--input", others, "--format", "parquet", *lake, "--run-id", "third")
+
+    assert reports_of.quarantine_summary(spark, root).collect() == [
+        ("inventory_daily", "price_positive", 1)
+    ]
+    low_stock = reports_of.products_below_reorder_threshold
+    assert low_stock(spark, root).collect() == low_stock(spark, folder).collect() != []
+    assert spark.read.parquet(f"{root}/curated/purchase_orders").count() == 1
+
+
+def test_a_master_that_was_never_stored_is_not_taken_as_empty(stockwarden, tmp_path):
+    with pytest.raises(FileNotFoundError, match="No load has stored"):
+        stockwarden("replay", "--lake", tmp_path, "--run-id", "first")
+
+
+def test_a_missing_column_stops_a_load_before_it_writes(stockwarden, csv_input, tmp_path):
+    (csv_input / "shipments.csv").write_text("shipment_id\nH1")
+    assert stockwarden("load", "--input", csv_input, "--lake", tmp_path / "a", "--run-id", "b") == 1
+    assert not (tmp_path / "a").exists()
+
+
 def test_prepared_exports_load_into_zones_of_their_own(spark, stockwarden, csv_input, tmp_path):
     export = f"{feeds.HEADER}\r\n2023-07-01,S7,P1,Toys,North,9,2,0,2,1.5,0,1\r\n"
     (tmp_path / "till.csv").write_text(export, encoding="utf-8-sig")
     exports, prepared = tmp_path / "*.csv", tmp_path / "prepared"
-    stockwarden("prepare", "--input", csv_input, "--exports", exports, "--output", prepared)
+    inputs = ("--input", csv_input, "--exports", exports, "--output", prepared)
+    stockwarden("prepare", *inputs)
+    assert (prepared / "purchase_orders.csv").exists()
 
     zones = [f"--{zone}={tmp_path / zone}" for zone in ("curated", "quarantine", "results")]
-    stockwarden("load", "--input", prepared, *zones, "--run-id", "first")
+    stockwarden("load-exports", *inputs, *zones, "--run-id", "first")
     orders = spark.read.parquet(str(tmp_path / "curated/purchase_orders"))
     assert values(orders, "po_id", "store_id", "order_qty") == [("PO00000001", "S7", 28)]
     assert spark.read.parquet(str(tmp_path / "results/rule_results")).count() == 24

@@ -3,16 +3,9 @@
 import csv
 
 import pytest
-from py4j.protocol import Py4JJavaError
-
-from stockwarden.sources.feeds import (
-    landed_between,
-    landing_cuts,
-    read_csv,
-    read_export_files,
-    stage,
-    write_csv,
-)
+
+from stockwarden.sources.csv_files import MissingColumns, read_csv, write_csv
+from stockwarden.sources.feeds import landed_between, landing_cuts, read_export_files, stage
 from stockwarden.sources.schemas import INVENTORY, ORDERS, STORES, ddl
 from tests.feeds import landed, order, report, write_csv_feed
 from tests.helpers import assert_same_rows, values
@@ -22,6 +15,7 @@ HARD_VALUES = (
     *(None, " ", " padded ", "\t", "#hash", "null", "NULL", "\\N", "a,b", ",", "é\U0001f9f8"),
     *('"', '""', '"quoted"', '12" pan', ' "after space"', "back\\", '\\"', "\\\\"),
     *("\n", "two\nlines", "two\r\nlines", "old\rmac", "\n\nblank lines\n\n", "x" * 100_000),
+    "ends in a return\r",
 )
 HARD_ROWS = [(value, "middle", value, None, value) for value in HARD_VALUES] + [(None,) * 5]
 
@@ -32,34 +26,57 @@ def test_values_survive_writing_and_reading(spark, tmp_path):
     assert_same_rows(read.collect(), HARD_ROWS)
 
 
-def test_values_survive_in_a_file_from_another_writer(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_values_survive_in_a_file_from_another_writer(spark, tmp_path, line_end):
     with open(tmp_path / "stores.csv", "w", newline="", encoding="utf-8") as file:
-        csv.writer(file, lineterminator="\n").writerows([STORES.columns, *HARD_ROWS])
+        csv.writer(file, lineterminator=line_end).writerows([STORES.columns, *HARD_ROWS])
     read = stage(read_csv(spark, str(tmp_path / "stores.csv"), STORES), STORES)
     assert_same_rows(read.collect(), HARD_ROWS)
 
 
-@pytest.mark.parametrize("line_breaks", [True, False])
-def test_csv_rows_land_when_their_file_did(spark, tmp_path, line_breaks):
-    path = write_csv_feed(tmp_path / "orders.csv", ORDERS, [order("O1"), order("O2")])
-    rows = read_csv(spark, str(path), ORDERS, line_breaks)
+@pytest.mark.parametrize("po_id", ["O1", "two\nlines"])
+def test_csv_rows_land_when_their_file_did(spark, tmp_path, po_id):
+    path = write_csv_feed(tmp_path / "orders.csv", ORDERS, [order(po_id), order("O2")])
+    rows = read_csv(spark, str(path), ORDERS)
     written = int(path.stat().st_mtime)
     assert rows.columns == list(ORDERS.feed_columns)
     assert values(rows, "status", "unix_seconds(landed_at)") == [("Open", written)] * 2
 
 
-@pytest.mark.parametrize("line_breaks", [True, False])
-def test_a_byte_order_mark_and_ragged_lines_lose_no_row(spark, tmp_path, line_breaks):
-    lines = [",".join(STORES.columns), "S1,Short", "S2,Long,North,Metro,2020,surplus", ",,,,"]
+@pytest.mark.parametrize("name", ["Short", '"two\nlines"'])
+def test_a_byte_order_mark_and_ragged_lines_lose_no_row(spark, tmp_path, name):
+    lines = [",".join(STORES.columns), f"S1,{name}", "S2,Long,North,Metro,2020,surplus", ",,,,"]
     (tmp_path / "stores.csv").write_text("\r\n".join(lines), encoding="utf-8-sig")
-    rows = read_csv(spark, str(tmp_path / "stores.csv"), STORES, line_breaks)
+    rows = read_csv(spark, str(tmp_path / "stores.csv"), STORES)
     assert values(rows, "store_id", "opened_date") == [(None, None), ("S1", None), ("S2", "2020")]
 
 
-def test_a_file_with_other_headings_is_refused(spark, tmp_path):
-    (tmp_path / "stores.csv").write_text("region,store_name,store_id,store_type,opened_date\nN,,S1")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        read_csv(spark, str(tmp_path / "stores.csv"), STORES).collect()
+def test_each_file_is_read_by_its_own_headings(spark, tmp_path):
+    (tmp_path / "a [1] 5%.csv").write_text("region,Store ID,Note,note,null\nN,S1,one,two,three")
+    (tmp_path / "b.csv").write_bytes(b"store_id,store_name\r\nS2,Second\r\n")
+    rows = read_csv(spark, str(tmp_path), STORES)
+    assert rows.columns == [*STORES.columns, "note", "extra_note", "extra_null"]
+    assert values(rows, *rows.columns) == [
+        ("S1", None, "N", None, None, "one", "two", "three"),
+        ("S2", "Second", *[None] * 6),
+    ]
+
+
+def test_a_file_without_a_needed_column_is_refused(spark, tmp_path):
+    (tmp_path / "stores.csv").write_text("region,store_name,store_type,opened_date\nN,,S1")
+    with pytest.raises(MissingColumns, match="store_id"):
+        read_csv(spark, str(tmp_path / "stores.csv"), STORES)
+
+
+def test_one_file_whose_values_stay_on_their_lines_is_read_by_many_tasks(spark, tmp_path):
+    rows = [row for row in HARD_ROWS if not {"\n", "\r"} & set(row[0] or "")] * 3
+    with open(tmp_path / "stores.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([STORES.columns, *rows])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    read = stage(read_csv(session, str(tmp_path / "stores.csv"), STORES), STORES)
+    assert len(set(values(read, "spark_partition_id()"))) >= 3
+    assert_same_rows(read.collect(), rows)
 
 
 def test_lines_of_an_export_keep_their_order_when_it_is_read_in_blocks(spark, tmp_path):

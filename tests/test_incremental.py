@@ -10,8 +10,8 @@ from stockwarden.plans.replay import replay_quarantine
 from stockwarden.quality.delivery import Delivery
 from stockwarden.run import FIRST_RUN, SECOND_RUN
 from stockwarden.sources.catalog import Catalog
-from stockwarden.sources.schemas import INVENTORY, MASTERS
-from tests.feeds import landed, masters, report, write_csv_feed
+from stockwarden.sources.schemas import INVENTORY, MASTERS, ORDERS, SHIPMENTS
+from tests.feeds import landed, masters, order, report, shipment, write_csv_feed
 from tests.helpers import Stopped, data_files, stopping_at, values
 
 MONDAY, TUESDAY = landed("2024-04-01"), landed("2024-04-02")
@@ -61,6 +61,39 @@ def test_a_repeated_key_condemns_its_earlier_copy_and_other_months_stay_untouche
     assert runs == ["run_001", "run_001", "run_002"]
 
 
+def test_an_increment_without_a_newly_repeated_key_only_adds_files(deliver, lake):
+    known_twice = [report("2024-03-09", landed_at=time) for time in (MONDAY, MONDAY, TUESDAY)]
+    later = [report("2024-03-07", landed_at=TUESDAY), report("2024-01-07", "", landed_at=TUESDAY)]
+    delivery = deliver(inventory_daily=REPORTS[:6] + known_twice + later)
+    job = IncrementalLoad(lake)
+    job.load_until(MONDAY, delivery, FIRST_RUN)
+    before = _files(lake)
+    job.catch_up(delivery, SECOND_RUN)
+    assert all(old < new for old, new in zip(before, _files(lake), strict=True))
+    assert lake.quarantine(INVENTORY).read().where("event_date = '2024-03-09'").count() == 3
+
+
+@pytest.mark.parametrize("zone", ["curated", "quarantine"])
+def test_a_shipment_is_released_once_when_its_order_lands(deliver, lake, zone):
+    waiting = [shipment("H1", "O2"), shipment("H1", "O2"), shipment("H2", "O2", store_id="S9")]
+    delivery = deliver(
+        purchase_orders=[order("O1"), order("O2", order_qty="0"), order("O2", landed_at=TUESDAY)],
+        shipments=[*waiting, shipment("H3", "O3"), shipment("H4", "O1", landed_at=TUESDAY)],
+    )
+    job = IncrementalLoad(lake, (ORDERS, SHIPMENTS))
+    job.load_until(MONDAY, delivery, FIRST_RUN)
+    assert lake.quarantine(SHIPMENTS).read().count() == 4
+    with stopping_at(getattr(lake, zone)(SHIPMENTS).path, "all"), pytest.raises(Stopped):
+        job.catch_up(delivery, SECOND_RUN)
+    job.catch_up(delivery, SECOND_RUN)
+    assert values(lake.curated(ORDERS).read(), "po_id") == ["O1", "O2"]
+    assert values(lake.curated(SHIPMENTS).read(), "shipment_id") == ["H1", "H1", "H4"]
+    assert values(lake.quarantine(SHIPMENTS).read(), "shipment_id", "failure_reason") == [
+        ("H2", "store_id_exists_in_stores"),
+        ("H3", "po_id_exists_in_purchase_orders"),
+    ]
+
+
 def test_csv_files_are_loaded_once_each_as_they_appear(spark, lake, tmp_path):
     for table in MASTERS:
         write_csv_feed(tmp_path / f"{table.name}.csv", table, masters()[table.name])

@@ -7,9 +7,11 @@ import pytest
 from stockwarden.named_queries import named_queries
 from stockwarden.operators.duplicates import heavy_keys_and_months
 from stockwarden.plans import load
+from stockwarden.preparation import exports
 from stockwarden.run import FIRST_RUN
+from stockwarden.sources.feeds import read_export_files
 from stockwarden.sources.schemas import INVENTORY
-from tests.feeds import report
+from tests.feeds import HEADER, report
 
 JVM_COMPILES_METHODS_UP_TO = 8000
 
@@ -95,6 +97,13 @@ def test_heavy_keys_and_month_sizes_come_from_one_probe(large_scale_spark, expla
     assert _count(explain(found), "Sample") == 1
 
 
+def test_export_lines_are_split_once_and_never_shuffled(spark, tmp_path, explain):
+    (tmp_path / "till.csv").write_text(f"{HEADER}\n2023-07-01,S1,P1")
+    lines = read_export_files(spark, str(tmp_path))
+    plan = explain(exports.parse_lines(lines, exports.read_layouts(lines)))
+    assert (_count(plan, "Exchange"), plan.count("split(")) == (0, 1)
+
+
 def test_reading_a_month_opens_no_other(deliver, lake, explain):
     reports = [report("2024-02-01"), report("2024-03-01")]
     load.load_curated(deliver(inventory_daily=reports), INVENTORY, lake, FIRST_RUN)

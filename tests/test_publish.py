@@ -1,12 +1,14 @@
 """Catalog views, dashboards and analyses of a stored lake agree with the SQL over its raw feeds."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from stockwarden.crosscheck import crosscheck_sql
 from stockwarden.named_queries import named_queries
 from stockwarden.plans import load, publish
 from stockwarden.quality.delivery import Delivery
-from stockwarden.reports.views import BUSINESS_VIEWS, MONITORING_VIEWS
+from stockwarden.reports.views import BUSINESS_VIEWS, MONITORING_VIEWS, view
 from stockwarden.run import AS_OF, FIRST_RUN, SECOND_RUN
 from stockwarden.sources.catalog import Catalog
 from stockwarden.sources.lake import Lake
@@ -54,12 +56,47 @@ def test_published_scores_are_those_of_the_load(spark, published, name):
     assert values(spark.table(f"awkward_quality.vw_{name}"), *scores) == values(stored, *scores)
 
 
-@pytest.mark.parametrize("name", ["stockout_episodes", "order_fulfilment", "stock_at_order_time"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("stockout_episodes", "order_fulfilment", "stock_at_order_time"),
+        *("failed_rules_by_severity", "quarantine_summary", "row_level_quality_summary"),
+    ],
+)
 def test_an_analysis_of_the_lake_equals_that_of_its_feeds(spark, published, awkward_feeds, name):
     answer = named_queries()[name](spark, published)
     assert_matches_sql(answer, awkward_feeds, crosscheck_sql(name))
 
 
+def test_monitoring_sees_a_load_even_before_it_is_recorded(spark, published, awkward_feeds):
+    rows = {"latest_dq_status": 3, "quality_score_trend": 3, "rule_status_latest": 24}
+    for name, count in (rows | {"quality_alerts": 0}).items():
+        assert named_queries()[name](spark, published).count() == count
+    sample = named_queries()["quarantine_review_sample"]
+    assert set(sample(spark, published).collect()) == set(sample(spark, awkward_feeds).collect())
+
+
+def test_saved_definitions_show_a_new_session_the_months_loaded_since(spark, raw_zone):
+    folder = raw_zone(
+        inventory_daily=[report("2024-02-01"), report("2024-03-01"), report("2024-03-02", sold=-1)],
+        inventory_resend=[report("2024-03-05", stock=4), report("2024-07-01"), report(None)],
+    )
+    objects = named_queries()["restore_lake_catalog"](spark, folder)
+    counts = dict(values(objects, "object_name", "row_count"))
+    assert len(counts) == 26
+    assert counts.items() >= {
+        *(("inventory_daily", 3), ("shipments", 0), ("quarantine_inventory_daily", 1)),
+        *(("dq_rule_results", 24), ("vw_products_below_reorder_threshold", 1)),
+        *(("vw_row_count_anomaly", 3), ("vw_quality_score_trend", 3)),
+    }
+
+
+def test_restoring_twice_changes_nothing(spark, published):
+    stored = data_files(published)
+    publish.restore_catalog(spark.newSession(), f"{published}/quality/catalog.sql")
+    assert data_files(published) == stored
+
+
 def test_a_refresh_replaces_every_dashboard_dataset(spark, published, awkward_feeds, tmp_path):
     for _attempt in range(2):
         publish.refresh_dashboards(Lake.under(spark, published), FIRST_RUN, str(tmp_path))
@@ -78,8 +115,17 @@ def test_views_follow_their_tables_into_new_months(spark, deliver, lake):
         load.load_curated(deliver(inventory_daily=[report(day)]), INVENTORY, lake, SECOND_RUN)
         catalog.register()
         assert spark.table("growing_curated.vw_inventory_health").count() == months
-    freshness = spark.table("growing_quality.vw_dataset_freshness_status")
-    assert values(freshness, "as_of_date = current_date()", "freshness_status") == [(True, "Stale")]
+
+    # At any hour, at least one of these zones is on another day than UTC.
+    for zone in ("+14:00", "-12:00"):
+        session, before = spark.newSession(), datetime.now(UTC).date()
+        session.conf.set("spark.sql.session.timeZone", zone)
+        (freshness,) = session.table("growing_quality.vw_dataset_freshness_status").collect()
+        assert before <= freshness.as_of_date <= datetime.now(UTC).date()
+        assert freshness.freshness_status == "Stale"
+        reports = session.table("growing_curated.inventory_daily")
+        (today,) = values(view("dataset_freshness_status", inventory=reports), "as_of_date")
+        assert before <= today <= datetime.now(UTC).date()
 
 
 def test_a_prefix_that_belongs_to_another_lake_is_refused(published, lake):
