@@ -5,10 +5,12 @@ row is processed, and the results are the same whichever keys the probe picks.
 """
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwarden.sources.files import parquet_rows
 from stockwarden.sources.scratch import materialize
 
 PROBE_RATE = 0.01
@@ -23,6 +25,7 @@ MAX_SALTS = 10_000
 
 # One task copes with this many rows, whatever their keys.
 MAX_UNPROBED_ROWS = 1_000_000
+_MAX_FOOTERS = 16
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -33,7 +36,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def has_few_rows(rows: DataFrame) -> bool:
     """Tell whether rows fit one task. Small files are counted, as copies compress to nothing."""
-    return fits_broadcast(rows) and rows.count() <= MAX_UNPROBED_ROWS
+    return fits_broadcast(rows) and _most_rows(rows) <= MAX_UNPROBED_ROWS
+
+
+def _most_rows(rows: DataFrame) -> int:
+    """For a selection from a few Parquet files, their footers give a bound without a job."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    files = rows.inputFiles() if plan.nodeName() == "LogicalRelation" else []
+    if 0 < len(files) <= _MAX_FOOTERS and all(file.endswith(".parquet") for file in files):
+        return sum(parquet_rows(rows.sparkSession, unquote(file)) for file in files)
+    return rows.count()
 
 
 def probe_hits(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -59,6 +59,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def parquet_rows(spark: SparkSession, path: str) -> int:
+    """The number of rows that a Parquet file's footer states."""
+    as_input = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath
+    file = as_input(locate(spark, path)[1], spark._jsc.hadoopConfiguration())
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)
+    try:
+        return reader.getRecordCount()
+    finally:
+        reader.close()
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """Read a short text file; a missing file reads as empty."""
     file_system, location = locate(spark, path)
