@@ -39,7 +39,7 @@ ID = np.dtype("<u4")
 
 # How much text is split at a time, and how many bytes are merged or decoded at a time.
 _TEXT_BYTES = 8 * 2**20
-_PIECE_BYTES = 2 * 2**20
+_PIECE_BYTES = 2**20
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -102,8 +102,8 @@ def _encoded(column: pa.Array, merger: Merger, pattern: str) -> pa.Array:
 def _pre_tokens(column: pa.Array, pattern: str) -> Iterator[list[str]]:
     """Split each text, letting a private-use character stand in for those newer than Unicode 16."""
     splitter = regex.compile(pattern)
-    stand_ins = pc.replace_substring_regex(column, _NEWER, "\ue000").to_pylist()
-    for text, stand_in in zip(column.to_pylist(), stand_ins, strict=True):
+    stand_ins = pc.replace_substring_regex(column, _NEWER, "\ue000")
+    for text, stand_in in zip(map(str, column), map(str, stand_ins), strict=True):
         if text == stand_in and not splitter.groups:
             yield splitter.findall(text)
         else:

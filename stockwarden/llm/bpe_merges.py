@@ -17,6 +17,7 @@ from stockwarden.llm.batches import offsets_of
 Ranks = Mapping[bytes, int]
 
 _NONE = -1
+_OFFERS_AT_ONCE = 2**17
 
 
 class RankQueue:
@@ -72,7 +73,7 @@ class Merger:
     def __init__(self, ranks: Ranks):
         self.ranks = ranks
         self.no_token = max(ranks.values()) + 1
-        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         pairs = [
             (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
             for token, rank in ranks.items()
@@ -100,17 +101,18 @@ class Merger:
 
     def _merged(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """A part is known by its first position. One more is the neighbour of all ends."""
-        tokens = np.append(tokens, self.no_token)
-        places = np.arange(len(tokens))
+        tokens = np.append(tokens, np.int32(self.no_token))
+        places = np.arange(len(tokens), dtype=np.int32)
         following, preceding = places + 1, places - 1
         following[bounds - 1] = preceding[bounds] = places[-1]
-        waiting, queue = np.full(len(tokens), _NONE), RankQueue(self.no_token)
+        waiting, queue = np.full_like(tokens, _NONE), RankQueue(self.no_token)
 
         def offer(parts: np.ndarray) -> None:
             waiting[parts] = ranks = self._rank(tokens[parts], tokens[following[parts]])
             queue.push(ranks[ranks >= 0], parts[ranks >= 0])
 
-        offer(places)
+        for start in range(0, len(places), _OFFERS_AT_ONCE):
+            offer(places[start : start + _OFFERS_AT_ONCE])
         for rank, entries in queue.drain():
             ready = entries[waiting[entries] == rank]
             if not len(ready):
@@ -131,7 +133,7 @@ class Merger:
         return tokens
 
     def _rank(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
-        pairs = left << 32 | right
+        pairs = np.int64(left) << 32 | right
         at = np.searchsorted(self.pairs, pairs)
         return np.where(self.pairs[at] == pairs, self.pair_ranks[at], _NONE)
 
