@@ -38,11 +38,15 @@ class Targets:
 
 
 def schedule_mix(
-    docs: DataFrame, targets: Targets, block_size: int = BLOCK_SIZE, seed: int = 0
+    docs: DataFrame,
+    targets: Targets,
+    block_size: int = BLOCK_SIZE,
+    seed: int = 0,
+    carried: Sequence[str] = ("doc_id", "source"),
 ) -> DataFrame:
     """Give every document, by its `source`, its place in the mix. Weights count documents.
 
-    Returns `document`, a struct of the input columns, with `target_weight`, `block`, `release`,
+    Returns `document`, a struct of the `carried` columns, with `target_weight`, `block`, `release`,
     `deadline`, `slot`, `position` and `selected`. The mix ends at the first slot whose source has
     run out, so nothing is repeated and later documents are not `selected`. A source's last block
     may be short. Sources without documents give up their weight. Documents without weight have
@@ -51,7 +55,7 @@ def schedule_mix(
     """
     if block_size < 1:
         raise ValueError("A block holds at least one document.")
-    drawn = _drawn(docs, list(targets.weights), seed)
+    drawn = _drawn(docs, list(targets.weights), seed, carried)
     slices = materialize(drawn.groupBy("lane", "slice").count())
     sizes = dict(slices.groupBy("lane").sum("count").collect())
 
@@ -86,7 +90,7 @@ def mix_documents(
     docs: DataFrame, targets: Targets, block_size: int = BLOCK_SIZE, seed: int = 0
 ) -> DataFrame:
     """The documents that `schedule_mix` selects, with all their columns, in training order."""
-    selected = schedule_mix(docs, targets, block_size, seed).where("selected")
+    selected = schedule_mix(docs, targets, block_size, seed, carried=["*"]).where("selected")
     return selected.orderBy("position").select("document.*")
 
 
@@ -146,12 +150,14 @@ def _slot(block: int, turns: Sequence[int], period: int) -> int:
     return periods * period + turns[turn]
 
 
-def _drawn(docs: DataFrame, sources: Sequence[str | None], seed: int) -> DataFrame:
+def _drawn(
+    docs: DataFrame, sources: Sequence[str | None], seed: int, carried: Sequence[str]
+) -> DataFrame:
     """Give each document the `lane` of its source, a random `draw`, and the draw's `slice`."""
     spark = docs.sparkSession
     named = F.posexplode(constant(sources, "array<string>")).alias("lane", "name")
     packed = docs.select(
-        F.struct("*").alias("document"),
+        F.struct(*carried).alias("document"),
         F.col("source").cast("string").alias("source"),
         F.xxhash64(F.lit(seed), document_key()).alias("draw"),
     )
