@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from stockwarden.operators.rows import summarize
 from stockwarden.quality import validation
 from stockwarden.sources.feeds import stage
-from stockwarden.sources.files import child, make_folder, read_note
+from stockwarden.sources.files import child, list_names, make_folder, read_note
 from stockwarden.sources.schemas import INVENTORY, Columns, Table, Tables, ddl
 from stockwarden.sources.stored import StoredTable
 
@@ -110,14 +110,25 @@ class StreamJob(ABC):
         """
         return validation.check_singly(batch, INVENTORY, self.masters)
 
-    def _is_overtaken(self, name: str, batch_id: int, instant: str) -> str:
-        """SQL that tells whether a query's state ignores an event time as behind its watermark.
+    def _watermark(self, name: str, batch_id: int) -> int:
+        """The event time, in microseconds, up to which a query's state ignores a batch's rows.
 
-        Spark judges a batch's rows by the watermark that it logged for the batch before.
+        Spark judges them by the watermark that it logged for the batch before.
         """
         logged = read_note(self.spark, child(self.checkpoint, name, "offsets", str(batch_id - 1)))
-        watermark = json.loads(logged.splitlines()[1])["batchWatermarkMs"] if logged else 0
-        return f"unix_micros({instant}) <= {1000 * watermark}"
+        return 1000 * json.loads(logged.splitlines()[1])["batchWatermarkMs"] if logged else 0
+
+    def _is_overtaken(self, name: str, batch_id: int, instant: str) -> str:
+        """SQL that tells whether an event time is behind the `_watermark`."""
+        return f"unix_micros({instant}) <= {self._watermark(name, batch_id)}"
+
+    def _next_batch(self, name: str) -> int | None:
+        """The number of a stopped query's next batch, or None if it must first repeat one."""
+        planned, done = (
+            max(map(int, filter(str.isdigit, list_names(self.spark, folder))), default=-1)
+            for folder in (child(self.checkpoint, name, log) for log in ("offsets", "commits"))
+        )
+        return done + 1 if planned == done else None
 
     def _table(self, name: str, columns: Columns, *partition_columns: str) -> StoredTable:
         columns = columns | dict.fromkeys(partition_columns, "int")

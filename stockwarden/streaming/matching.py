@@ -11,8 +11,9 @@ from stockwarden.actions import cached
 from stockwarden.functions.parsing import is_blank
 from stockwarden.operators.rows import summarize, union_all
 from stockwarden.operators.skew import heavy_keys, lookup, replicate, spread, with_salts
-from stockwarden.sources.files import child, exists
-from stockwarden.sources.schemas import ORDERS, SHIPMENTS
+from stockwarden.sources.files import child, exists, rename
+from stockwarden.sources.schemas import ORDERS, SHIPMENTS, ddl
+from stockwarden.sources.scratch import materialize
 from stockwarden.sources.stored import StoredTable
 from stockwarden.streaming.job import StreamJob, append_batch
 
@@ -21,6 +22,16 @@ MATCH_WINDOW = timedelta(days=30)
 _LANDING_DISORDER = "1 day"
 _END_OF_TIME = datetime(9000, 1, 1, tzinfo=UTC)
 _ARRIVAL_COLUMNS = {"feed": "string"} | ORDERS.typed_columns | SHIPMENTS.typed_columns
+_COPY_COLUMNS = {
+    "po_id": "string",
+    "order_qty": "double",
+    "expected_delivery_date": "date",
+    "landed_at": "timestamp",
+    "micros": "bigint",
+    "order_salt": "int",
+    "shipment_salt": "int",
+}
+_IS_NAMED = f"NOT {is_blank('po_id')}"
 
 # Spark adds intervals in local days, so the range that expires state has a day to spare and the
 # exact window is compared in microseconds.
@@ -78,11 +89,14 @@ class ShipmentMatching(StreamJob):
         shown = [name for name in self._COLUMNS if name in SHIPMENTS.columns]
         # Without an order id a shipment can never match, so it is reported at once.
         nameless = shipments.where(is_blank("po_id")).selectExpr(*shown, "false AS matched")
-        orders, shipments = (rows.where(f"NOT {is_blank('po_id')}") for rows in (orders, shipments))
+        orders, shipments = orders.where(_IS_NAMED), shipments.where(_IS_NAMED)
 
         busy = self._busy_ids()
         shipped = self._timed(_salted_shipments(shipments.select(*shown, "landed_at"), *busy))
-        ordered = self._timed(_salted_orders(orders, *busy))
+        copies = self.spark.readStream.schema(ddl(_COPY_COLUMNS)).parquet(self._copies("*.parquet"))
+        # The state's schema may not change once copies appear, and elsewhere salts are never null.
+        copies = copies.fillna(0, ["order_salt", "shipment_salt"]).selectExpr("*", "false is_tick")
+        ordered = self._timed(_salted_orders(orders, *busy), copies)
         joined = shipped.alias("shipped").join(ordered.alias("ordered"), F.expr(_IS_MATCH), "left")
         pairs = joined.selectExpr(
             "shipped.*",
@@ -107,33 +121,57 @@ class ShipmentMatching(StreamJob):
         """For each feed, the order ids, such as placeholders, that are too heavy for one task.
 
         Their rows are spread, and the other feed's rows of such an id are copied to every part.
-        That shapes the state, so they are measured at the first start and kept with the checkpoint.
+        That shapes the state, so they are kept with the checkpoint. Shipments are probed at every
+        start, and orders, whose ids should not repeat at all, at the first.
         """
-        columns = {"feed": "string", "po_id": "string", "salts": "int"}
+        columns = {"feed": "string", "po_id": "string", "salts": "int", "since": "bigint"}
         stored = StoredTable(self.spark, child(self.checkpoint, "busy_ids"), columns)
-        if not exists(self.spark, child(self.checkpoint, "matches")):
+        batch = self._next_batch("matches")
+        if batch is not None and not exists(self.spark, self._copies(f"{batch}.parquet")):
+            is_due = f"NOT {self._is_overtaken('matches', batch, 'landed_at')}"
             found = union_all(
-                heavy_keys(self._landed(feed), ORDERS.key).withColumn("feed", F.lit(feed.name))
-                for feed in self.feeds
+                heavy_keys(self._landed(feed).where(f"{is_due} AND {_IS_NAMED}"), ORDERS.key)
+                .withColumn("feed", F.lit(feed.name))
+                .withColumn("since", F.lit(batch).cast("long"))
+                for feed in (self.feeds if batch == 0 else (SHIPMENTS,))
             )
-            stored.overwrite(found)
-        return [stored.read().where(f"feed = '{feed.name}'").drop("feed") for feed in self.feeds]
+            new = materialize(found.join(stored.read(), ["feed", "po_id"], "left_anti"))
+            if not new.isEmpty():
+                stored.append(new)
+            newly_busy = stored.read().where(f"since = {batch} AND since > 0")
+            if not newly_busy.isEmpty():
+                self._copy_waiting_orders(newly_busy.select("po_id", "salts"), batch)
+        known = stored.read().select("feed", "po_id", "salts")
+        return [known.where(f"feed = '{feed.name}'").drop("feed") for feed in self.feeds]
+
+    def _copy_waiting_orders(self, newly_busy: DataFrame, batch: int) -> None:
+        """Give the new parts of an id the orders that its first part already holds.
+
+        The copies land just ahead of the watermark, but keep the `micros` that they are matched by.
+        """
+        reader = self.spark.read.format("statestore").option("joinSide", "right")
+        waiting = reader.load(child(self.checkpoint, "matches")).select("value.*")
+        copies = replicate(waiting.drop("shipment_salt"), newly_busy, ORDERS.key, "shipment_salt")
+        ahead = F.greatest("micros", F.lit(self._watermark("matches", batch) + 1))
+        due = copies.where("shipment_salt > 0").withColumn("landed_at", F.timestamp_micros(ahead))
+        due.select(*_COPY_COLUMNS).write.parquet(self._copies("draft"), mode="overwrite")
+        rename(self.spark, self._copies("draft"), self._copies(f"{batch}.parquet"))
+
+    def _copies(self, name: str) -> str:
+        return child(self.checkpoint, "copied_orders", name)
 
     @property
     def _clock(self) -> StoredTable:
         return StoredTable(self.spark, child(self.checkpoint, "clock"), {"landed_at": "timestamp"})
 
-    def _timed(self, rows: DataFrame) -> DataFrame:
+    def _timed(self, rows: DataFrame, *copies: DataFrame) -> DataFrame:
         """Put a watermark on a feed's landing time, which the clock's ticks move forward too."""
         ticks = self._follow(self._clock.path, self._clock.columns).selectExpr(
             "*", "true AS is_tick", "'' AS po_id", "-1 AS shipment_salt", "-1 AS order_salt"
         )
-        return (
-            rows.selectExpr("*", "false AS is_tick")
-            .unionByName(ticks, allowMissingColumns=True)
-            .selectExpr("*", "unix_micros(landed_at) AS micros")
-            .withWatermark("landed_at", _LANDING_DISORDER)
-        )
+        arrived = _stacked(rows.selectExpr("*", "false AS is_tick"), ticks)
+        timed = _stacked(arrived.selectExpr("*", "unix_micros(landed_at) AS micros"), *copies)
+        return timed.withWatermark("landed_at", _LANDING_DISORDER)
 
     def _store(self, rows: DataFrame, batch_id: int, has_copies: bool) -> None:
         is_overtaken = self._is_overtaken("matches", batch_id, "arrival.landed_at")

@@ -215,6 +215,24 @@ def test_an_order_id_that_is_split_over_tasks_reports_each_shipment_once(new_job
     assert parts > 2
 
 
+def test_an_id_that_turns_heavy_later_is_split_and_still_meets_its_order(new_job, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
+    job = new_job(ShipmentMatching)
+    later = {"landed_at": landed("2024-03-20")}
+    _land(job, [order("O1"), order("O2", **later)], "purchase_orders")
+    _land(job, [shipment("first", "O1", **later)], "shipments")
+    job.run_available(flush=True)
+
+    for name, day in (("near", "2024-04-01"), ("near", "2024-03-31"), ("far", "2024-04-02")):
+        _land(job, [shipment(name, "O1", landed_at=landed(day))] * 700, "shipments")
+    _fail_and_resume(job, job.matches)
+    parts = values(_state(job, "matches", joinSide="left"), "value.shipment_salt")
+    assert max(Counter(parts).values()) <= 701
+    job.finish()
+    outcomes = Counter(values(job.result(), "shipment_id", "matched"))
+    assert outcomes == {("first", True): 1, ("near", True): 1400, ("far", False): 700}
+
+
 def test_a_running_job_ends_with_its_first_failure_and_restores_the_session(spark, new_job):
     job, settings = new_job(Deduplication), spark.conf.getAll
     _land(job, [report()])
