@@ -4,7 +4,7 @@ Edges point from the larger `node` to the smaller `root`. Every step is salted,
 number of neighbours is spread over all tasks, and each round is stored in the shared folder.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwarden.llm.documents import shuffle_partitions
@@ -20,8 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     pointed = links.selectExpr("greatest(node, other) AS node", "least(node, other) AS root")
     edges = pointed.where("node > root")
     while True:
-        jumped = _jump_to_grandparents(edges, salts)
-        hooked = _hook_parents(_hook_parents(jumped, F.pmod(F.hash("root"), F.lit(salts))))
+        hooked = _hook_parents(_hook_parents(_jump_to_grandparents(edges, salts)))
         edges = materialize(hooked.groupBy("node", "root").agg(F.max("moved").alias("moved")))
         if edges.where("moved").isEmpty():
             roots = edges.selectExpr("root AS node", "root").distinct()
@@ -34,13 +33,23 @@ def _jump_to_grandparents(edges: DataFrame, salts: int) -> DataFrame:
     parents = edges.groupBy("node").agg(F.min("root")).toDF("root", "grandparent")
     answers = salted.select("root", "salt").distinct().join(parents, "root")
     return salted.join(answers, ["root", "salt"], "left").selectExpr(
-        "node", "coalesce(grandparent, root) AS root", "grandparent IS NOT NULL AS moved"
+        "node",
+        f"pmod(hash(root), {salts}) AS salt",
+        "coalesce(grandparent, root) AS root",
+        "grandparent IS NOT NULL AS moved",
     )
 
 
-def _hook_parents(edges: DataFrame, *salt: Column) -> DataFrame:
-    """Leave a node its smallest parent of each salt, and point its other parents at that one."""
-    marked = edges.withColumn("least", F.min("root").over(Window.partitionBy("node", *salt)))
+def _hook_parents(edges: DataFrame) -> DataFrame:
+    """Leave a node its smallest parent of each `salt`, and point its other parents at that one.
+
+    The edges that stay, one per salt, lose their salt and so meet in a second pass. Many nodes can
+    hand a new edge to the same parent, so those stay apart, salted by the node that they came from.
+    """
+    marked = edges.withColumn("least", F.min("root").over(Window.partitionBy("node", "salt")))
     return marked.selectExpr(
-        "if(root = least, node, root) AS node", "least AS root", "moved OR root > least AS moved"
+        "if(root = least, NULL, node) AS salt",
+        "moved OR root > least AS moved",
+        "if(root = least, node, root) AS node",
+        "least AS root",
     )

@@ -6,7 +6,6 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from stockwarden.llm import queries
 from stockwarden.llm.components import connected_components
