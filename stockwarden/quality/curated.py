@@ -18,6 +18,7 @@ class Curated:
     """Typed, valid tables. `rows` gives a fact table's passing rows, or a whole master table."""
 
     rows: Tables
+    is_stored: bool = False
 
     @classmethod
     def of_lake(cls, lake: Lake) -> Self:
@@ -30,7 +31,7 @@ class Curated:
                 raise FileNotFoundError(f"No load has stored {table.name} in {lake.curated_path}.")
             return stored.read().selectExpr(*table.typed_columns)
 
-        return cls(read)
+        return cls(read, is_stored=True)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self:

@@ -64,13 +64,14 @@ def refresh_inventory_dashboard(
         supplier_delay_rate=view("supplier_delay_rate", shipments=shipments, suppliers=suppliers),
         replenishment_priority=replenishment_priority(inventory, products),
     )
+    lowest = summarize(inventory, ["product_id"], inventory_on_hand="min(inventory_on_hand)")
     headline = side_by_side(
         charts["stockout_rate_by_store"].selectExpr(
             "coalesce(sum(stockout_records), 0) AS total_stockout_records",
             "sum(stockout_records) / sum(total_records) AS avg_stockout_rate",
         ),
-        _low_stock_reports(inventory, products).selectExpr(
-            "count(DISTINCT product_id) AS products_requiring_replenishment"
+        _low_stock_reports(lowest, products).selectExpr(
+            "count(*) AS products_requiring_replenishment"
         ),
         shipments.selectExpr(
             "avg(delay_days) AS avg_supplier_delay_days",

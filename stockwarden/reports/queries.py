@@ -17,7 +17,7 @@ from stockwarden.reports import dashboards
 from stockwarden.reports.views import view
 from stockwarden.run import AS_OF, FIRST_RUN
 from stockwarden.sources.files import child
-from stockwarden.sources.schemas import INVENTORY, PRODUCTS, SHIPMENTS, SUPPLIERS
+from stockwarden.sources.schemas import INVENTORY, PRODUCTS, SHIPMENTS, SUPPLIERS, Table
 from stockwarden.sources.scratch import materialize, new_folder, temporary_folder
 
 
@@ -116,11 +116,12 @@ def inventory_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame
         SHIPMENTS: ["supplier_id", "delay_days"],
     }
     with temporary_folder(spark, "curated") as work:
-        validations = [
-            partial(materialize, tables.rows(table).select(columns), child(work, table.name))
-            for table, columns in charted.items()
-        ]
-        inventory, shipments = run_together(spark, validations)
+
+        def validated_once(table: Table) -> DataFrame:
+            rows = tables.rows(table).select(charted[table])
+            return rows if tables.is_stored else materialize(rows, child(work, table.name))
+
+        inventory, shipments = run_together(spark, [partial(validated_once, t) for t in charted])
         return dashboards.refresh_inventory_dashboard(
             inventory,
             shipments,
