@@ -1,9 +1,8 @@
 """The stages one after the other, on planted documents, odd rows and no rows."""
 
+import math
 from pathlib import Path
 
-import pytest
-
 import corpus_pipeline
 from stockwarden.llm.bpe import decode_documents
 from stockwarden.llm.mixing import BLOCK_SIZE
@@ -48,8 +47,10 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     mix = results["source_mix"]
     sizes = dict(mix.groupBy("source").count().collect())
     assert sizes[None] == results["near_dedup"].where("source IS NULL").count()
-    # The small source is taken whole, and the large one fills four fifths of the corpus.
-    assert sum(sizes.values()) == pytest.approx(0.8 * len(survivors), abs=2 * BLOCK_SIZE)
+    assert sum(sizes.values()) < len(survivors)
+    # The small source's weight is all that it has, out of four fifths of the corpus.
+    blocks = {source: math.ceil(size / BLOCK_SIZE) for source, size in sizes.items()}
+    assert abs(blocks[None] - sum(blocks.values()) * sizes[None] / (0.8 * len(survivors))) < 1
     corpora.assert_extras_survive(mix)
 
     decoded = decode_documents(results["byte_level_bpe"], default_ranks())
