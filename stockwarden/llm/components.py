@@ -46,7 +46,9 @@ def _hook_parents(edges: DataFrame) -> DataFrame:
     The edges that stay, one per salt, lose their salt and so meet in a second pass. Many nodes can
     hand a new edge to the same parent, so those stay apart, salted by the node that they came from.
     """
-    marked = edges.withColumn("least", F.min("root").over(Window.partitionBy("node", "salt")))
+    together = edges.repartition("node", "salt").groupBy("node", "salt", "root")
+    distinct = together.agg(F.max("moved").alias("moved"))
+    marked = distinct.withColumn("least", F.min("root").over(Window.partitionBy("node", "salt")))
     return marked.selectExpr(
         "if(root = least, NULL, node) AS salt",
         "moved OR root > least AS moved",
