@@ -4,7 +4,8 @@ A group that fits a cell is settled by one task, which skips pairs that are alre
 larger group is dealt over several cells, each of which also gets the group's most central member,
 its anchor. All who reach the anchor within their cell are connected with each other, so a flood of
 near copies costs linear work. Only the remaining strays are then compared with every cell, in
-tiles of bounded size, which leaves no link out.
+tiles of bounded size, which leaves no link out. Tiles cost strays times members, so a group with
+many strays, a crowd, is handed back to the caller, who may know a cheaper way.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,16 +22,25 @@ from stockwarden.sources.scratch import materialize
 
 CELL_ROWS = 100
 CELL_BYTES = 4 * 2**20
+CROWD_CELLS = 16
 
 # Takes the payloads of a tile. Its result tells which of several rows are similar to one row.
 Comparer = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
 
-def spanning_links(members: DataFrame, comparer: Comparer, cell_rows: int = CELL_ROWS) -> DataFrame:
+def spanning_links(
+    members: DataFrame,
+    comparer: Comparer,
+    cell_rows: int = CELL_ROWS,
+    link_crowds: Callable[[DataFrame], DataFrame] | None = None,
+    crowd_cells: int = CROWD_CELLS,
+) -> DataFrame:
     """Return pairs of `node` and `other` that connect whatever similar pairs in a group connect.
 
     `members` has the longs `group`, `node` and `centrality`, and a text or binary `payload`. It is
-    read more than once, so it should be stored.
+    read more than once, so it should be stored. `link_crowds` gets the members, with their
+    `anchor`, of the groups whose strays fill more than `crowd_cells` cells, and returns their
+    links. Without it those groups are tiled like the others.
     """
     share_of_cell = F.greatest(F.lit(1 / cell_rows), F.octet_length("payload") / CELL_BYTES)
     weighed = members.withColumn("weight", F.ceil(share_of_cell * CELL_BYTES))
@@ -54,8 +64,16 @@ def spanning_links(members: DataFrame, comparer: Comparer, cell_rows: int = CELL
     links = local.select("node", "other")
     if strays.isEmpty():
         return links
-    tiles = _tiled(lookup(divided, strays, ["group"], "inner"))
-    return links.unionByName(materialize(_connected(tiles, comparer).select("node", "other")))
+
+    def link_in_tiles(unsettled: DataFrame) -> DataFrame:
+        return _connected(_tiled(unsettled), comparer).select("node", "other")
+
+    is_crowd = F.col("stray_cells") > crowd_cells
+    for chosen, link in ((~is_crowd, link_in_tiles), (is_crowd, link_crowds or link_in_tiles)):
+        if not (groups := strays.where(chosen)).isEmpty():
+            unsettled = lookup(divided, groups, ["group"], "inner")
+            links = links.unionByName(materialize(link(unsettled)))
+    return links
 
 
 def _tiled(members: DataFrame) -> DataFrame:

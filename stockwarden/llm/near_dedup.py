@@ -5,6 +5,9 @@
 3. Bucket mates whose estimated similarity could reach the threshold form neighbourhoods.
 4. Only then are texts fetched, once each, and compared in full within their neighbourhood.
 
+Where thousands share a bucket without being near copies, as those that quote one long passage do,
+the bucket becomes a neighbourhood unsifted, and an exact prefix filter breaks that up.
+
 With the default 40 bands of 4 registers, a pair at exactly 0.75 is missed less than once in a
 million times, and more similar pairs far less often. No false link survives the last step.
 """
@@ -22,7 +25,8 @@ from pyspark.sql import functions as F
 from stockwarden.llm.batches import offsets_of, pieces
 from stockwarden.llm.components import connected_components
 from stockwarden.llm.documents import document_key, join_verdicts, keep_once, texts, whole_text
-from stockwarden.llm.linking import CELL_ROWS, spanning_links
+from stockwarden.llm.linking import CELL_ROWS, CROWD_CELLS, Comparer, spanning_links
+from stockwarden.llm.prefix_filter import regroup
 from stockwarden.llm.set_sketch import REGISTER, SetSketch, shingle_sets
 from stockwarden.operators.duplicates import flag_repeated
 from stockwarden.operators.skew import lookup
@@ -37,13 +41,26 @@ _PIECE_BYTES = 2**19
 
 @dataclass(frozen=True)
 class Nearness:
-    """What counts as a near copy, and how thoroughly copies are searched for."""
+    """What counts as a near copy, and how thoroughly copies are searched for.
+
+    `cell_rows` and `crowd_cells` only divide the work, as `linking` describes.
+    """
 
     threshold: float = 0.75
     shingle_words: int = 5
     bands: int = 40
     band_registers: int = 4
     cell_rows: int = CELL_ROWS
+    crowd_cells: int = CROWD_CELLS
+
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1:
+            raise ValueError("The threshold must be above 0 and at most 1.")
+
+    @property
+    def least_similarity(self) -> Fraction:
+        """The threshold as a ratio of whole numbers, so that a pair exactly on it is linked."""
+        return Fraction(self.threshold).limit_denominator()
 
     @property
     def sketch(self) -> SetSketch:
@@ -72,7 +89,7 @@ class Nearness:
         sizes = np.fromiter(map(len, sets), np.int64, len(sets))
         starts = offsets_of(sizes)
         shingles, numbers = np.unique(np.concatenate(sets), return_inverse=True)
-        least = Fraction(self.threshold).limit_denominator()
+        least = self.least_similarity
 
         def is_near(row: int, rows: np.ndarray) -> np.ndarray:
             held = np.zeros(len(shingles), bool)
@@ -100,12 +117,12 @@ def near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFra
 
     crowded = materialize(nodes.join(_shared_buckets(nodes, nearness), "node"))
     mates = crowded.selectExpr("explode(buckets) AS group", "*", "sketch AS payload")
-    neighbourhoods = _components(mates, nearness.by_sketch, nearness)
+    neighbourhoods = _neighbourhoods(mates, nearness)
 
     wanted = crowded.join(neighbourhoods, "node").withColumn("key", F.col("best.key"))
     fetched = join_verdicts(texts(docs), wanted, "inner")
     neighbours = fetched.selectExpr("root AS group", "node", "centrality", "row.text AS payload")
-    components = _components(materialize(neighbours), nearness.by_text, nearness)
+    components = _confirmed(materialize(neighbours), nearness)
 
     linked = materialize(crowded.join(components, "node").select("digest", "best", "root"))
     keepers = linked.groupBy("root").agg(F.min("best").alias("keeper"))
@@ -178,6 +195,27 @@ def _shared_buckets(nodes: DataFrame, nearness: Nearness) -> DataFrame:
     )
 
 
-def _components(members: DataFrame, comparer: Callable, nearness: Nearness) -> DataFrame:
+def _neighbourhoods(mates: DataFrame, nearness: Nearness) -> DataFrame:
+    """Connect the bucket mates that could be near copies. A crowd stays together."""
+
+    def link_all(crowds: DataFrame) -> DataFrame:
+        return crowds.selectExpr("node", "anchor AS other")
+
+    return connected_components(_links(mates, nearness.by_sketch, nearness, link_all))
+
+
+def _confirmed(neighbours: DataFrame, nearness: Nearness) -> DataFrame:
+    """Connect the neighbours that are near copies. A crowd is first divided by rare shingles."""
+
+    def link_divided(crowds: DataFrame) -> DataFrame:
+        divided = regroup(crowds, nearness.shingle_words, nearness.least_similarity)
+        return _links(materialize(divided), nearness.by_text, nearness)
+
+    return connected_components(_links(neighbours, nearness.by_text, nearness, link_divided))
+
+
+def _links(
+    members: DataFrame, comparer: Comparer, nearness: Nearness, link_crowds: Callable | None = None
+) -> DataFrame:
     narrow = members.select("group", "node", "centrality", "payload")
-    return connected_components(spanning_links(narrow, comparer, nearness.cell_rows))
+    return spanning_links(narrow, comparer, nearness.cell_rows, link_crowds, nearness.crowd_cells)

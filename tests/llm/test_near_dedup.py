@@ -2,15 +2,18 @@
 
 import random
 from collections.abc import Iterable
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from stockwarden.llm import queries
 from stockwarden.llm.components import connected_components
 from stockwarden.llm.linking import spanning_links
 from stockwarden.llm.near_dedup import Nearness, drop_near_duplicates, near_duplicates
+from stockwarden.llm.prefix_filter import regroup
 from stockwarden.llm.set_sketch import SetSketch
 from tests.helpers import values
 from tests.llm import corpora
@@ -52,7 +55,8 @@ def test_the_query_matches_all_pairs(spark, sample_feeds):
     assert found == by_all_pairs(corpora.stored_rows(sample_feeds))
 
 
-def test_floods_chains_and_borderline_pairs_match_all_pairs_in_small_cells(large_scale_spark):
+@pytest.mark.parametrize("crowd_cells", [1000, 0], ids=["tiled", "prefix-filtered"])
+def test_floods_chains_and_borderline_pairs_match_all_pairs(large_scale_spark, crowd_cells):
     base, passage, long = corpora.prose(1, 100), corpora.prose(2, 80), corpora.prose(3, 400).split()
     exact = corpora.prose(4, 104).split()
     texts = [
@@ -64,10 +68,43 @@ def test_floods_chains_and_borderline_pairs_match_all_pairs_in_small_cells(large
     ]
     random.Random(0).shuffle(texts)
     docs = corpora.frame(large_scale_spark, list(enumerate(texts)))
-    found = near_duplicates(docs, Nearness(cell_rows=12)).drop("key")
+    found = near_duplicates(docs, Nearness(cell_rows=12, crowd_cells=crowd_cells)).drop("key")
     assert sorted(map(tuple, found.collect())) == by_all_pairs(dict(enumerate(texts)))
 
 
+def regrouped(spark, texts: list[str], width: int, threshold: Fraction) -> dict[int, int]:
+    table = pa.table({"node": range(len(texts)), "payload": texts})
+    groups = regroup(spark.createDataFrame(table), width, threshold)
+    return dict(groups.select("node", "group").collect())
+
+
+def test_a_shared_passage_alone_keeps_no_texts_together(spark):
+    passage = corpora.prose(1, 80)
+    quoting = [f"{passage} {corpora.prose(seed, 16 + seed % 30)}" for seed in range(10, 510)]
+    texts = [*quoting, edited(quoting[3], 1, seed=0), "", " "]
+    assert regrouped(spark, texts, 5, Fraction(3, 4)) == {3: 3, 500: 3}
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(3, 4), Fraction(1)])
+def test_the_prefix_filter_parts_no_similar_pair(spark, threshold):
+    draw = random.Random(7)
+    families = [[f"{family}-{word}" for word in range(8)] for family in range(300)]
+    sets = [set(draw.sample(words, draw.randint(3, 8))) for words in families for _ in range(2)]
+    groups = regrouped(spark, [" ".join(words) for words in sets], 1, threshold)
+    similar = [
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2)
+        if Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) >= threshold
+    ]
+    assert similar and all(groups[a] == groups[b] for a, b in similar)
+
+
+@pytest.mark.parametrize("threshold", [0, 75])
+def test_a_threshold_is_a_share(threshold):
+    with pytest.raises(ValueError, match="above 0"):
+        Nearness(threshold)
+
+
 def test_a_poor_anchor_loses_no_link(spark):
     def is_close(payloads: pa.Array):
         numbers = payloads.cast(pa.int64()).to_numpy()
