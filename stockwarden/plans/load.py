@@ -5,6 +5,8 @@ Under the same run id it keeps the tables that were already complete and redoes
 """
 
 import logging
+from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,10 +18,13 @@ from stockwarden.quality.routing import curated_rows, quarantine_rows
 from stockwarden.run import Run
 from stockwarden.sources.files import child, read_note, write_note
 from stockwarden.sources.lake import Lake
-from stockwarden.sources.schemas import FACTS, MASTERS, Table
+from stockwarden.sources.schemas import FACTS, INVENTORY, MASTERS, ORDERS, SHIPMENTS, Table
 
 log = logging.getLogger(__name__)
 
+# The lanes are loaded side by side. Within one, a table's rules refer to the table before it.
+_LANES = ((INVENTORY,), (ORDERS, SHIPMENTS))
+
 
 def run_load(delivery: Delivery, lake: Lake, run: Run) -> None:
     """Load a delivery, replacing the months that it covers and the previous load's reports.
@@ -30,7 +35,8 @@ def run_load(delivery: Delivery, lake: Lake, run: Run) -> None:
     tables = [table for table in FACTS if not lake.takes_increments(table)]
     delivery.verify([*tables, *MASTERS])
     log.info("Run %s loads %s", run.id, ", ".join(table.name for table in (*tables, *MASTERS)))
-    facts = [partial(_load_fact_once, delivery, table, lake, run) for table in tables]
+    lanes = ([table for table in lane if table in tables] for lane in _LANES)
+    facts = [partial(_load_in_turn, delivery, lane, lake, run) for lane in lanes]
     run_together(lake.spark, [*facts, partial(load_masters, delivery, lake)])
     write_results(results.quarantine_reason_counts(lake), lake, run)
     for table in FACTS:
@@ -43,25 +49,26 @@ def _progress_note(lake: Lake, table: Table) -> str:
     return child(lake.state_folder("load"), table.name)
 
 
-def _load_fact_once(delivery: Delivery, table: Table, lake: Lake, run: Run) -> None:
-    note = _progress_note(lake, table)
-    if read_note(lake.spark, note) == run.id:
-        log.info("Run %s: %s is kept from the earlier attempt", run.id, table.name)
-        return
-    write_note(lake.spark, note, "")
-    load_fact(delivery, table, lake, run)
-    write_note(lake.spark, note, run.id)
+def _load_in_turn(delivery: Delivery, tables: Sequence[Table], lake: Lake, run: Run) -> None:
+    """Load the tables that the run still lacks, keeping each one's verdicts for those after it."""
+    with ExitStack() as verdicts:
+        for table in tables:
+            note = _progress_note(lake, table)
+            if read_note(lake.spark, note) == run.id:
+                log.info("Run %s: %s is kept from the earlier attempt", run.id, table.name)
+                continue
+            write_note(lake.spark, note, "")
+            checked = verdicts.enter_context(cached(delivery.checked(table, by_month=True)))
+            _write_zones(checked, table, lake, run)
+            write_note(lake.spark, note, run.id)
+            delivery = delivery.knowing(table, checked)
 
 
 def load_fact(delivery: Delivery, table: Table, lake: Lake, run: Run) -> None:
     """Validate one fact table once, and write both its passing and its failing rows."""
     lake.admit_columns(table, delivery.raw(table).columns)
     with cached(delivery.checked(table, by_month=True)) as checked:
-        outcomes = (f"count_if({validation.PASSED})", f"count_if({validation.FAILED})")
-        passed, failed = checked.selectExpr(*outcomes).first()
-        writes = (_write_curated, _write_quarantine)
-        run_together(lake.spark, [partial(write, checked, table, lake, run) for write in writes])
-    log.info("Run %s: %s has %d passed and %d failed rows", run.id, table.name, passed, failed)
+        _write_zones(checked, table, lake, run)
 
 
 def load_curated(delivery: Delivery, table: Table, lake: Lake, run: Run) -> None:
@@ -89,6 +96,15 @@ def write_results(reason_counts: DataFrame, lake: Lake, run: Run) -> None:
     lake.table_scores.overwrite(results.table_scores(lake.rule_results.read()))
 
 
+def _write_zones(checked: DataFrame, table: Table, lake: Lake, run: Run) -> None:
+    """Counting fills the cache, so the two writes that follow do not both validate."""
+    outcomes = (f"count_if({validation.PASSED})", f"count_if({validation.FAILED})")
+    passed, failed = checked.selectExpr(*outcomes).first()
+    writes = (_write_curated, _write_quarantine)
+    run_together(lake.spark, [partial(write, checked, table, lake, run) for write in writes])
+    log.info("Run %s: %s has %d passed and %d failed rows", run.id, table.name, passed, failed)
+
+
 def _write_curated(checked_by_month: DataFrame, table: Table, lake: Lake, run: Run) -> None:
     rows = curated_rows(checked_by_month, table, run)
     lake.curated(table).replace_partitions(rows, arranged=validation.has_unique_key(table))

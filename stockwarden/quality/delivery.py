@@ -1,6 +1,7 @@
 """One delivery of raw tables, typed and validated on demand."""
 
 from collections.abc import Sequence
+from copy import copy
 from datetime import datetime
 from functools import cache, partial
 from typing import Self
@@ -21,6 +22,7 @@ class Delivery:
 
     def __init__(self, read: Tables):
         self._read = cache(read)
+        self._passed: dict[Table, DataFrame] = {}
 
     @classmethod
     def from_parquet(
@@ -63,8 +65,16 @@ class Delivery:
         """All typed rows of a fact table, with their `failures`; see `validation.check`."""
         return validation.check(self.typed(table), table, self.curated, by_month)
 
+    def knowing(self, table: Table, checked: DataFrame) -> Self:
+        """The same delivery, but taking a table's curated rows from its stored `checked` rows."""
+        informed = copy(self)
+        informed._passed = self._passed | {table: checked.where(validation.PASSED).drop("failures")}
+        return informed
+
     def curated(self, table: Table) -> DataFrame:
         """The typed rows that fail no rule. Master tables have no rules, so all their rows."""
+        if table in self._passed:
+            return self._passed[table]
         rows = self.typed(table)
         return validation.passing(rows, table, self.curated) if table in FACTS else rows
 

@@ -5,6 +5,7 @@ import logging
 import pytest
 
 from stockwarden.plans import load
+from stockwarden.quality.delivery import Delivery
 from stockwarden.run import FIRST_RUN, SECOND_RUN, Run
 from stockwarden.sources.lake import Lake
 from stockwarden.sources.schemas import FACTS, INVENTORY, ORDERS, PRODUCTS, SHIPMENTS
@@ -53,6 +54,23 @@ def test_a_load_stamps_and_logs_its_rows_and_can_be_repeated(deliver, lake, capl
     assert len(data_files(f"{lake.curated(INVENTORY).path}/year=2024/month=3")) == 1
 
 
+def test_shipments_are_checked_against_the_orders_that_were_validated_already(
+    deliver, lake, monkeypatch
+):
+    staged, typed = [], Delivery.typed
+
+    def recording(delivery, table):
+        staged.append(table)
+        return typed(delivery, table)
+
+    monkeypatch.setattr(Delivery, "typed", recording)
+    orders = [order("O1"), order("O2", order_qty="0")]
+    shipments = [shipment("H1", "O1"), shipment("H2", "O2")]
+    load.run_load(deliver(purchase_orders=orders, shipments=shipments), lake, FIRST_RUN)
+    assert [staged.count(table) for table in FACTS] == [1, 1, 1]
+    assert (_ids(lake.curated)[SHIPMENTS], _ids(lake.quarantine)[SHIPMENTS]) == (["H1"], ["H2"])
+
+
 @pytest.mark.parametrize(
     ("zone", "name", "damage"),
     [
