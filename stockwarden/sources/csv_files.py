@@ -47,7 +47,8 @@ def read_csv(
     are null if they are not. Unknown columns follow as text, named in snake case, with `extra_`
     in front of a name that is taken.
     """
-    parts = [_read_alike(spark, files, table) for files in _survey(spark, path, landed_after)]
+    layouts = _group_by_layout(spark, path, landed_after)
+    parts = [_read_alike(spark, files, table) for files in layouts]
     stack = partial(DataFrame.unionByName, allowMissingColumns=True)
     return reduce(stack, parts, no_rows(spark, table.feed_columns))
 
@@ -59,7 +60,7 @@ def write_csv(
     rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).mode(mode).csv(path)
 
 
-def _survey(spark: SparkSession, path: str, landed_after: datetime | None) -> list[Row]:
+def _group_by_layout(spark: SparkSession, path: str, landed_after: datetime | None) -> list[Row]:
     """The files' `paths` by `header` and `breaks`; no more than the listing that Spark holds."""
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "value",
