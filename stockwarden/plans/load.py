@@ -5,8 +5,8 @@ Under the same run id it keeps the tables that were already complete and redoes
 """
 
 import logging
-from collections.abc import Sequence
-from contextlib import ExitStack
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -58,17 +58,24 @@ def _load_in_turn(delivery: Delivery, tables: Sequence[Table], lake: Lake, run:
                 log.info("Run %s: %s is kept from the earlier attempt", run.id, table.name)
                 continue
             write_note(lake.spark, note, "")
-            checked = verdicts.enter_context(cached(delivery.checked(table, by_month=True)))
-            _write_zones(checked, table, lake, run)
+            checked = verdicts.enter_context(_loaded(delivery, table, lake, run))
             write_note(lake.spark, note, run.id)
             delivery = delivery.knowing(table, checked)
 
 
 def load_fact(delivery: Delivery, table: Table, lake: Lake, run: Run) -> None:
     """Validate one fact table once, and write both its passing and its failing rows."""
+    with _loaded(delivery, table, lake, run):
+        pass
+
+
+@contextmanager
+def _loaded(delivery: Delivery, table: Table, lake: Lake, run: Run) -> Iterator[DataFrame]:
+    """Load a fact table, unknown columns included, and keep its checked rows for a block."""
     lake.admit_columns(table, delivery.raw(table).columns)
     with cached(delivery.checked(table, by_month=True)) as checked:
         _write_zones(checked, table, lake, run)
+        yield checked
 
 
 def load_curated(delivery: Delivery, table: Table, lake: Lake, run: Run) -> None:
