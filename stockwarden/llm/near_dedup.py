@@ -76,10 +76,11 @@ class Nearness:
         """Tell the pairs whose sketches leave it open that they are near copies."""
         stored, sketch = np.frombuffer(b"".join(records.to_pylist()), self.record), self.sketch
         registers, sizes = stored["registers"], stored["size"]
+        least = self.least_similarity
 
         def could_be_near(row: int, rows: np.ndarray) -> np.ndarray:
             pair = registers[row], sizes[row], registers[rows], sizes[rows]
-            return sketch.similarity(*pair, slack=_LIKELIHOOD_SLACK) >= self.threshold
+            return sketch.could_reach(*pair, least, _LIKELIHOOD_SLACK)
 
         return could_be_near
 

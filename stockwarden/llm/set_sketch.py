@@ -6,6 +6,7 @@ Two sets agree in a register about as often as their Jaccard similarity says.
 """
 
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -86,16 +87,32 @@ class SetSketch:
         return unequal + (self.registers - above - below) * np.log1p(-p_above - p_below)
 
     def similarity(
-        self, one: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray, slack: float = 0
+        self, one: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray
     ) -> np.ndarray:
-        """The joint maximum-likelihood estimates of the Jaccard similarity, in steps of 0.02.
-
-        With `slack`, the largest similarity whose log likelihood is that close to the maximum.
-        """
+        """The joint maximum-likelihood estimates of the Jaccard similarity, in steps of 0.02."""
         fit = self.log_likelihood(one, size, others, sizes, _SIMILARITIES)
-        likely = fit >= fit.max(axis=1, keepdims=True) - slack
         allowed = np.minimum(size, sizes) / np.maximum(size, sizes)
-        return np.minimum((likely * _SIMILARITIES).max(axis=1), allowed)
+        return np.minimum(_SIMILARITIES[fit.argmax(axis=1)], allowed)
+
+    def could_reach(
+        self,
+        one: np.ndarray,
+        size: int,
+        others: np.ndarray,
+        sizes: np.ndarray,
+        least: Fraction,
+        slack: float,
+    ) -> np.ndarray:
+        """Whether a similarity of `least` or more has a log likelihood within `slack` of the best.
+
+        `least` itself is tried too: the next step above it may stand for an exact subset, which a
+        single register rules out.
+        """
+        tried = np.append(_SIMILARITIES, float(least))
+        fit = self.log_likelihood(one, size, others, sizes, tried)
+        likely = fit[:, tried >= float(least)].max(axis=1) >= fit.max(axis=1) - slack
+        smaller, larger = np.minimum(size, sizes), np.maximum(size, sizes)
+        return likely & (smaller * least.denominator >= larger * least.numerator)
 
     def _chance_to_exceed(self, own_share: np.ndarray) -> np.ndarray:
         """The chance of a larger register for a set that alone holds this share of the union."""

@@ -72,6 +72,17 @@ def test_floods_chains_and_borderline_pairs_match_all_pairs(large_scale_spark, c
     assert sorted(map(tuple, found.collect())) == by_all_pairs(dict(enumerate(texts)))
 
 
+def test_copies_with_a_quarter_cut_from_the_middle_match_all_pairs(spark):
+    texts = []
+    for seed in range(66):
+        words, shingles_left = corpora.prose(seed, 1004).split(), 750 + seed % 11
+        texts += [" ".join(words), " ".join(words[:400] + words[1400 - shingles_left :])]
+    found = near_duplicates(corpora.frame(spark, list(enumerate(texts)))).drop("key").collect()
+    expected = by_all_pairs(dict(enumerate(texts)))
+    assert sum(not row.kept for row in found) == sum(not kept for *_, kept in expected) >= 24
+    assert sorted(map(tuple, found)) == expected
+
+
 def regrouped(spark, texts: list[str], width: int, threshold: Fraction) -> dict[int, int]:
     table = pa.table({"node": range(len(texts)), "payload": texts})
     groups = regroup(spark.createDataFrame(table), width, threshold)
