@@ -1,13 +1,13 @@
 """Licence detection by the Dice coefficient over word bigrams.
 
 Texts and templates are normalised alike, to lower-case runs of letters and digits. A notice is
-usually a small part of its document, so the scan compares passages: stretches in which bigrams of
-the templates follow each other closely, from a single sentence up to the whole text. Sets of sizes
-a and b reach a Dice coefficient of 2 min(a, b) / (a + b) at most, so only templates of about a
-passage's size are intersected with it. All of this happens within the document's own row.
+usually a small part of its document, so each template is matched with the best of all passages,
+wherever they start and end. Sets of sizes a and b reach a Dice coefficient of 2 min(a, b) / (a + b)
+at most. That rules out the templates of which a text holds too little, and the passages that are
+too large for a template. All of this happens within the document's own row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -18,12 +18,8 @@ from stockwarden.llm.license_templates import Template, builtin_templates
 
 MIN_DICE = 0.8
 
-# How far apart the template bigrams of a passage may be: without a gap, across a changed word,
-# across a name that was filled in, and anywhere in the text.
-_REACHES = (1, 3, 12, 2**31 - 1)
-
 _TOKEN = r"[\p{L}\p{N}]+"
-_SENTENCE_END = r"\n|[.!?]\s"
+_PASSAGE = "struct<weakness double, last int, opening long, dice double>"
 
 
 def scan_licenses(
@@ -43,19 +39,16 @@ def scan_licenses(
         raise ValueError("The least Dice coefficient must lie in (0, 1].")
     given = builtin_templates() if templates is None else templates
     prepared = [row.asDict() for row in _prepared(docs.sparkSession, given)]
-    known = {bigram for template in prepared for bigram in template["bigrams"]}
-    is_known = f"bigrams[at] IN ({', '.join(f'{bigram}L' for bigram in sorted(known)) or 'NULL'})"
+    known = {bigram for each in prepared for bigram in each["bigrams"] + each["required"]}
+    is_known = f"bigram IN ({', '.join(f'{bigram}L' for bigram in sorted(known)) or 'NULL'})"
     wordings = constant(
         prepared, "array<struct<license_id string, bigrams array<long>, required array<long>>>"
     )
 
-    text = _normalised(whole_text())
-    rows = computed_once(docs, doc_id=doc_id(), text=text, bigrams=_bigrams(text))
-    hits = F.expr(f"filter(transform(bigrams, (bigram, at) -> at), at -> {is_known})")
+    rows = computed_once(docs, doc_id=doc_id(), bigrams=_bigrams(_normalised(whole_text())))
+    hits = F.expr(f"array_distinct(filter(bigrams, bigram -> {is_known}))")
     rows = computed_once(rows, "*", hits=hits)
-    passages = F.when(F.size("hits") > 0, _passages(min_dice))
-    rows = computed_once(rows, "doc_id", passages=passages)
-    matches = F.when(F.size("passages") > 0, _matches(wordings, min_dice))
+    matches = F.when(F.size("hits") > 0, _matches(wordings, min_dice))
     rows = computed_once(rows, "doc_id", matches=F.coalesce(matches, F.array()))
     main = F.get("matches", 0)
     return rows.select(
@@ -88,79 +81,100 @@ def _prepared(spark: SparkSession, templates: Sequence[Template]) -> list[Row]:
     ).collect()
 
 
-def _passages(min_dice: float) -> Column:
-    """The bigram set and place of each stretch of `hits` that could match some template."""
-    hits, bigrams = F.col("hits"), F.col("bigrams")
+def _matches(templates: Column, min_dice: float) -> Column:
+    """Each template's best passage, less those that a stronger match overlaps."""
 
-    def by_sentence(separators: Column) -> Column:
-        inside = F.filter(hits, lambda at: ~separators[at + 1].rlike(_SENTENCE_END))
-        return using(inside, lambda places: _stretches(places, 1))
+    def unhidden(ranked: Column) -> Column:
+        def is_hidden(match: Column, rank: Column) -> Column:
+            return F.exists(F.slice(ranked, 1, rank), lambda stronger: _overlap(match, stronger))
 
-    def as_passage(stretch: Column) -> Column:
-        length = stretch["last"] - stretch["first"] + 1
-        own = F.array_distinct(F.slice(bigrams, stretch["first"] + 1, length))
-        return stretch.withField("bigrams", own)
+        return F.filter(ranked, lambda match, rank: ~is_hidden(match, rank))
 
-    def has_enough_hits(passage: Column) -> Column:
-        return 2 * passage["hits"] / (passage["hits"] + F.size(passage["bigrams"])) >= min_dice
+    def could_match(template: Column) -> Column:
+        has_required = F.forall(template["required"], lambda it: F.array_contains("hits", it))
+        shared = F.size(F.array_intersect(template["bigrams"], "hits"))
+        return has_required & (using(shared, lambda it: _dice(it, it, template)) >= min_dice)
 
-    sentences = using(F.split("text", _TOKEN), by_sentence)
-    stretches = F.concat(sentences, *(_stretches(hits, reach) for reach in _REACHES))
-    return F.filter(F.transform(F.array_distinct(stretches), as_passage), has_enough_hits)
+    candidates = F.filter(templates, could_match)
+    best = F.transform(candidates, lambda template: _best_match(template, min_dice))
+    visible = using(F.sort_array(F.array_compact(best)), unhidden)
+    return F.transform(visible, lambda match: match.dropFields("weakness"))
 
 
-def _stretches(places: Column, reach: int) -> Column:
-    """Cut ascending places wherever two are more than `reach` apart."""
+def _dice(shared: Column, size: Column, template: Column) -> Column:
+    return F.try_divide(2 * shared, size + F.size(template["bigrams"]))
 
-    def gap_before(at: Column) -> Column:
-        return F.coalesce(F.get(places, at) - F.get(places, at - 1) > reach, F.lit(True))
 
-    def stretch(start: Column, end: Column) -> Column:
-        first, last = places[start].alias("first"), places[end].alias("last")
-        return F.struct(first, last, (end - start + 1).alias("hits"))
+def _best_match(template: Column, min_dice: float) -> Column:
+    """The strongest of all passages that reach `min_dice`, found in one pass over the text.
 
-    numbers = F.transform(places, lambda _, at: at)
-    ends = F.filter(numbers, lambda at: gap_before(at + 1))
-    return F.zip_with(F.filter(numbers, gap_before), ends, stretch)
+    Taking in a neighbouring bigram of the template never weakens a passage, so the pass stops only
+    where a run of them ends. It carries the distinct bigrams behind it, latest first, as far as
+    the size bound allows. Each passage that ends there holds just the first few of those.
+    """
+    bigrams, wanted = F.col("bigrams"), template["bigrams"]
+    largest = F.least(F.ceil(F.size(wanted) * (2 / min_dice - 1)), F.size(bigrams)).cast("int")
 
+    def state(read: Column, recent: Column, best: Column) -> Column:
+        return F.struct(read.alias("read"), recent.alias("recent"), best.alias("best"))
 
-def _matches(templates: Column, min_dice: float) -> Column:
-    """Each template's best passage, less those that a stronger match overlaps."""
+    def advance(before: Column, last: Column) -> Column:
+        def scored(recent: Column) -> Column:
+            ending_here = _best_ending(recent, last, template, min_dice)
+            return state(last + 1, recent, F.least(before["best"], ending_here))
 
-    def unhidden(ranked: Column) -> Column:
-        def is_hidden(match: Column, rank: Column) -> Column:
-            return F.exists(F.slice(ranked, 1, rank), lambda stronger: _overlap(match, stronger))
+        added = F.reverse(F.slice(bigrams, before["read"] + 1, last + 1 - before["read"]))
+        distinct = F.array_distinct(F.concat(added, before["recent"]))
+        return using(F.slice(distinct, 1, largest), scored)
 
-        return F.filter(ranked, lambda match, rank: ~is_hidden(match, rank))
+    def search(is_wanted: Column) -> Column:
+        def is_outside(at: Column) -> Column:
+            return ~F.get(is_wanted, at).eqNullSafe(True)
 
-    best = F.transform(templates, lambda template: _best_match(template, min_dice))
-    visible = using(F.sort_array(F.array_compact(best)), unhidden)
-    return F.transform(visible, lambda match: match.dropFields("weakness"))
+        def is_end(at: Column) -> Column:
+            is_required = F.array_contains(template["required"], bigrams[at])
+            return F.when(is_wanted[at], is_outside(at + 1)).otherwise(is_required)
 
+        def latest(limit: Column, condition: Callable[[Column], Column]) -> Column:
+            return F.array_max(F.filter(F.sequence(F.lit(0), limit), condition))
 
-def _best_match(template: Column, min_dice: float) -> Column:
-    wanted = template["bigrams"]
-
-    def dice(passage: Column, shared: Column) -> Column:
-        return 2 * shared / (F.size(passage["bigrams"]) + F.size(wanted))
-
-    def could_match(passage: Column) -> Column:
-        most_shared = F.least(F.size(passage["bigrams"]), F.size(wanted))
-        has_required = F.size(F.array_except(template["required"], passage["bigrams"])) == 0
-        return (dice(passage, most_shared) >= min_dice) & has_required
-
-    def compared(passage: Column) -> Column:
-        shared = F.size(F.array_intersect(passage["bigrams"], wanted))
-        return F.struct(
-            (-shared * dice(passage, shared)).alias("weakness"),
-            passage["first"].alias("first_word"),
-            (passage["last"] + 1).alias("last_word"),
-            template["license_id"].alias("license_id"),
-            dice(passage, shared).alias("dice"),
-        )
-
-    candidates = F.transform(F.filter("passages", could_match), compared)
-    return F.array_min(F.filter(candidates, lambda match: match["dice"] >= min_dice))
+        def as_match(after: Column) -> Column:
+            best = after["best"]
+            opening = latest(best["last"], lambda at: bigrams[at] == best["opening"])
+            match = F.struct(
+                best["weakness"].alias("weakness"),
+                latest(opening, lambda at: is_outside(at - 1)).alias("first_word"),
+                (best["last"] + 1).alias("last_word"),
+                template["license_id"].alias("license_id"),
+                best["dice"].alias("dice"),
+            )
+            return F.when(best.isNotNull(), match)
+
+        ends = F.filter(F.transform(bigrams, lambda _, at: at), is_end)
+        start = state(F.lit(0), F.array().cast("array<long>"), F.lit(None).cast(_PASSAGE))
+        return F.aggregate(ends, start, advance, as_match)
+
+    return using(F.transform(bigrams, lambda bigram: F.array_contains(wanted, bigram)), search)
+
+
+def _best_ending(recent: Column, last: Column, template: Column, min_dice: float) -> Column:
+    """The strongest passage that ends at `last`, given the distinct bigrams back from there."""
+
+    def size_to_hold(bigram: Column) -> Column:
+        return F.array_position(recent, bigram).cast("int")
+
+    def strongest(least_size: Column) -> Column:
+        def passage(bigram: Column, nearer: Column) -> Column:
+            shared, size = nearer + 1, F.greatest(size_to_hold(bigram), least_size)
+            dice = _dice(shared, size, template)
+            return F.struct(-shared * dice, last, recent[size - 1], dice).cast(_PASSAGE)
+
+        passages = F.transform(F.array_intersect(recent, template["bigrams"]), passage)
+        return F.array_min(F.filter(passages, lambda it: it["dice"] >= min_dice))
+
+    has_required = F.forall(template["required"], lambda it: F.array_contains(recent, it))
+    needed = F.array_max(F.transform(template["required"], size_to_hold))
+    return F.when(has_required, using(needed, strongest))
 
 
 def _overlap(one: Column, other: Column) -> Column:

@@ -1,7 +1,8 @@
 """Licence scans on planted notices, with Dice coefficients worked out by brute force."""
 
+import random
 import re
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -55,6 +56,37 @@ def test_neighbouring_notices_are_kept_apart_and_unknown_names_match_nothing(spa
     assert unknown == chatter == []
 
 
+def test_a_notice_is_found_beside_words_of_other_templates(spark):
+    stated = {
+        "This software is licensed under the MIT License.": ["MIT"],
+        "This software is distributed under the MIT License.": ["MIT"],
+        "The software is licensed under the ISC License": ["ISC"],
+        "This program is licensed under the GPLv3.": ["GPL-3.0"],
+    }
+    found = [[match.license_id for match in own] for own in found_in(spark, list(stated))]
+    assert found == list(stated.values())
+
+
+@pytest.mark.parametrize("required", ["", "c d e", "e x"])
+def test_the_match_is_the_strongest_of_all_passages(spark, required):
+    wording, draw = "a b c d e a b f g", random.Random(3)
+    parts = [wording, "a b c d e", "a b f g", "c d e", "b c", "f g", "x", "y z"]
+    texts = [" ".join(draw.choices(parts, k=draw.randint(1, 9))) for _ in range(300)]
+
+    def strength(words: list[str]) -> float:
+        own, coefficient = set(pairwise(words)), dice(" ".join(words), wording)
+        counts = coefficient >= 0.8 and own >= set(pairwise(required.split()))
+        return counts * len(own & set(pairwise(wording.split()))) * coefficient
+
+    found = found_in(spark, texts, templates=[Template("Own", wording, required)])
+    assert any(found)
+    for words, matches in zip(map(str.split, texts), found, strict=True):
+        best = max(strength(words[a:b]) for a, b in combinations(range(len(words) + 1), 2))
+        passages = [words[match.first_word : match.last_word + 1] for match in matches]
+        assert list(map(strength, passages)) == ([best] if best else [])
+        assert [match.dice for match in matches] == [dice(" ".join(it), wording) for it in passages]
+
+
 def test_size_bounds_lose_no_match(spark):
     words = [f"w{number}" for number in range(31)]
     texts = [" ".join(words[:length]) for length in range(32)]
