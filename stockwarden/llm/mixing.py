@@ -7,6 +7,10 @@ late, so after any t slots every source is less than one block away from w * t.
 
 With whole-number shares the schedule repeats. One period is worked out from the weights alone, and
 each document then finds its slot by arithmetic.
+
+Any number of tempered sources may be too light for a lane of their own in that period. They share
+one whose weight is the sum of theirs, and fill its blocks document by document, in the order of the
+deadlines that their own weights give. A source of one document thus does not use up a whole slot.
 """
 
 import math
@@ -15,7 +19,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from heapq import heappop, heappush
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwarden.llm.documents import constant, document_key, shuffle_partitions
@@ -29,12 +33,28 @@ MAX_PERIOD = 20_000
 _SLICES_PER_TASK = 8
 
 
+@dataclass(frozen=True)
+class Tempering:
+    """A source's quota is `level` times its size to the power `exponent`, or all that it has."""
+
+    level: float
+    exponent: float
+
+    def quota(self, size: Column) -> Column:
+        """The number of documents that a source of this size is asked for."""
+        return F.least(size, self.level * size**self.exponent)
+
+
 @dataclass(frozen=True)
 class Targets:
-    """Relative weights by source; None names the null source. All others share `rest` as one."""
+    """Relative weights by source; None names the null source.
+
+    All others share `rest`: each by its own quota if there is a `tempering`, and else as one.
+    """
 
     weights: Mapping[str | None, float]
     rest: float = 0.0
+    tempering: Tempering | None = None
 
 
 def schedule_mix(
@@ -52,31 +72,43 @@ def schedule_mix(
     may be short. Sources without documents give up their weight. Documents without weight have
     nulls and are not selected. Equal deadlines go to the source named first. Null or repeated ids
     and texts are scheduled like any other row. No rows give no rows.
+
+    Tempered sources that share `rest` each have their own `target_weight`, and the `block`,
+    `release` and `deadline` of the shared block. If together they weigh less than one slot of a
+    period, they still get one, which stays empty once they have run out.
     """
     if block_size < 1:
         raise ValueError("A block holds at least one document.")
     drawn = _drawn(docs, list(targets.weights), seed, carried)
-    slices = materialize(drawn.groupBy("lane", "slice").count())
+    is_pooled = targets.tempering is not None and targets.rest > 0
+    if is_pooled:
+        in_pool = F.col("lane") == len(targets.weights)
+        pool, pool_length = _by_own_deadlines(drawn.where(in_pool), targets.tempering, seed)
+        drawn = drawn.where(~in_pool).unionByName(pool)
+    slices = _slices(drawn, "lane")
     sizes = dict(slices.groupBy("lane").sum("count").collect())
 
     weights = [*targets.weights.values(), targets.rest]
     shares = whole_shares([weight * (lane in sizes) for lane, weight in enumerate(weights)])
+    can_end_mix = list(map(bool, shares))
+    if is_pooled and len(targets.weights) in sizes:
+        shares[-1], sizes[len(targets.weights)] = max(shares[-1], 1), pool_length
     period, turns = sum(shares), pfair_period(shares)
     ends = (
         _slot(math.ceil(sizes[lane] / block_size), own, period)
         for lane, own in enumerate(turns)
-        if own
+        if can_end_mix[lane]
     )
     horizon = min(ends, default=0)
 
     own_turns = F.get(constant(turns, "array<array<long>>"), F.col("lane"))
-    blocks = _ranked(drawn, slices).withColumns(
+    blocks = _ranked(drawn, slices, "lane", ["due", "draw", "origin"]).withColumns(
         {"share": F.nullifzero(F.size(own_turns)), "block": F.expr(f"rank div {block_size}")}
     )
     turn = F.get(own_turns, F.expr("int(block % share)"))
     return blocks.withColumn("slot", F.expr(f"block div share * {period}") + turn).selectExpr(
         "document",
-        f"coalesce(share / {max(period, 1)}, 0) AS target_weight",
+        f"coalesce(part * share / {max(period, 1)}, 0) AS target_weight",
         "block",
         f"block * {period} div share AS release",
         f"((block + 1) * {period} + share - 1) div share AS deadline",
@@ -100,22 +132,20 @@ def tempered_targets(
     """Weigh each source by its size to the power `exponent`, which tones down the largest.
 
     No source is asked for more than it has in a mix of `budget` times the corpus, so a small one
-    cannot end the mix early. Sources below `min_share` of the corpus are mixed as one, which
-    bounds the number of weights by 1 / `min_share`.
+    cannot end the mix early. Every source has its own quota. Only those of `min_share` of the mix
+    or more are listed by name, which bounds the list by 1 / `min_share`; `rest` is the sum of the
+    others. What is collected besides is the different sizes, fewer than sqrt(2n) for n documents.
     """
-    total = docs.count()
-    counts = docs.groupBy(F.col("source").cast("string").alias("source")).count()
-    large = counts.where(F.col("count") >= min_share * total).collect()
-    named = dict(sorted(large, key=lambda row: (row.source is None, row.source)))
-    sizes = [*named.values(), total - sum(named.values())]
+    sources = docs.groupBy(F.col("source").cast("string").alias("source"))
+    sizes = materialize(sources.agg(F.count("*").alias("size")))
+    histogram = dict(sizes.groupBy("size").count().collect())
+    length = budget * sum(size * count for size, count in histogram.items())
+    tempering = Tempering(_level(histogram, exponent, length), exponent)
 
-    wishes = [size**exponent if size else 0.0 for size in sizes]
-    quotas, left, wished = [0.0] * len(sizes), budget * total, sum(wishes)
-    served = [lane for lane, size in enumerate(sizes) if size]
-    for lane in sorted(served, key=lambda lane: sizes[lane] / wishes[lane]):
-        quotas[lane] = min(sizes[lane], left * wishes[lane] / wished)
-        left, wished = left - quotas[lane], wished - wishes[lane]
-    return Targets(dict(zip(named, quotas[:-1], strict=True)), quotas[-1])
+    quotas = sizes.select("source", tempering.quota(F.col("size")).alias("quota"))
+    is_named = (F.col("quota") >= min_share * length) & (F.col("quota") > 0)
+    named = sorted(quotas.where(is_named).collect(), key=lambda it: (it.source is None, it.source))
+    return Targets(dict(named), _total_quota(quotas.where(~is_named)), tempering)
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
@@ -145,6 +175,23 @@ def pfair_period(shares: Sequence[int]) -> list[list[int]]:
     return turns
 
 
+def _level(histogram: Mapping[int, int], exponent: float, length: float) -> float:
+    """The level at which quotas add up to `length`, given the number of sources of each size."""
+    level, wished = 0.0, math.fsum(count * size**exponent for size, count in histogram.items())
+    for size in sorted(histogram, key=lambda size: (size / size**exponent, size)):
+        level = length / wished
+        if level * size**exponent < size:
+            break
+        length -= histogram[size] * size
+        wished -= histogram[size] * size**exponent
+    return level
+
+
+def _total_quota(sources: DataFrame) -> float:
+    """The sum of `quota`, which does not depend on the order of the rows even in its last digit."""
+    return math.fsum(quota * count for quota, count in sources.groupBy("quota").count().collect())
+
+
 def _slot(block: int, turns: Sequence[int], period: int) -> int:
     periods, turn = divmod(block, len(turns))
     return periods * period + turns[turn]
@@ -153,27 +200,70 @@ def _slot(block: int, turns: Sequence[int], period: int) -> int:
 def _drawn(
     docs: DataFrame, sources: Sequence[str | None], seed: int, carried: Sequence[str]
 ) -> DataFrame:
-    """Give each document the `lane` of its source, a random `draw`, and the draw's `slice`."""
-    spark = docs.sparkSession
+    """Give each document the `lane` of its source, a random `draw`, and the draw's `slice`.
+
+    `origin` is the source as a key that is never null. In a lane that is mixed as one, all are
+    `due` alike, and their `part` of its weight is the whole.
+    """
     named = F.posexplode(constant(sources, "array<string>")).alias("lane", "name")
     packed = docs.select(
         F.struct(*carried).alias("document"),
         F.col("source").cast("string").alias("source"),
         F.xxhash64(F.lit(seed), document_key()).alias("draw"),
     )
-    lanes = F.broadcast(spark.range(1).select(named))
-    slice_bits = (_SLICES_PER_TASK * shuffle_partitions(spark)).bit_length()
-    return packed.join(lanes, F.expr("source <=> name"), "left").select(
+    lanes = F.broadcast(docs.sparkSession.range(1).select(named))
+    drawn = packed.join(lanes, F.expr("source <=> name"), "left").select(
         "document",
+        F.struct("source").alias("origin"),
         F.coalesce("lane", F.lit(len(sources))).alias("lane"),
+        F.lit(0.0).alias("due"),
+        F.lit(1.0).alias("part"),
         "draw",
-        F.shiftright("draw", 64 - slice_bits).alias("slice"),
     )
+    return _sliced_by_draw(drawn)
+
 
+def _by_own_deadlines(pool: DataFrame, tempering: Tempering, seed: int) -> tuple[DataFrame, int]:
+    """Set `due`, its `slice` and `part` by the quota of each document's own source.
 
-def _ranked(drawn: DataFrame, slices: DataFrame) -> DataFrame:
-    """Number each lane's documents from 0 by draw. No window sees more than a slice of them."""
-    earlier = F.sum("count").over(Window.partitionBy("lane").orderBy("slice")) - F.col("count")
-    offsets = slices.select("lane", "slice", earlier.alias("earlier")).hint("shuffle_hash")
-    within = F.row_number().over(Window.partitionBy("lane", "slice").orderBy("draw"))
-    return drawn.join(offsets, ["lane", "slice"]).withColumn("rank", F.col("earlier") + within - 1)
+    Document r of a source with quota q is due between r / q and (r + 1) / q of the way through the
+    mix. Sources of equal size are spread evenly over that span. If all were due at its end, the
+    larger sources would run ahead and crowd the smallest out.
+
+    Also returns how many documents are due before a source is asked for one that it does not have.
+    """
+    slices = _slices(pool, "origin")
+    sources = slices.groupBy("origin").agg(F.sum("count").alias("size"))
+    own = {"quota": tempering.quota(F.col("size")), "draw": F.xxhash64(F.lit(seed), "origin")}
+    sources = _sliced_by_draw(sources.withColumns(own))
+    by_size = _slices(sources, "size")
+    peers = F.broadcast(by_size.groupBy("size").agg(F.sum("count").alias("peers")))
+    spread = _ranked(sources, by_size, "size", ["draw", "origin"]).join(peers, "size")
+    paces = materialize(spread.selectExpr("origin", "size", "quota", "(rank + 1) / peers AS phase"))
+    (end,) = paces.selectExpr("min((size + phase) / quota)").first()
+    in_time = F.least("size", F.ceil(F.lit(end) * F.col("quota") - F.col("phase")))
+    (length,) = paces.select(F.zeroifnull(F.sum(in_time))).first()
+
+    paced = _ranked(pool, slices.join(paces, "origin"), "origin", ["draw"])
+    due = F.expr("(rank + phase) / quota")
+    cut = F.log1p(due) * _SLICES_PER_TASK * shuffle_partitions(pool.sparkSession)
+    part = F.col("quota") / _total_quota(paces)
+    paced = paced.withColumns({"due": due, "slice": F.floor(cut), "part": part})
+    return paced.select(pool.columns), length
+
+
+def _sliced_by_draw(rows: DataFrame) -> DataFrame:
+    slice_bits = (_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)).bit_length()
+    return rows.withColumn("slice", F.shiftright("draw", 64 - slice_bits))
+
+
+def _slices(rows: DataFrame, key: str) -> DataFrame:
+    return materialize(rows.groupBy(key, "slice").count())
+
+
+def _ranked(rows: DataFrame, slices: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Number the rows of each `key` from 0 in `order`. No window sees more than a slice of them."""
+    earlier = F.sum("count").over(Window.partitionBy(key).orderBy("slice")) - F.col("count")
+    offsets = slices.withColumn("earlier", earlier).drop("count").hint("shuffle_hash")
+    within = F.row_number().over(Window.partitionBy(key, "slice").orderBy(*order))
+    return rows.join(offsets, [key, "slice"]).withColumn("rank", F.col("earlier") + within - 1)

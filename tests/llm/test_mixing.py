@@ -79,6 +79,33 @@ def test_a_tiny_source_does_not_end_a_tempered_mix(spark):
     assert taken.total() >= 0.8 * 6014 and taken["hot"] < 2200
 
 
+def test_a_long_tail_is_kept_whole_and_tones_down_a_hot_source(spark):
+    docs = with_sources(spark, hot=10_000, **{f"tail{number}": 10 for number in range(2000)})
+    taken = Counter(values(mix_documents(docs, tempered_targets(docs)), "source"))
+    assert (taken.pop("hot"), taken.total()) == (pytest.approx(4000, abs=8), 20_000)
+
+
+def test_light_sources_each_keep_to_their_own_weight(large_scale_spark):
+    sizes = {f"tail{at}": size for at, size in enumerate([1] * 6000 + [2, 3, 4, 9, 25] * 60)}
+    sizes["hot"] = 400
+    docs = with_sources(large_scale_spark, **sizes)
+    mix = schedule_mix(docs, tempered_targets(docs, budget=0.5)).where("selected")
+    roots, taken = sum(size**0.5 for size in sizes.values()), Counter()
+    for before, row in enumerate(sorted(mix.collect(), key=lambda row: row.position)):
+        source = row.document.source
+        assert row.target_weight == pytest.approx(sizes[source] ** 0.5 / roots, rel=0.02)
+        assert row.release <= row.slot < row.deadline and row.position == before
+        assert abs(taken[source] - row.target_weight * before) < (8 if source == "hot" else 1.1)
+        taken[source] += 1
+    assert taken.keys() == sizes.keys()
+
+
+def test_a_source_too_light_for_one_slot_of_a_period_is_still_mixed_in(spark):
+    source = "if(id > 0, 'web', NULL) AS source"
+    docs = spark.range(10 * MAX_PERIOD).selectExpr("id AS doc_id", "'' AS text", source)
+    assert mix_documents(docs, tempered_targets(docs)).where("source IS NULL").count() == 1
+
+
 def test_odd_rows_are_scheduled_like_any_other(spark):
     rows = corpora.odd_documents()
     docs = corpora.frame(spark, rows, source=[None, "", "a'\"b"] * (len(rows) // 3))
