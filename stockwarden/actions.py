@@ -1,12 +1,20 @@
 """Helpers for jobs that run several Spark actions over the same rows or side by side."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# A task that meets more partitions than this sorts the rest of its rows after all.
+MAX_OPEN_FILES = 32
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_UNSORTED_BLOCKS: Counter[SparkSession] = Counter()
+_COUNTING = Lock()
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -18,6 +26,28 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Within a block, tasks keep a file open per partition instead of first sorting all their rows.
+
+    Blocks may overlap. A session with a setting of its own for this keeps it.
+    """
+    with _COUNTING:
+        is_ours = spark in _UNSORTED_BLOCKS or spark.conf.get(_OPEN_FILES_SETTING, None) is None
+        if is_ours:
+            spark.conf.set(_OPEN_FILES_SETTING, MAX_OPEN_FILES)
+            _UNSORTED_BLOCKS[spark] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _COUNTING:
+                _UNSORTED_BLOCKS[spark] -= 1
+                if not _UNSORTED_BLOCKS[spark]:
+                    del _UNSORTED_BLOCKS[spark]
+                    spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent actions at once, so that small writes do not leave the cluster idle.
 

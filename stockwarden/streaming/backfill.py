@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
-from stockwarden.actions import run_together
+from stockwarden.actions import run_together, unsorted_writes
 from stockwarden.functions.days import LANDING_DATE
 from stockwarden.quality.delivery import Delivery
 from stockwarden.sources.files import child, exists, list_names, rename, touch_in_order, write_note
@@ -45,7 +45,8 @@ def _sort_into_spans(job: StreamJob, history: Delivery, table: Table, days: int)
         ranged = rows.repartitionByRange("landed_at", F.xxhash64(*rows.columns))
         spans = ranged.selectExpr("*", f"floor(unix_date({LANDING_DATE}) / {days}) AS span")
         writer = spans.write.option("parquet.block.row.count.limit", _ROWS_PER_ROW_GROUP)
-        writer.parquet(_waiting(job, table, "spans"), mode="overwrite", partitionBy="span")
+        with unsorted_writes(rows.sparkSession):
+            writer.parquet(_waiting(job, table, "spans"), mode="overwrite", partitionBy="span")
         write_note(job.spark, _waiting(job, table, "sorted"), "")
     names = list_names(job.spark, _waiting(job, table, "spans"))
     return {int(name.removeprefix("span=")) for name in names if name.startswith("span=")}

@@ -2,7 +2,8 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stockwarden.actions import cached, run_together
@@ -13,7 +14,9 @@ from stockwarden.quality.results import status
 from stockwarden.quality.routing import with_month
 from stockwarden.quality.rules import DUPLICATE_KEY, RULES
 from stockwarden.quality.validation import FAILED, PASSED, fails, with_failure_reason
-from stockwarden.sources.schemas import INVENTORY
+from stockwarden.sources.feeds import no_rows
+from stockwarden.sources.files import child, list_names, read_note, write_note
+from stockwarden.sources.schemas import INVENTORY, ddl
 from stockwarden.sources.stored import StoredTable
 from stockwarden.streaming.job import StreamJob, add_counts, append_batch
 
@@ -76,10 +79,18 @@ class Routing(StreamJob):
 
 
 class Deduplication(StreamJob):
-    """Passes on the first copy of each stock report, so that plain resends condemn no key."""
+    """Passes on the first copy of each stock report, so that plain resends condemn no key.
+
+    The state has a row per day for which a report can still be accepted, with the batch that first
+    brought one. A batch is compared with the copies stored since then, for its own days only. When
+    the watermark closes a day, its state goes, and its copies are never compared again.
+    """
 
     RESEND_DAYS = 14
 
+    # This bounds a broadcast. With more late reports, all copies of their days are shuffled.
+    MAX_SIEVE_ROWS = 2_000_000
+
     @property
     def first_copies(self) -> StoredTable:
         """Each different accepted report, once."""
@@ -96,23 +107,68 @@ class Deduplication(StreamJob):
     def writers(self) -> list[DataStreamWriter]:
         reports = self._arriving(INVENTORY)
         accepted = with_day_watermark(reports.where(_IS_IDENTIFIED), self.RESEND_DAYS)
-        # Unlike `dropDuplicates`, an aggregate merges a flood of copies before they are shuffled.
-        # A stream's clock stands still within a batch, so a report is new if it has just one time.
-        seen = summarize(
-            accepted.selectExpr("*", "current_timestamp() AS batch_time"),
-            [*INVENTORY.columns, "day_start"],
-            is_new="min(batch_time) = max(batch_time)",
+        # A stream's clock stands still within a batch, and shows the same time if it is repeated.
+        days = summarize(
+            accepted.selectExpr("*", "unix_micros(current_timestamp()) AS batch_time"),
+            ["event_date", "day_start"],
+            opened_at="first(batch_time)",
         )
-        new, arrivals = seen.where("is_new"), reports.selectExpr("*", "false AS is_new")
-        both = arrivals.unionByName(new.drop("day_start"), allowMissingColumns=True)
+        both = reports.unionByName(days.drop("day_start"), allowMissingColumns=True)
         return [self._batch_sink("first_copies", both, "update", self._store)]
 
+    def _state_settings(self) -> dict[str, object]:
+        """A row per open day needs only one store, and no disk."""
+        return {"spark.sql.shuffle.partitions": 1}
+
     def _store(self, rows: DataFrame, batch_id: int) -> None:
-        is_accepted = f"{_IS_IDENTIFIED} AND {landed_within(self.RESEND_DAYS)}"
         is_overtaken = self._is_overtaken("first_copies", batch_id, utc_midnight("event_date"))
-        with cached(rows.where(f"is_new OR NOT ({is_accepted}) OR {is_overtaken}")) as kept:
-            append_batch(self.first_copies, kept.where("is_new"), batch_id)
-            append_batch(self.set_aside, kept.where("NOT is_new"), batch_id)
+        is_kept = f"{_IS_IDENTIFIED} AND {landed_within(self.RESEND_DAYS)} AND NOT ({is_overtaken})"
+        with cached(rows.selectExpr("*", f"{is_kept} AS is_kept")) as batch:
+            days = summarize(
+                batch.where("is_kept OR opened_at IS NOT NULL"),
+                ["event_date"],
+                opened_at="max(opened_at)",
+                reports="count_if(is_kept)",
+            )
+            kept, aside = batch.where("is_kept"), batch.where("NOT is_kept AND opened_at IS NULL")
+            earlier = self._earlier_copies(kept, days.where("reports > 0").collect(), batch_id)
+            # The union runs in the session of its first part, whose shuffles have many partitions.
+            both = union_all(
+                part.selectExpr(*INVENTORY.columns, f"{is_new} AS is_new")
+                for part, is_new in ((earlier, False), (kept, True))
+            )
+            # An aggregate merges a flood of copies before they are shuffled.
+            new = summarize(both, INVENTORY.columns, is_new="every(is_new)").where("is_new")
+            writes = ((self.first_copies, new), (self.set_aside, aside))
+            run_together(self.spark, [partial(append_batch, *write, batch_id) for write in writes])
+
+    def _earlier_copies(self, reports: DataFrame, days: list[Row], batch_id: int) -> DataFrame:
+        """Those first copies of earlier batches that the reports of these `days` may repeat."""
+        times = {day.opened_at for day in days}
+        openers = {time: self._batch_begun_at(time, batch_id) for time in times}
+        known = [day for day in days if openers[day.opened_at] < batch_id]
+        names = {f"batch_id={n}" for n in range(min(openers.values(), default=batch_id), batch_id)}
+        path = self.first_copies.path
+        folders = [child(path, name) for name in list_names(self.spark, path) if name in names]
+        if not folders:
+            return no_rows(self.spark, INVENTORY.columns)
+
+        listed = ", ".join(f"DATE'{day.event_date}'" for day in known)
+        stored = self.spark.read.schema(ddl(INVENTORY.columns)).option("basePath", path)
+        copies = stored.parquet(*folders).where(f"event_date IN ({listed})")
+        if sum(day.reports for day in known) > self.MAX_SIEVE_ROWS:
+            return copies
+        key_hash = F.xxhash64(*INVENTORY.key).alias("key_hash")
+        late = reports.where(f"event_date IN ({listed})").select(key_hash)
+        return copies.select("*", key_hash).join(F.broadcast(late), "key_hash", "left_semi")
+
+    def _batch_begun_at(self, time: int, batch_id: int) -> int:
+        """The number of the batch that has this time. One not yet noted is that of `batch_id`."""
+        note = child(self.checkpoint, "batch_numbers", str(time))
+        if noted := read_note(self.spark, note):
+            return int(noted)
+        write_note(self.spark, note, str(batch_id))
+        return batch_id
 
     def result(self) -> DataFrame:
         """The different accepted reports."""

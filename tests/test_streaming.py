@@ -122,6 +122,18 @@ def test_only_first_copies_pass_and_old_ones_are_forgotten(new_job):
     assert values(_state(job, "first_copies"), "string(key.event_date)") == ["2024-04-01"]
 
 
+@pytest.mark.parametrize("sieve_rows", [0, 1000])
+def test_deduplication_keeps_state_per_day_and_not_per_report(new_job, monkeypatch, sieve_rows):
+    monkeypatch.setattr(Deduplication, "MAX_SIEVE_ROWS", sieve_rows, raising=False)
+    job = new_job(Deduplication)
+    reports = [_sent("2024-03-01", "2024-03-02", product=f"P{n}", price=None) for n in range(40)]
+    for rows in (reports[:20], reports[10:30], [*reports, reports[0] | {"price": "1"}]):
+        _land(job, rows)
+        job.run_available()
+    assert Counter(values(job.first_copies.read(), "batch_id")) == {0: 20, 1: 10, 2: 11}
+    assert _state(job, "first_copies").count() == 1
+
+
 def test_rule_failures_are_counted_once_even_for_a_day_long_past(new_job):
     job = new_job(RuleFailureCounts)
     _land(job, [_sent("2024-03-01", "2024-03-02"), _sent("2024-06-01", "2024-06-02")])
