@@ -8,7 +8,6 @@ zone is rewritten.
 
 import json
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -18,10 +17,11 @@ from pyspark.sql import functions as F
 
 from stockwarden.actions import run_together
 from stockwarden.operators.rows import union_all
-from stockwarden.operators.skew import lookup
+from stockwarden.operators.sized import summarize_rare, tasks_for
+from stockwarden.operators.skew import has_few_rows, lookup
 from stockwarden.quality import validation
 from stockwarden.quality.delivery import Delivery
-from stockwarden.quality.routing import stamp, with_verdict
+from stockwarden.quality.routing import stamp, with_month, with_verdict
 from stockwarden.quality.rules import DUPLICATE_KEY, KNOWN_ORDER
 from stockwarden.run import Run
 from stockwarden.sources.feeds import landed_between, landing_cuts, stage
@@ -35,6 +35,7 @@ from stockwarden.sources.stored import StoredTable
 log = logging.getLogger(__name__)
 
 _MARK_FORMAT = "%Y%m%dT%H%M%S.%fZ"
+_ZONES = ("curated", "quarantine")
 
 
 @dataclass(frozen=True)
@@ -84,40 +85,63 @@ class IncrementalLoad:
     def _load(
         self, table: Table, backlog: DataFrame, until: datetime, masters: Tables, run: Run
     ) -> None:
-        landed = materialize(landed_between(backlog, self.loaded_until(table), until))
+        landed = landed_between(backlog, self.loaded_until(table), until)
         if landed.isEmpty():
             return
         new = stamp(landed, table, run)
         if table is INVENTORY:
-            checked, revision = validation.check(new, table, masters), self._repeats(new)
+            checked, repeated = validation.check_singly(new, table, masters), self._repeats(new)
+            revise = partial(_condemned, _with_key(repeated).select("_key"))
+            rewritten = self._months(table, with_month(repeated, table))
         elif table is SHIPMENTS:
             known = self._curated_order_ids(new)
             checked = validation.check(new, table, lambda t: known if t is ORDERS else masters(t))
-            revision = _Revision(self._waiting_shipments(), partial(_released, known))
+            revise = partial(_released, known)
+            freed = lookup(self._waiting_shipments(), known, ORDERS.key, "left_semi")
+            zones = ("false AS in_curated", "true AS in_quarantine")
+            rewritten = self._months(table, freed.selectExpr(*table.month_columns, *zones))
         else:
-            checked, revision = validation.check(new, table, masters), None
+            checked, revise, rewritten = validation.check(new, table, masters), None, [[], []]
 
-        rewritten = revision.months(table, self.lake.curated(table)) if revision else [[], []]
         for zone, months in zip(self._zones(table), rewritten, strict=True):
             stored = validation.with_failures(zone.read_partitions(months), table)
             checked = checked.unionByName(stored, allowMissingColumns=True)
-        outcome = with_verdict(revision.apply(checked) if revision else checked, table, run)
+        outcome = with_verdict(revise(checked) if revise else checked, table, run).drop("failures")
         label = json.dumps([until.astimezone(UTC).strftime(_MARK_FORMAT), *rewritten])
-        self._journal(table).commit(outcome, label, partial(self._publish, table))
+        routed, publish = self._routed(table, outcome, rewritten), partial(self._publish, table)
+        self._journal(table).commit(routed, label, publish, parted_by=["_route"])
         log.info("Run %s loaded %s up to %s, rewriting %s", run.id, table.name, until, rewritten)
 
-    def _repeats(self, new: DataFrame) -> "_Revision":
-        """Compare the keys of new stock reports with those stored for the same days."""
-        days = [str(day) for (day,) in new.select("event_date").distinct().dropna().collect()]
-        listed = ", ".join(f"DATE'{day}'" for day in days) or "NULL"
-        months = self.lake.curated(INVENTORY).partitions_of(new)
-        narrow = [*INVENTORY.key, *INVENTORY.month_columns, "failure_reason"]
-        zones = (zone.read_partitions(months).select(narrow) for zone in self._zones(INVENTORY))
-        nearby = union_all(zones).where(f"event_date IS NULL OR event_date IN ({listed})")
-        new_keys = materialize(_with_key(new).select("_key").distinct())
-        met = lookup(_with_key(nearby), new_keys, ["_key"], "left_semi")
-        met = materialize(met.distinct())
-        return _Revision(met, partial(_condemned, materialize(met.select("_key").distinct())))
+    def _repeats(self, new: DataFrame) -> DataFrame:
+        """The keys that new stock reports share with each other or with stored ones.
+
+        `in_curated` and `in_quarantine` tell where a stored report has yet to fail for that.
+        """
+        curated, quarantine = self._zones(INVENTORY)
+        days = new.groupBy("event_date", curated.partition_name()).count().collect()
+        listed = ", ".join(f"DATE'{day}'" for day, _month, _rows in days if day) or "NULL"
+        months = {month for _day, month, _rows in days}
+        stored = union_all(
+            zone.read_partitions(months).select(*INVENTORY.key, "failure_reason")
+            for zone in (curated, quarantine)
+        )
+        nearby = stored.where(f"event_date IS NULL OR event_date IN ({listed})")
+        is_condemned = validation.reason_names(DUPLICATE_KEY)
+        keys = summarize_rare(
+            new.selectExpr(*INVENTORY.key, "string(NULL) AS failure_reason").unionByName(nearby),
+            INVENTORY.key,
+            tasks_for(self.lake.spark, sum(rows for *_day, rows in days) + nearby.count()),
+            is_repeated="count(*) > greatest(count(failure_reason), 1)",
+            in_curated="any(failure_reason = '')",
+            in_quarantine=f"any(if(failure_reason <> '', NOT {is_condemned}, false))",
+        )
+        return materialize(keys.where("is_repeated").drop("is_repeated"))
+
+    def _months(self, table: Table, changed: DataFrame) -> list[list[str]]:
+        """The months in which a verdict changes: first those of curated, then of quarantine."""
+        month = self.lake.curated(table).partition_name()
+        zones = (F.when(F.col(zone), month) for zone in ("in_curated", "in_quarantine"))
+        return [sorted(months) for months in changed.agg(*map(F.collect_set, zones)).first()]
 
     def _waiting_shipments(self) -> DataFrame:
         return self.lake.quarantine(SHIPMENTS).read().where(validation.reason_names(KNOWN_ORDER))
@@ -128,20 +152,34 @@ class IncrementalLoad:
         curated = self.lake.curated(ORDERS).read().select("po_id")
         return materialize(lookup(curated, materialize(named), ORDERS.key, "left_semi").distinct())
 
+    def _routed(self, table: Table, outcome: DataFrame, rewritten: list[list[str]]) -> DataFrame:
+        """Add the `_route`: a row's zone, and whether it is added there or rewrites its month."""
+        passed, failed = (
+            F.when(zone.in_partitions(months), f"{name}_rewritten").otherwise(f"{name}_added")
+            for zone, name, months in zip(self._zones(table), _ZONES, rewritten, strict=True)
+        )
+        route = F.when(F.col("failure_reason") == "", passed).otherwise(failed)
+        return outcome if "_route" in outcome.columns else outcome.withColumn("_route", route)
+
     def _publish(self, table: Table, outcome: DataFrame, label: str, resumed: bool = False) -> None:
-        def write(zone: StoredTable, belongs: str, months: list[str]) -> None:
-            rows = outcome.where(belongs).select(*zone.columns)
-            added = rows.where(~zone.in_partitions(months))
+        mark, *rewritten = json.loads(label)
+        routed = self._routed(table, outcome, rewritten)
+
+        def write(zone: StoredTable, name: str, months: list[str]) -> None:
+            added, replacing = (
+                routed.where(f"_route = '{name}_{way}'").select(*zone.columns)
+                for way in ("added", "rewritten")
+            )
+            # Shuffling is worth it only where it gathers few rows into few files.
+            is_bulk = name == "curated" and not has_few_rows(outcome)
             if resumed:
                 # A stored row that is equal even in its landing time is one of this increment.
                 added = added.exceptAll(zone.read_partitions(zone.partitions_of(added)))
-            zone.append(added)
+            zone.append(added, arranged=is_bulk and not resumed)
             if months:
-                zone.rewrite_partitions(months, rows.where(zone.in_partitions(months)))
+                zone.rewrite_partitions(months, replacing, arranged=is_bulk)
 
-        mark, *rewritten = json.loads(label)
-        verdicts = ("failure_reason = ''", "failure_reason <> ''")
-        zones = zip(self._zones(table), verdicts, rewritten, strict=True)
+        zones = zip(self._zones(table), _ZONES, rewritten, strict=True)
         run_together(self.lake.spark, [partial(write, *zone) for zone in zones])
         write_note(self.lake.spark, child(self.lake.increment_state(table), "marks", mark), "")
 
@@ -152,21 +190,6 @@ class IncrementalLoad:
         return Journal(self.lake.spark, child(self.lake.increment_state(table), "journal"))
 
 
-@dataclass(frozen=True)
-class _Revision:
-    """The stored rows that an increment may concern, and how it changes a row's `failures`."""
-
-    concerned: DataFrame
-    apply: Callable[[DataFrame], DataFrame]
-
-    def months(self, table: Table, zone: StoredTable) -> list[list[str]]:
-        """The months in which a verdict changes: first those of curated, then of quarantine."""
-        before = validation.with_failures(self.concerned, table).selectExpr("*", "failures AS _was")
-        changed = self.apply(before).where("failures <> _was")
-        verdicts = (changed.where(f"failure_reason {sign} ''") for sign in ("=", "<>"))
-        return [sorted(zone.partitions_of(rows)) for rows in verdicts]
-
-
 def _with_key(reports: DataFrame) -> DataFrame:
     """Within a struct, null equals null."""
     return reports.withColumn("_key", F.struct(*INVENTORY.key))

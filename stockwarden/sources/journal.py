@@ -5,11 +5,12 @@ rows that no input can bring back. So such a change is first written in full bes
 only then published, and a publication that was cut short is repeated from that copy.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwarden.actions import unsorted_writes
 from stockwarden.sources.files import child, read_note, write_note
 
 Publisher = Callable[[DataFrame, str], None]
@@ -33,12 +34,15 @@ class Journal:
         label: str,
         publish: Publisher,
         check: Callable[[DataFrame], None] | None = None,
+        parted_by: Sequence[str] = (),
     ) -> None:
         """Store `rows`, then publish the stored copy. Call `recover` before reading the table.
 
-        If `check` raises on the stored copy, that copy is never published.
+        If `check` raises on the stored copy, that copy is never published. A publisher can read
+        the rows of single values of the `parted_by` columns without opening the others.
         """
-        rows.write.mode("overwrite").parquet(self._rows_folder)
+        with unsorted_writes(rows.sparkSession):
+            rows.write.mode("overwrite").partitionBy(*parted_by).parquet(self._rows_folder)
         stored = self.spark.read.schema(rows.schema).parquet(self._rows_folder)
         if check:
             check(stored)

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from stockwarden.actions import cached, run_together
+from stockwarden.actions import cached, run_together, unsorted_writes
 from stockwarden.sources.feeds import no_rows
 from stockwarden.sources.files import child, exists
 from stockwarden.sources.journal import Journal
@@ -74,11 +74,13 @@ class StoredTable:
         """Replace the whole table, also with no rows, so that nothing stale stays visible."""
         self._writer(rows, "static").parquet(self.path, mode="overwrite")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows beside those already stored."""
+    def append(self, rows: DataFrame, arranged: bool = False) -> None:
+        """Add rows beside those already stored; see `replace_partitions` for `arranged`."""
+        writer = self._writer(rows, "static", arranged)
         # Under one attempt number, Hadoop would also commit the files that a killed job left.
-        writer = self._writer(rows, "static").option(_ATTEMPT_SETTING, secrets.randbits(31))
-        writer.parquet(self.path, mode="append")
+        writer.option(_ATTEMPT_SETTING, secrets.randbits(31))
+        with unsorted_writes(rows.sparkSession):
+            writer.parquet(self.path, mode="append")
 
     def replace_partitions(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace the partitions that `rows` fall in, and leave the files of all others alone.

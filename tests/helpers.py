@@ -1,8 +1,10 @@
 """Comparing results with DuckDB, reading results back, and making writes fail."""
 
+import io
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -40,6 +42,28 @@ def stopping_at(folder: str, damage: str = "nothing") -> Iterator[None]:
         yield
 
 
+@contextmanager
+def watching_writes(look: Callable[[DataFrame], object]) -> Iterator[list]:
+    """Gather what `look` makes of the rows of each Parquet write, just before it."""
+    write, seen = DataFrameWriter.parquet, []
+
+    def look_and_write(writer: DataFrameWriter, path: str, **options) -> None:
+        seen.append(look(writer._df))
+        write(writer, path, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", look_and_write)
+        yield seen
+
+
+def widest_shuffle(rows: DataFrame, key: str) -> int:
+    """The most partitions of any planned shuffle whose keys begin with the column."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    widths = re.findall(rf"Exchange \w+partitioning\({key}#.*, (\d+)\), [A-Z]", plan.getvalue())
+    return max(map(int, widths), default=0)
+
+
 def data_files(folder: str) -> set[Path]:
     """The Parquet files under a local folder. Spark gives every written file a new name."""
     return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}

@@ -10,9 +10,10 @@ from stockwarden.plans.replay import replay_quarantine
 from stockwarden.quality.delivery import Delivery
 from stockwarden.run import FIRST_RUN, SECOND_RUN
 from stockwarden.sources.catalog import Catalog
+from stockwarden.sources.lake import Lake
 from stockwarden.sources.schemas import INVENTORY, MASTERS, ORDERS, SHIPMENTS
 from tests.feeds import landed, masters, order, report, shipment, write_csv_feed
-from tests.helpers import Stopped, data_files, stopping_at, values
+from tests.helpers import Stopped, data_files, stopping_at, values, watching_writes
 
 MONDAY, TUESDAY = landed("2024-04-01"), landed("2024-04-02")
 
@@ -105,6 +106,21 @@ def test_csv_files_are_loaded_once_each_as_they_appear(spark, lake, tmp_path):
     _assert_fully_loaded(lake)
 
 
+def test_an_increment_stores_whole_reports_only_in_its_journal_and_their_zone(deliver, lake):
+    delivery = deliver(inventory_daily=REPORTS)
+    with watching_writes(lambda rows: rows.count() if "price" in rows.columns else 0) as written:
+        IncrementalLoad(lake).catch_up(delivery, FIRST_RUN)
+    assert sum(written) == 2 * len(REPORTS)
+    _assert_fully_loaded(lake)
+
+
+def test_large_increments_end_like_small_ones(large_scale_spark, raw_zone, tmp_path):
+    delivery = Delivery.from_parquet(large_scale_spark, raw_zone(inventory_daily=REPORTS))
+    lake = Lake.under(large_scale_spark, str(tmp_path / "lake"))
+    IncrementalLoad(lake).catch_up(delivery, FIRST_RUN, increments=2)
+    _assert_fully_loaded(lake)
+
+
 def test_replaying_an_increment_changes_no_file(deliver, lake):
     delivery, job = deliver(inventory_daily=REPORTS), IncrementalLoad(lake)
     job.catch_up(delivery, FIRST_RUN)

@@ -9,7 +9,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from stockwarden.operators import duplicates, ordered, skew
+from stockwarden.operators import duplicates, ordered, sized, skew
 from stockwarden.operators.rows import greatest_row, side_by_side
 from stockwarden.sources.scratch import materialize
 from tests.helpers import assert_same_rows, values
@@ -119,6 +119,15 @@ def test_salted_lookup_equals_a_plain_join(cluster, monkeypatch, how):
     assert_same_rows(skew.lookup(rows, table, ["store"], how).collect(), plain.collect())
 
 
+def test_rare_and_heavy_keys_are_each_summed_up_once(cluster, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
+    rows = materialize(cluster.createDataFrame(_mixed_rows(), "day date, store string, number int"))
+    copies = Counter(row[:2] for row in _mixed_rows())
+    for probe in (None, rows.select("store")):
+        counted = sized.summarize_rare(rows, KEY, 5, probe, copies="count(*)")
+        assert_same_rows(counted.collect(), [(*key, count) for key, count in copies.items()])
+
+
 def test_probe_is_the_same_every_time(cluster):
     first, second = (skew.probe_hits(cluster.range(5000), ["id"]) for _probe in range(2))
     assert values(first, "id") == values(second, "id")
