@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 from stockwarden.operators.rows import summarize, union_all
+from stockwarden.operators.sized import summarize_rare, tasks_for
 from stockwarden.quality.routing import with_month
 from stockwarden.quality.rules import DUPLICATE_KEY
 from stockwarden.quality.validation import reason_names
@@ -108,7 +109,9 @@ def reconcile(lake: Lake, delivered: DataFrame, table: Table = INVENTORY) -> Dat
         "held": lake.quarantine(table).read(),
     }
     rows = union_all(sides[side].selectExpr(*table.columns, f"'{side}' AS side") for side in sides)
-    copies = summarize(rows, table.columns, **{s: f"count_if(side = '{s}')" for s in sides})
+    counts = {side: f"count_if(side = '{side}')" for side in sides}
+    tasks = tasks_for(lake.spark, rows.count())
+    copies = summarize_rare(rows, list(table.columns), tasks, rows.select(*table.key), **counts)
     return summarize(
         with_month(copies, table),
         table.month_columns,
