@@ -16,9 +16,10 @@ from stockwarden.sources.scratch import materialize
 Order = Sequence[str | Column]
 
 
-def _sliced(rows: DataFrame, order: Order) -> DataFrame:
+def _sliced(rows: DataFrame, order: Order, slices: int | None = None) -> DataFrame:
     """Store rows with their `_slice` and their `_place`, which rises by one within a slice."""
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    cut = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
+    ranged = cut.sortWithinPartitions(*order)
     marks = ["spark_partition_id() AS _slice", "monotonically_increasing_id() AS _place"]
     return materialize(ranged.selectExpr("*", *marks))
 
@@ -27,9 +28,11 @@ def _within_slice(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy("_slice", *keys).orderBy("_place")
 
 
-def with_row_number(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number all rows from 1, without gaps, in the given order."""
-    sliced = _sliced(rows, order)
+def with_row_number(
+    rows: DataFrame, order: Order, name: str, slices: int | None = None
+) -> DataFrame:
+    """Number all rows from 1, without gaps, in the given order, sorting them in `slices` tasks."""
+    sliced = _sliced(rows, order, slices)
     sizes = sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.max("_place").alias("last"))
     # One row per slice: both the window and the broadcast are bounded by the number of tasks.
     shifts = sizes.selectExpr("_slice", "sum(size) OVER (ORDER BY _slice) - last AS _shift")

@@ -103,13 +103,14 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     probe: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join possibly skewed `rows` to a `table` that has one row per key.
 
     Spark broadcasts a table that fits, and a few rows need no care. Otherwise both sides are
     shuffled, with the rows of each heavy key spread over several salts and its table row copied to
     each. `probe` may name rows with the same keys that are cheaper to read, such as `rows` before
-    earlier joins.
+    earlier joins. `tasks` sets the width of that shuffle, which is otherwise left to Spark.
     """
     probe = rows if probe is None else probe
     if fits_broadcast(table) or has_few_rows(probe):
@@ -117,4 +118,7 @@ def lookup(
     heavy = materialize(heavy_keys(probe, keys))
     salted_rows = spread(rows, heavy, keys, "_salt")
     salted_table = replicate(table, heavy, keys, "_salt")
+    if tasks:
+        salted_rows = salted_rows.repartition(tasks, *keys, "_salt")
+        salted_table = salted_table.repartition(tasks, *keys, "_salt")
     return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 
 from stockwarden.functions.parsing import is_blank
 from stockwarden.operators.ordered import with_row_number
+from stockwarden.operators.sized import summarize_rare, tasks_for
 from stockwarden.operators.skew import lookup
 from stockwarden.sources.masters import supplier_terms
 from stockwarden.sources.schemas import INVENTORY
+from stockwarden.sources.scratch import materialize
 
 ORDER_ID_FORMAT = "PO%08d"
 
@@ -24,15 +26,19 @@ def raise_orders(stock_rows: DataFrame, terms: DataFrame, suppliers: DataFrame)
     identified = stock_rows.where(
         f"event_date IS NOT NULL AND NOT {is_blank('store_id')} AND NOT {is_blank('product_id')}"
     )
-    low_days = (
-        lookup(identified, terms, ["product_id"], "inner", probe=stock_rows)
-        .where("inventory_on_hand <= reorder_level")
-        .select(*INVENTORY.key, "supplier_id", "reorder_quantity")
-        .distinct()
+    spark, ordered = stock_rows.sparkSession, [*INVENTORY.key, "supplier_id", "reorder_quantity"]
+    # Stored, the terms have their real size, which decides whether they are broadcast.
+    terms = materialize(
+        terms.select("product_id", "supplier_id", "reorder_level", "reorder_quantity")
     )
+    tasks = tasks_for(spark, stock_rows.count())
+    matched = lookup(identified, terms, ["product_id"], "inner", probe=stock_rows, tasks=tasks)
+    low = materialize(matched.where("inventory_on_hand <= reorder_level").select(*ordered))
+    tasks = tasks_for(spark, low.count())
+    low_days = summarize_rare(low, ordered, tasks, reports="count(*)").drop("reports")
     lead_times = supplier_terms(suppliers).where(f"lead_time_days BETWEEN 0 AND {MAX_LEAD_DAYS}")
     lead_days = f"coalesce(int(floor(lead_time_days)), {DEFAULT_LEAD_DAYS})"
-    numbered = with_row_number(low_days, INVENTORY.key, "order_no")
+    numbered = with_row_number(low_days, INVENTORY.key, "order_no", tasks)
     return lookup(numbered, lead_times, ["supplier_id"]).selectExpr(
         f"format_string('{ORDER_ID_FORMAT}', order_no) AS po_id",
         "product_id",

@@ -4,10 +4,11 @@ import pytest
 
 from stockwarden.operators import sized
 from stockwarden.plans import control_totals
+from stockwarden.preparation.queries import replenishment_orders
 from stockwarden.quality.delivery import Delivery
 from stockwarden.sources.schemas import INVENTORY
 from tests.feeds import report
-from tests.helpers import widest_shuffle
+from tests.helpers import values, watching_writes, widest_shuffle
 
 
 @pytest.fixture
@@ -28,3 +29,11 @@ def test_reconciliation_groups_rows_in_tasks_of_bounded_size(spark, lake, low_st
     months = control_totals.reconcile(lake, delivered)
     assert widest_shuffle(months, "event_date") == tasks
     assert [month.missing_rows for month in months.collect()] == [1] * tasks
+
+
+def test_orders_are_raised_in_tasks_of_bounded_size(large_scale_spark, low_stock, tasks):
+    with watching_writes(lambda rows: rows) as steps:
+        orders = replenishment_orders(large_scale_spark, low_stock)
+    for key in ("product_id", "event_date"):
+        assert max(widest_shuffle(step, key) for step in steps) == tasks
+    assert values(orders, "po_id") == [f"PO{number + 1:08d}" for number in range(tasks)]
