@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwarden.operators.rows import summarize
+from stockwarden.operators.sized import tasks_for
 from stockwarden.operators.skew import (
     PROBE_RATE,
     frequent_keys,
@@ -79,14 +80,17 @@ def drop_repeated(
 
     The result is partitioned and sorted by `cluster_by`, a part of the key, so that grouping and
     windows by those columns need no further shuffle. Many frequent keys could add up to a heavy
-    cluster, so none of them reaches the shuffle.
+    cluster, so none of them reaches the shuffle. More rows get more tasks, not larger ones.
     """
     probe = rows if probe is None else probe
-    if not has_few_rows(probe):
+    if has_few_rows(probe):
+        clustered = rows.repartition(*cluster_by)
+    else:
         marked = with_salts(rows, frequent_keys(probe, keys), keys)
-        rows = marked.where("_salts IS NULL").drop("_salts")
+        tasks = tasks_for(rows.sparkSession, probe.count())
+        clustered = marked.where("_salts IS NULL").drop("_salts").repartition(tasks, *cluster_by)
     same_key = Window.partitionBy(*cluster_by, *(key for key in keys if key not in cluster_by))
-    counted = rows.repartition(*cluster_by).withColumn("_copies", F.count("*").over(same_key))
+    counted = clustered.withColumn("_copies", F.count("*").over(same_key))
     return counted.where("_copies = 1").drop("_copies")
 
 

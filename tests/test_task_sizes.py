@@ -37,3 +37,8 @@ def test_orders_are_raised_in_tasks_of_bounded_size(large_scale_spark, low_stock
     for key in ("product_id", "event_date"):
         assert max(widest_shuffle(step, key) for step in steps) == tasks
     assert values(orders, "po_id") == [f"PO{number + 1:08d}" for number in range(tasks)]
+
+
+def test_work_per_pair_starts_from_tasks_of_bounded_size(large_scale_spark, low_stock, tasks):
+    curated = Delivery.from_parquet(large_scale_spark, low_stock).curated(INVENTORY)
+    assert curated.rdd.getNumPartitions() == curated.count() == tasks
