@@ -85,9 +85,11 @@ class StoredTable:
     def replace_partitions(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace the partitions that `rows` fall in, and leave the files of all others alone.
 
-        Rows that are `arranged` by partition already are written without being shuffled.
+        Rows that are `arranged` by partition already are written without being shuffled. No task
+        sorts its rows, so it can write a file of any size.
         """
-        self._writer(rows, "dynamic", arranged).parquet(self.path, mode="overwrite")
+        with unsorted_writes(rows.sparkSession):
+            self._writer(rows, "dynamic", arranged).parquet(self.path, mode="overwrite")
 
     def rewrite_partitions(
         self, partitions: Collection[str], rows: DataFrame, arranged: bool = False

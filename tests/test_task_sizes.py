@@ -3,10 +3,11 @@
 import pytest
 
 from stockwarden.operators import sized
-from stockwarden.plans import control_totals
+from stockwarden.plans import compaction, control_totals
 from stockwarden.preparation.queries import replenishment_orders
 from stockwarden.quality.delivery import Delivery
 from stockwarden.sources.schemas import INVENTORY
+from stockwarden.sources.stored import StoredTable
 from tests.feeds import report
 from tests.helpers import values, watching_writes, widest_shuffle
 
@@ -42,3 +43,19 @@ def test_orders_are_raised_in_tasks_of_bounded_size(large_scale_spark, low_stock
 def test_work_per_pair_starts_from_tasks_of_bounded_size(large_scale_spark, low_stock, tasks):
     curated = Delivery.from_parquet(large_scale_spark, low_stock).curated(INVENTORY)
     assert curated.rdd.getNumPartitions() == curated.count() == tasks
+
+
+def test_compaction_writes_a_month_without_sorting_it_in_memory(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "table"), {"id": "long", "month": "int"}, ("month",))
+    rows = spark.range(12, numPartitions=3).selectExpr("id", "int(id % 2) AS month")
+    rows.write.parquet(table.path, partitionBy="month")
+    spark.sql("CREATE TABLE by_month (id long, month long) USING parquet PARTITIONED BY (month)")
+
+    def would_sort(_rows=None) -> bool:
+        explained = spark.sql("EXPLAIN INSERT INTO by_month SELECT id, id % 2 FROM range(9)")
+        return "Sort" in explained.first().plan
+
+    with watching_writes(would_sort) as sorts:
+        compaction.compact(table)
+    assert sorts == [False, False] and would_sort()
+    assert values(compaction.file_counts(table), "files") == [1, 1]
