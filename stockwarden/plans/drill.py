@@ -42,10 +42,13 @@ def run_drill(
         raise ValueError(f"The rate must lie between 0 and {MAX_RATE}.")
     spark, file = clean.sparkSession, child(output, "inventory_with_faults.csv")
     reports = materialize(clean.select(*INVENTORY.columns))
-    write_csv(_with_faults(reports, run_day, rate, seed), file)
+    spoiled = _with_faults(reports, run_day, rate, seed)
+    write_csv(spoiled, file)
 
-    delivered = stage(materialize(read_csv(spark, file, INVENTORY)), INVENTORY)
-    checked = materialize(validation.check(delivered, INVENTORY, masters))
+    # Heavy ids are looked for in the rows that went into the file, which spares parsing it again.
+    delivered = stage(read_csv(spark, file, INVENTORY), INVENTORY)
+    verdicts = validation.check(delivered, INVENTORY, masters, probe=spoiled)
+    checked = materialize(verdicts.where(f"{validation.FAILED} OR issue IS NOT NULL"))
     failing = quarantine_rows(checked, INVENTORY, Run(f"drill-{run_day}"))
     failing.write.parquet(child(output, "caught_rows"), mode="overwrite")
     faulty = validation.with_failure_reason(checked.where("issue IS NOT NULL"), INVENTORY)
@@ -55,7 +58,7 @@ def run_drill(
 
 
 def _with_faults(clean: DataFrame, run_day: date, rate: float, seed: int) -> DataFrame:
-    """All reports and the appended copies, with `issue`, `draw_no` and the original key."""
+    """All reports and appended copies; faulty ones have `issue`, `draw_no` and original key."""
     total = clean.count()
     budget = int(total * rate)
     each = max(budget // len(ISSUES), 1)
@@ -78,12 +81,14 @@ def _with_faults(clean: DataFrame, run_day: date, rate: float, seed: int) -> Dat
     drawn = _numbered_at_random(spoiled, to_copy, total, f"copy {seed}")
     marks = {"issue": F.lit(COPY_ISSUE), "draw_no": F.col("number")}
     copies = drawn.where(f"number <= {to_copy}").withColumns(marks).drop("number")
-    return spoiled.unionByName(copies)
+    originals = (f"original_{name}" for name in INVENTORY.key)
+    if_faulty = {name: F.expr(f"if(issue IS NULL, NULL, {name})") for name in originals}
+    return spoiled.withColumns(if_faulty).unionByName(copies)
 
 
 def _numbered_at_random(rows: DataFrame, needed: int, total: int, seed: str) -> DataFrame:
     """Number rows from 1 in a random order. Far beyond the `needed` ones, `number` is null."""
     hashed = F.xxhash64(F.lit(seed), *(f"original_{name}" for name in INVENTORY.key))
     is_early = hashed / 2.0**64 + 0.5 <= (2 * needed + 100) / max(total, 1)
-    early = with_row_number(rows.where(is_early), [hashed], "number")
+    early = with_row_number(materialize(rows.where(is_early)), [hashed], "number")
     return early.unionByName(rows.where(~is_early), allowMissingColumns=True)

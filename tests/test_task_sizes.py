@@ -4,8 +4,10 @@ import pytest
 
 from stockwarden.operators import sized
 from stockwarden.plans import compaction, control_totals
+from stockwarden.plans.drill import run_drill
 from stockwarden.preparation.queries import replenishment_orders
 from stockwarden.quality.delivery import Delivery
+from stockwarden.run import AS_OF
 from stockwarden.sources.schemas import INVENTORY
 from stockwarden.sources.stored import StoredTable
 from tests.feeds import report
@@ -59,3 +61,14 @@ def test_compaction_writes_a_month_without_sorting_it_in_memory(spark, tmp_path)
         compaction.compact(table)
     assert sorts == [False, False] and would_sort()
     assert values(compaction.file_counts(table), "files") == [1, 1]
+
+
+def test_the_drill_stores_no_verdict_or_second_key_for_clean_reports(spark, deliver, tmp_path):
+    delivery = deliver(inventory_daily=[report(f"{2024 - n}-03-01") for n in range(50)])
+    with watching_writes(lambda rows: rows.count()) as written:
+        run_drill(delivery.curated(INVENTORY), delivery.curated, str(tmp_path), AS_OF, 0.02, 0)
+    *_earlier, verdicts, _caught = written
+    # Seven faults, and the clean report that one of them repeats.
+    assert verdicts == 8
+    spoiled = spark.read.csv(str(tmp_path / "inventory_with_faults.csv"), header=True)
+    assert values(spoiled, "count(*)", "count(issue)", "count(original_store_id)") == [(51, 7, 7)]
