@@ -24,8 +24,18 @@ def record_runs(history: StoredTable, results: DataFrame) -> None:
         runs = materialize(new.select("ingest_run_id").distinct())
         return lookup(stored, runs, ["ingest_run_id"], "left_anti").unionByName(new)
 
+    history.merge(_with_bucket(results), replace_runs)
+
+
+def unrecorded(history: StoredTable, results: DataFrame) -> DataFrame:
+    """Keep the results of runs that the history lacks, looking only where they would be stored."""
+    stored = history.read_partitions(history.partitions_of(_with_bucket(results)))
+    return results.join(stored.select("ingest_run_id").distinct(), "ingest_run_id", "anti")
+
+
+def _with_bucket(results: DataFrame) -> DataFrame:
     bucket = F.expr(f"int(pmod(xxhash64(ingest_run_id), {RUN_BUCKETS}))")
-    history.merge(results.withColumn("run_bucket", bucket), replace_runs)
+    return results.withColumn("run_bucket", bucket)
 
 
 def latest_results(history: DataFrame) -> DataFrame:

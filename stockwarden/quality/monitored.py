@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.quality import results
 from stockwarden.quality.delivery import Delivery
+from stockwarden.quality.history import unrecorded
 from stockwarden.quality.validation import PASSED
 from stockwarden.run import FIRST_RUN
 from stockwarden.sources.feeds import read_rule_history
@@ -23,8 +24,7 @@ class MonitoredLake:
     def history(self) -> DataFrame:
         """The recorded rule results, and those of the latest load if it is not recorded yet."""
         recorded, latest = self.lake.rule_history.read(), self.rule_results()
-        runs = recorded.select("ingest_run_id").distinct()
-        return recorded.drop("run_bucket").unionByName(latest.join(runs, "ingest_run_id", "anti"))
+        return recorded.drop("run_bucket").unionByName(unrecorded(self.lake.rule_history, latest))
 
     def rule_results(self) -> DataFrame:
         """One row per rule of the latest load."""

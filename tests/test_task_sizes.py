@@ -6,9 +6,11 @@ from stockwarden.operators import sized
 from stockwarden.plans import compaction, control_totals
 from stockwarden.plans.drill import run_drill
 from stockwarden.preparation.queries import replenishment_orders
+from stockwarden.quality import history
 from stockwarden.quality.delivery import Delivery
+from stockwarden.quality.monitored import MonitoredLake
 from stockwarden.run import AS_OF
-from stockwarden.sources.schemas import INVENTORY
+from stockwarden.sources.schemas import INVENTORY, RULE_RESULT_COLUMNS, ddl
 from stockwarden.sources.stored import StoredTable
 from tests.feeds import report
 from tests.helpers import values, watching_writes, widest_shuffle
@@ -72,3 +74,17 @@ def test_the_drill_stores_no_verdict_or_second_key_for_clean_reports(spark, deli
     assert verdicts == 8
     spoiled = spark.read.csv(str(tmp_path / "inventory_with_faults.csv"), header=True)
     assert values(spoiled, "count(*)", "count(issue)", "count(original_store_id)") == [(51, 7, 7)]
+
+
+def test_the_latest_run_is_looked_for_in_one_folder_of_the_history(spark, lake, capsys):
+    def results(*runs):
+        rows = [(run, "shipments", "rule", "PySpark", "High", "PASS", 0, "2024") for run in runs]
+        return spark.createDataFrame(rows, ddl(RULE_RESULT_COLUMNS))
+
+    history.record_runs(lake.rule_history, results(*"abcd"))
+    for latest, runs in (("d", "abcd"), ("e", "abcde")):
+        lake.rule_results.overwrite(results(latest))
+        checks = MonitoredLake(lake).history()
+        checks.explain("formatted")
+        assert "run_bucket=" in capsys.readouterr().out
+        assert values(checks, "ingest_run_id") == list(runs)
